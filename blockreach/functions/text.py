@@ -9,6 +9,12 @@ def parse_integer(text: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN try_cast({text} AS bigint) END"
 
 
+def parse_degrees(text: str, limit: int) -> str:
+    """The value of a decimal number like ``-093.0185610``; null for other text or beyond the limit."""
+    degrees = f"try_cast({text} AS double)"
+    return rf"CASE WHEN {text} RLIKE r'\A[+-]?[0-9.]+\z' AND abs({degrees}) <= {limit} THEN {degrees} END"
+
+
 def split_ids(joined: str) -> str:
     """The non-empty pieces of comma-joined text; none for null."""
     return f"array_remove(split(coalesce({joined}, ''), ','), '')"

@@ -9,11 +9,12 @@ from blockreach.functions.geometry import wkb_from_shape
 from blockreach.functions.sql import computed, lookup
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.layers import as_features
+from blockreach.operators.tiles import tile_pyramid
 from blockreach.scratch import materialize
-from blockreach.sinks.files import files_below
+from blockreach.sinks.files import files_below, write_files
 from blockreach.sinks.geojson import write_geojson
 from blockreach.sinks.geopackage import write_geopackage
-from blockreach.sinks.tables import write_report
+from blockreach.sinks.tables import write_report, write_table
 from blockreach.sources.files import Scan
 from blockreach.sources.geojson import read_geojson
 from blockreach.states import US_STATES, State
@@ -40,6 +41,18 @@ def export_states(
     return WRITERS[extension](as_features(records, rules, joined_ids=joined_ids), files)
 
 
+def publish_tiles(coverage: DataFrame, output: str, max_zoom: int = 12) -> DataFrame:
+    """Store vector tiles of block totals as the table ``<output>/table``, and return it.
+
+    The same tiles are written for map clients as ``<output>/tiles/<zoom>/<x>/<y>.pbf``. The further
+    sheets of an overfull tile have their number before the extension.
+    """
+    tiles = write_table(tile_pyramid(coverage, max_zoom), f"{output}/table")
+    file_path = "concat_ws('/', zoom, tile_x, concat_ws('.', tile_y, nullif(sheet, 0), 'pbf'))"
+    write_files(tiles.withColumns(computed(file_path=file_path)), "tile", f"{output}/tiles")
+    return tiles
+
+
 def scan_layers(listing: DataFrame, reports: str) -> Scan:
     """Read listed GeoJSON layers, and record the malformed ones in the table ``<reports>/malformed``."""
     scan = read_geojson(listing)

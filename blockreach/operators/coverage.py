@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.service import unserved_remainder
 from blockreach.functions.sql import computed
+from blockreach.functions.text import parse_degrees
 from blockreach.model import CATEGORIES, DEFAULT_RULES, UNSERVED, ServiceRules
 from blockreach.operators.statistics import block_stats, block_totals, empty_stats, winning_levels
 from blockreach.operators.summaries import summarize_blocks
@@ -23,6 +24,12 @@ def prepare_blocks(census: DataFrame) -> DataFrame:
     return census.select(F.col("geoid20").alias("block_geoid"), "*").drop("name20")
 
 
+def with_internal_point(blocks: DataFrame) -> DataFrame:
+    """Add the ``lat`` and ``lon`` of the point inside each block, null where not valid degrees."""
+    point = computed(lat=parse_degrees("intptlat20", 90), lon=parse_degrees("intptlon20", 180))
+    return blocks.withColumns(point)
+
+
 def with_location_counts(blocks: DataFrame, offers: DataFrame) -> DataFrame:
     """Add ``locations``, ``total_served`` and ``total_underserved``, which are 0 without offers."""
     joined = blocks.join(block_totals(offers), "block_geoid", "left")

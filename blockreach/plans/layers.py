@@ -10,6 +10,7 @@ from blockreach.operators.coverage import TOTALS, coverage_records
 from blockreach.operators.layers import PUBLISHED_TOTALS, as_records, brand_count, with_brand_counts
 from blockreach.scratch import new_folder
 from blockreach.sources.deliveries import STATE_FOLDER
+from blockreach.sources.files import entries_of
 from blockreach.sources.geojson import read_exported_geojson
 from blockreach.sources.geopackage import read_geopackage
 from blockreach.sources.warehouse import Warehouse
@@ -27,9 +28,8 @@ def build_coverage_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build on the archived deliveries; return the figures that both formats agree on."""
     tables = Warehouse(spark, data_dir)
     output = new_folder(spark, "layers")
-    layers = build_layers(
-        spark, tables.restore("lake_files"), output=output, known_states=tables.states, rules=tables.rules
-    ).result
+    bases = entries_of(spark, tables.restore("lake_files"))
+    layers = build_layers(spark, bases, output=output, known_states=tables.states, rules=tables.rules).result
 
     def figures(features: DataFrame) -> DataFrame:
         records = with_brand_counts(as_records(features, tables.rules), tables.rules)

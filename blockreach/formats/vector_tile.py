@@ -79,28 +79,30 @@ def _simplified(ring: list[Point], is_hole: bool) -> list[Point]:
     return corners if (area < 0) == is_hole else corners[::-1]
 
 
+def _commands(rings: Iterable[list[Point]]) -> bytes:
+    commands, x, y = [], 0, 0
+    for ring in rings:
+        moves = []
+        for corner in ring:
+            moves += [_zigzag(corner[0] - x), _zigzag(corner[1] - y)]
+            x, y = corner
+        commands += [_MOVE_TO | 1 << 3, *moves[:2], _LINE_TO | (len(ring) - 1) << 3, *moves[2:], _CLOSE_PATH | 1 << 3]
+    return _varints(*commands)
+
+
 def encode_polygons(polygons: Iterable[Sequence[list[Point]]]) -> bytes:
     """The drawing commands for closed rings in tile coordinates; empty if nothing would show."""
-    commands, x, y = [], 0, 0
+    shown = []
     for polygon in polygons:
-        for ring_no, ring in enumerate(polygon):
-            corners = _simplified(_clipped(ring[:-1]), is_hole=ring_no > 0)
-            if corners:
-                moves = []
-                for corner in corners:
-                    moves += [_zigzag(corner[0] - x), _zigzag(corner[1] - y)]
-                    x, y = corner
-                line_to = _LINE_TO | len(corners) - 1 << 3
-                commands += [_MOVE_TO | 1 << 3, *moves[:2], line_to, *moves[2:], _CLOSE_PATH | 1 << 3]
-            elif ring_no == 0:
-                break
-    return _varints(*commands)
+        rings = [_simplified(_clipped(ring[:-1]), is_hole=ring_no > 0) for ring_no, ring in enumerate(polygon)]
+        if rings and rings[0]:
+            shown += filter(None, rings)
+    return _commands(shown)
 
 
-def encode_square(left: float, top: float, side: int) -> bytes:
+def encode_square(left: int, top: int, side: int) -> bytes:
     """The drawing commands for a square."""
-    right, bottom = left + side, top + side
-    return encode_polygons([[[(left, top), (right, top), (right, bottom), (left, bottom), (left, top)]]])
+    return _commands([[(left, top), (left + side, top), (left + side, top + side), (left, top + side)]])
 
 
 def encode_tile(layer: str, keys: Sequence[str], features: Iterable[dict]) -> bytes:

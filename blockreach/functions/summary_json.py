@@ -23,7 +23,10 @@ STATS_TOTALS = {"total_bsls": "Total BSLs", "residential_bsls": "Total Residenti
 STATS_BUCKETS = {"served_ids": "2", "underserved_ids": "1", "unserved_ids": "0"}
 STATS_COUNTS = {"served": "Served", "underserved": "Underserved"}
 
-_STRICT_JSON = {
+# By default the parser calls a text of over 20 million characters malformed, and a huge block's ids exceed that.
+LONG_TEXTS = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT_JSON = LONG_TEXTS | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",

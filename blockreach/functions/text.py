@@ -9,6 +9,11 @@ def parse_integer(text: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN try_cast({text} AS bigint) END"
 
 
+def parse_count(text: str) -> str:
+    """The value of a count, which tools that hold it as floating point write like ``12.0``."""
+    return f"try_cast(try_cast({text} AS decimal(38, 6)) AS bigint)"
+
+
 def parse_degrees(text: str, limit: int) -> str:
     """The value of a decimal number like ``-093.0185610``; null for other text or beyond the limit."""
     degrees = f"try_cast({text} AS double)"

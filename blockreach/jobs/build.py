@@ -1,13 +1,13 @@
 """From delivery folders to block summaries and map layers, for all states in one plan."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from datetime import UTC, datetime
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from blockreach.functions.sql import lookup
+from blockreach.functions.sql import computed, lookup, named, one_of
 from blockreach.jobs.layers import WRITERS
 from blockreach.jobs.offers import take_in
 from blockreach.model import DEFAULT_RULES, ServiceRules
@@ -18,6 +18,7 @@ from blockreach.operators.summaries import summarize_blocks
 from blockreach.scratch import materialize, new_folder
 from blockreach.sinks.files import files_below
 from blockreach.sinks.tables import write_report, write_table
+from blockreach.sizing import concurrently
 from blockreach.sources.availability_files import read_holding_companies
 from blockreach.sources.csv_files import IS_READABLE, inspect_files
 from blockreach.sources.deliveries import (
@@ -49,38 +50,41 @@ class Build(NamedTuple):
     quarantine: DataFrame
 
 
-def _problems(files: DataFrame, reason: Column) -> DataFrame:
-    return files.select(*STATE_FOLDER, reason.alias("reason"), "file_path")
+def _problems(files: DataFrame, reason: str, file_path: str = "file_path") -> DataFrame:
+    return files.select(*STATE_FOLDER, *named(reason=reason, file_path=file_path))
 
 
 def _check_inputs(files: DataFrame, inspected: DataFrame, states: Sequence[State], *kinds: str) -> DataFrame:
     """One row per ``reason`` to skip a state folder, or a whole base folder under the state ``ALL``."""
-    missing = find_missing(files, states).where(F.col("missing_kind").isin(*kinds))
+    missing = find_missing(files, states).where(one_of("missing_kind", kinds))
     bad_archives = inspected.where(f"{is_kind(AVAILABILITY)} AND NOT {IS_READABLE}")
-    return _problems(bad_archives, F.concat(F.lit("bad_archive_"), "status")).unionByName(
-        missing.select(*STATE_FOLDER, F.concat(F.lit("missing_"), "missing_kind").alias("reason")),
-        allowMissingColumns=True,
+    return _problems(bad_archives, "'bad_archive_' || status").union(
+        _problems(missing, "'missing_' || missing_kind", file_path="NULL")
     )
 
 
 def _unless_skipped(rows: DataFrame, skipped: DataFrame) -> DataFrame:
-    whole_bases = skipped.where(F.col("state_abbr") == ALL_STATES)
+    whole_bases = skipped.where(one_of("state_abbr", [ALL_STATES]))
     return rows.join(whole_bases, "base_folder", "left_anti").join(skipped, list(STATE_FOLDER), "left_anti")
 
 
-def _load_offers(
+def _load(
     inspected: DataFrame, skipped: DataFrame, reports: str, rules: ServiceRules
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The scored offers, holding companies and stored quarantine of the folders that are not skipped."""
-    intake = take_in(_unless_skipped(inspected.where(is_kind(AVAILABILITY)), skipped), rules)
-    lists = inspected.where(is_kind(PROVIDER_LIST))
-    unreadable = lists.where(f"NOT {IS_READABLE}").select("base_folder", "file_path", "status")
-    write_report(unreadable, f"{reports}/bad_provider_lists", "unreadable provider lists")
-    return (
-        score(intake.offers, rules),
-        materialize(read_holding_companies(lists), "companies"),
-        write_report(intake.quarantine, f"{reports}/quarantine", "invalid rows"),
-    )
+    """The scored offers, stored quarantine and holding companies of the folders that are not skipped."""
+
+    def load_offers() -> tuple[DataFrame, DataFrame]:
+        intake = take_in(_unless_skipped(inspected.where(is_kind(AVAILABILITY)), skipped), rules)
+        return score(intake.offers, rules), write_report(intake.quarantine, f"{reports}/quarantine", "invalid rows")
+
+    def load_companies() -> DataFrame:
+        lists = inspected.where(is_kind(PROVIDER_LIST))
+        unreadable = lists.where(f"NOT {IS_READABLE}").select("base_folder", "file_path", "status")
+        write_report(unreadable, f"{reports}/bad_provider_lists", "unreadable provider lists")
+        return materialize(read_holding_companies(lists), "companies")
+
+    (offers, quarantine), companies = concurrently(inspected.sparkSession, load_offers, load_companies)
+    return offers, quarantine, companies
 
 
 def summarize_files(
@@ -95,23 +99,27 @@ def summarize_files(
     inspected = inspect_files(selected(files, AVAILABILITY, PROVIDER_LIST))
     problems = _check_inputs(files, inspected, known_states, PROVIDER_LIST)
     skipped = write_report(problems, f"{output}/skipped", "reasons to skip a folder")
-    offers, companies, quarantine = _load_offers(inspected, skipped, output, rules)
+    offers, quarantine, companies = _load(inspected, skipped, output, rules)
     summaries = summarize_blocks(offers, companies, rules, STATE_FOLDER)
     return Build(write_table(summaries, f"{output}/summaries"), skipped, quarantine)
 
 
-def _layer_path(states: Sequence[State], extension: str) -> Column:
+def _write_layers(
+    features: DataFrame, block_files: DataFrame, states: Sequence[State], output: str | None, extension: str
+) -> DataFrame:
+    """Write one layer for the state folder of each block file."""
     layer = lookup("state_abbr", {state.abbr: f"{state.layer}.{extension}" for state in states})
-    return F.concat_ws("/", "base_folder", F.expr(layer))
+    file_path = computed(file_path=f"concat_ws('/', base_folder, {layer})")
+    base_uri = r"regexp_replace(uri, r'(/[^/]+){3}\z', '')"
+    beside_inputs = computed(uri=f"concat_ws('/', {base_uri}, '{AVAILABILITY_FOLDER}', {layer})")
+    files = block_files.withColumns(file_path | beside_inputs)
+    return WRITERS[extension](features.withColumns(file_path), files if output is None else files_below(output, files))
 
 
-def _layer_files(block_files: DataFrame, file_path: Column, output: str | None) -> DataFrame:
-    """Where the layer of each block file's state goes."""
-    if output is not None:
-        return files_below(output, block_files.select(*STATE_FOLDER, file_path.alias("file_path")))
-    base_uri = F.regexp_replace("uri", r"(/[^/]+){3}\z", "")
-    beside_inputs = F.concat_ws("/", base_uri, F.lit(AVAILABILITY_FOLDER), F.substring_index(file_path, "/", -2))
-    return block_files.select(*STATE_FOLDER, file_path.alias("file_path"), beside_inputs.alias("uri"))
+def _report_folder(spark: SparkSession, output: str | None) -> str:
+    if output is None:
+        return new_folder(spark, "reports")
+    return f"{output}/_reports/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
 
 
 def build_layers(
@@ -137,8 +145,8 @@ def build_layers(
         states: abbreviations and ranges such as ``AL..AZ``; by default all but the test state.
         output: layers go to ``<output>/<base folder>/<state folder>``, by default beside the
             availability files.
-        reports: a new folder for the tables ``skipped``, ``quarantine`` and ``bad_provider_lists``,
-            by default in the shared checkpoint folder.
+        reports: a new folder for the tables ``skipped``, ``quarantine`` and ``bad_provider_lists``.
+            By default it lies in ``<output>/_reports``, or else in the shared checkpoint folder.
         list_ordering: whether the latest provider list is chosen by ``text`` or by ``date``.
         joined_ids: list the location ids in ``stats`` as comma-joined text instead of arrays.
         strict: write no layer at all if a state would be skipped or a row is invalid.
@@ -147,26 +155,25 @@ def build_layers(
         A ``Build`` whose result has each layer's state folder, ``file_path``, ``uri`` and ``features``.
     """
     chosen = select_states(states, known_states).states
-    reports = reports or new_folder(spark, "reports")
+    reports = reports or _report_folder(spark, output)
     files = materialize(manifest(list_files(spark, base_folders), chosen, rules, list_ordering), "manifest")
-    inspected = inspect_files(selected(files, AVAILABILITY, PROVIDER_LIST))
     block_files = selected(files, BLOCKS).select(*STATE_FOLDER, "file_path", "uri")
-    blocks, damaged = read_blocks(block_files)
+    inspected, (blocks, damaged) = concurrently(
+        spark, lambda: inspect_files(selected(files, AVAILABILITY, PROVIDER_LIST)), lambda: read_blocks(block_files)
+    )
 
     problems = _check_inputs(files, inspected, chosen, AVAILABILITY, BLOCKS, PROVIDER_LIST)
-    problems = problems.unionByName(_problems(damaged, F.lit("damaged_blocks")))
+    problems = problems.union(_problems(damaged, "'damaged_blocks'"))
     skipped = write_report(problems, f"{reports}/skipped", "reasons to skip a state")
     if strict and (problem := skipped.first()):
         raise IncompleteInputError(f"Cannot build every selected state: {problem.asDict()}")
-    offers, companies, quarantine = _load_offers(inspected, skipped, reports, rules)
+    offers, quarantine, companies = _load(inspected, skipped, reports, rules)
     if strict and (row := quarantine.first()):
         raise InvalidOfferError(f"Invalid {row.reasons} in {row.file_path}: {row.raw_text}")
 
     blocks = _unless_skipped(blocks, skipped).drop("file_path", "uri", *RING_COUNTS)
-    coverage = materialize(coverage_records(blocks, offers, companies, rules, STATE_FOLDER), "coverage")
-    written = []
-    for extension, write in WRITERS.items():
-        file_path = _layer_path(chosen, extension)
-        features = as_features(coverage.withColumn("file_path", file_path), rules, STATE_FOLDER, joined_ids)
-        written.append(write(features, _layer_files(_unless_skipped(block_files, skipped), file_path, output)))
+    coverage = coverage_records(blocks, offers, companies, rules, STATE_FOLDER)
+    features = materialize(as_features(coverage, STATE_FOLDER, rules, joined_ids), "features")
+    write = partial(_write_layers, features, _unless_skipped(block_files, skipped), chosen, output)
+    written = concurrently(spark, *[partial(write, extension) for extension in WRITERS])
     return Build(reduce(DataFrame.unionByName, written), skipped, quarantine)

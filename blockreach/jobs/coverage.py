@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.geoid import STATE
 from blockreach.functions.sql import one_of
-from blockreach.jobs.offers import screen_offers
+from blockreach.jobs.offers import write_with_quarantine
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.coverage import coverage_records, with_totals
-from blockreach.sinks.tables import StagedStates, StateTable, write_table
+from blockreach.operators.offers import prepare_offers
+from blockreach.sinks.tables import StagedStates, StateTable
 from blockreach.sizing import collect_at_most
 from blockreach.states import US_STATES, State, select_states
 
@@ -31,9 +32,10 @@ def store_coverage(
     strict: bool = False,
 ) -> DataFrame:
     """Store full coverage records by state in ``<output>/coverage`` and invalid rows in ``quarantine``."""
-    offers, _ = screen_offers(availability, output, rules, strict)
-    records = coverage_records(blocks, offers, companies, rules).withColumn("state_fips", F.col("statefp20"))
-    return write_table(records, f"{output}/coverage", ["state_fips"])
+    records = coverage_records(blocks, prepare_offers(availability, rules), companies, rules)
+    by_state = records.withColumn("state_fips", F.col("statefp20"))
+    stored, _ = write_with_quarantine(availability, by_state, output, "coverage", rules, strict, ["state_fips"])
+    return stored
 
 
 class StatePublisher:

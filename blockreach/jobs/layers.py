@@ -34,11 +34,11 @@ def export_states(
 
     A rerun replaces a state's file. Returns each layer's ``file_path``, ``uri`` and ``features``.
     """
+    write = WRITERS[extension]
     file_path = lookup("statefp20", {state.fips: f"{state.layer}.{extension}" for state in known_states})
-    placed = coverage.drop("state_fips").withColumns(computed(file_path=file_path))
-    records = materialize(placed.dropna(subset="file_path"), "coverage")
-    files = files_below(output, records.select("file_path").distinct())
-    return WRITERS[extension](as_features(records, rules, joined_ids=joined_ids), files)
+    placed = coverage.drop("state_fips").withColumns(computed(file_path=file_path)).dropna(subset="file_path")
+    features = materialize(as_features(placed, ["file_path"], rules, joined_ids), "features")
+    return write(features, files_below(output, features.select("file_path").distinct()))
 
 
 def publish_tiles(coverage: DataFrame, output: str, max_zoom: int = 12) -> DataFrame:

@@ -9,41 +9,43 @@ from pyspark.sql import functions as F
 from blockreach.functions.geoid import STATE
 from blockreach.functions.sql import computed, lookup, named
 from blockreach.model import DEFAULT_RULES, ServiceRules
-from blockreach.operators.offers import (
-    CHECKED_COLUMNS,
-    invalid_rows,
-    is_valid,
-    normalize,
-    prepare_offers,
-    require_valid,
-)
+from blockreach.operators.offers import CHECKED_COLUMNS, invalid_rows, is_valid, normalize, require_valid
 from blockreach.scratch import materialize
 from blockreach.sinks.tables import write_report, write_table
+from blockreach.sizing import concurrently
 from blockreach.sources.availability_files import IS_ACCEPTED, count_data_rows, read_availability
 from blockreach.sources.csv_files import IS_READABLE, inspect_files
 from blockreach.sources.deliveries import AVAILABILITY, STATE_FOLDER, classify, is_kind
 from blockreach.states import US_STATES, State, StateSelection, select_states
 
 
-def screen_offers(
-    availability: DataFrame, output: str, rules: ServiceRules = DEFAULT_RULES, strict: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Store the invalid raw rows in ``<output>/quarantine``; return the prepared offers and that table.
+def write_with_quarantine(
+    availability: DataFrame,
+    result: DataFrame,
+    output: str,
+    name: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    strict: bool = False,
+    partition_by: Sequence[str] = (),
+) -> list[DataFrame]:
+    """Store and return a ``result`` of raw rows as ``<output>/<name>``, and the invalid ones as ``quarantine``.
 
     A ``strict`` run instead fails on an invalid row, before it has written anything.
     """
     if strict:
         require_valid(availability, rules)
-    quarantine = write_report(invalid_rows(availability, rules), f"{output}/quarantine", "invalid rows")
-    return prepare_offers(availability, rules), quarantine
+    return concurrently(
+        availability.sparkSession,
+        lambda: write_table(result, f"{output}/{name}", partition_by),
+        lambda: write_report(invalid_rows(availability, rules), f"{output}/quarantine", "invalid rows"),
+    )
 
 
 def validate_offers(
     availability: DataFrame, output: str, rules: ServiceRules = DEFAULT_RULES, strict: bool = False
-) -> tuple[DataFrame, DataFrame]:
+) -> list[DataFrame]:
     """Divide raw rows, unchanged, between the tables ``accepted`` and ``quarantine`` and return both."""
-    _, quarantine = screen_offers(availability, output, rules, strict)
-    return write_table(availability.where(is_valid(rules)), f"{output}/accepted"), quarantine
+    return write_with_quarantine(availability, availability.where(is_valid(rules)), output, "accepted", rules, strict)
 
 
 def extract_states(
@@ -103,8 +105,10 @@ def ingest_files(
     intake = take_in(inspect_files(files), rules)
     offers = intake.offers.drop("file_path")
     distinct = offers.groupBy(*offers.columns).agg(F.count("*").alias("copies"))
-    return Intake(
-        write_table(distinct, f"{output}/offers", ["state_abbr"]),
-        write_report(intake.quarantine, f"{output}/quarantine", "invalid rows"),
-        write_report(intake.bad_archives, f"{output}/bad_archives", "bad archives"),
+    stored = concurrently(
+        listing.sparkSession,
+        lambda: write_table(distinct, f"{output}/offers", ["state_abbr"]),
+        lambda: write_report(intake.quarantine, f"{output}/quarantine", "invalid rows"),
+        lambda: write_report(intake.bad_archives, f"{output}/bad_archives", "bad archives"),
     )
+    return Intake(*stored)

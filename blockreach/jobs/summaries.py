@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.jobs.offers import screen_offers
+from blockreach.jobs.offers import write_with_quarantine
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators import summaries
+from blockreach.operators.offers import prepare_offers
 from blockreach.sinks.tables import write_report, write_table
+from blockreach.sizing import concurrently
 
 
 def store_summaries(
-    availability: DataFrame, companies: DataFrame, output: str, rules: ServiceRules = DEFAULT_RULES
+    availability: DataFrame,
+    companies: DataFrame,
+    output: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Store typed block summaries in ``<output>/summaries`` and invalid rows in ``quarantine``."""
-    offers, _ = screen_offers(availability, output, rules)
-    return write_table(summaries.summarize_blocks(offers, companies, rules), f"{output}/summaries")
+    nested = summaries.summarize_blocks(prepare_offers(availability, rules), companies, rules)
+    stored, _ = write_with_quarantine(availability, nested, output, "summaries", rules, strict)
+    return stored
 
 
-def store_merged(chunks: DataFrame, output: str, rules: ServiceRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+def store_merged(chunks: DataFrame, output: str, rules: ServiceRules = DEFAULT_RULES) -> list[DataFrame]:
     """Merge JSON summary chunks in ``summary_id`` order; return the tables ``summaries`` and ``malformed``."""
-    return (
-        write_table(summaries.merge(chunks, "summary_id", rules), f"{output}/summaries"),
-        write_report(summaries.malformed_values(chunks, rules), f"{output}/malformed", "malformed values"),
+    return concurrently(
+        chunks.sparkSession,
+        lambda: write_table(summaries.merge(chunks, "summary_id", rules), f"{output}/summaries"),
+        lambda: write_report(summaries.malformed_values(chunks, rules), f"{output}/malformed", "malformed values"),
     )
 
 

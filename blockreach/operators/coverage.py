@@ -13,8 +13,8 @@ from blockreach.functions.service import unserved_remainder
 from blockreach.functions.sql import computed
 from blockreach.functions.text import parse_degrees
 from blockreach.model import CATEGORIES, DEFAULT_RULES, UNSERVED, ServiceRules
-from blockreach.operators.statistics import block_stats, block_totals, empty_stats, winning_levels
-from blockreach.operators.summaries import summarize_blocks
+from blockreach.operators.statistics import block_stats, block_totals, empty_stats, service_counts, winning_levels
+from blockreach.operators.summaries import eligible_offers_in, summarize_blocks
 
 TOTALS = ("total_served", "total_underserved", "total_unserved")
 
@@ -42,6 +42,13 @@ def with_totals(blocks: DataFrame, offers: DataFrame) -> DataFrame:
     return counted.drop("locations").withColumns(computed(total_unserved=unserved_remainder("housing20")))
 
 
+def score_summaries(summaries: DataFrame, rules: ServiceRules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``service_counts`` of each block from its summaries alone, typed or JSON, however many it has."""
+    keys = [*scope, "block_geoid"]
+    counts = service_counts(eligible_offers_in(summaries.select(*keys, *rules.columns), rules), scope)
+    return summaries.select(*keys).distinct().join(counts, keys, "left").fillna(0)
+
+
 def coverage_records(
     blocks: DataFrame,
     offers: DataFrame,

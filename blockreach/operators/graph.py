@@ -19,6 +19,9 @@ from blockreach.scratch import materialize, materialize_sliced
 
 EDGES_PER_TASK = 200_000
 
+# In place of a slice number, marks a distance that an earlier pass found. It wins ties.
+_EARLIER = "-1"
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge from ``src`` to ``dst`` and back."""
@@ -51,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     """Add to each ``node`` its ``component``: the smallest of the given nodes that it is connected to.
 
     Edges from ``src`` to ``dst`` are undirected and may pass through nodes that are not given. Each
-    pass contracts what the slices could connect. Roots are drawn afresh by hash every time, which
+    pass collapses what the slices could connect. Roots are drawn afresh by hash every time, which
     shrinks any graph by a constant factor per pass (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
@@ -90,35 +93,31 @@ def _local_distances(steps: pd.DataFrame) -> pd.DataFrame:
             for dst, cost in onward[node]:
                 if dst not in settled:
                     heapq.heappush(queue, (distance + cost, source, dst))
-    return pd.DataFrame(settled.values(), columns=["node", "distance", "source"])
+    reached = pd.DataFrame(settled.values(), columns=["node", "distance", "source"])
+    return reached.assign(found_in=steps["slice"].iat[0])
 
 
 def nearest_sources(sources: DataFrame, steps: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every ``node`` that can be reached, its ``distance`` from the nearest ``source``, without limit.
 
     ``sources`` has a ``node`` column, and ``steps`` lead from ``src`` to ``dst`` at a whole ``cost``
-    of 0 or more. Among equally near sources the smallest wins. A pass visits only the slices in
-    which the one before improved a node.
+    of 0 or more. Among equally near sources the smallest wins. A pass visits only the slices with
+    a node that another slice has just improved.
     """
     steps, slices = materialize_sliced(steps, "steps", ["src", "dst"], edges_per_task)
-    best = improved = sources.selectExpr("node", "0 AS distance", "node AS source")
-    label = "min(struct(distance, source))"
+    best = improved = sources.selectExpr("node", "0 AS distance", "node AS source", f"{_EARLIER} AS found_in")
+    active = steps.select("slice").distinct()
     while True:
-        starts = improved.withColumnRenamed("node", "src")
-        active = steps.join(starts, "src", "left_semi").select("slice").distinct()
         found = (
             steps.join(active, "slice", "left_semi")
-            .join(starts, "src", "left")
+            .join(improved.withColumnRenamed("node", "src"), "src", "left")
             .groupBy("slice")
-            .applyInPandas(_local_distances, "node string, distance int, source string")
-        )
-        merged = materialize(
-            best.withColumns(computed(known="true"))
-            .unionByName(found.withColumns(computed(known="false")))
-            .groupBy("node")
-            .agg(*named(label=label, improved=f"NOT {label} <=> {label} FILTER (WHERE known)")),
-            "distances",
+            .applyInPandas(_local_distances, "node string, distance int, source string, found_in int")
         )
-        best, improved = merged.select("node", "label.*"), merged.where("improved").select("node", "label.*")
-        if slices <= 1 or improved.isEmpty():
-            return best
+        labels = best.union(found).groupBy("node").agg(*named(label="min(struct(distance, source, found_in))"))
+        labels = materialize(labels.select("node", "label.*"), "distances")
+        best, improved = labels.withColumns(computed(found_in=_EARLIER)), labels.where(f"found_in <> {_EARLIER}")
+        seams = steps.join(improved.withColumnRenamed("node", "src"), "src").where("slice <> found_in")
+        active = seams.select("slice").distinct()
+        if slices <= 1 or (active := materialize(active, "active-slices")).isEmpty():
+            return labels.drop("found_in")

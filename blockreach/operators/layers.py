@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blockreach.functions import summary_json
 from blockreach.functions.sql import apply, computed, identifier, literal, named, struct_of
+from blockreach.functions.text import parse_count
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.columns import convert_columns
 
@@ -25,25 +26,26 @@ def _published_names(rules: ServiceRules) -> dict[str, str]:
 
 
 def as_features(
-    coverage: DataFrame,
-    rules: ServiceRules = DEFAULT_RULES,
-    omit: Sequence[str] = (),
-    joined_ids: bool = False,
+    coverage: DataFrame, scope: Sequence[str], rules: ServiceRules = DEFAULT_RULES, joined_ids: bool = False
 ) -> DataFrame:
-    """Turn coverage records that name their ``file_path`` into features for the layer writers.
+    """Turn coverage records into features for the layer writers, beside their ``scope`` columns.
 
-    Every column that the library did not add and that is not in ``omit`` is a census attribute, and
-    becomes a property under its upper-case name.
+    Every other column that the library did not add is a census attribute, and becomes a property
+    under its upper-case name. Absent technologies are written as nulls.
     """
     columns = _published_names(rules)
-    not_attributes = {"file_path", "geometry_wkb", *columns, *omit}
+    not_attributes = {"geometry_wkb", *columns, *scope}
     columns |= {name: name.upper() for name in coverage.columns if name not in not_attributes}
-    properties = struct_of({published: identifier(name) for name, published in columns.items()})
-    feature = named(position="block_geoid", feature_id="block_geoid", properties=properties)
+    properties = F.expr(struct_of({published: identifier(name) for name, published in columns.items()}))
     return (
         convert_columns(coverage, rules.columns, summary_json.published_technology)
         .withColumn("stats", summary_json.published_stats("stats", joined_ids))
-        .select("file_path", *feature, "geometry_wkb")
+        .select(
+            *scope,
+            *named(position="block_geoid", feature_id="block_geoid"),
+            summary_json.json_text(properties).alias("properties"),
+            "geometry_wkb",
+        )
     )
 
 
@@ -54,10 +56,8 @@ def as_records(features: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> Data
     """
     keys = _published_names(rules) | {"housing20": "HOUSING20"}
     values = {name: f"try_element_at(property_texts, {literal(key)})" for name, key in keys.items()}
-    for count in ("housing20", *PUBLISHED_TOTALS):
-        # Tools that hold counts as floating point write them like 12.0.
-        values[count] = f"try_cast(try_cast({values[count]} AS decimal(38, 6)) AS bigint)"
-    return features.withColumns(computed(**values))
+    counts = {name: parse_count(values[name]) for name in ("housing20", *PUBLISHED_TOTALS)}
+    return features.withColumns(computed(**values | counts))
 
 
 def as_typed_records(features: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:

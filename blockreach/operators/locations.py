@@ -15,7 +15,7 @@ def lacking_service(offers: DataFrame) -> DataFrame:
     ``has_alternative`` marks those where an ineligible technology offers served speeds.
     """
     details = {
-        "eligible_providers": "bigint(size(collect_set(provider_id) FILTER (WHERE eligible)))",
+        "eligible_providers": "count(DISTINCT if(eligible, provider_id, NULL))",
         "max_download": "max(download) FILTER (WHERE eligible)",
         "max_upload": "max(upload) FILTER (WHERE eligible)",
         "residential": f"bool_or({IS_RESIDENTIAL})",

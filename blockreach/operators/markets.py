@@ -8,12 +8,12 @@ the same set are then counted together, so that work on pairs is done once per s
 from pyspark.sql import DataFrame
 
 from blockreach.functions.geoid import COUNTY, STATE
-from blockreach.functions.service import IS_FIBER, IS_SERVED, IS_UNSERVED
+from blockreach.functions.service import IS_FIBER, IS_SERVED, IS_UNDERSERVED
 from blockreach.functions.sql import computed, named
 from blockreach.model import LOCATION_KEY, UNKNOWN_COMPANY
 from blockreach.operators.providers import with_holding_company
 from blockreach.operators.statistics import location_levels
-from blockreach.scratch import materialize
+from blockreach.scratch import checkpoint, materialize
 from blockreach.sizing import distribute
 
 
@@ -109,34 +109,24 @@ def overlap(offers: DataFrame) -> DataFrame:
 def exit_impact(offers: DataFrame) -> DataFrame:
     """Per state and provider, the locations that would fall to a lower level without that provider.
 
-    Only the sole provider at a location's own level matters, so nothing is judged once per provider.
+    Only a provider that is alone at a location's own level matters, so each location is judged
+    once, in an extra row for its leading provider.
     """
-    providers = named(
-        offering="collect_set(provider_id)",
-        serving=f"collect_set(provider_id) FILTER (WHERE {IS_SERVED})",
-        reaching=f"collect_set(provider_id) FILTER (WHERE NOT {IS_UNSERVED})",
+    levels = offers.where("eligible").groupBy(*LOCATION_KEY, "provider_id").agg(*named(level="max(level)"))
+    standing = named(
+        provider_id="max_by(provider_id, level)",
+        serving=f"count_if({IS_SERVED})",
+        underserving=f"count_if({IS_UNDERSERVED})",
     )
-    dependence = named(
-        state_fips=STATE,
-        served="size(serving) > 0",
-        sole_serving="CASE WHEN size(serving) = 1 THEN get(serving, 0) END",
-        sole_reaching="CASE WHEN size(reaching) = 1 THEN get(reaching, 0) END",
-    )
-    falls = named(
-        locations="count(*)",
-        served_to_underserved="count_if(provider_id = sole_serving AND sole_reaching IS NULL)",
-        served_to_unserved="count_if(provider_id = sole_reaching AND served)",
-        underserved_to_unserved="count_if(provider_id = sole_reaching AND NOT served)",
-    )
-    return (
-        offers.where("eligible")
-        .groupBy(*LOCATION_KEY)
-        .agg(*providers)
-        .select("offering", *dependence)
-        .selectExpr("*", "explode(offering) AS provider_id")
-        .groupBy("state_fips", "provider_id")
-        .agg(*falls)
+    counts = named(
+        locations="count(level)",
+        served_to_underserved="count_if(serving = 1 AND underserving > 0)",
+        served_to_unserved="count_if(serving = 1 AND underserving = 0)",
+        underserved_to_unserved="count_if(serving = 0 AND underserving = 1)",
     )
+    leaders = levels.groupBy(*LOCATION_KEY).agg(*standing)
+    both = levels.unionByName(leaders, allowMissingColumns=True)
+    return both.groupBy(*named(state_fips=STATE), "provider_id").agg(*counts)
 
 
 def upgrade_picks(offers: DataFrame, per_state: int = 10) -> DataFrame:
@@ -154,7 +144,7 @@ def upgrade_picks(offers: DataFrame, per_state: int = 10) -> DataFrame:
     no_picks = "CAST(array() AS array<struct<provider_id: string, new_targets: bigint>>)"
     states = targets.groupBy("state_fips").agg(*named(state_targets="sum(targets)", picks=no_picks))
     for _ in range(per_state):
-        states = _add_pick(targets, states).checkpoint()
+        states = checkpoint(_add_pick(targets, states))
     running_total = "sum(pick.new_targets) OVER (PARTITION BY state_fips ORDER BY pos)"
     return states.selectExpr("*", "posexplode(picks) AS (pos, pick)").selectExpr(
         "state_fips", "pos + 1 AS pick_no", "pick.*", f"{running_total} AS reached_targets", "state_targets"

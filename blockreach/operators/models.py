@@ -18,7 +18,7 @@ from blockreach.operators.coverage import with_location_counts
 from blockreach.operators.gaps import blocks_with
 from blockreach.operators.statistics import block_totals
 from blockreach.operators.technologies import MARKET_SHARES, tract_shares
-from blockreach.scratch import materialize
+from blockreach.scratch import checkpoint, materialize
 
 HELD_OUT = "right(block_geoid, 1) IN ('3', '8')"
 
@@ -108,7 +108,7 @@ def market_segments(offers: DataFrame, segments: int = 5) -> DataFrame:
     segments = profiles.limit(segments).count()
     if segments < 2:
         return tracts.withColumn("segment", F.lit(0))
-    model = _fit_segments(profiles.checkpoint(), segments)
+    model = _fit_segments(checkpoint(profiles), segments)
     fiber = [center[list(MARKET_SHARES).index("fiber_share")] for center in model.clusterCenters()]
     number_of = {cluster: number for number, cluster in enumerate(sorted(range(len(fiber)), key=fiber.__getitem__))}
     clustered = model.transform(tracts.withColumn("features", _vector(MARKET_SHARES)))

@@ -39,7 +39,7 @@ def block_conflicts(offers: DataFrame) -> DataFrame:
     )
     return (
         offers.groupBy(*LOCATION_KEY)
-        .agg(*named(providers="bigint(size(collect_set(provider_id)))"))
+        .agg(*named(providers="count(DISTINCT provider_id)"))
         .groupBy("location_id")
         .agg(*verdict)
         .where("blocks > 1")

@@ -90,7 +90,7 @@ def category_levels(offers: DataFrame) -> DataFrame:
     return _blank_ineligible(offers).groupBy(*LOCATION_KEY, "category").agg(*named(level="max(level)"))
 
 
-def service_counts(offers: DataFrame) -> DataFrame:
+def service_counts(offers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Count each block's locations by level, overall and by the category of their best offer.
 
     Only locations with an eligible offer count, so a block with satellite alone has all zeros.
@@ -101,7 +101,7 @@ def service_counts(offers: DataFrame) -> DataFrame:
         for name, at_level in _COUNTED.items()
     }
     counts = _LOCATION_COUNTS | by_category | _LEVEL_COUNTS | {"total_unserved": f"count_if({IS_UNSERVED})"}
-    return winning_levels(offers).groupBy("block_geoid").agg(*named(**counts))
+    return winning_levels(offers, scope).groupBy(*scope, "block_geoid").agg(*named(**counts))
 
 
 def per_category_counts(offers: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from blockreach.model import CATEGORIES, DEFAULT_RULES, TECHNOLOGIES, TIER_KEY,
 from blockreach.operators.columns import convert_columns
 from blockreach.operators.offers import score
 from blockreach.operators.providers import with_holding_company
+from blockreach.sizing import distribute
 
 
 def collect_tiers(offers: DataFrame, keys: Sequence[str], **extras: str) -> DataFrame:
@@ -46,7 +47,7 @@ def _brand_entries(tiers: DataFrame, keys: Sequence[str], holding_company: str)
         for name in CATEGORIES
     }
     return (
-        tiers.repartition(*keys)
+        distribute(tiers, *keys)
         .groupBy(*keys, "tech_name", "brand_name")
         .agg(*named(holding_company=holding_company, **lists))
         .where(" OR ".join(f"size({name}) > 0" for name in CATEGORIES))
@@ -75,6 +76,14 @@ def brand_offerings(offers: DataFrame, companies: DataFrame, scope: Sequence[str
     return _brand_entries(tiers, keys, "min_by(holding_company, provider_id)")
 
 
+def offering_sizes(offerings: DataFrame) -> DataFrame:
+    """Replace the category arrays of brand entries by their number of ``tiers`` and distinct ``locations``."""
+    tiers = f"concat({', '.join(CATEGORIES)})"
+    locations = f"array_distinct(flatten({tiers}.locations))"
+    sizes = computed(tiers=f"bigint(size({tiers}))", locations=f"bigint(size({locations}))")
+    return offerings.withColumns(sizes).drop(*CATEGORIES)
+
+
 def summarize_blocks(
     offers: DataFrame, companies: DataFrame, rules: ServiceRules = DEFAULT_RULES, scope: Sequence[str] = ()
 ) -> DataFrame:

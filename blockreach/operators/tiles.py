@@ -49,7 +49,7 @@ def _draw_block(block: dict) -> bytes:
     commands = encode_polygons([in_tile(ring) for ring in polygon] for polygon in polygons)
     if block["counted"] and not commands:
         # A sliver that is thinner than a pixel still shows where it is counted.
-        return encode_square(*(np.array([block["x"], block["y"]]) * scale - corner), 2 * PIXEL)
+        return encode_square(int(block["x"] * scale) % EXTENT, int(block["y"] * scale) % EXTENT, PIXEL)
     return commands
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from blockreach.functions import geometry
 from blockreach.jobs.build import build_layers
 from blockreach.jobs.layers import convert_layers, export_states, scan_layers
-from blockreach.operators.coverage import TOTALS, coverage_records
+from blockreach.operators.coverage import TOTALS, coverage_records, score_summaries
 from blockreach.operators.layers import PUBLISHED_TOTALS, as_records, brand_count, with_brand_counts
 from blockreach.scratch import new_folder
 from blockreach.sources.deliveries import STATE_FOLDER
-from blockreach.sources.files import entries_of
 from blockreach.sources.geojson import read_exported_geojson
 from blockreach.sources.geopackage import read_geopackage
 from blockreach.sources.warehouse import Warehouse
@@ -28,7 +27,7 @@ def build_coverage_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build on the archived deliveries; return the figures that both formats agree on."""
     tables = Warehouse(spark, data_dir)
     output = new_folder(spark, "layers")
-    bases = entries_of(spark, tables.restore("lake_files"))
+    bases = tables.restore("lake_files")
     layers = build_layers(spark, bases, output=output, known_states=tables.states, rules=tables.rules).result
 
     def figures(features: DataFrame) -> DataFrame:
@@ -92,6 +91,15 @@ def scan_geojson_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_geojson_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service statistics for each block of the archived layers, which were published without any."""
+    tables = Warehouse(spark, data_dir)
+    features, _ = scan_layers(tables.listing("layer_files"), new_folder(spark, "reports"))
+    records = as_records(features, tables.rules).withColumn("block_geoid", F.col("feature_id"))
+    scored = score_summaries(records, tables.rules, ["file_path"])
+    return scored.select("file_path", "block_geoid", "total_bsls", "residential_bsls", *TOTALS)
+
+
 def geojson_to_geopackage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the archived GeoJSON layers; return each file's status and what its GeoPackage holds."""
     listing = Warehouse(spark, data_dir).listing("layer_files")

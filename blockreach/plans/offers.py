@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.functions.sql import named
+from blockreach.functions.sql import named, one_of
 from blockreach.functions.text import join_ids
 from blockreach.jobs.offers import extract_states, validate_offers
 from blockreach.model import LOCATION_KEY, TIER_KEY
+from blockreach.operators import summaries
 from blockreach.operators.providers import with_holding_company
 from blockreach.operators.statistics import best_offers
-from blockreach.operators.summaries import collect_tiers
 from blockreach.scratch import new_folder
 from blockreach.sources.warehouse import Warehouse
 
@@ -46,20 +46,24 @@ def select_state_offers(
         F.count_distinct("block_geoid").alias("blocks"),
         F.count_distinct("provider_id").alias("providers"),
     )
-    chosen = spark.createDataFrame(
-        [(state.fips, state.abbr, state.folder) for state in selection.states],
-        "state_fips string, state_abbr string, state_folder string",
-    )
+    chosen = tables.table("state_codes").where(one_of("state_fips", selection.fips_codes))
+    chosen = chosen.withColumn("state_folder", F.concat_ws("_", *chosen.columns)).drop("state_name")
     return chosen.join(counts, "state_folder", "left").select(*chosen.columns, *counts.columns[1:]).fillna(0)
 
 
 def tier_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that are offered each speed tier, per block, technology, brand and category."""
-    tiers = collect_tiers(Warehouse(spark, data_dir).offers(), ["block_geoid"])
+    tiers = summaries.collect_tiers(Warehouse(spark, data_dir).offers(), ["block_geoid"])
     listed = named(location_ids=join_ids("locations"), locations="bigint(size(locations))")
     return tiers.select("block_geoid", *TIER_KEY, *listed)
 
 
+def brand_offerings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who sells what in each block: every technology and brand with its owner, tiers and locations."""
+    tables = Warehouse(spark, data_dir)
+    return summaries.offering_sizes(summaries.brand_offerings(tables.offers(), tables.companies()))
+
+
 def best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best eligible offer of every location."""
     return best_offers(Warehouse(spark, data_dir).offers()).select(*LOCATION_KEY, "score", *TIER_KEY)

@@ -12,7 +12,7 @@ from blockreach.sources.deliveries import STATE_FOLDER
 from blockreach.sources.warehouse import Warehouse
 from blockreach.streaming.changes import alert_on_service_loss, count_daily_changes, track_latest_changes
 from blockreach.streaming.coverage import merge_arriving_summaries, track_block_coverage
-from blockreach.streaming.files import arriving_files, ingest_arrivals
+from blockreach.streaming.files import ingest_arrivals
 
 
 def _change_stream(tables: Warehouse) -> DataFrame:
@@ -22,7 +22,7 @@ def _change_stream(tables: Warehouse) -> DataFrame:
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest availability files as they land; return the volume per state folder and technology."""
     tables = Warehouse(spark, data_dir)
-    arrivals = arriving_files(spark, tables.restore("lake_files"))
+    arrivals = tables.stream("lake_files")
     offers = ingest_arrivals(arrivals, new_folder(spark, "ingest"), tables.states, tables.rules).result()
     volume = named(
         files="count(DISTINCT file_path)",

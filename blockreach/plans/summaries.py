@@ -13,8 +13,7 @@ from blockreach.jobs.summaries import store_merged, store_typed_values
 from blockreach.model import DEFAULT_RULES, TIER_KEY, Speed
 from blockreach.operators import summaries
 from blockreach.operators.columns import convert_columns
-from blockreach.operators.coverage import TOTALS
-from blockreach.operators.statistics import service_counts
+from blockreach.operators.coverage import TOTALS, score_summaries
 from blockreach.scratch import new_folder
 from blockreach.sizing import widen
 from blockreach.sources.warehouse import Warehouse
@@ -46,10 +45,8 @@ def flatten_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block service statistics computed from the chunks alone, without the files they came from."""
     tables = Warehouse(spark, data_dir)
-    counts = service_counts(summaries.eligible_offers_in(_chunks(tables), tables.rules))
-    blocks = tables.table("stored_summaries").select("block_geoid").distinct()
-    scored = blocks.join(counts, "block_geoid", "left")
-    return scored.select("block_geoid", "total_bsls", "residential_bsls", *TOTALS).fillna(0)
+    scored = score_summaries(_chunks(tables), tables.rules)
+    return scored.select("block_geoid", "total_bsls", "residential_bsls", *TOTALS)
 
 
 def normalize_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete_dir(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a small result. Quicker than ``materialize``, but its size stays unknown."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
     spark = rows.sparkSession
@@ -56,10 +64,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like ``materialize``, counting the rows in the same pass."""
+def materialize_counted(rows: DataFrame, purpose: str, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like ``materialize``, counting in the same pass the rows that meet an SQL condition."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+    stored = materialize(rows.observe(written, F.expr(f"count_if({condition}) AS rows")), purpose)
     return stored, written.get["rows"]
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from blockreach.filesystem import open_input, open_output
 from blockreach.functions.geometry import geojson_from_shape, shape_from_wkb
-from blockreach.functions.summary_json import json_text
 from blockreach.sinks.files import assemble_files, in_file_order
 
 CRS = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::4269"}}
@@ -37,16 +36,18 @@ def _join(_file_path: str, uri: str, parts: Sequence[dict]) -> None:
 def write_geojson(features: DataFrame, files: DataFrame) -> DataFrame:
     """Write one FeatureCollection per ``file_path`` and ``uri`` in ``files``, and count its ``features``.
 
-    A feature names its ``file_path`` and ``position`` there, and has a ``feature_id``, a struct of
-    ``properties`` and ``geometry_wkb``. Null properties are written out, and geometry that cannot
-    be read becomes null.
+    A feature names its ``file_path`` and ``position`` there, and has a ``feature_id``,
+    ``properties`` as JSON text and ``geometry_wkb``. Geometry that cannot be read becomes null.
     """
-    members = json_text(F.struct(F.lit("Feature").alias("type"), F.col("feature_id").alias("id"), "properties"))
-    texts = in_file_order(features).select(
-        "file_path",
-        members.cast("binary").alias("members"),
-        F.concat(F.lit(',"geometry":'), geojson_from_shape(shape_from_wkb("geometry_wkb")), F.lit("}")).alias("end"),
+    feature = F.concat(
+        F.lit(f'{FEATURE_START}"id":'),
+        F.expr("coalesce(to_json(CAST(feature_id AS variant)), 'null')"),
+        F.lit(',"properties":'),
+        # JSON has raw line breaks only between its tokens.
+        F.expr(r"coalesce(replace(replace(properties, '\r'), '\n'), 'null')"),
+        F.lit(',"geometry":'),
+        geojson_from_shape(shape_from_wkb("geometry_wkb")),
+        F.lit("}"),
     )
-    # Polygons and multipolygons nest differently, so geometry is spliced in before the closing brace.
-    feature = F.concat(F.substring("members", 1, F.length("members") - 1), F.col("end").cast("binary"))
-    return assemble_files(texts.select("file_path", feature.alias("feature")), files, _encode, _join)
+    lines = in_file_order(features).select("file_path", feature.cast("binary").alias("feature"))
+    return assemble_files(lines, files, _encode, _join)

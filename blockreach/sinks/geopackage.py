@@ -12,23 +12,14 @@ from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
 
 from blockreach.filesystem import read_bytes
 from blockreach.formats.geopackage import FID, GEOMETRY, Bounds, create_layer, geometry_blob, new_database, quoted
 from blockreach.formats.wkb import decode_wkb
-from blockreach.functions.summary_json import json_text
 from blockreach.sinks.files import assemble_files, in_file_order
 
 # Column types from narrow to wide; a column takes the widest that any of its values needs.
-_COLUMN_TYPES = {bool: "BOOLEAN", int: "INTEGER", float: "REAL", str: "TEXT", bytes: "BLOB"}
-_ARROW_TYPES = {
-    pa.types.is_boolean: "BOOLEAN",
-    pa.types.is_integer: "INTEGER",
-    pa.types.is_floating: "REAL",
-    pa.types.is_binary: "BLOB",
-}
+_COLUMN_TYPES = {bool: "BOOLEAN", int: "INTEGER", float: "REAL", str: "TEXT"}
 
 
 def _widest(column_types: Iterable[str | None]) -> str | None:
@@ -48,14 +39,7 @@ def _storable(value: object) -> object:
 
 
 def _property_columns(properties: pa.Array) -> list[tuple[str, str | None, list]]:
-    """The name, column type and values of each property, from structs or from JSON objects."""
-    if pa.types.is_struct(properties.type):
-        columns = []
-        for field, values in zip(properties.type, properties.flatten()):
-            column_type = next((name for test, name in _ARROW_TYPES.items() if test(field.type)), "TEXT")
-            storable = values.cast(pa.string()) if column_type == "TEXT" else values
-            columns.append((field.name, column_type, storable.to_pylist()))
-        return columns
+    """The name, column type and values of each property that any of the JSON objects has."""
     objects = [json.loads(text) if text and text.startswith("{") else {} for text in properties.to_pylist()]
     names = dict.fromkeys(name for members in objects for name in members)
     by_name = {name: [_storable(members.get(name)) for members in objects] for name in names}
@@ -111,16 +95,8 @@ def write_geopackage(features: DataFrame, files: DataFrame) -> DataFrame:
     """Write one GeoPackage per ``file_path`` and ``uri`` in ``files``, and count its ``features``.
 
     A feature names its ``file_path`` and ``position`` there, and has a ``feature_id``,
-    ``geometry_wkb`` and ``properties``: a struct, or JSON text whose members may differ from row to
-    row. Nested properties are stored as JSON text, and geometry that cannot be read becomes null.
+    ``properties`` as JSON text and ``geometry_wkb``. Every property that occurs in a file becomes a
+    column, nested ones as JSON text. Geometry that cannot be read becomes null.
     """
-    ordered = in_file_order(features)
-    properties = features.schema["properties"].dataType
-    if isinstance(properties, StructType):
-        values = [(field, F.col("properties")[field.name]) for field in properties]
-        flat = [
-            (value if isinstance(field.dataType, AtomicType) else json_text(value)).alias(field.name)
-            for field, value in values
-        ]
-        ordered = ordered.withColumn("properties", F.struct(*flat))
-    return assemble_files(ordered.select("file_path", "feature_id", "properties", "geometry_wkb"), files, _encode, _join)
+    rows = features.select("file_path", "position", "feature_id", "properties", "geometry_wkb")
+    return assemble_files(in_file_order(rows), files, _encode, _join)

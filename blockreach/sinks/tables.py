@@ -51,11 +51,14 @@ def write_report(rows: DataFrame, path: str, what: str) -> DataFrame:
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    batch_id: int = -1
+    batch_id: int | None = None
     schema: dict | None = None
     segments: list[str] = field(default_factory=list)
     segment_of_state: dict[str, str] = field(default_factory=dict)
 
+    def covers(self, batch_id: int | None) -> bool:
+        return None not in (batch_id, self.batch_id) and batch_id <= self.batch_id
+
 
 class _SegmentedTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -89,7 +92,7 @@ class _SegmentedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it may be when replayed after a stop."""
-        return batch_id <= self._head().batch_id
+        return self._head().covers(batch_id)
 
 
 class AppendTable(_SegmentedTable):
@@ -98,7 +101,7 @@ class AppendTable(_SegmentedTable):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it was added before."""
         head = self._head()
-        if batch_id > head.batch_id:
+        if not head.covers(batch_id):
             segments = [*head.segments, self._write_segment(rows)]
             self._commit(head, rows.schema, segments=segments, batch_id=batch_id)
 
@@ -131,7 +134,7 @@ class KeyedTable(_SegmentedTable):
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A stream batch that was taken before is skipped."""
         head = self._head()
-        if batch_id is None or batch_id > head.batch_id:
+        if not head.covers(batch_id):
             self._add(rows, head, head.segments, head.batch_id if batch_id is None else batch_id)
             if len(head.segments) >= self.max_segments:
                 self.compact()

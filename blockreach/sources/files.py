@@ -20,8 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blockreach.filesystem import list_folder, locate, qualify
-from blockreach.scratch import materialize
-from blockreach.sizing import distribute
+from blockreach.scratch import materialize, materialize_counted
 
 # What damaged content raises. Errors of the file system are not among them: those fail the task,
 # and Spark tries it again, so that an outage is never recorded as a bad file.
@@ -84,8 +83,11 @@ def scan_all_or_nothing(work: DataFrame, read: Reader, columns: str) -> Scan:
         except DAMAGE as error:
             yield {"problem": [f"{type(error).__name__}: {error}"]}
 
-    scanned = materialize(expand(work, read_or_report, f"{columns}, problem string"), "scan")
-    damaged = scanned.where(F.isnotnull("problem")).select(*work.columns, "problem").dropDuplicates(["uri"])
+    results = expand(work, read_or_report, f"{columns}, problem string")
+    scanned, problems = materialize_counted(results, "scan", "problem IS NOT NULL")
+    damaged = scanned.where("problem IS NOT NULL").select(*work.columns, "problem").dropDuplicates(["uri"])
+    if not problems:
+        return Scan(scanned.drop("problem"), damaged.where("false"))
     damaged = materialize(damaged, "damaged")
     return Scan(scanned.drop("problem").join(damaged, "uri", "left_anti"), damaged)
 

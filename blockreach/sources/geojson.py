@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from blockreach.filesystem import escape_glob, open_input, qualify
 from blockreach.formats.geojson import feature_texts
 from blockreach.functions.geometry import shape_from_geojson
+from blockreach.functions.summary_json import LONG_TEXTS
 from blockreach.sinks.geojson import FEATURE_START
 from blockreach.sizing import distribute
 from blockreach.sources.files import Scan, scan_all_or_nothing, scanned_uri
 
 _CHARS_PER_BATCH = 8 << 20
-_FEATURE_TYPE = "id string, properties string, geometry struct<type: string, coordinates: string>"
+_FEATURE_TYPE = "id string, properties map<string, string>, geometry struct<type: string, coordinates: string>"
 
 
 def _read_features(file: dict) -> Iterator[dict[str, list]]:
@@ -36,9 +37,10 @@ def _read_features(file: dict) -> Iterator[dict[str, list]]:
 
 def _parse_features(texts: DataFrame) -> DataFrame:
     # Generating the columns parses each feature once, even if a later step filters on them.
-    features = texts.select("*", F.inline(F.array(F.from_json("feature", _FEATURE_TYPE))))
+    features = texts.select("*", F.inline(F.array(F.from_json("feature", _FEATURE_TYPE, LONG_TEXTS))))
     derived = {
-        "property_texts": F.from_json("properties", "map<string, string>"),
+        "property_texts": F.col("properties"),
+        "properties": F.from_json("feature", "properties string", LONG_TEXTS)["properties"],
         "shape": shape_from_geojson(F.col("geometry")),
     }
     return features.withColumns(derived).withColumnRenamed("id", "feature_id").drop("feature", "geometry")

@@ -12,6 +12,8 @@ from blockreach.filesystem import open_input
 from blockreach.formats.archives import open_only_member
 from blockreach.formats.shapefile import assemble, count_shapes, read_attributes, read_rings, read_table_header
 from blockreach.formats.wkb import encode_wkb
+from blockreach.functions.sql import literal, named
+from blockreach.functions.text import parse_count
 from blockreach.operators.coverage import prepare_blocks
 from blockreach.scratch import materialize
 from blockreach.sizing import collect_at_most, distribute
@@ -20,13 +22,7 @@ from blockreach.sources.files import DAMAGE, Scan, expand, scan_all_or_nothing
 RING_COUNTS = ("polygons", "holes")
 
 # Attributes that a block table always has, even if no file does.
-_CORE_ATTRIBUTES = {
-    "geoid20": "string",
-    "ur20": "string",
-    "aland20": "bigint",
-    "housing20": "bigint",
-    "pop20": "bigint",
-}
+_CORE_ATTRIBUTES = {"geoid20": "string", "housing20": "bigint"}
 _NARROW_TO_WIDE = ["bigint", "double", "string"]
 _MAX_ATTRIBUTES = 2_000
 _RECORDS_PER_BATCH = 2_000
@@ -84,6 +80,11 @@ def _attribute_types(described: DataFrame) -> dict[str, str]:
     return {row.name: max(row.types, key=_NARROW_TO_WIDE.index) for row in found} | _CORE_ATTRIBUTES
 
 
+def _typed_attribute(name: str, data_type: str) -> str:
+    text = f"try_element_at(attributes, {literal(name)})"
+    return parse_count(text) if data_type == "bigint" else f"try_cast({text} AS {data_type})"
+
+
 def read_blocks(files: DataFrame, records_per_task: int = 50_000) -> Scan:
     """One row per record of the listed block files, beside its file's columns.
 
@@ -101,9 +102,6 @@ def read_blocks(files: DataFrame, records_per_task: int = 50_000) -> Scan:
         _read_range,
         "attributes map<string, string>, geometry_wkb binary, polygons int, holes int",
     )
-    attributes = [
-        F.try_element_at("attributes", F.lit(name)).try_cast(data_type).alias(name)
-        for name, data_type in _attribute_types(described).items()
-    ]
+    attributes = named(**{name: _typed_attribute(name, kind) for name, kind in _attribute_types(described).items()})
     census = scan.rows.select(*files.columns, *attributes, "geometry_wkb", *RING_COUNTS)
     return Scan(prepare_blocks(census), scan.damaged.drop("first", "end"))

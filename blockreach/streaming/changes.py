@@ -13,7 +13,7 @@ from blockreach.model import OFFER_KEY
 from blockreach.operators.changes import CHANGE_ORDER, IS_UPSERT, IS_WITHDRAWAL, latest_changes, sole_served_offers
 from blockreach.scratch import materialize
 from blockreach.sinks.tables import AppendTable, KeyedTable
-from blockreach.streaming.runner import RunningJob, start
+from blockreach.streaming.runner import RunningJob, first_arrivals, start
 
 
 def track_latest_changes(changes: DataFrame, output: str, every: str | None = None) -> RunningJob:
@@ -52,7 +52,7 @@ def count_daily_changes(
             totals = so_far.groupBy(*day).agg(*named(**{name: f"sum({name})" for name in counts}))
         daily.upsert(totals, batch_id)
 
-    return start(changes.dropDuplicates(["change_id"]).withColumns(timing), take_batch, daily, output, every)
+    return start(first_arrivals(changes, ["change_id"]).withColumns(timing), take_batch, daily, output, every)
 
 
 def alert_on_service_loss(changes: DataFrame, offers: DataFrame, output: str, every: str | None = None) -> RunningJob:
@@ -67,6 +67,5 @@ def alert_on_service_loss(changes: DataFrame, offers: DataFrame, output: str, ev
         changes.where(f"{IS_WITHDRAWAL} OR NOT {IS_SERVED}")
         .join(fragile, fragile.columns, "left_semi")
         .select("change_id", "filed_at", "block_geoid", *OFFER_KEY, *reason)
-        .dropDuplicates(["change_id"])
     )
-    return start(losses, alerts.append, alerts, output, every)
+    return start(first_arrivals(losses, ["change_id"]), alerts.append, alerts, output, every)

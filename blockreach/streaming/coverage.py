@@ -9,7 +9,8 @@ from blockreach.operators.coverage import TOTALS
 from blockreach.operators.summaries import technology_rows, tier_rows, unite_tiers
 from blockreach.scratch import materialize
 from blockreach.sinks.tables import KeyedTable
-from blockreach.streaming.runner import RunningJob, start
+from blockreach.sizing import widen
+from blockreach.streaming.runner import RunningJob, first_arrivals, start
 
 
 def track_block_coverage(offers: DataFrame, blocks: DataFrame, output: str, every: str | None = None) -> RunningJob:
@@ -24,12 +25,8 @@ def track_block_coverage(offers: DataFrame, blocks: DataFrame, output: str, ever
         total_served=f"count_if({IS_SERVED})",
         total_underserved=f"count_if({IS_UNDERSERVED}) - count_if({IS_SERVED})",
     )
-    changed_blocks = (
-        offers.selectExpr(*LOCATION_KEY, f"explode(sequence({UNSERVED}, level)) AS level")
-        .dropDuplicates()
-        .groupBy("block_geoid")
-        .agg(*counts)
-    )
+    reached = offers.selectExpr(*LOCATION_KEY, f"explode(sequence({UNSERVED}, level)) AS level")
+    changed_blocks = first_arrivals(reached, reached.columns).groupBy("block_geoid").agg(*counts)
 
     def take_batch(changed: DataFrame, batch_id: int) -> None:
         # Stored first, so that every partition of the state advances whatever the join goes on to read.
@@ -49,13 +46,14 @@ def merge_arriving_summaries(
     """
     table = KeyedTable(chunks.sparkSession, f"{output}/tiers", ["block_geoid", *TIER_KEY])
     listed_by = named(first_summary_id="summary_id", last_summary_id="summary_id")
-    tiers = tier_rows(technology_rows(chunks, rules.technologies)).where("size(locations) > 0")
 
-    def take_batch(arrived: DataFrame, batch_id: int) -> None:
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        tiers = tier_rows(technology_rows(widen(batch, "summary_id"), rules.technologies))
+        tiers = tiers.where("size(locations) > 0").select(*table.keys, "locations", *listed_by)
         if table.exists():
-            arrived = materialize(arrived, "arrived-tiers")
-            arrived = arrived.unionByName(table.read(only=arrived))
+            tiers = materialize(tiers, "arrived-tiers")
+            tiers = tiers.unionByName(table.read(only=tiers))
         span = {"first_summary_id": "min(first_summary_id)", "last_summary_id": "max(last_summary_id)"}
-        table.upsert(unite_tiers(arrived, ["block_geoid"], **span), batch_id)
+        table.upsert(unite_tiers(tiers, ["block_geoid"], **span), batch_id)
 
-    return start(tiers.select(*table.keys, "locations", *listed_by), take_batch, table, output, every)
+    return start(chunks, take_batch, table, output, every)

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.filesystem import escape_glob, qualify
-from blockreach.jobs.offers import take_in
+from blockreach.functions.sql import computed, literal
+from blockreach.jobs.offers import Intake, take_in
 from blockreach.model import DEFAULT_RULES, ServiceRules
+from blockreach.scratch import temporary_folder
+from blockreach.sinks.files import write_files
 from blockreach.sinks.tables import AppendTable
+from blockreach.sizing import widen
 from blockreach.sources.csv_files import inspect_files
-from blockreach.sources.deliveries import AVAILABILITY, classify, is_kind
+from blockreach.sources.deliveries import AVAILABILITY, STATE_FOLDER, classify, is_kind
 from blockreach.states import US_STATES, State
 from blockreach.streaming.runner import RunningJob, start
 
@@ -33,23 +37,34 @@ def arriving_files(spark: SparkSession, lake: str, files_per_batch: int = 10_000
     return files.select(file_path, "path", "length").toDF("file_path", "uri", "size_bytes")
 
 
+def _unpacked(files: DataFrame, folder: str) -> DataFrame:
+    """The listing of files that arrived as ``file_bytes``, after writing them below a folder."""
+    write_files(widen(files, "file_path"), "file_bytes", folder)
+    place = computed(uri=f"{literal(folder)} || '/' || file_path", size_bytes="bigint(length(file_bytes))")
+    return files.withColumns(place).select("file_path", "uri", "size_bytes", *STATE_FOLDER)
+
+
 def ingest_arrivals(
-    listing: DataFrame,
+    arrivals: DataFrame,
     output: str,
     known_states: Sequence[State] = US_STATES,
     rules: ServiceRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> RunningJob:
-    """Append each arriving availability file once to ``offers``, ``quarantine`` and ``bad_archives``."""
-    offers, quarantine, bad_archives = (
-        AppendTable(listing.sparkSession, f"{output}/{name}") for name in ("offers", "quarantine", "bad_archives")
-    )
+    """Append each arriving availability file once to ``offers``, ``quarantine`` and ``bad_archives``.
+
+    ``arrivals`` is either ``arriving_files`` or a stream of ``file_path`` and ``file_bytes``.
+    """
+    spark = arrivals.sparkSession
+    offers, quarantine, bad_archives = (AppendTable(spark, f"{output}/{name}") for name in Intake._fields)
 
     def take_batch(files: DataFrame, batch_id: int) -> None:
-        intake = take_in(inspect_files(files), rules)
+        with temporary_folder(spark, "arrivals") as folder:
+            listing = files if "uri" in files.columns else _unpacked(files, folder)
+            intake = take_in(inspect_files(listing), rules)
         bad_archives.append(intake.bad_archives, batch_id)
         quarantine.append(intake.quarantine, batch_id)
         offers.append(intake.offers, batch_id)
 
-    availability_files = classify(listing, known_states, rules).where(is_kind(AVAILABILITY))
+    availability_files = classify(arrivals, known_states, rules).where(is_kind(AVAILABILITY))
     return start(availability_files, take_batch, offers, output, every)

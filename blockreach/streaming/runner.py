@@ -5,24 +5,48 @@ goes on where it stopped, and since the tables record the batches they have take
 replayed changes nothing.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from blockreach.sinks.tables import AppendTable, KeyedTable
 
+_BEFORE_FIRST_BATCH = -1
 
-class RunningJob(NamedTuple):
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in a stream, however much later its repeats come.
+
+    Unlike an aggregation, Spark's streaming deduplication has no partial step. Repeats within each
+    Arrow batch are therefore dropped before the shuffle, so that a flood of one key swamps no task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row_no", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row_no", "min")])
+            yield batch.take(firsts["row_no_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
+@dataclass(frozen=True)
+class RunningJob:
     """A streaming query and the main table that it keeps current."""
 
     query: StreamingQuery
     table: AppendTable | KeyedTable
+    create_empty: Callable[[], None]
 
     def result(self) -> DataFrame:
-        """Wait until the query ends, then read the table."""
+        """Wait until the query ends, then read the table, which is empty if nothing has ever arrived."""
         self.query.awaitTermination()
+        if not self.table.exists():
+            self.create_empty()
         return self.table.read()
 
 
@@ -47,6 +71,9 @@ def start(
         else:
             take_batch(batch, batch_id)
 
+    def create_empty() -> None:
+        take_batch(stream.sparkSession.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(take_once).trigger(**trigger)
-    return RunningJob(writer.start(checkpointLocation=f"{output}/checkpoint"), table)
+    return RunningJob(writer.start(checkpointLocation=f"{output}/checkpoint"), table, create_empty)

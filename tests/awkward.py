@@ -157,7 +157,7 @@ def _layers(rng: random.Random, geoids: list[str]) -> list[dict]:
         features = [
             {
                 "geometry": rng.choice(geometries),
-                "properties": {technology.name: rng.choice([None, _technology_value(rng)]) for technology in TECHNOLOGIES}
+                "properties": {each.name: rng.choice([None, _technology_value(rng)]) for each in TECHNOLOGIES}
                 | rng.choice([{}, {"HOUSING20": None}, {"HOUSING20": 7, "note": '"features": [}'}]),
                 "id": rng.choice(geoids[:5]),
                 "type": "Feature",
@@ -192,6 +192,7 @@ def _lake(rng: random.Random, census: list[dict]) -> list[dict]:
     broken_lines += [good_line.replace(b",100,20,", speeds) for speeds in (b",12.5,20,", b",+5,20,", b", 5,20,")]
     broken_lines += [good_line.replace(b",20,", b",9223372036854775808,"), good_line.replace(b"Acme", b'""')]
     copper, lists = rows(), "USA_FCC-bdc/resources/bdc_us_provider_list"
+    archive = zipped({"a.csv": copper})
     owners = provider_list(("9", "First"), ("10", "Big, Co"), ("9", "Last"), ("700", "Gone"), ("700", ""), ("", "X"))
     files = {
         f"a b+[1]/{lists}_J24_30nov2024.zip": zipped({"list.csv": owners}),
@@ -214,7 +215,7 @@ def _lake(rng: random.Random, census: list[dict]) -> list[dict]:
         at("a b+[1]", 2, "Copper.zip"): b"",
         at("a b+[1]", 2, "Other.zip"): zipped({"a.csv": copper, "b.csv": copper}),
         at("a b+[1]", 2, "GSOSatellite.zip"): zipped({"a.txt": copper}),
-        at("a b+[1]", 2, "NGSOSatellite.zip"): zipped({"a.csv": copper}).replace(zipped({"a.csv": copper})[99:103], b"flaw"),
+        at("a b+[1]", 2, "NGSOSatellite.zip"): archive[:99] + b"flaw" + archive[103:],
         at("a b+[1]", 2, "tabblock20.zip"): zipped(blocks(0, "blocks")),
         at("a b+[1]", 3, "Cable.csv"): rows(),
         at("a b+[1]", 4, "tabblock20.zip"): zipped(blocks(0, "blocks")),

@@ -27,6 +27,21 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

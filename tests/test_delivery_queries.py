@@ -47,7 +47,7 @@ def test_ingest_keeps_each_distinct_offer_with_its_copies(spark, data_dir, lake)
 def test_streamed_ingest_takes_every_file_once(spark, data_dir, lake):
     expected = []
     for folder, paths in lake.availability.items():
-        found = [(offer.technology.name, path, offer.block, offer.location) for path in paths for offer in lake.offers(path)]
+        found = [(o.technology.name, path, o.block, o.location) for path in paths for o in lake.offers(path)]
         for name, rows in grouped(found, lambda row: row[0]).items():
             files, blocks, locations = ({row[part] for row in rows} for part in (1, 2, slice(2, 4)))
             expected.append((*folder, name, len(files), len(rows), len(blocks), len(locations)))

@@ -119,7 +119,8 @@ def test_projects_are_contiguous_and_cover_every_lacking_block(spark, data_dir,
         blocks = {row.block_geoid for row in members}
         homes = sum(map(lacking.get, blocks))
         assert hops_from(project, neighbors, blocks).keys() == blocks
-        assert {(r.state_fips, r.project_blocks, r.project_homes) for r in members} == {(project[:2], len(blocks), homes)}
+        for row in members:
+            assert (row.state_fips, row.project_blocks, row.project_homes) == (project[:2], len(blocks), homes)
         assert homes <= 1.5 * 250 or len(blocks) == 1
 
 

@@ -56,6 +56,27 @@ def test_scan_gives_every_feature_of_well_formed_layers(spark, data_dir):
     assert_same_rows(layers.scan_geojson_layers(spark, data_dir), expected)
 
 
+def test_layers_without_statistics_are_scored_block_by_block(spark, data_dir):
+    def ranked_claims(feature: dict):
+        """Each listed location with a rank that is least for its best tier."""
+        for order, technology in enumerate(each for each in TECHNOLOGIES if each.eligible):
+            for brand, entry in (feature["properties"].get(technology.name) or {}).items():
+                for place, tier in ((place, tier) for place, name in enumerate("RBX") for tier in entry.get(name, [])):
+                    texts = tier.get("max_Adv_DL_speed", ""), tier.get("max_Adv_UL_speed", "")
+                    down, up = (int(text) if text.isdigit() else 0 for text in texts)
+                    score = (tier.get("low_latency") == "1") * ((down >= 25 and up >= 3) + (down >= 100 and up >= 20))
+                    for location in filter(None, tier.get("Served_Location", "").split(",")):
+                        yield location, (-score, -down - up, order, brand, place)
+
+    expected = []
+    for file in table(data_dir, "layer_files"):
+        for block, features in grouped(features_of(file.file_text) or [], lambda feature: feature["id"]).items():
+            best = dict(sorted((claim for each in features for claim in ranked_claims(each)), reverse=True)).values()
+            by_score = [sum(rank[0] == -score for rank in best) for score in (2, 1, 0)]
+            expected.append((file.file_path, block, len(best), sum("RBX"[rank[-1]] != "B" for rank in best), *by_score))
+    assert_same_rows(layers.score_geojson_layers(spark, data_dir), expected)
+
+
 def test_conversion_reports_every_file(spark, data_dir):
     def outcome(path: str, features: list | None) -> tuple:
         if features is None:

@@ -30,7 +30,8 @@ def test_fiber_model_scores_every_block(spark, data_dir):
 
 
 def test_fiber_model_beats_the_training_share(spark, sample_dir):
-    assert _squared_error_ratio(models.fiber_presence_model(spark, sample_dir).collect(), "has_fiber", "probability") < 0.8
+    rows = models.fiber_presence_model(spark, sample_dir).collect()
+    assert _squared_error_ratio(rows, "has_fiber", "probability") < 0.8
 
 
 def test_share_model_scores_every_block_with_offers(spark, data_dir):
@@ -48,7 +49,8 @@ def test_share_model_beats_the_training_mean(spark, sample_dir):
 
 def test_housing_is_filled_only_where_unknown(spark, data_dir):
     rows = models.housing_estimates(spark, data_dir).collect()
-    expected = [(r.block_geoid, r.housing20, r.locations, _is_held_out(r.block_geoid)) for r in view(data_dir, "coverage")]
+    blocks = view(data_dir, "coverage")
+    expected = [(row.block_geoid, row.housing20, row.locations, _is_held_out(row.block_geoid)) for row in blocks]
     assert_same_rows([row[:4] for row in rows], expected)
     for row in rows:
         assert row.estimate >= 0

@@ -26,7 +26,7 @@ _COORDINATE_SYSTEMS = (
     ("NAD83", NAD83, "EPSG", NAD83, f'GEOGCS["NAD83",{_NAD83_DATUM},{_DEGREES},AUTHORITY["EPSG","4269"]]'),
 )
 
-# The application id spells GPKG, and the tables are those that the standard requires.
+# The application id spells GPKG, and the tables are those that the standard defines.
 _CATALOG = """
 PRAGMA application_id = 1196444487;
 PRAGMA user_version = 10300;
@@ -43,8 +43,13 @@ CREATE TABLE gpkg_geometry_columns (
     table_name TEXT NOT NULL UNIQUE REFERENCES gpkg_contents (table_name), column_name TEXT NOT NULL,
     geometry_type_name TEXT NOT NULL, srs_id INTEGER NOT NULL REFERENCES gpkg_spatial_ref_sys (srs_id),
     z TINYINT NOT NULL, m TINYINT NOT NULL, PRIMARY KEY (table_name, column_name));
+CREATE TABLE gpkg_extensions (
+    table_name TEXT, column_name TEXT, extension_name TEXT NOT NULL, definition TEXT NOT NULL,
+    scope TEXT NOT NULL, UNIQUE (table_name, column_name, extension_name));
 """
 
+_RTREE_EXTENSION = ("gpkg_rtree_index", "http://www.geopackage.org/spec120/#extension_rtree", "write-only")
+
 Bounds = tuple[float, float, float, float]
 
 
@@ -53,6 +58,11 @@ def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def index_table(layer: str) -> str:
+    """The name of a layer's spatial index."""
+    return f"rtree_{layer}_{GEOMETRY}"
+
+
 def geometry_blob(wkb: bytes, bounds: Bounds | None) -> bytes:
     """WKB, unchanged, behind the header that names its coordinate system and envelope."""
     if bounds is None:
@@ -67,7 +77,7 @@ def blob_wkb(blob: bytes | None) -> bytes | None:
 
 
 def create_layer(database: sqlite3.Connection, name: str, columns: dict[str, str], bounds: Bounds | None) -> None:
-    """Make an empty database a GeoPackage with one empty layer of polygons and multipolygons."""
+    """Make an empty database a GeoPackage with one empty layer and its empty spatial index."""
     database.executescript(_CATALOG)
     database.executemany("INSERT INTO gpkg_spatial_ref_sys VALUES (?, ?, ?, ?, ?, NULL)", _COORDINATE_SYSTEMS)
     database.execute(
@@ -79,6 +89,28 @@ def create_layer(database: sqlite3.Connection, name: str, columns: dict[str, str
     fixed = [f"{FID} INTEGER PRIMARY KEY AUTOINCREMENT NOT NULL", f"{GEOMETRY} GEOMETRY"]
     attributes = [f"{quoted(column)} {kind}" for column, kind in columns.items()]
     database.execute(f"CREATE TABLE {quoted(name)} ({', '.join(fixed + attributes)})")
+    database.execute("INSERT INTO gpkg_extensions VALUES (?, ?, ?, ?, ?)", (name, GEOMETRY, *_RTREE_EXTENSION))
+    database.execute(f"CREATE VIRTUAL TABLE {quoted(index_table(name))} USING rtree(id, minx, maxx, miny, maxy)")
+
+
+def add_index_triggers(database: sqlite3.Connection, layer: str) -> None:
+    """Make edits in a map tool update the spatial index. Only such tools have the functions these call."""
+    index = quoted(index_table(layer))
+    envelope = ", ".join(f"ST_{side}(NEW.{GEOMETRY})" for side in ("MinX", "MaxX", "MinY", "MaxY"))
+    insert = f"INSERT OR REPLACE INTO {index} VALUES (NEW.{FID}, {envelope});"
+    delete = f"DELETE FROM {index} WHERE id = OLD.{FID};"
+    drawn, same_id = f"(NEW.{GEOMETRY} NOT NULL AND NOT ST_IsEmpty(NEW.{GEOMETRY}))", f"OLD.{FID} = NEW.{FID}"
+    triggers = {
+        "insert": ("INSERT", drawn, insert),
+        "update1": (f"UPDATE OF {GEOMETRY}", f"{same_id} AND {drawn}", insert),
+        "update2": (f"UPDATE OF {GEOMETRY}", f"{same_id} AND NOT {drawn}", delete),
+        "update3": ("UPDATE", f"NOT {same_id} AND {drawn}", delete + insert),
+        "update4": ("UPDATE", f"NOT {same_id} AND NOT {drawn}", delete),
+        "delete": ("DELETE", f"OLD.{GEOMETRY} NOT NULL", delete),
+    }
+    for suffix, (event, condition, action) in triggers.items():
+        name = quoted(f"{index_table(layer)}_{suffix}")
+        database.execute(f"CREATE TRIGGER {name} AFTER {event} ON {quoted(layer)} WHEN {condition} BEGIN {action} END")
 
 
 @contextmanager

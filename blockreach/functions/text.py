@@ -31,14 +31,8 @@ def join_ids(ids: str) -> str:
 
 
 def split_csv(line: str) -> str:
-    """The fields of a CSV line, still quoted. Unlike ``from_csv`` this keeps the line's true width."""
-    return f"""CASE WHEN contains({line}, '"') THEN regexp_extract_all(',' || {line}, r'{_CSV_FIELD}', 1)
-                    ELSE split({line}, ',') END"""
-
-
-def csv_value(field: str) -> str:
-    """The text of a field from ``split_csv``; null if it is blank."""
-    unquoted = rf"""replace(regexp_replace({field}, r'\A"|"\z', ''), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN {unquoted}
-                    ELSE {field} END"""
+    """The unquoted fields of a CSV line. Unlike ``from_csv`` this keeps the line's true width."""
+    unquoted = r"""replace(regexp_replace(field, r'\A"|"\z', ''), '""', '"')"""
+    with_quotes = f"""transform(regexp_extract_all(',' || {line}, r'{_CSV_FIELD}', 1),
+                                field -> if(startswith(field, '"'), {unquoted}, field))"""
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""

@@ -76,4 +76,4 @@ def convert_layers(listing: DataFrame, output: str, reports: str) -> tuple[DataF
         "properties",
         wkb_from_shape("shape").alias("geometry_wkb"),
     )
-    return write_geopackage(converted, files_below(output, readable)), malformed
+    return write_geopackage(materialize(converted, "features"), files_below(output, readable)), malformed

@@ -63,7 +63,8 @@ def extract_states(
     selection = select_states(states, known_states)
     folder = lookup(STATE, {state.fips: state.folder for state in selection.states})
     offers = normalize(availability.where(is_valid(rules))).withColumns(computed(state_folder=folder))
-    return write_table(offers.dropna(subset="state_folder"), output, ["state_folder"]), selection
+    # A release lies by state, so each task already writes to few folders.
+    return write_table(offers.dropna(subset="state_folder"), output, ["state_folder"], rebalance=False), selection
 
 
 class Intake(NamedTuple):

@@ -12,10 +12,11 @@ from blockreach.operators.statistics import location_levels
 def lacking_service(offers: DataFrame) -> DataFrame:
     """Every location that is not served, with the best that it can get today.
 
-    ``has_alternative`` marks those where an ineligible technology offers served speeds.
+    ``has_alternative`` marks those where an ineligible technology offers served speeds. Providers are
+    counted as a set, which the register of providers bounds, because a distinct count would shuffle twice.
     """
     details = {
-        "eligible_providers": "count(DISTINCT if(eligible, provider_id, NULL))",
+        "eligible_providers": "bigint(size(collect_set(provider_id) FILTER (WHERE eligible)))",
         "max_download": "max(download) FILTER (WHERE eligible)",
         "max_upload": "max(upload) FILTER (WHERE eligible)",
         "residential": f"bool_or({IS_RESIDENTIAL})",

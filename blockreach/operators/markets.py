@@ -1,19 +1,17 @@
 """Companies and competition.
 
-Several of these operators gather the distinct providers at a location. That set is bounded by the
-register of providers, not by the number of offers, and is merged before the shuffle. Locations with
-the same set are then counted together, so that work on pairs is done once per set.
+Where the rivals at a location matter, they are gathered into a set. Its size is bounded by the
+register of providers, not by the number of offers, and sets are merged before the shuffle.
 """
 
 from pyspark.sql import DataFrame
 
 from blockreach.functions.geoid import COUNTY, STATE
-from blockreach.functions.service import IS_FIBER, IS_SERVED, IS_UNDERSERVED
+from blockreach.functions.service import IS_FIBER, IS_SERVED, IS_UNSERVED
 from blockreach.functions.sql import computed, named
 from blockreach.model import LOCATION_KEY, UNKNOWN_COMPANY
 from blockreach.operators.providers import with_holding_company
-from blockreach.operators.statistics import location_levels
-from blockreach.scratch import checkpoint, materialize
+from blockreach.scratch import materialize
 from blockreach.sizing import distribute
 
 
@@ -83,7 +81,10 @@ def provider_pairs(groups: DataFrame) -> DataFrame:
 
 
 def overlap(offers: DataFrame) -> DataFrame:
-    """For providers that serve the same locations: how many, and how many have no third rival."""
+    """For providers that serve the same locations: how many, and how many have no third rival.
+
+    Locations with the same providers are counted together, so pairs are formed once per such set.
+    """
     markets = materialize(
         offers.where(f"eligible AND {IS_SERVED}")
         .groupBy(*LOCATION_KEY)
@@ -106,62 +107,34 @@ def overlap(offers: DataFrame) -> DataFrame:
     )
 
 
-def exit_impact(offers: DataFrame) -> DataFrame:
-    """Per state and provider, the locations that would fall to a lower level without that provider.
+def _sole_provider(condition: str) -> str:
+    """Aggregate: the provider of the offers that meet a condition; null if there is none or several."""
+    lowest, highest = (f"{extreme}(provider_id) FILTER (WHERE {condition})" for extreme in ("min", "max"))
+    return f"CASE WHEN {lowest} = {highest} THEN {lowest} END"
 
-    Only a provider that is alone at a location's own level matters, so each location is judged
-    once, in an extra row for its leading provider.
-    """
-    levels = offers.where("eligible").groupBy(*LOCATION_KEY, "provider_id").agg(*named(level="max(level)"))
-    standing = named(
-        provider_id="max_by(provider_id, level)",
-        serving=f"count_if({IS_SERVED})",
-        underserving=f"count_if({IS_UNDERSERVED})",
-    )
-    counts = named(
-        locations="count(level)",
-        served_to_underserved="count_if(serving = 1 AND underserving > 0)",
-        served_to_unserved="count_if(serving = 1 AND underserving = 0)",
-        underserved_to_unserved="count_if(serving = 0 AND underserving = 1)",
-    )
-    leaders = levels.groupBy(*LOCATION_KEY).agg(*standing)
-    both = levels.unionByName(leaders, allowMissingColumns=True)
-    return both.groupBy(*named(state_fips=STATE), "provider_id").agg(*counts)
 
+def exit_impact(offers: DataFrame) -> DataFrame:
+    """Per state and provider, the locations that would fall to a lower level without that provider.
 
-def upgrade_picks(offers: DataFrame, per_state: int = 10) -> DataFrame:
-    """In each state, pick again and again the provider that reaches the most targets not yet reached.
-
-    A target has an eligible offer but is not served. All states take each greedy step together.
+    Only a provider that is alone at a location's own level matters, so each location is judged once.
     """
-    targets = materialize(
-        location_levels(offers.where("eligible"), providers="sort_array(collect_set(provider_id))")
-        .where(f"NOT {IS_SERVED}")
-        .groupBy(*named(state_fips=STATE), "providers")
-        .agg(*named(targets="count(*)")),
-        "targets",
+    providers = named(
+        offering="collect_set(provider_id)",
+        serving=_sole_provider(IS_SERVED),
+        reaching=_sole_provider(f"NOT {IS_UNSERVED}"),
+        served=f"bool_or({IS_SERVED})",
     )
-    no_picks = "CAST(array() AS array<struct<provider_id: string, new_targets: bigint>>)"
-    states = targets.groupBy("state_fips").agg(*named(state_targets="sum(targets)", picks=no_picks))
-    for _ in range(per_state):
-        states = checkpoint(_add_pick(targets, states))
-    running_total = "sum(pick.new_targets) OVER (PARTITION BY state_fips ORDER BY pos)"
-    return states.selectExpr("*", "posexplode(picks) AS (pos, pick)").selectExpr(
-        "state_fips", "pos + 1 AS pick_no", "pick.*", f"{running_total} AS reached_targets", "state_targets"
+    falls = named(
+        locations="count(*)",
+        served_to_underserved="count_if(provider_id = serving AND reaching IS NULL)",
+        served_to_unserved="count_if(provider_id = reaching AND served)",
+        underserved_to_unserved="count_if(provider_id = reaching AND NOT served)",
     )
-
-
-def _add_pick(targets: DataFrame, states: DataFrame) -> DataFrame:
-    """Append each state's best next provider to its ``picks``, unless none adds a target."""
-    best = "min_by(struct(provider_id, new_targets), struct(-new_targets, provider_id))"
     return (
-        targets.join(states, "state_fips")
-        .withColumns(computed(unreached="if(arrays_overlap(providers, picks.provider_id), 0, targets)"))
-        .selectExpr(*states.columns, "unreached", "explode(providers) AS provider_id")
-        .groupBy(*states.columns, "provider_id")
-        .agg(*named(new_targets="sum(unreached)"))
-        .groupBy(*states.columns)
-        .agg(*named(best=best))
-        .withColumns(computed(picks="if(best.new_targets > 0, array_append(picks, best), picks)"))
-        .drop("best")
+        offers.where("eligible")
+        .groupBy(*LOCATION_KEY)
+        .agg(*providers)
+        .selectExpr("*", "explode(offering) AS provider_id")
+        .groupBy(*named(state_fips=STATE), "provider_id")
+        .agg(*falls)
     )

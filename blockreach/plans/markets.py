@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockreach.operators import families, footprints, markets
+from blockreach.operators import families, footprints, markets, upgrades
 from blockreach.operators.providers import ownership_periods
 from blockreach.scratch import new_folder
 from blockreach.sinks.tables import write_table
@@ -33,7 +33,7 @@ def provider_exit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upgrade_partner_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's ten providers whose upgrades would in turn reach the most locations not yet served."""
-    return markets.upgrade_picks(Warehouse(spark, data_dir).offers())
+    return upgrades.pick_partners(Warehouse(spark, data_dir).offers())
 
 
 def provider_families(spark: SparkSession, data_dir: str) -> DataFrame:

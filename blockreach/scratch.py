@@ -18,6 +18,9 @@ from blockreach.filesystem import escape_glob, locate, make_folder, qualify
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks share what one task wrote.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -60,7 +63,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -65,7 +65,10 @@ def _write_parts(rows: DataFrame, encode: PartEncoder, parts_folder: str) -> Dat
 
 
 def in_file_order(rows: DataFrame) -> DataFrame:
-    """Sort rows by ``file_path`` and ``position`` in ranges, so that many tasks share a large file."""
+    """Sort rows by ``file_path`` and ``position`` in ranges, so that many tasks share a large file.
+
+    Spark reads the rows more than once to find the ranges, so they should come from a stored table.
+    """
     order = ("file_path", "position")
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("position")
 

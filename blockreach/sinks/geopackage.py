@@ -1,4 +1,4 @@
-"""GeoPackages with one feature layer in EPSG:4269.
+"""GeoPackages with one spatially indexed feature layer in EPSG:4269.
 
 Parts are small SQLite databases built in parallel. A file's own task copies their rows inside
 SQLite, so the one step that the format keeps serial never handles a row in Python.
@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blockreach.filesystem import read_bytes
-from blockreach.formats.geopackage import FID, GEOMETRY, Bounds, create_layer, geometry_blob, new_database, quoted
+from blockreach.formats import geopackage
+from blockreach.formats.geopackage import FID, GEOMETRY, Bounds, quoted
 from blockreach.formats.wkb import decode_wkb
 from blockreach.sinks.files import assemble_files, in_file_order
 
@@ -23,7 +24,7 @@ _COLUMN_TYPES = {bool: "BOOLEAN", int: "INTEGER", float: "REAL", str: "TEXT"}
 
 
 def _widest(column_types: Iterable[str | None]) -> str | None:
-    return max(filter(None, column_types), key=list(_COLUMN_TYPES.values()).index, default=None)
+    return max(set(column_types) - {None}, key=list(_COLUMN_TYPES.values()).index, default=None)
 
 
 def _enclosing(boxes: Iterable[Bounds | None]) -> Bounds | None:
@@ -32,35 +33,39 @@ def _enclosing(boxes: Iterable[Bounds | None]) -> Bounds | None:
 
 
 def _storable(value: object) -> object:
-    too_large = isinstance(value, int) and value.bit_length() > 63
-    if too_large or isinstance(value, (dict, list)):
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    """A JSON value as one that SQLite takes, which rules out nesting, huge integers and lone surrogates."""
+    if isinstance(value, (dict, list)) or (isinstance(value, int) and value.bit_length() > 63):
+        value = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    if isinstance(value, str) and not value.isascii():
+        return value.encode(errors="backslashreplace").decode()
     return value
 
 
-def _property_columns(properties: pa.Array) -> list[tuple[str, str | None, list]]:
-    """The name, column type and values of each property that any of the JSON objects has."""
-    objects = [json.loads(text) if text and text.startswith("{") else {} for text in properties.to_pylist()]
+def _property_columns(properties: Iterable[str | None]) -> dict[str, list]:
+    """The values of each property that any of the JSON objects has."""
+    objects = [json.loads(text) if text and text.startswith("{") else {} for text in properties]
     names = dict.fromkeys(name for members in objects for name in members)
-    by_name = {name: [_storable(members.get(name)) for members in objects] for name in names}
-    return [
-        (name, _widest(map(_COLUMN_TYPES.get, set(map(type, values)))), values) for name, values in by_name.items()
-    ]
+    return {_storable(name): [_storable(members.get(name)) for members in objects] for name in names}
+
+
+def _fill(part: sqlite3.Connection, table: str, width: int, rows: Iterable[Sequence]) -> None:
+    part.execute(f"CREATE TABLE {table} ({', '.join(f'c{index}' for index in range(width))})")
+    part.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * width)})", rows)
+    part.commit()
 
 
 def _encode(rows: pa.RecordBatch) -> tuple[bytes, str]:
-    columns = _property_columns(rows["properties"])
+    """A part with the rows' ``features`` and ``envelopes``, and a note of their columns and bounds."""
+    columns = _property_columns(rows["properties"].to_pylist())
     geometries = rows["geometry_wkb"].to_pylist()
     shapes = [decode_wkb(geometry) for geometry in geometries]
     boxes = [shape and shape.bounds() for shape in shapes]
-    blobs = [shape and geometry_blob(wkb, box) for shape, wkb, box in zip(shapes, geometries, boxes)]
-    values = [blobs, rows["feature_id"].to_pylist(), *(column[2] for column in columns)]
+    blobs = [shape and geopackage.geometry_blob(wkb, box) for shape, wkb, box in zip(shapes, geometries, boxes)]
+    types = {name: _widest(_COLUMN_TYPES.get(type(value)) for value in values) for name, values in columns.items()}
     with closing(sqlite3.connect(":memory:")) as part:
-        part.execute(f"CREATE TABLE features ({', '.join(f'c{index}' for index in range(len(values)))})")
-        part.executemany(f"INSERT INTO features VALUES ({', '.join('?' * len(values))})", zip(*values))
-        part.commit()
-        note = {"columns": {name: column_type for name, column_type, _ in columns}, "bounds": _enclosing(boxes)}
-        return part.serialize(), json.dumps(note)
+        _fill(part, "features", 2 + len(columns), zip(blobs, rows["feature_id"].to_pylist(), *columns.values()))
+        _fill(part, "envelopes", 5, ((row_no, *box) for row_no, box in enumerate(boxes, 1) if box))
+        return part.serialize(), json.dumps({"columns": types, "bounds": _enclosing(boxes)})
 
 
 def _column_names(wanted: Sequence[str]) -> list[str]:
@@ -74,21 +79,29 @@ def _column_names(wanted: Sequence[str]) -> list[str]:
     return names
 
 
+def _append(database: sqlite3.Connection, layer: str, part_uri: str, columns: Sequence[str]) -> None:
+    """Copy a part's features into the given columns of a layer, and their envelopes into its index."""
+    [(rows_before,)] = database.execute(f"SELECT coalesce(max({FID}), 0) FROM main.{quoted(layer)}")
+    database.commit()
+    database.deserialize(read_bytes(part_uri), name="part")
+    filled, index = ", ".join(map(quoted, columns)), quoted(geopackage.index_table(layer))
+    database.execute(f"INSERT INTO main.{quoted(layer)} ({filled}) SELECT * FROM part.features ORDER BY rowid")
+    database.execute(f"INSERT INTO main.{index} SELECT c0 + ?, c1, c3, c2, c4 FROM part.envelopes", [rows_before])
+
+
 def _join(file_path: str, uri: str, parts: Sequence[dict]) -> None:
     notes = [json.loads(part["note"]) for part in parts]
     properties = list(dict.fromkeys(name for note in notes for name in note["columns"]))
     *names, id_column = _column_names([*properties, "id"])
     column_of = dict(zip(properties, names))
     types = {column_of[name]: _widest(note["columns"].get(name) for note in notes) or "TEXT" for name in properties}
-    layer = posixpath.basename(file_path).removesuffix(".gpkg")
-    with new_database(uri) as database:
+    layer, bounds = posixpath.basename(file_path).removesuffix(".gpkg"), _enclosing(note["bounds"] for note in notes)
+    with geopackage.new_database(uri) as database:
         database.execute("ATTACH ':memory:' AS part")
-        create_layer(database, layer, {id_column: "TEXT"} | types, _enclosing(note["bounds"] for note in notes))
+        geopackage.create_layer(database, layer, {id_column: "TEXT"} | types, bounds)
         for part, note in zip(parts, notes):
-            database.commit()
-            database.deserialize(read_bytes(part["uri"]), name="part")
-            filled = ", ".join(map(quoted, [GEOMETRY, id_column, *(column_of[name] for name in note["columns"])]))
-            database.execute(f"INSERT INTO main.{quoted(layer)} ({filled}) SELECT * FROM part.features")
+            _append(database, layer, part["uri"], [GEOMETRY, id_column, *map(column_of.get, note["columns"])])
+        geopackage.add_index_triggers(database, layer)
 
 
 def write_geopackage(features: DataFrame, files: DataFrame) -> DataFrame:
@@ -96,7 +109,7 @@ def write_geopackage(features: DataFrame, files: DataFrame) -> DataFrame:
 
     A feature names its ``file_path`` and ``position`` there, and has a ``feature_id``,
     ``properties`` as JSON text and ``geometry_wkb``. Every property that occurs in a file becomes a
-    column, nested ones as JSON text. Geometry that cannot be read becomes null.
+    column, nested ones as JSON text. Geometry that is no readable polygon or multipolygon becomes null.
     """
     rows = features.select("file_path", "position", "feature_id", "properties", "geometry_wkb")
     return assemble_files(in_file_order(rows), files, _encode, _join)

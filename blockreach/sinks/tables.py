@@ -25,16 +25,19 @@ log = logging.getLogger(__name__)
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _save(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    if partition_by:
+def _save(rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
+    if partition_by and rebalance:
         # Gathers each partition's rows into few files, while a large one is split over many tasks.
         rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows at a path that must not exist yet, and return the stored table."""
-    _save(rows, path, partition_by)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
+    """Store rows at a path that must not exist yet, and return the stored table.
+
+    Rows that already lie together by partition need no ``rebalance``, which saves a shuffle.
+    """
+    _save(rows, path, partition_by, rebalance)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
     return stored.select(*[f"`{name}`" for name in rows.columns])
 

@@ -127,4 +127,5 @@ def entries_of(spark: SparkSession, folder: str) -> list[str]:
 def scanned_uri() -> Column:
     """The ``uri`` of the file that a row of one of Spark's own file sources comes from."""
     # Spark reports paths percent-encoded, and in a path a plus sign does not stand for a space.
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = "_metadata.file_path"
+    return F.expr(f"if(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})")

@@ -99,6 +99,11 @@ def test_geopackage_parts_are_joined_with_all_their_columns(tmp_path, scattered_
     with closing(sqlite3.connect(tmp_path / "big.gpkg")) as database:
         types = dict(database.execute("SELECT name, type FROM pragma_table_info('big')"))
         rows = database.execute('SELECT fid, n, mixed, N_, fid_, "odd ""name""", flag FROM big').fetchall()
+        in_view = "SELECT id FROM rtree_big_geom WHERE maxx > 20.5 AND minx < 22.5 AND maxy > 0.5 ORDER BY id"
+        assert database.execute(in_view).fetchall() == [(21,), (22,), (23,)]
+        database.execute("DELETE FROM big WHERE fid = 22")
+        assert database.execute(in_view).fetchall() == [(21,), (23,)]
+        database.rollback()
     assert [types[name] for name in ("n", "mixed", "N_", "flag")] == ["INTEGER", "REAL", "TEXT", "BOOLEAN"]
     assert [row[:2] for row in rows[:38]] == [(number + 1, number) for number in range(38)]
     assert rows[-1] == (40, None, 0.5, "twin", 7, '{"a":[1,"é"]}', 1)

@@ -6,7 +6,9 @@ from itertools import combinations
 
 import pytest
 
+from blockreach.operators.upgrades import pick_partners
 from blockreach.plans import markets, reports
+from blockreach.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.plain import adjacency, grouped, hops_from, table, view
 
@@ -30,6 +32,7 @@ def test_picks_follow_the_greedy_rule(spark, data_dir, offers):
                 reached |= reach[provider]
                 expected.append((state, pick_no, provider, -loss, len(reached), len(targets)))
     assert_same_rows(markets.upgrade_partner_picks(spark, data_dir), expected)
+    assert_same_rows(pick_partners(Warehouse(spark, data_dir).offers(), entries_per_task=0), expected)
 
 
 def test_families_follow_chains_of_numbers_and_owners(spark, data_dir):

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 EXTENT = 4096
 
 Point = Sequence[float]
+# Here rings are unclosed: the first point is not repeated.
+Polygons = list[list[list[Point]]]
 
 # Polygons reach this far past a tile's edge, so that outlines do not show the seams.
 _BUFFER = 64
@@ -40,10 +42,12 @@ def _zigzag(number: int) -> int:
 
 
 def _clipped(ring: list[Point]) -> list[Point]:
-    """Cut an unclosed ring at the four buffered edges in turn (Sutherland and Hodgman, 1974)."""
+    """Cut a ring at the four buffered edges in turn (Sutherland and Hodgman, 1974)."""
     for axis in (0, 1):
         for edge, inward in ((-_BUFFER, 1), (EXTENT + _BUFFER, -1)):
             inside = [(point[axis] - edge) * inward >= 0 for point in ring]
+            if not any(inside):
+                return []
             if all(inside):
                 continue
             kept = []
@@ -58,12 +62,24 @@ def _clipped(ring: list[Point]) -> list[Point]:
     return ring
 
 
+def clip_polygons(polygons: Polygons) -> Polygons:
+    """What lies within the tile and its buffer."""
+    clipped = ([_clipped(ring) for ring in polygon] for polygon in polygons if polygon)
+    return [list(filter(None, rings)) for rings in clipped if rings[0]]
+
+
+def zoom_in(polygons: Polygons, column: int, row: int) -> Polygons:
+    """The same polygons in the coordinates of one of the tile's four children."""
+    left, top = column * EXTENT, row * EXTENT
+    return [[[(2 * x - left, 2 * y - top) for x, y in ring] for ring in polygon] for polygon in polygons]
+
+
 def _turn(one: Point, two: Point, three: Point) -> float:
     return (two[0] - one[0]) * (three[1] - one[1]) - (three[0] - one[0]) * (two[1] - one[1])
 
 
 def _simplified(ring: list[Point], is_hole: bool) -> list[Point]:
-    """Snap an unclosed ring to pixels, keep only its corners and wind it as the format demands."""
+    """Snap a ring to pixels, keep only its corners and wind it as the format demands."""
     corners = []
     for x, y in ring:
         point = (round(x / PIXEL) * PIXEL, round(y / PIXEL) * PIXEL)
@@ -90,12 +106,12 @@ def _commands(rings: Iterable[list[Point]]) -> bytes:
     return _varints(*commands)
 
 
-def encode_polygons(polygons: Iterable[Sequence[list[Point]]]) -> bytes:
-    """The drawing commands for closed rings in tile coordinates; empty if nothing would show."""
+def encode_polygons(polygons: Polygons) -> bytes:
+    """The drawing commands for clipped polygons, simplified to pixels; empty if nothing would show."""
     shown = []
     for polygon in polygons:
-        rings = [_simplified(_clipped(ring[:-1]), is_hole=ring_no > 0) for ring_no, ring in enumerate(polygon)]
-        if rings and rings[0]:
+        rings = [_simplified(ring, is_hole=ring_no > 0) for ring_no, ring in enumerate(polygon)]
+        if rings[0]:
             shown += filter(None, rings)
     return _commands(shown)
 

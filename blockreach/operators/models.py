@@ -18,7 +18,7 @@ from blockreach.operators.coverage import with_location_counts
 from blockreach.operators.gaps import blocks_with
 from blockreach.operators.statistics import block_totals
 from blockreach.operators.technologies import MARKET_SHARES, tract_shares
-from blockreach.scratch import checkpoint, materialize
+from blockreach.scratch import checkpoint, materialize, materialize_counted
 
 HELD_OUT = "right(block_geoid, 1) IN ('3', '8')"
 
@@ -41,7 +41,8 @@ _HOUSING_FEATURES = (
     "if(ur20 = 'U', pop20, 0)",
     "log1p(greatest(aland20, 0))",
 )
-_RIDGE = 1e-3
+# The ridge penalty weighs as much as this many blocks, so it steadies small inputs and fades on large ones.
+_PRIOR = 1.0
 _CLUSTERING_SEEDS = range(10)
 
 
@@ -53,14 +54,15 @@ def _with_prediction(
     blocks: DataFrame, label: str, features: Sequence[str], family: str, weight: str = "1"
 ) -> DataFrame:
     """Add ``held_out`` and the ``prediction`` of a model fitted to the other labelled blocks."""
-    stored = materialize(blocks.drop("geometry_wkb").withColumns(computed(held_out=HELD_OUT)), "examples")
+    trains = f"NOT held_out AND {label} IS NOT NULL"
+    split = blocks.drop("geometry_wkb").withColumns(computed(held_out=HELD_OUT))
+    stored, training_rows = materialize_counted(split, "examples", trains)
+    if not training_rows:
+        return stored.withColumn("prediction", F.lit(0.0))
     inputs = computed(label=f"double({label})", weight=f"double({weight})") | {"features": _vector(features)}
     examples = stored.withColumns(inputs)
-    training = examples.where("NOT held_out AND label IS NOT NULL")
-    if training.isEmpty():
-        return stored.withColumn("prediction", F.lit(0.0))
-    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2)
-    return learner.fit(training).transform(examples).drop(*inputs)
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_PRIOR / training_rows, tol=1e-2)
+    return learner.fit(examples.where(trains)).transform(examples).drop(*inputs)
 
 
 def fiber_presence(blocks: DataFrame, offers: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ its blocks, and the figures of every zoom add up to the same totals.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.formats.vector_tile import EXTENT, PIXEL, encode_polygons, encode_square, encode_tile
+from blockreach.formats import vector_tile
+from blockreach.formats.vector_tile import EXTENT, PIXEL, encode_square, encode_tile
 from blockreach.formats.wkb import decode_wkb
 from blockreach.functions.geometry import wkb_bounds
 from blockreach.functions.sql import computed, named
@@ -28,6 +31,11 @@ _CELLS_ACROSS = 128
 _MAX_LATITUDE = 85.0511
 _ATTRIBUTES = ("block_geoid", *FIGURES)
 
+# One task carries a block down at most this many zooms, that is into at most 1,024 tiles of the last.
+_DESCENT = 5
+_DRAWINGS = "array<struct<zoom: int, tile_x: int, tile_y: int, counted: boolean, commands: binary>>"
+_DRAWINGS_IN_ARROW = pa.list_(pa.struct(dict.fromkeys(TILE_KEY, "int32") | {"counted": "bool", "commands": "binary"}))
+
 
 def _world_x(lon: str) -> str:
     return f"greatest(0, least(({lon} + 180) / 360, {math.nextafter(1, 0)}D))"
@@ -37,24 +45,34 @@ def _world_y(lat: str) -> str:
     return f"0.5 - asinh(tan(radians(greatest(-{_MAX_LATITUDE}, least({lat}, {_MAX_LATITUDE}))))) / (2 * pi())"
 
 
-def _draw_block(block: dict) -> bytes:
-    scale, corner = EXTENT << block["zoom"], EXTENT * np.array([block["tile_x"], block["tile_y"]])
+def _drawings(block: dict, polygons: vector_tile.Polygons, zoom: int, tile_x: int, tile_y: int) -> Iterator[tuple]:
+    """Draw a block in a tile and in those below it, each of which gets only its parent's piece to clip."""
+    polygons = vector_tile.clip_polygons(polygons)
+    (middle_x, left), (middle_y, top) = (divmod(int(block[axis] * (EXTENT << zoom)), EXTENT) for axis in "xy")
+    counted = (middle_x, middle_y) == (tile_x, tile_y)
+    # A sliver that is thinner than a pixel still shows in the tile where it is counted.
+    if commands := vector_tile.encode_polygons(polygons) or (counted and encode_square(left, top, PIXEL)):
+        yield zoom, tile_x, tile_y, counted, commands
+    if (polygons or counted) and zoom < block["last_zoom"]:
+        for column, row in product((0, 1), repeat=2):
+            child = zoom + 1, 2 * tile_x + column, 2 * tile_y + row
+            yield from _drawings(block, vector_tile.zoom_in(polygons, column, row), *child)
+
+
+def _draw_block(block: dict) -> list[tuple]:
+    zoom, tile_x, tile_y = (block[name] for name in TILE_KEY)
 
     def in_tile(ring: np.ndarray) -> list:
         latitude = np.radians(ring[:, 1].clip(-_MAX_LATITUDE, _MAX_LATITUDE))
         world = np.column_stack([(ring[:, 0] + 180) / 360, 0.5 - np.arcsinh(np.tan(latitude)) / math.tau])
-        return (world * scale - corner).tolist()
+        return ((world * 2**zoom - (tile_x, tile_y)) * EXTENT).tolist()
 
-    polygons = decode_wkb(block["geometry_wkb"]).polygons
-    commands = encode_polygons([in_tile(ring) for ring in polygon] for polygon in polygons)
-    if block["counted"] and not commands:
-        # A sliver that is thinner than a pixel still shows where it is counted.
-        return encode_square(int(block["x"] * scale) % EXTENT, int(block["y"] * scale) % EXTENT, PIXEL)
-    return commands
+    polygons = [[in_tile(ring[:-1]) for ring in polygon] for polygon in decode_wkb(block["geometry_wkb"]).polygons]
+    return list(_drawings(block, polygons, zoom, tile_x, tile_y))
 
 
 def _draw_blocks(blocks: pa.Array) -> pa.Array:
-    return pa.array([_draw_block(block) for block in blocks.to_pylist()], pa.binary())
+    return pa.array([_draw_block(block) for block in blocks.to_pylist()], _DRAWINGS_IN_ARROW)
 
 
 def _draw_cells(columns: pa.Array, rows: pa.Array) -> pa.Array:
@@ -67,16 +85,18 @@ def _encode_tiles(tiles: pa.Array) -> pa.Array:
     return pa.array([encode_tile(LAYER, _ATTRIBUTES, features.as_py()) for features in tiles], pa.binary())
 
 
-def _block_features(large: DataFrame) -> DataFrame:
+def _block_features(large: DataFrame, max_zoom: int) -> DataFrame:
     """A feature in every tile that a block shows in; the tile with its middle is where it is counted."""
-    placed = (
-        large.selectExpr("*", "explode(sequence(int(west * tiles), int(east * tiles))) AS tile_x")
+    top_of_descent = max(max_zoom - _DESCENT, 0)
+    is_first_zoom = "cells_spanned < 2"
+    starts = (
+        large.where(f"zoom <= {top_of_descent} OR {is_first_zoom}")
+        .withColumns(computed(blocks="1L", last_zoom=f"if(zoom < {top_of_descent}, zoom, {max_zoom})"))
+        .selectExpr("*", "explode(sequence(int(west * tiles), int(east * tiles))) AS tile_x")
         .selectExpr("*", "explode(sequence(int(north * tiles), int(south * tiles))) AS tile_y")
-        .withColumns(computed(blocks="1L", counted="tile_x = int(x * tiles) AND tile_y = int(y * tiles)"))
     )
-    draw = F.arrow_udf(_draw_blocks, "binary")(F.struct(*TILE_KEY, "x", "y", "counted", "geometry_wkb"))
-    drawn = distribute(placed, "block_geoid", *TILE_KEY).withColumn("commands", draw)
-    return drawn.select(*TILE_KEY, *_ATTRIBUTES, "counted", "commands")
+    draw = F.arrow_udf(_draw_blocks, _DRAWINGS)(F.struct(*TILE_KEY, "last_zoom", "x", "y", "geometry_wkb"))
+    return distribute(starts, "block_geoid", *TILE_KEY).select(*_ATTRIBUTES, F.inline(draw))
 
 
 def _cell_features(small: DataFrame) -> DataFrame:
@@ -105,11 +125,11 @@ def tile_pyramid(coverage: DataFrame, max_zoom: int = 12, features_per_sheet: in
         materialize(mapped.select("block_geoid", *TOTALS, "geometry_wkb", *box), "mapped-blocks")
         .selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
         .withColumns(computed(tiles="shiftleft(1, zoom)", x="(west + east) / 2", y="(north + south) / 2"))
+        .withColumns(computed(cells_spanned=f"greatest(east - west, south - north) * tiles * {_CELLS_ACROSS}"))
     )
-    spans_cell = f"greatest(east - west, south - north) * tiles * {_CELLS_ACROSS} >= 1"
-    cells = _cell_features(zoomed.where(f"NOT {spans_cell}"))
-    features = _block_features(zoomed.where(spans_cell)).unionByName(cells, allowMissingColumns=True)
-    features = materialize(features, "tile-features").where("length(commands) > 0")
+    blocks = _block_features(zoomed.where("cells_spanned >= 1"), max_zoom)
+    cells = _cell_features(zoomed.where("cells_spanned < 1"))
+    features = materialize(blocks.unionByName(cells, allowMissingColumns=True), "tile-features")
 
     sheets = features.groupBy(*TILE_KEY).agg(*named(sheets=f"ceil(count(*) / {features_per_sheet})"))
     overfull = materialize(sheets.where("sheets > 1"), "overfull-tiles")

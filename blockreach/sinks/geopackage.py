@@ -83,10 +83,14 @@ def _append(database: sqlite3.Connection, layer: str, part_uri: str, columns: Se
     """Copy a part's features into the given columns of a layer, and their envelopes into its index."""
     [(rows_before,)] = database.execute(f"SELECT coalesce(max({FID}), 0) FROM main.{quoted(layer)}")
     database.commit()
+    database.execute("ATTACH ':memory:' AS part")
     database.deserialize(read_bytes(part_uri), name="part")
     filled, index = ", ".join(map(quoted, columns)), quoted(geopackage.index_table(layer))
     database.execute(f"INSERT INTO main.{quoted(layer)} ({filled}) SELECT * FROM part.features ORDER BY rowid")
     database.execute(f"INSERT INTO main.{index} SELECT c0 + ?, c1, c3, c2, c4 FROM part.envelopes", [rows_before])
+    database.commit()
+    # Detaching also expires the cached statements, which refer to the pages of this part.
+    database.execute("DETACH part")
 
 
 def _join(file_path: str, uri: str, parts: Sequence[dict]) -> None:
@@ -97,7 +101,6 @@ def _join(file_path: str, uri: str, parts: Sequence[dict]) -> None:
     types = {column_of[name]: _widest(note["columns"].get(name) for note in notes) or "TEXT" for name in properties}
     layer, bounds = posixpath.basename(file_path).removesuffix(".gpkg"), _enclosing(note["bounds"] for note in notes)
     with geopackage.new_database(uri) as database:
-        database.execute("ATTACH ':memory:' AS part")
         geopackage.create_layer(database, layer, {id_column: "TEXT"} | types, bounds)
         for part, note in zip(parts, notes):
             _append(database, layer, part["uri"], [GEOMETRY, id_column, *map(column_of.get, note["columns"])])

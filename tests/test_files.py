@@ -65,9 +65,9 @@ def test_shapefiles_are_read_in_ranges_but_count_only_whole(spark, tmp_path):
 
 @pytest.fixture
 def scattered_features(spark, settings):
-    """Features whose properties differ, in so many tasks and batches that a file has many parts."""
+    """Features of different properties and sizes, in so many tasks and batches that a file has many parts."""
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3, "spark.sql.adaptive.enabled": False})
-    properties = [{"n": number, "mixed": number} for number in range(38)]
+    properties = [{"n": number, "mixed": number, "bulk": "x" * (number % 7 * 3000)} for number in range(38)]
     properties += [None, {"mixed": 0.5, "N": "twin", "fid": 7, 'odd "name"': {"a": [1, "é"]}, "flag": True}]
     rows = [
         ("big", number, f'"{number}"', each and json.dumps(each, indent=1), polygon(square(number, 1e-7)))

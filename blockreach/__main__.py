@@ -10,10 +10,12 @@ from pkgutil import iter_modules
 
 from blockreach import __version__, plans
 from blockreach.jobs.build import build_layers
+from blockreach.model import DEFAULT_RULES
 from blockreach.operators.providers import LIST_ORDERINGS
 from blockreach.session import create_session
 from blockreach.sinks.tables import write_table
-from blockreach.states import select_states
+from blockreach.sources.warehouse import Warehouse
+from blockreach.states import US_STATES
 
 log = logging.getLogger("blockreach")
 
@@ -31,13 +33,16 @@ def ready_made_queries() -> dict[str, Callable]:
 
 
 def _build(options: argparse.Namespace) -> int:
-    states = [state.abbr for state in select_states(options.states).states]
+    spark = create_session()
+    lists = Warehouse(spark, options.code_lists) if options.code_lists else None
     build = build_layers(
-        create_session(),
+        spark,
         options.base_folders,
-        states,
+        options.states,
         options.output,
         reports=options.reports,
+        known_states=lists.states if lists else US_STATES,
+        rules=lists.rules if lists else DEFAULT_RULES,
         list_ordering=options.list_ordering,
         joined_ids=options.joined_ids,
         strict=options.strict,
@@ -73,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--states", nargs="+", help="abbreviations and ranges such as AL..AZ (default: all)")
     build.add_argument("--output", help="where layers go (default: beside the availability files)")
     build.add_argument("--reports", help="a new folder for skipped states and quarantined rows")
+    build.add_argument("--code-lists", metavar="TABLE_FOLDER", help="take states and technologies from these tables")
     build.add_argument("--list-ordering", choices=LIST_ORDERINGS, default="text", help="how to pick the provider list")
     build.add_argument("--joined-ids", action="store_true", help="comma-join the location ids in stats")
     build.add_argument("--strict", action="store_true", help="fail on any missing input or invalid row")
@@ -92,7 +98,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    return options.run(options)
+    try:
+        return options.run(options)
+    except (ValueError, FileNotFoundError) as problem:
+        log.error("%s", problem)
+        return 1
 
 
 if __name__ == "__main__":

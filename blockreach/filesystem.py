@@ -48,6 +48,12 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
+def exists(uri: str) -> bool:
+    """Whether there is a file or folder at a URI."""
+    system, path = locate(uri)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def open_input(uri: str) -> io.BufferedReader:
     """Open a file for reading at any position."""
     system, path = locate(uri)

@@ -33,7 +33,7 @@ from blockreach.sources.deliveries import (
     manifest,
     selected,
 )
-from blockreach.sources.files import list_files
+from blockreach.sources.files import list_files, named_roots
 from blockreach.sources.shapefiles import RING_COUNTS, read_blocks
 from blockreach.states import US_STATES, State, select_states
 
@@ -155,6 +155,8 @@ def build_layers(
         A ``Build`` whose result has each layer's state folder, ``file_path``, ``uri`` and ``features``.
     """
     chosen = select_states(states, known_states).states
+    if not chosen:
+        raise ValueError("No known state is selected")
     reports = reports or _report_folder(spark, output)
     files = materialize(manifest(list_files(spark, base_folders), chosen, rules, list_ordering), "manifest")
     block_files = selected(files, BLOCKS).select(*STATE_FOLDER, "file_path", "uri")
@@ -162,7 +164,10 @@ def build_layers(
         spark, lambda: inspect_files(selected(files, AVAILABILITY, PROVIDER_LIST)), lambda: read_blocks(block_files)
     )
 
-    problems = _check_inputs(files, inspected, chosen, AVAILABILITY, BLOCKS, PROVIDER_LIST)
+    # A base folder without any file has no row in the manifest, yet lacks every input.
+    bases = named_roots(spark, base_folders).selectExpr("root_path AS base_folder")
+    delivered = files.unionByName(bases, allowMissingColumns=True)
+    problems = _check_inputs(delivered, inspected, chosen, AVAILABILITY, BLOCKS, PROVIDER_LIST)
     problems = problems.union(_problems(damaged, "'damaged_blocks'"))
     skipped = write_report(problems, f"{reports}/skipped", "reasons to skip a state")
     if strict and (problem := skipped.first()):

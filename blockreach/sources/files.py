@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blockreach.filesystem import list_folder, locate, qualify
+from blockreach.filesystem import exists, list_folder, locate, qualify
 from blockreach.scratch import materialize, materialize_counted
 
 # What damaged content raises. Errors of the file system are not among them: those fail the task,
@@ -104,18 +104,25 @@ def _walk(entry: dict) -> Iterator[dict[str, list]]:
     }
 
 
+def named_roots(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """The name (``root_path``) and ``root_uri`` of folders, which must exist and differ in name."""
+    uris = sorted({qualify(spark, root) for root in roots})
+    names = [posixpath.basename(uri) for uri in uris]
+    if len(set(names)) < len(names):
+        raise ValueError("Folders that are read together must have different names")
+    if missing := [uri for uri in uris if not exists(uri)]:
+        raise FileNotFoundError(f"No such folder: {', '.join(missing)}")
+    columns = {"root_path": pa.array(names, pa.string()), "root_uri": pa.array(uris, pa.string())}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """The listing of everything under some folders; each ``file_path`` starts with its folder's name.
 
     Spark's own listing leaves out empty files, but a download of zero bytes must be reported.
     """
-    uris = sorted({qualify(spark, root) for root in roots})
-    names = [posixpath.basename(uri) for uri in uris]
-    if len(set(names)) < len(names):
-        raise ValueError("Folders that are read together must have different names")
-    entries = pa.table({"root_path": pa.array(names, pa.string()), "root_uri": pa.array(uris, pa.string())})
-    listing = expand(spark.createDataFrame(entries), _walk, "file_path string, uri string, size_bytes bigint")
-    return listing.drop(*entries.column_names)
+    entries = named_roots(spark, roots)
+    return expand(entries, _walk, "file_path string, uri string, size_bytes bigint").drop(*entries.columns)
 
 
 def entries_of(spark: SparkSession, folder: str) -> list[str]:

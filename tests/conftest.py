@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A failed task is tried once more, as it would be on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,7 @@ from contextlib import closing
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from blockreach.__main__ import main
 from blockreach.jobs.build import IncompleteInputError, build_layers
@@ -59,13 +60,17 @@ def _features(layer: Path) -> list[dict]:
 def built(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("build")
     output = folder / "no parent yet" / "out"
-    return build_layers(spark, [_delivery(folder)], ["RI", "VT", "ME"], str(output)), output / "base" / LAYER
+    (folder / "hollow").mkdir()
+    bases = [_delivery(folder), str(folder / "hollow")]
+    return build_layers(spark, bases, ["RI", "VT", "ME"], str(output)), output / "base" / LAYER
 
 
 def test_incomplete_states_and_invalid_rows_are_reported(built):
     build, layer = built
     reasons = [("ME", "missing_availability"), ("ME", "missing_blocks"), ("VT", "bad_archive_unreadable")]
-    assert_same_rows(build.skipped.select("state_abbr", "reason"), reasons)
+    everything = [(state, f"missing_{kind}") for state in ("RI", "VT", "ME") for kind in ("availability", "blocks")]
+    expected = {"base": reasons, "hollow": [*everything, ("ALL", "missing_provider_list")]}
+    assert_same_rows(build.skipped.drop("file_path"), [(base, *row) for base, rows in expected.items() for row in rows])
     [rejected] = build.quarantine.collect()
     assert (rejected.file_path, rejected.reasons, rejected.copies) == (f"base/{FIBER_FILE}", "download", 1)
     assert ",fast,3," in rejected.raw_text
@@ -147,6 +152,30 @@ def test_a_rerun_from_the_command_line_replaces_the_layers_beside_the_inputs(spa
     assert len(list(layer.parent.iterdir())) == 3
 
 
+@pytest.mark.parametrize(("state", "complaint"), [("AB", "No such folder"), ("RI", "No known"), ("TH..AB", "range")])
+def test_the_command_line_names_a_mistake_and_fails(spark, awkward_dir, tmp_path, caplog, state, complaint):
+    assert main(["build", f"{tmp_path}/mistyped", "--states", state, "--code-lists", awkward_dir]) == 1
+    assert complaint in caplog.messages[-1]
+
+
+def test_tasks_that_die_after_their_work_are_repeated_without_harm(spark, built, tmp_path, monkeypatch):
+    map_in_arrow = type(spark.range(1)).mapInArrow
+
+    def map_and_die_once(rows, function, schema):
+        def dying(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is lost")
+
+        return map_in_arrow(rows, dying, schema)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", map_and_die_once)
+    build_layers(spark, [_delivery(tmp_path)], ["RI"], str(tmp_path / "out"))
+    layer = tmp_path / "out/base" / LAYER
+    assert _features(layer) == _features(built[1])
+    assert sorted(path.suffix for path in layer.parent.iterdir()) == [".geojson", ".gpkg"]
+
+
 @pytest.mark.parametrize(("states", "error"), [(["RI", "VT"], IncompleteInputError), (["RI"], InvalidOfferError)])
 def test_a_strict_build_fails_before_writing_any_layer(spark, tmp_path, states, error):
     with pytest.raises(error):

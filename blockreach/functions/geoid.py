@@ -1,6 +1,8 @@
 """SQL fragments for census block ids and the larger areas that their leading digits name."""
 
-from blockreach.functions.sql import literal, struct_of
+from collections.abc import Collection
+
+from blockreach.functions.sql import literal, one_of, struct_of
 
 BLOCK_DIGITS = 15
 
@@ -20,6 +22,17 @@ def area_of(level: str, geoid: str = "block_geoid") -> str:
     return f"substring({geoid}, 1, {AREA_DIGITS[level]})"
 
 
+def filed_in_states(fips_codes: Collection[str]) -> str:
+    """Whether a ``block_geoid`` as filed, perhaps without its leading zero, lies in one of some states.
+
+    Parquet cannot evaluate the test on the padded id. It is therefore joined with a looser one on
+    the filed id, by which a scan skips the row groups of other states.
+    """
+    starts = sorted({start for fips in fips_codes for start in (fips, fips.lstrip("0"))})
+    loosely = " OR ".join(f"startswith(block_geoid, {literal(start)})" for start in starts) or "false"
+    return f"(({loosely}) AND {one_of(area_of('state', pad_block_id('block_geoid')), fips_codes)})"
+
+
 def enclosing_areas(geoid: str, *levels: str) -> str:
     """Generate one ``area_level`` and ``area_id`` row for each given level and for the nation."""
     ids = {level: area_of(level, geoid) for level in levels} | {"nation": literal(NATION)}

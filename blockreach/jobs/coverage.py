@@ -8,8 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.geoid import STATE
-from blockreach.functions.sql import one_of
+from blockreach.functions.geoid import STATE, filed_in_states
 from blockreach.jobs.offers import write_with_quarantine
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.coverage import coverage_records, with_totals
@@ -44,9 +43,16 @@ class StatePublisher:
     ``labels`` become constant columns, so that readers can tell which run wrote a state.
     """
 
-    def __init__(self, offers: DataFrame, blocks: DataFrame, output: str, labels: Mapping[str, object]):
+    def __init__(
+        self,
+        availability: DataFrame,
+        blocks: DataFrame,
+        output: str,
+        labels: Mapping[str, object],
+        rules: ServiceRules = DEFAULT_RULES,
+    ):
         self.table = StateTable(blocks.sparkSession, output)
-        self._offers = offers
+        self._availability, self._rules = availability, rules
         constants = {name: F.lit(value) for name, value in labels.items()}
         self._blocks = blocks.withColumns({"state_fips": F.col("statefp20"), **constants})
         # Offers name only their block, so they are pruned by the digits its state's blocks start with.
@@ -67,7 +73,7 @@ class StatePublisher:
     def stage(self, states: Sequence[str]) -> StagedStates:
         """Compute and write some states without making them visible."""
         prefixes = [prefix for state in states for prefix in self._prefixes.get(state, ())]
-        offers = self._offers.where(one_of(STATE, prefixes))
+        offers = prepare_offers(self._availability.where(filed_in_states(prefixes)), self._rules)
         return self.table.stage(with_totals(self._blocks, offers), states)
 
     def publish(self, states: Sequence[str]) -> None:
@@ -77,31 +83,37 @@ class StatePublisher:
 
 
 def rebuild_states(
-    offers: DataFrame,
+    availability: DataFrame,
     blocks: DataFrame,
     output: str,
     release: str,
     states: Iterable[str] | None = None,
     known_states: Sequence[State] = US_STATES,
+    rules: ServiceRules = DEFAULT_RULES,
 ) -> StateTable:
     """Replace the selected states, or all in the census, by their coverage in the named release.
 
     The stored data of every other state stays as it is. Rows carry the release as ``built_from``.
     """
     selection = None if states is None else select_states(states, known_states)
-    publisher = StatePublisher(offers, blocks, output, {"built_from": release})
+    publisher = StatePublisher(availability, blocks, output, {"built_from": release}, rules)
     publisher.publish(publisher.census_states if selection is None else selection.fips_codes)
     return publisher.table
 
 
 def resume_build(
-    offers: DataFrame, blocks: DataFrame, output: str, run_no: int, states_per_step: int = 12
+    availability: DataFrame,
+    blocks: DataFrame,
+    output: str,
+    run_no: int,
+    rules: ServiceRules = DEFAULT_RULES,
+    states_per_step: int = 12,
 ) -> StateTable:
     """Publish the census states that are not published yet, marking their rows with ``run_no``.
 
     Finished states are neither recomputed nor rewritten, and a stop costs at most the step under way.
     """
-    publisher = StatePublisher(offers, blocks, output, {"run_no": run_no})
+    publisher = StatePublisher(availability, blocks, output, {"run_no": run_no}, rules)
     for states in batched(publisher.pending_states(), states_per_step):
         publisher.publish(states)
     return publisher.table

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.geoid import STATE
+from blockreach.functions.geoid import STATE, filed_in_states
 from blockreach.functions.sql import computed, lookup, named
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.offers import CHECKED_COLUMNS, invalid_rows, is_valid, normalize, require_valid
@@ -62,9 +62,10 @@ def extract_states(
     """
     selection = select_states(states, known_states)
     folder = lookup(STATE, {state.fips: state.folder for state in selection.states})
-    offers = normalize(availability.where(is_valid(rules))).withColumns(computed(state_folder=folder))
+    chosen = availability.where(f"{is_valid(rules)} AND {filed_in_states(selection.fips_codes)}")
+    offers = normalize(chosen).withColumns(computed(state_folder=folder))
     # A release lies by state, so each task already writes to few folders.
-    return write_table(offers.dropna(subset="state_folder"), output, ["state_folder"], rebalance=False), selection
+    return write_table(offers, output, ["state_folder"], rebalance=False), selection
 
 
 class Intake(NamedTuple):

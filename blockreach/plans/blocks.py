@@ -64,19 +64,19 @@ def rebuild_selected_states(
     """Publish all states from the prior release, then bring only some of them up to the current one."""
     tables = Warehouse(spark, data_dir)
     blocks, output = tables.blocks(), new_folder(spark, "coverage")
-    rebuild_states(tables.offers("availability_prior"), blocks, output, "prior")
-    table = rebuild_states(tables.offers(), blocks, output, "current", states, tables.states)
+    rebuild_states(tables.table("availability_prior"), blocks, output, "prior", rules=tables.rules)
+    table = rebuild_states(tables.table("availability"), blocks, output, "current", states, tables.states, tables.rules)
     return table.read().select("block_geoid", "state_fips", "built_from", *TOTALS)
 
 
 def resume_coverage_build(spark: SparkSession, data_dir: str, stop_at: str = "20") -> DataFrame:
     """A recovery drill: one run stops in the middle of a state, a second finishes; totals per state."""
     tables = Warehouse(spark, data_dir)
-    offers, blocks, output = tables.offers(), tables.blocks(), new_folder(spark, "coverage")
-    first_run = StatePublisher(offers, blocks, output, {"run_no": 1})
+    release, blocks, output = tables.table("availability"), tables.blocks(), new_folder(spark, "coverage")
+    first_run = StatePublisher(release, blocks, output, {"run_no": 1}, tables.rules)
     first_run.publish([state for state in first_run.census_states if state < stop_at])
     first_run.stage(first_run.pending_states()[:1])
-    published = resume_build(offers, blocks, output, run_no=2).read().fillna(0, TOTALS)
+    published = resume_build(release, blocks, output, run_no=2, rules=tables.rules).read().fillna(0, TOTALS)
     return published.groupBy("state_fips", "run_no").agg(
         F.count("*").alias("blocks"), *[F.sum(total).alias(total) for total in TOTALS]
     )

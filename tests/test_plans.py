@@ -8,11 +8,14 @@ from types import SimpleNamespace
 import pytest
 
 from blockreach.functions import tiers
+from blockreach.functions.geoid import area_of, filed_in_states, pad_block_id
+from blockreach.functions.sql import one_of
 from blockreach.functions.summary_json import parse_technology
 from blockreach.plans import blocks, changes, markets, offers, quality, reports, summaries
 from blockreach.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from blockreach.sizing import collect_at_most
 from blockreach.sources.warehouse import Warehouse
+from tests.compare import assert_same_rows
 
 MOST_SHUFFLES = {
     offers.best_offer: 1,
@@ -55,6 +58,15 @@ def test_the_scan_of_offers_is_filtered_and_pruned(spark, sample_dir):
     assert not re.search("ReadSchema: .*(frn|state_usps|h3_res8_id)", plan)
 
 
+def test_a_choice_of_states_reaches_the_scan_and_keeps_unpadded_ids(spark, awkward_dir):
+    release = Warehouse(spark, awkward_dir).table("availability")
+    plan = _plan(release.where(filed_in_states(["02"])))
+    assert "Or(StringStartsWith(block_geoid,02),StringStartsWith(block_geoid,2))" in plan
+    for states in (["02", "46"], ["00"], []):
+        padded = one_of(area_of("state", pad_block_id("block_geoid")), states)
+        assert_same_rows(release.where(filed_in_states(states)), release.where(padded))
+
+
 @pytest.mark.parametrize("query", [offers.best_offer, reports.top_unserved_blocks, reports.audit_sample])
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, query):
     assert "WindowGroupLimit Exchange" in " ".join(_steps(query(spark, sample_dir)))

@@ -44,10 +44,10 @@ def test_the_highest_version_stands_across_compactions(spark, tmp_path):
 def test_a_rebuild_replaces_selected_states_wholly_and_touches_no_other(spark, tmp_path):
     gone = "440010001001001"
     census = [census_block(geoid) for geoid in (ALABAMA, BLOCK, gone, VERMONT)]
-    rebuild_states(offers_of(spark, []), blocks_of(spark, census), str(tmp_path), "prior")
+    rebuild_states(table_of(spark, "availability", []), blocks_of(spark, census), str(tmp_path), "prior")
     first_files = _data_files(tmp_path)
 
-    offers = offers_of(spark, [offer(block=block) for block in (ALABAMA, BLOCK)])
+    offers = table_of(spark, "availability", [offer(block=block) for block in (ALABAMA, BLOCK)])
     for _ in range(2):
         table = rebuild_states(offers, blocks_of(spark, census[:2]), str(tmp_path), "current", ["RI..VT"])
         stored = table.read().select("block_geoid", "built_from", "total_served")
@@ -58,7 +58,7 @@ def test_a_rebuild_replaces_selected_states_wholly_and_touches_no_other(spark, t
 
 def test_a_restart_ignores_unfinished_output_and_skips_finished_states(spark, tmp_path):
     blocks = blocks_of(spark, [census_block(geoid) for geoid in (ALABAMA, BLOCK, VERMONT)])
-    offers = offers_of(spark, [offer()])
+    offers = table_of(spark, "availability", [offer()])
     stopped = StatePublisher(offers, blocks, str(tmp_path), {"run_no": 1})
     stopped.publish(["01"])
     stopped.stage(["44"])

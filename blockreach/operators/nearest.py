@@ -35,8 +35,8 @@ def _in_space(points: DataFrame) -> DataFrame:
 
 
 def _cell(level: int | str, reach_km: float, shifts: tuple[int, ...] = (0, 0, 0)) -> str:
-    """The cell of a point, moved by ``shifts`` times the reach; level 0 cells are twice the reach wide."""
-    finest_km = 2 * reach_km / 4**_DEEPEST_LEVEL
+    """The cell of a point, moved by ``shifts`` times the reach; level 0 cells are over twice the reach wide."""
+    finest_km = 2.01 * reach_km / 4**_DEEPEST_LEVEL
     indexes = (
         f"shiftright(floor(({axis} + {shift * reach_km}D) / {finest_km}D), 2 * ({_DEEPEST_LEVEL} - {level}))"
         for axis, shift in zip(_AXES, shifts)

@@ -5,7 +5,6 @@ the true size of rows that came out of a file reader, so that it never broadcast
 """
 
 import math
-import re
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.filesystem import escape_glob, locate, make_folder, qualify
+from blockreach.sizing import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="blockreach-"))
         folder = context.getCheckpointDir()

@@ -1,5 +1,6 @@
-"""Guards and task counts that keep a plan in proportion to its input."""
+"""Size guards, and the parallelism of work that Spark cannot judge by its bytes."""
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,9 +16,15 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks keep all cores busy, including those that a cluster has yet to allocate."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def distribute(work: DataFrame, *keys: str) -> DataFrame:

@@ -70,6 +70,10 @@ def _read_range(work: dict) -> Iterator[dict[str, list]]:
                     batch["polygons"].append(outer_rings)
                     batch["holes"].append(len(rings) - outer_rings)
             yield batch
+        if work["end"] == table.records:
+            # Only reading a member to its end makes an archive verify its checksum.
+            for part in (dbf, shx, shp):
+                part.read()
 
 
 def _attribute_types(described: DataFrame) -> dict[str, str]:

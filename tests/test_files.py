@@ -39,7 +39,7 @@ def test_split_and_streamed_reading_agree_on_odd_files(spark, awkward_dir, setti
 @pytest.mark.parametrize("name", ["large.csv", "large.zip"])
 def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, settings, name):
     settings({"spark.sql.files.maxPartitionBytes": 1 << 20})
-    content = csv_file(offer(str(number), brand="Ünï, 通信" * 5) for number in range(50_000))
+    content = csv_file(offer(str(number), brand="Ünï, 通信" * 15) for number in range(50_000))
     write_tree(tmp_path, {name: zipped({"in.csv": content}) if name.endswith("zip") else content})
     files = inspect_files(list_files(spark, [str(tmp_path)]))
     lines = read_lines(files, ["location_id", "brand_name"], small_file_bytes=1000).where("NOT like_header")

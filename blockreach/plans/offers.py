@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.functions.sql import named, one_of
+from blockreach.functions.summary_json import technology_json
 from blockreach.functions.text import join_ids
 from blockreach.jobs.offers import extract_states, validate_offers
-from blockreach.model import LOCATION_KEY, TIER_KEY
+from blockreach.model import CATEGORIES, LOCATION_KEY, TIER_KEY
 from blockreach.operators import summaries
 from blockreach.operators.providers import with_holding_company
 from blockreach.operators.statistics import best_offers
@@ -59,9 +60,12 @@ def tier_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_offerings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who sells what in each block: every technology and brand with its owner, tiers and locations."""
+    """Who sells what in each block: every technology and brand with its owner and its tiers as JSON."""
     tables = Warehouse(spark, data_dir)
-    return summaries.offering_sizes(summaries.brand_offerings(tables.offers(), tables.companies()))
+    entry = F.create_map("brand_name", F.struct("holding_company", *CATEGORIES))
+    return summaries.brand_offerings(tables.offers(), tables.companies()).select(
+        "block_geoid", "tech_name", "brand_name", "holding_company", technology_json(entry).alias("summary_json")
+    )
 
 
 def best_offer(spark: SparkSession, data_dir: str) -> DataFrame:

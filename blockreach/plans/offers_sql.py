@@ -1,6 +1,6 @@
 """The results of ``offers`` in DuckDB SQL."""
 
-from blockreach.plans.shared_sql import IS_VALID, WITH_OFFERS
+from blockreach.plans.shared_sql import IS_VALID, WITH_OFFERS, rendered
 
 QUARANTINE_OFFERS = f"""
 SELECT *, concat_ws(',',
@@ -40,6 +40,15 @@ SELECT block_geoid, tech_name, brand_name, category, download, upload, low_laten
 FROM offers GROUP BY ALL
 """
 
+BRAND_OFFERINGS = f"""{WITH_OFFERS},
+branded AS (SELECT *, brand_name AS brand FROM offers),
+brands AS (SELECT block_geoid, tech_name, brand_name, brand_name AS brand,
+                  arg_min(holding_company, provider_id) AS holding_company
+           FROM owned_offers GROUP BY ALL)
+SELECT block_geoid, tech_name, brand_name, holding_company, summary_json
+FROM brands JOIN ({rendered("block_geoid, brand", "branded", "brands")}) USING (block_geoid, tech_name, brand)
+"""
+
 BEST_OFFER = f"""{WITH_OFFERS}
 SELECT block_geoid, location_id, score, tech_name, brand_name, category, download, upload, low_latency
 FROM winners

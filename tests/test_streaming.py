@@ -62,6 +62,8 @@ def test_files_that_land_in_a_folder_are_ingested_once(spark, tmp_path: Path):
         {f"{name}.csv": csv_file([offer("1")]), f"{name}.csv.bak": csv_file([offer("9")])},
         {f"{name}.zip": zipped({"rows.csv": csv_file([offer("1"), offer("2")])})},
     ]
+    lake.mkdir()
+    assert ingest_arrivals(arriving_files(spark, str(lake)), str(tmp_path / "out")).result().isEmpty()
     for files in landings:
         offers = ingest_arrivals(arriving_files(spark, write_tree(lake, files)), str(tmp_path / "out")).result()
     expected = [(f"{name}.csv", "1"), (f"{name}.zip", "1"), (f"{name}.zip", "2")]

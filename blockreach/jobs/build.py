@@ -15,7 +15,7 @@ from blockreach.operators.coverage import coverage_records
 from blockreach.operators.layers import as_features
 from blockreach.operators.offers import InvalidOfferError, score
 from blockreach.operators.summaries import summarize_blocks
-from blockreach.scratch import materialize, new_folder
+from blockreach.scratch import materialize, materialize_lookup, new_folder
 from blockreach.sinks.files import files_below
 from blockreach.sinks.tables import write_report, write_table
 from blockreach.sizing import concurrently
@@ -81,7 +81,7 @@ def _load(
         lists = inspected.where(is_kind(PROVIDER_LIST))
         unreadable = lists.where(f"NOT {IS_READABLE}").select("base_folder", "file_path", "status")
         write_report(unreadable, f"{reports}/bad_provider_lists", "unreadable provider lists")
-        return materialize(read_holding_companies(lists), "companies")
+        return materialize_lookup(read_holding_companies(lists), "companies")
 
     (offers, quarantine), companies = concurrently(inspected.sparkSession, load_offers, load_companies)
     return offers, quarantine, companies

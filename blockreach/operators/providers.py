@@ -38,8 +38,8 @@ def holding_companies(list_rows: DataFrame, scope: Sequence[str] = ()) -> DataFr
 def with_holding_company(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add each row's ``holding_company``, which is ``Unknown`` for an unlisted provider.
 
-    Rows match ``holding_companies`` on the provider and whatever scope those have. There is no join
-    hint: Spark broadcasts the companies while their stored size allows it.
+    Rows match ``holding_companies`` on the provider and whatever scope those have. One provider can
+    have a large share of all offers, so the companies should come from ``materialize_lookup``.
     """
     joined = rows.join(companies, companies.drop("holding_company").columns, "left")
     return joined.fillna({"holding_company": UNKNOWN_COMPANY})

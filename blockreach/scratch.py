@@ -74,6 +74,16 @@ def materialize_counted(rows: DataFrame, purpose: str, condition: str = "true")
     return stored, written.get["rows"]
 
 
+def materialize_lookup(rows: DataFrame, purpose: str, max_broadcast_rows: int = 200_000) -> DataFrame:
+    """Store the side of a join whose keys may be hot on the other side, to be broadcast if it is small.
+
+    A larger one is joined by shuffle. Being a plain table, unlike an aggregate, it then lets adaptive
+    execution split the hot keys.
+    """
+    stored, count = materialize_counted(rows, purpose)
+    return F.broadcast(stored) if count <= max_broadcast_rows else stored
+
+
 def materialize_sliced(
     rows: DataFrame, purpose: str, order: Sequence[str], rows_per_slice: int
 ) -> tuple[DataFrame, int]:

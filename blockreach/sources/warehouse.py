@@ -9,7 +9,7 @@ from blockreach.model import AVAILABILITY_COLUMNS, DEFAULT_RULES, ServiceRules,
 from blockreach.operators.coverage import prepare_blocks
 from blockreach.operators.offers import prepare_offers
 from blockreach.operators.providers import holding_companies, latest_list
-from blockreach.scratch import new_folder
+from blockreach.scratch import materialize_lookup, new_folder
 from blockreach.sinks.files import write_files
 from blockreach.sizing import collect_at_most, widen
 from blockreach.sources.files import entries_of, list_files
@@ -96,4 +96,4 @@ class Warehouse:
 
     def companies(self) -> DataFrame:
         """Each provider's holding company in the list whose suffix is greatest as text."""
-        return holding_companies(latest_list(self.table("provider_lists")))
+        return materialize_lookup(holding_companies(latest_list(self.table("provider_lists"))), "companies")

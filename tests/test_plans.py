@@ -11,8 +11,9 @@ from blockreach.functions import tiers
 from blockreach.functions.geoid import area_of, filed_in_states, pad_block_id
 from blockreach.functions.sql import one_of
 from blockreach.functions.summary_json import parse_technology
+from blockreach.operators.providers import holding_companies, with_holding_company
 from blockreach.plans import blocks, changes, markets, offers, quality, reports, summaries
-from blockreach.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from blockreach.scratch import CHECKPOINT_SETTING, materialize, materialize_lookup, shared_folder
 from blockreach.sizing import collect_at_most
 from blockreach.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -81,6 +82,22 @@ def test_nested_json_is_parsed_once_and_queried_without_a_shuffle(spark, sample_
     assert _plan(summaries.flatten_summaries(spark, sample_dir)).count("from_json") == 1
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin(skew=true)")])
+def test_a_lookup_is_broadcast_while_small_and_splits_hot_keys_beyond(spark, settings, limit, join):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
+        }
+    )
+    owners = spark.range(10).selectExpr("id AS row_id", "id AS provider_id", "'Owner' AS holding_company")
+    rows = spark.range(50_000, numPartitions=4).selectExpr("id", "if(id < 10, id, 0) AS provider_id")
+    owned = with_holding_company(rows, materialize_lookup(holding_companies(owners), "companies", limit))
+    assert len(owned.collect()) == 50_000
+    assert join in _plan(owned)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1), "example").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

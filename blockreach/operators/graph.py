@@ -105,19 +105,19 @@ def nearest_sources(sources: DataFrame, steps: DataFrame, edges_per_task: int =
     a node that another slice has just improved.
     """
     steps, slices = materialize_sliced(steps, "steps", ["src", "dst"], edges_per_task)
-    best = improved = sources.selectExpr("node", "0 AS distance", "node AS source", f"{_EARLIER} AS found_in")
-    active = steps.select("slice").distinct()
+    best = sources.selectExpr("node", "0 AS distance", "node AS source", f"{_EARLIER} AS found_in")
+    improved, active = best.withColumnRenamed("node", "src"), steps.select("slice").distinct()
     while True:
         found = (
             steps.join(active, "slice", "left_semi")
-            .join(improved.withColumnRenamed("node", "src"), "src", "left")
+            .join(improved, "src", "left")
             .groupBy("slice")
             .applyInPandas(_local_distances, "node string, distance int, source string, found_in int")
         )
         labels = best.union(found).groupBy("node").agg(*named(label="min(struct(distance, source, found_in))"))
         labels = materialize(labels.select("node", "label.*"), "distances")
-        best, improved = labels.withColumns(computed(found_in=_EARLIER)), labels.where(f"found_in <> {_EARLIER}")
-        seams = steps.join(improved.withColumnRenamed("node", "src"), "src").where("slice <> found_in")
-        active = seams.select("slice").distinct()
+        best = labels.withColumns(computed(found_in=_EARLIER))
+        improved = labels.where(f"found_in <> {_EARLIER}").withColumnRenamed("node", "src")
+        active = steps.join(improved, "src").where("slice <> found_in").select("slice").distinct()
         if slices <= 1 or (active := materialize(active, "active-slices")).isEmpty():
             return labels.drop("found_in")

@@ -31,7 +31,7 @@ class InvalidOfferError(ValueError):
     """A strict run met an availability row that it cannot use."""
 
 
-def _checks(rules: ServiceRules) -> dict[str, str]:
+def _conditions(rules: ServiceRules) -> dict[str, str]:
     passes = {check: f"{column} IS NOT NULL" for check, column in CHECKED_COLUMNS.items()}
     for check, allowed in {"technology": rules.codes, "category": CATEGORIES}.items():
         passes[check] += f" AND {one_of(CHECKED_COLUMNS[check], allowed)}"
@@ -40,18 +40,18 @@ def _checks(rules: ServiceRules) -> dict[str, str]:
 
 def is_valid(rules: ServiceRules = DEFAULT_RULES) -> str:
     """SQL for whether a raw row passes every check, in a form that file scans can push down."""
-    return f"({' AND '.join(_checks(rules).values())})"
+    return f"({' AND '.join(_conditions(rules).values())})"
 
 
-def failed_checks(rules: ServiceRules = DEFAULT_RULES) -> str:
+def rejection_reasons(rules: ServiceRules = DEFAULT_RULES) -> str:
     """SQL for the comma-joined names of the checks that a raw row fails; empty for a valid row."""
-    names = [f"CASE WHEN NOT ({passes}) THEN '{check}' END" for check, passes in _checks(rules).items()]
+    names = [f"CASE WHEN NOT ({passes}) THEN '{check}' END" for check, passes in _conditions(rules).items()]
     return f"concat_ws(',', {', '.join(names)})"
 
 
 def invalid_rows(availability: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """The raw rows that are no offers, unchanged, with their ``reasons``."""
-    return availability.where(f"NOT {is_valid(rules)}").withColumns(computed(reasons=failed_checks(rules)))
+    return availability.where(f"NOT {is_valid(rules)}").withColumns(computed(reasons=rejection_reasons(rules)))
 
 
 def require_valid(availability: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> None:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from blockreach.functions.sql import computed, named
-from blockreach.scratch import materialize, materialize_sliced
+from blockreach.scratch import materialize, materialize_lookup, materialize_sliced
 
 EDGES_PER_TASK = 200_000
 
@@ -28,6 +28,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
 
 
+def merge_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Add edges between numbered nodes to a forest in which each node's ``root`` is the least of its tree."""
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(edges: pd.DataFrame) -> pd.DataFrame:
     """The ``root`` of each node within one slice: the member of its component with the least ``rank``."""
     ends, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
@@ -36,11 +45,7 @@ def _local_roots(edges: pd.DataFrame) -> pd.DataFrame:
     by_rank = np.argsort(ranks)
     nodes, ranks = nodes[by_rank], ranks[by_rank]
     src, dst = np.argsort(by_rank)[ends].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), src, dst)
     return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
 
@@ -74,7 +79,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     while contractions:
         final_roots = materialize(_to_roots(contractions.pop(), "root", final_roots), "roots")
     rooted = _to_roots(nodes.withColumns(computed(root="node")), "root", final_roots)
-    names = materialize(rooted.groupBy("root").agg(*named(component="min(node)")), "components")
+    names = materialize_lookup(rooted.groupBy("root").agg(*named(component="min(node)")), "components")
     return rooted.join(names, "root").drop("root")
 
 

@@ -18,6 +18,8 @@ from blockreach.sizing import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Small row groups let many tasks share what one task wrote.
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -59,11 +61,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a query when it ends, rather than at some later garbage collection."""
+    switch_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
+    if switch_on:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if switch_on:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

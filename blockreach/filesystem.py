@@ -4,8 +4,10 @@ import io
 import os
 import posixpath
 import re
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,6 +21,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _READ_BUFFER_BYTES = 1 << 20
 
+# The file by which Spark marks an output folder.
+OUTPUT_MARK = "_SUCCESS"
+
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """Turn a path into a URI that means the same place to Spark and to Python on any machine."""
@@ -79,6 +84,32 @@ def open_output(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
+def copy_file(source: str, target: str) -> None:
+    """Stream a file to another place, which may be on another file system."""
+    with open_input(source) as content, open_output(target) as copy:
+        shutil.copyfileobj(content, copy)
+
+
+def move_folder(source: str, target: str) -> None:
+    """Rename a folder within its file system. An object store has no folders, so there each file moves."""
+    system, old = locate(source)
+    new = locate(target)[1]
+    system.create_dir(posixpath.dirname(new))
+    if system.type_name not in ("s3", "gcs"):
+        system.move(old, new)
+        return
+    for entry in system.get_file_info(fs.FileSelector(old, recursive=True)):
+        if entry.is_file:
+            system.move(entry.path, new + entry.path.removeprefix(old))
+
+
+def below(folder: str, file_path: str) -> str:
+    """The URI of a relative path, which must not lead out of the folder."""
+    if {"", ".", ".."} & set(file_path.split("/")):
+        raise ValueError(f"{file_path!r} is not a plain path below the output folder")
+    return f"{folder}/{file_path}"
+
+
 def list_folder(uri: str) -> list[fs.FileInfo]:
     """The direct entries of a folder in name order; none if it does not exist."""
     system, path = locate(uri)
@@ -105,6 +136,26 @@ def publishing(uri: str) -> Iterator[str]:
     system.move(draft_path, locate(uri)[1])
 
 
+@contextmanager
+def replacing_folder(uri: str) -> Iterator[str]:
+    """Yield where to write a job's output folder, so that it ends up at ``uri`` if the block succeeds.
+
+    An earlier output, finished or not, stays in place until then. It is never deleted, but kept
+    under ``_replaced`` beside the new one. A folder that is not a job's output is refused.
+    """
+    if not exists(uri):
+        yield uri
+        return
+    names = {entry.base_name for entry in list_folder(uri)}
+    if names and not names & {OUTPUT_MARK, "_temporary"}:
+        raise FileExistsError(f"{uri} holds something other than the output of a job")
+    parent, name = posixpath.split(uri)
+    draft = f"{parent}/.draft-{uuid4().hex}"
+    yield draft
+    move_folder(uri, f"{parent}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+    move_folder(draft, uri)
+
+
 def publish_bytes(uri: str, content: bytes) -> None:
     """Write a small file all or nothing."""
     with publishing(uri) as draft, open_output(draft) as target:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from blockreach.functions.sql import named
 from blockreach.operators.graph import connected_components
 from blockreach.operators.providers import latest_list
-from blockreach.scratch import materialize
+from blockreach.scratch import materialize, materialize_lookup
 
 _PROVIDER = "provider "
 
@@ -34,12 +34,12 @@ def find_families(availability: DataFrame, provider_lists: DataFrame) -> DataFra
 
 def size_families(families: DataFrame, availability: DataFrame) -> DataFrame:
     """Add how many providers each family has, and how many distinct location ids they filed."""
-    families = materialize(families, "families")
+    families = materialize_lookup(families, "families")
     locations = (
         availability.join(families, "provider_id")
         .groupBy("family_id")
         .agg(*named(family_locations="count(DISTINCT location_id)"))
     )
     members = families.groupBy("family_id").agg(*named(family_providers="count(*)"))
-    sizes = members.join(locations, "family_id", "left").fillna(0)
+    sizes = materialize_lookup(members.join(locations, "family_id", "left").fillna(0), "family-sizes")
     return families.join(sizes, "family_id").select("provider_id", *sizes.columns)

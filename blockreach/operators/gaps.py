@@ -8,7 +8,7 @@ from blockreach.operators.borders import Borders
 from blockreach.operators.coverage import with_internal_point
 from blockreach.operators.graph import EDGES_PER_TASK, connected_components, nearest_sources
 from blockreach.operators.nearest import nearest_within
-from blockreach.scratch import materialize
+from blockreach.scratch import materialize, materialize_lookup
 
 
 def blocks_with(offers: DataFrame, condition: str) -> DataFrame:
@@ -46,6 +46,6 @@ def contiguous_gaps(blocks: DataFrame, offers: DataFrame, edges_per_task: int =
     nodes = gaps.selectExpr("block_geoid AS node", "housing20")
     members = connected_components(nodes, Borders(gaps).links(), edges_per_task)
     sizes = members.groupBy("component").agg(*named(area_blocks="count(*)", area_housing="sum(housing20)"))
-    return members.join(materialize(sizes, "areas"), "component").selectExpr(
+    return members.join(materialize_lookup(sizes, "areas"), "component").selectExpr(
         "node AS block_geoid", "component AS area_id", "area_blocks", "area_housing"
     )

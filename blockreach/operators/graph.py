@@ -8,6 +8,7 @@ very many edges is simply spread over several slices. Every pass is stored in th
 
 import heapq
 from collections import defaultdict
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from blockreach.functions.sql import computed, named
-from blockreach.scratch import materialize, materialize_lookup, materialize_sliced
+from blockreach.scratch import discard, materialize, materialize_lookup, materialize_sliced
 
 EDGES_PER_TASK = 200_000
 
@@ -63,10 +64,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     shrinks any graph by a constant factor per pass (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
-    contractions = []
+    contractions, superseded = [], []
     for pass_no in count():
         arcs = both_ways(edges.where("src <> dst")).distinct()
         arcs, slices = materialize_sliced(arcs, "edges", ["src", "dst"], edges_per_task)
+        discard(*superseded)
+        superseded = [arcs]
         by_slice = arcs.withColumns(computed(pass_no=str(pass_no))).groupBy("slice")
         local = by_slice.applyInPandas(_local_roots, "node string, root string, rank bigint")
         roots = materialize(local.groupBy("node").agg(*named(root="min(struct(rank, root)).root")), "roots")
@@ -77,7 +80,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
 
     final_roots = contractions.pop()
     while contractions:
-        final_roots = materialize(_to_roots(contractions.pop(), "root", final_roots), "roots")
+        earlier, later = contractions.pop(), final_roots
+        final_roots = materialize(_to_roots(earlier, "root", later), "roots")
+        discard(earlier, later)
     rooted = _to_roots(nodes.withColumns(computed(root="node")), "root", final_roots)
     names = materialize_lookup(rooted.groupBy("root").agg(*named(component="min(node)")), "components")
     return rooted.join(names, "root").drop("root")
@@ -102,27 +107,33 @@ def _local_distances(steps: pd.DataFrame) -> pd.DataFrame:
     return reached.assign(found_in=steps["slice"].iat[0])
 
 
+def _best_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(*named(label="min(struct(distance, source, found_in))")).select("node", "label.*")
+
+
 def nearest_sources(sources: DataFrame, steps: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every ``node`` that can be reached, its ``distance`` from the nearest ``source``, without limit.
 
     ``sources`` has a ``node`` column, and ``steps`` lead from ``src`` to ``dst`` at a whole ``cost``
     of 0 or more. Among equally near sources the smallest wins. A pass visits only the slices with
-    a node that another slice has just improved.
+    a node that another slice has just improved, and stores only the labels that it improves.
     """
     steps, slices = materialize_sliced(steps, "steps", ["src", "dst"], edges_per_task)
-    best = sources.selectExpr("node", "0 AS distance", "node AS source", f"{_EARLIER} AS found_in")
-    improved, active = best.withColumnRenamed("node", "src"), steps.select("slice").distinct()
+    improved = sources.selectExpr("node", "0 AS distance", "node AS source", f"{_EARLIER} AS found_in")
+    history, active = [improved], steps.select("slice").distinct()
     while True:
         found = (
             steps.join(active, "slice", "left_semi")
-            .join(improved, "src", "left")
+            .join(improved.withColumnRenamed("node", "src"), "src", "left")
             .groupBy("slice")
             .applyInPandas(_local_distances, "node string, distance int, source string, found_in int")
         )
-        labels = best.union(found).groupBy("node").agg(*named(label="min(struct(distance, source, found_in))"))
-        labels = materialize(labels.select("node", "label.*"), "distances")
-        best = labels.withColumns(computed(found_in=_EARLIER))
-        improved = labels.where(f"found_in <> {_EARLIER}").withColumnRenamed("node", "src")
-        active = steps.join(improved, "src").where("slice <> found_in").select("slice").distinct()
+        found, earlier = materialize(found, "distances"), reduce(DataFrame.union, history)
+        rivals = earlier.join(found, "node", "left_semi").withColumns(computed(found_in=_EARLIER))
+        improved = materialize(_best_labels(rivals.union(found)).where(f"found_in <> {_EARLIER}"), "distances")
+        history.append(improved)
+        discard(found, active)
+        onward = steps.join(improved.withColumnRenamed("node", "src"), "src")
+        active = onward.where("slice <> found_in").select("slice").distinct()
         if slices <= 1 or (active := materialize(active, "active-slices")).isEmpty():
-            return labels.drop("found_in")
+            return _best_labels(earlier.union(improved)).drop("found_in")

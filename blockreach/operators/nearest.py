@@ -1,16 +1,17 @@
 """An exact nearest-neighbour join on the globe.
 
 Points are placed in a three-dimensional grid, which has no poles and no date line. A search starts
-in the eight cells that its radius touches. Where sites are dense it descends through ever finer
+in the eight cells that its radius touches. Only where sites are dense does it descend through finer
 cells, dropping each that cannot beat another, so that its cost does not grow with their density.
 """
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from blockreach.functions.sql import computed, named
-from blockreach.scratch import materialize
+from blockreach.scratch import materialize, materialize_lookup
 
 EARTH_RADIUS_KM = 6371
 
@@ -44,13 +45,6 @@ def _cell(level: int | str, reach_km: float, shifts: tuple[int, ...] = (0, 0, 0)
     return f"array({', '.join(indexes)})"
 
 
-def _depth(sites: DataFrame, reach_km: float, sites_per_cell: int) -> int:
-    """The first level at which no cell holds too many sites."""
-    levels = sites.selectExpr("*", f"explode(sequence(0, {_DEEPEST_LEVEL - 1})) AS level")
-    cells = levels.groupBy("level", *named(cell=_cell("level", reach_km))).count()
-    return cells.where(f"count > {sites_per_cell}").selectExpr("coalesce(max(level) + 1, 0)").first()[0]
-
-
 def _descend(searches: DataFrame, sites: DataFrame, level: int, reach_km: float) -> DataFrame:
     """Move each search from its cells of one level to those of the next that may hold its answer."""
     lows, highs = {f"low_{a}": f"min({a})" for a in _AXES}, {f"high_{a}": f"max({a})" for a in _AXES}
@@ -76,14 +70,21 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float, sites_
     """
     reach_km = radius_km + _SLACK_KM
     sites = materialize(_in_space(sites.groupBy("lat", "lon").agg(*named(site_id="min(id)"))), "sites")
-    depth = _depth(sites, reach_km, sites_per_cell)
     touched = ", ".join(_cell(0, reach_km, corner) for corner in product((-1, 1), repeat=3))
     searches = _in_space(points.select("id", "lat", "lon")).selectExpr("*", f"explode(array({touched})) AS cell")
-    for level in range(depth):
-        searches = _descend(searches, sites, level, reach_km)
-    leaves = sites.select("site_id", *named(site_lat="lat", site_lon="lon", cell=_cell(depth, reach_km)))
+    candidates = []
+    for level in range(_DEEPEST_LEVEL + 1):
+        sites = sites.withColumns(computed(cell=_cell(level, reach_km)))
+        dense = sites.groupBy("cell").count().where(f"count > {sites_per_cell} AND {level} < {_DEEPEST_LEVEL}")
+        dense = materialize_lookup(dense, "dense-cells")
+        leaves = sites.select("cell", "site_id", *named(site_lat="lat", site_lon="lon"))
+        candidates.append(searches.join(leaves.join(dense, "cell", "left_anti"), "cell"))
+        if dense.isEmpty():
+            break
+        sites = materialize(sites.join(dense, "cell", "left_semi"), "sites")
+        searches = materialize(_descend(searches, sites.drop("cell"), level, reach_km), "searches")
     return (
-        searches.join(leaves, "cell")
+        reduce(DataFrame.union, candidates)
         .withColumns(computed(distance_km=_GREAT_CIRCLE_KM))
         .where(f"distance_km <= {radius_km}D")
         .groupBy("id")

@@ -11,7 +11,7 @@ from blockreach.model import LOCATION_KEY
 from blockreach.operators.medians import median_download
 from blockreach.operators.providers import with_holding_company
 from blockreach.operators.statistics import block_totals
-from blockreach.scratch import materialize
+from blockreach.scratch import materialize, materialize_lookup
 
 
 def census_findings(blocks: DataFrame, offers: DataFrame) -> DataFrame:
@@ -37,12 +37,13 @@ def block_conflicts(offers: DataFrame) -> DataFrame:
         likely_block="min_by(block_geoid, struct(-providers, block_geoid))",
         likely_providers="max(providers)",
     )
+    spread = offers.groupBy("location_id").agg(*named(in_conflict="min(block_geoid) <> max(block_geoid)"))
     return (
-        offers.groupBy(*LOCATION_KEY)
+        offers.join(materialize_lookup(spread.where("in_conflict"), "conflicts"), "location_id", "left_semi")
+        .groupBy(*LOCATION_KEY)
         .agg(*named(providers="count(DISTINCT provider_id)"))
         .groupBy("location_id")
         .agg(*verdict)
-        .where("blocks > 1")
     )
 
 

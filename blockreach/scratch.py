@@ -7,22 +7,28 @@ the true size of rows that came out of a file reader, so that it never broadcast
 import math
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.filesystem import escape_glob, locate, make_folder, qualify
+from blockreach.filesystem import escape_glob, is_mounted, locate, make_folder, qualify
 from blockreach.sizing import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOUNT_SETTING = "spark.blockreach.mount.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups let many tasks share what one task wrote.
 _ROW_GROUP_BYTES = 16 << 20
 
+# The folders that this process has made for intermediate results, and the tables that are read from them.
+_intermediate: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -36,21 +42,43 @@ def shared_folder(spark: SparkSession) -> str:
     return qualify(spark, folder)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy expiry."""
-    return f"{shared_folder(spark)}/blockreach-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """An unused path, by default in the shared folder, grouped by application for easy expiry."""
+    return f"{within or shared_folder(spark)}/blockreach-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+
+
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that ``discarding_intermediates`` removes."""
+    _intermediate.add(folder := new_folder(spark, purpose))
+    return folder
+
+
+def _remove(folder: str) -> None:
+    system, path = locate(folder)
+    with suppress(FileNotFoundError):
+        system.delete_dir(path)
+    _intermediate.discard(folder)
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared folder that is removed again when the block ends."""
-    folder = new_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, purpose: str, within: str | None = None) -> Iterator[str]:
+    """A ``new_folder`` that is removed again when the block ends."""
+    folder = new_folder(spark, purpose, within)
     make_folder(folder)
     try:
         yield folder
     finally:
-        system, path = locate(folder)
-        system.delete_dir(path)
+        _remove(folder)
+
+
+def mounted_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str | None]:
+    """A ``temporary_folder`` that all executors have mounted, for formats that need ordinary file access.
+
+    It lies in the folder that ``MOUNT_SETTING`` names, or else in the shared folder if that is mounted.
+    """
+    named = spark.conf.get(MOUNT_SETTING, None)
+    mount = qualify(spark, f"file:{named.removeprefix('file:')}") if named else shared_folder(spark)
+    return temporary_folder(spark, purpose, mount) if is_mounted(mount) else nullcontext()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -77,10 +105,30 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = intermediate_folder(spark, purpose)
     with _releasing_shuffles(spark):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
+    _folder_of[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if _folder_of.get(table) in _intermediate:
+            _remove(_folder_of[table])
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove every intermediate result that this process makes within the block, once the block ends."""
+    earlier = set(_intermediate)
+    try:
+        yield
+    finally:
+        for folder in _intermediate - earlier:
+            _remove(folder)
 
 
 def materialize_counted(rows: DataFrame, purpose: str, condition: str = "true") -> tuple[DataFrame, int]:
@@ -97,7 +145,9 @@ def materialize_lookup(rows: DataFrame, purpose: str, max_broadcast_rows: int =
     execution split the hot keys.
     """
     stored, count = materialize_counted(rows, purpose)
-    return F.broadcast(stored) if count <= max_broadcast_rows else stored
+    lookup = F.broadcast(stored) if count <= max_broadcast_rows else stored
+    _folder_of[lookup] = _folder_of[stored]
+    return lookup
 
 
 def materialize_sliced(
@@ -113,4 +163,6 @@ def materialize_sliced(
     if slices <= 1:
         return stored.withColumn("slice", F.lit(0)), slices
     numbered = stored.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
-    return materialize(numbered, purpose), slices
+    sliced = materialize(numbered, purpose)
+    discard(stored)
+    return sliced, slices

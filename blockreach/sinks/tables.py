@@ -1,4 +1,4 @@
-"""Parquet tables: written once, or changed batch by batch.
+"""Parquet tables: written whole, or changed batch by batch.
 
 Plain Parquet cannot change in place, so a changing table is a folder of immutable *segments* and
 numbered commit files, the last of which lists the live segments. A write counts only once its
@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blockreach.filesystem import escape_glob, list_folder, publish_bytes, qualify, read_bytes
+from blockreach.filesystem import (
+    below,
+    escape_glob,
+    list_folder,
+    move_folder,
+    publish_bytes,
+    qualify,
+    read_bytes,
+    replacing_folder,
+)
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +42,28 @@ def _save(rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bo
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
-    """Store rows at a path that must not exist yet, and return the stored table.
+    """Store rows in place of any earlier table at a path, and return the stored table.
 
     Rows that already lie together by partition need no ``rebalance``, which saves a shuffle.
     """
-    _save(rows, path, partition_by, rebalance)
+    path = qualify(rows.sparkSession, path)
+    with replacing_folder(path) as target:
+        _save(rows, target, partition_by, rebalance)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
     return stored.select(*[f"`{name}`" for name in rows.columns])
 
 
+def write_folders(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Like ``write_table``, with the rows in subfolders that are called just what their column ``name`` says."""
+    path = qualify(rows.sparkSession, path)
+    with replacing_folder(path) as target:
+        _save(rows.withColumn("subfolder", F.col(name)), target, ["subfolder"], rebalance=False)
+        for entry in list_folder(target):
+            if not entry.is_file:
+                move_folder(f"{target}/{entry.base_name}", below(target, unquote(entry.base_name.partition("=")[2])))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path), recursiveFileLookup=True)
+
+
 def write_report(rows: DataFrame, path: str, what: str) -> DataFrame:
     """Like ``write_table`` for rows that someone should look at: logs a warning if there are any."""
     written = Observation()
@@ -140,24 +162,24 @@ class KeyedTable(_SegmentedTable):
         if not head.covers(batch_id):
             self._add(rows, head, head.segments, head.batch_id if batch_id is None else batch_id)
             if len(head.segments) >= self.max_segments:
-                self.compact()
+                self.replace(self.read())
 
-    def compact(self) -> None:
-        """Store the current rows as one segment, so that reading needs no shuffle."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the only rows, at most one per key. As one segment they are read without a shuffle."""
         head = self._head()
-        self._add(self.read(), head, [], head.batch_id)
+        self._add(rows, head, [], head.batch_id)
 
     def _add(self, rows: DataFrame, head: _Commit, kept: list[str], batch_id: int) -> None:
         stamped = rows.withColumn("commit_no", F.lit(head.number + 1))
         self._commit(head, stamped.schema, segments=[*kept, self._write_segment(stamped)], batch_id=batch_id)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose keys occur in ``only``."""
+        """The current rows, or just those that match ``only`` in the key columns that it has."""
         head = self._head()
         rows = self._scan(head, head.segments)
         columns = rows.drop("commit_no").columns
         if only is not None:
-            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
+            rows = rows.join(only, [key for key in self.keys if key in only.columns], "left_semi")
         if len(head.segments) > 1:
             values = F.struct(*[column for column in columns if column not in self.keys])
             standing = F.max_by(values, F.struct(*self.version, "commit_no")).alias("standing")

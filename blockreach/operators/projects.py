@@ -1,127 +1,125 @@
 """Project areas for build-out bids: contiguous, compact and of similar size.
 
-Funding is granted by state, so no project crosses a state line. Each state is cut into *districts*,
-runs of whole tracts with a bounded number of blocks, and districts are divided in parallel.
+Funding is granted by state, so no project crosses a state line. Each contiguous area is halved
+across its longer side until its pieces have the target size. A straight cut can leave loose ends,
+which then join a neighbour with room for them. Every step is an aggregation or a join over all
+areas at once, so a single area may be of any size.
 """
 
-import heapq
-import math
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from blockreach.functions.geoid import TRACT
 from blockreach.functions.geometry import wkb_bounds
 from blockreach.functions.sql import computed, named
 from blockreach.operators.borders import Borders
 from blockreach.operators.coverage import with_totals
-from blockreach.scratch import materialize
-
-_PROJECT_COLUMNS = (
-    "block_geoid string, state_fips string, homes_lacking bigint, project_id string,"
-    " project_blocks bigint, project_homes bigint"
-)
-
-
-class _District:
-    """The blocks of one district, halved across their longer side until each piece is one project."""
-
-    def __init__(self, blocks: pd.DataFrame, links: pd.DataFrame, target_homes: int):
-        self._target = target_homes
-        self._homes = dict(zip(blocks["block_geoid"], blocks["homes_lacking"]))
-        self._place = dict(zip(blocks["block_geoid"], zip(blocks["lon"], blocks["lat"])))
-        self._neighbors = {block: [] for block in self._homes}
-        for one, other in zip(links["src"], links["dst"]):
-            if other in self._homes:
-                self._neighbors[one].append(other)
-                self._neighbors[other].append(one)
-
-    def _size(self, piece: set[str]) -> int:
-        return sum(map(self._homes.get, piece))
-
-    def _sweep(self, start: str, within: set[str], axis: int, goal: float) -> set[str]:
-        """Grow a contiguous piece along an axis until it is as close as it gets to a number of homes."""
-        piece, homes, frontier = set(), 0, [(self._place[start][axis], start)]
-        while frontier:
-            _, block = heapq.heappop(frontier)
-            if block in piece or (piece and homes + self._homes[block] / 2 > goal):
-                continue
-            piece.add(block)
-            homes += self._homes[block]
-            for other in self._neighbors[block]:
-                if other in within and other not in piece:
-                    heapq.heappush(frontier, (self._place[other][axis], other))
-        return piece
-
-    def _contiguous_pieces(self, blocks: set[str]) -> Iterator[set[str]]:
-        left = set(blocks)
-        for block in sorted(blocks):
-            if block in left:
-                piece = self._sweep(block, left, 0, math.inf)
-                left -= piece
-                yield piece
-
-    def _halve(self, piece: set[str], projects: int) -> list[set[str]]:
-        lons, lats = zip(*map(self._place.get, piece))
-        width = (max(lons) - min(lons)) * math.cos(math.radians(min(lats)))
-        axis = 0 if width > max(lats) - min(lats) else 1
-        start = min(piece, key=lambda block: (self._place[block][axis], block))
-        half = self._sweep(start, piece, axis, self._size(piece) * (projects // 2) / projects)
-        # The sweep may cut small ends off the other half; those join the half they hang on.
-        rest = sorted(self._contiguous_pieces(piece - half), key=self._size, reverse=True)
-        allowance = self._target / 2
-        while len(rest) > 1 and (allowance := allowance - self._size(rest[-1])) >= 0:
-            half |= rest.pop()
-        return [half, *rest]
-
-    def projects(self) -> Iterator[set[str]]:
-        pending = list(self._contiguous_pieces(set(self._homes)))
-        while pending:
-            piece = pending.pop()
-            projects = min(round(self._size(piece) / self._target), len(piece))
-            if projects > 1:
-                pending += self._halve(piece, projects)
-            else:
-                yield piece
-
-
-def _divide(blocks: pd.DataFrame, links: pd.DataFrame, target_homes: int) -> pd.DataFrame:
-    project_of = {}
-    for project in _District(blocks, links, target_homes).projects():
-        project_of |= dict.fromkeys(project, min(project))
-    assigned = blocks[["block_geoid", "state_fips", "homes_lacking"]].assign(
-        project_id=blocks["block_geoid"].map(project_of)
+from blockreach.operators.graph import EDGES_PER_TASK, both_ways, connected_components
+from blockreach.scratch import discard, materialize, materialize_lookup
+
+# A cut runs between two of this many strips of a piece.
+_STRIPS = 1024
+
+
+def _between(links: DataFrame, members: DataFrame, label: str) -> DataFrame:
+    """Links with the ``label`` of the node at either end as ``src_label`` and ``dst_label``."""
+    labels = members.select("node", label)
+    return links.join(labels.toDF("src", "src_label"), "src").join(labels.toDF("dst", "dst_label"), "dst")
+
+
+def _within(links: DataFrame, members: DataFrame, label: str) -> DataFrame:
+    return _between(links, members, label).where("src_label = dst_label").select("src", "dst")
+
+
+def _contiguous(members: DataFrame, links: DataFrame, edges_per_task: int) -> DataFrame:
+    """Name each block's ``piece`` after the smallest block that the links lead to."""
+    pieces = connected_components(members.drop("piece"), links, edges_per_task)
+    return materialize(pieces.withColumnRenamed("component", "piece"), "pieces")
+
+
+def _halved(members: DataFrame, target_homes: int) -> DataFrame:
+    """Cut every piece in two, again and again, until it is one project's worth or a single block."""
+    outline = named(
+        projects=f"least(bigint(round(sum(homes_lacking) / {target_homes})), count(*))",
+        low="array(min(place[0]), min(place[1]), min(place[2]))",
+        high="array(max(place[0]), max(place[1]), max(place[2]))",
     )
-    homes = assigned.groupby("project_id")["homes_lacking"]
-    return assigned.assign(project_blocks=homes.transform("size"), project_homes=homes.transform("sum"))
+    # The third axis is a hash, which parts blocks that lie on top of each other.
+    axis = """CASE WHEN (high[0] - low[0]) * abs(cos(radians(low[1]))) > high[1] - low[1] THEN 0
+                   WHEN high[1] > low[1] THEN 1 ELSE 2 END"""
+    midway = "sum(homes) OVER (PARTITION BY piece ORDER BY strip) - homes / 2"
+    goal = "sum(homes) OVER (PARTITION BY piece) / projects * (projects DIV 2)"
+    side = f"int(strip > {_STRIPS} OR strip > 1 AND {midway} > {goal})"
+
+    finished, columns = [], members.columns
+    while True:
+        large = members.groupBy("piece").agg(*outline).where("projects > 1 AND low <> high")
+        large = materialize_lookup(large.withColumns(computed(axis=axis)), "large-pieces")
+        finished.append(members.join(large, "piece", "left_anti"))
+        if large.isEmpty():
+            return materialize(reduce(DataFrame.unionByName, finished), "pieces")
+        strip = f"width_bucket(place[axis], low[axis], high[axis], {_STRIPS})"
+        in_strips = members.join(large, "piece").withColumns(computed(strip=strip))
+        strips = in_strips.groupBy("piece", "strip", "projects").agg(*named(homes="sum(homes_lacking)"))
+        sides = materialize_lookup(strips.select("piece", "strip", *named(side=side)), "cuts")
+        halves = in_strips.join(sides, ["piece", "strip"]).withColumns(computed(piece="piece || '/' || side"))
+        members = materialize(halves.select(*columns), "pieces")
+        discard(sides)
+
+
+def _projects_of_pieces(members: DataFrame, links: DataFrame, target_homes: int) -> DataFrame:
+    """Each ``piece`` with its ``project``, after those under half the target have joined their smallest neighbour.
+
+    A project takes in the smallest first and never grows past one and a half times the target.
+    """
+    touching = _between(links, members, "piece").select(*named(src="src_label", dst="dst_label")).where("src <> dst")
+    touching = materialize(both_ways(touching).distinct(), "piece-links")
+    pieces = members.groupBy("piece").agg(*named(homes="sum(homes_lacking)"))
+    pieces = materialize(pieces.selectExpr("piece AS node", "homes", "piece AS project"), "projects")
+    host_homes = "host.homes + sum(guest.homes) OVER (PARTITION BY host ORDER BY guest)"
+    while True:
+        sized = pieces.selectExpr("node", "struct(sum(homes) OVER (PARTITION BY project) AS homes, project) AS size")
+        wishes = (
+            _between(touching, sized, "size")
+            .where(f"src_label < dst_label AND 2 * src_label.homes < {target_homes}")
+            .groupBy(*named(guest="src_label"))
+            .agg(*named(host="min(dst_label)"))
+            .withColumns(computed(host_homes=host_homes))
+            .where(f"2 * host_homes <= {3 * target_homes}")
+        )
+        wishes = materialize(wishes.selectExpr("guest.project", "host.project AS host"), "mergers")
+        if wishes.isEmpty():
+            return pieces.selectExpr("node AS piece", "project")
+        moves = wishes.join(wishes.selectExpr("project AS host"), "host", "left_anti")
+        merged = pieces.join(moves, "project", "left").selectExpr("node", "homes", "nvl(host, project) AS project")
+        superseded, pieces = pieces, materialize(merged, "projects")
+        discard(superseded, wishes)
 
 
 def project_areas(
-    blocks: DataFrame, offers: DataFrame, target_homes: int = 250, blocks_per_district: int = 50_000
+    blocks: DataFrame, offers: DataFrame, target_homes: int = 250, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """Assign every block that lacks service to a project of about ``target_homes`` homes.
 
     A block's ``homes_lacking`` are its underserved locations and unserved housing units. A project
     is named by its smallest block. It stays smaller than the target where too few such blocks border
-    on each other, and a block is never split, however many homes it has.
+    on each other, and a block is never split, however many homes it has. ``edges_per_task`` only
+    sizes the work.
     """
-    need = named(
-        state_fips="statefp20",
-        tract=TRACT,
-        homes_lacking="total_underserved + coalesce(total_unserved, 0)",
+    need = named(state_fips="statefp20", homes_lacking="total_underserved + coalesce(total_unserved, 0)")
+    place = "array(nvl(min_lon / 2 + max_lon / 2, 0), nvl(min_lat / 2 + max_lat / 2, 0), xxhash64(block_geoid))"
+    lacking = with_totals(blocks, offers).select("block_geoid", "geometry_wkb", *need).where("homes_lacking > 0")
+    lacking = materialize(lacking.select("*", wkb_bounds("geometry_wkb")), "lacking")
+    members = lacking.selectExpr("block_geoid AS node", "state_fips", "homes_lacking", f"{place} AS place")
+    links = materialize(_within(Borders(lacking).links(), members, "state_fips"), "links")
+
+    halves = _halved(_contiguous(members, links, edges_per_task), target_homes)
+    pieces = _contiguous(halves, _within(links, halves, "piece"), edges_per_task)
+    # Every block has a home, so a project's window holds no more blocks than the project may have homes.
+    figures = {"project_id": "min(node)", "project_blocks": "count(*)", "project_homes": "sum(homes_lacking)"}
+    return pieces.join(_projects_of_pieces(pieces, links, target_homes), "piece").selectExpr(
+        "node AS block_geoid",
+        "state_fips",
+        "homes_lacking",
+        *(f"{figure} OVER (PARTITION BY project) AS {name}" for name, figure in figures.items()),
     )
-    lacking = with_totals(blocks, offers).select("block_geoid", "geometry_wkb", *need)
-    lacking = materialize(lacking.where("homes_lacking > 0"), "lacking")
-    # A tract has at most 10,000 blocks, since four digits number them.
-    blocks_so_far = "sum(count) OVER (PARTITION BY state_fips ORDER BY tract)"
-    tracts = lacking.groupBy("state_fips", "tract").count()
-    districts = tracts.withColumns(computed(district=f"({blocks_so_far} - 1) DIV {blocks_per_district}"))
-    members = lacking.join(districts.drop("count"), ["state_fips", "tract"])
-
-    district = ["state_fips", "district"]
-    center = named(lon="coalesce((min_lon + max_lon) / 2, 0)", lat="coalesce((min_lat + max_lat) / 2, 0)")
-    nodes = members.select("*", wkb_bounds("geometry_wkb")).select(*district, "block_geoid", "homes_lacking", *center)
-    links = Borders(lacking).links().join(members.select("block_geoid", *district).toDF("src", *district), "src")
-    by_district = nodes.groupBy(*district).cogroup(links.groupBy(*district))
-    return by_district.applyInPandas(lambda places, pairs: _divide(places, pairs, target_homes), _PROJECT_COLUMNS)

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
+from blockreach.operators.projects import project_areas
 from blockreach.plans import geography
+from tests.builders import blocks_of, census_block, offers_of, polygon, square
 from tests.compare import assert_same_rows
 from tests.plain import (
     adjacency,
@@ -124,6 +126,16 @@ def test_projects_are_contiguous_and_cover_every_lacking_block(spark, data_dir,
         assert homes <= 1.5 * 250 or len(blocks) == 1
 
 
+def test_one_large_area_is_divided_alike_whatever_the_task_size(spark):
+    places = {f"44001000100{x:02d}{y:02d}": (x, y) for x in range(24) for y in range(12)}
+    rows = [census_block(geoid, 7, polygon(square(x / 8, y / 8, 1 / 8))) for geoid, (x, y) in places.items()]
+    blocks, offers = blocks_of(spark, rows), offers_of(spark, [])
+    projects = project_areas(blocks, offers).collect()
+    assert_same_rows(project_areas(blocks, offers, edges_per_task=150), projects)
+    for members in grouped(projects, lambda row: row.project_id).values():
+        assert len(members) == 36 and len({tuple(at // 6 for at in places[row.block_geoid]) for row in members}) == 1
+
+
 def test_every_zoom_of_the_tiles_adds_up_to_the_nation(spark, data_dir, census):
     drawable = {block.geoid20 for block in census if rings_of(block.geometry_wkb)}
     coverage = [row for row in view(data_dir, "coverage") if row.block_geoid in drawable]

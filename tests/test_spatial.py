@@ -62,7 +62,7 @@ def test_projects_on_an_open_plain_are_even_and_compact(spark):
     rng = random.Random(3)
     shapes = {block: polygon(square(x / 64, y / 64, 1 / 64)) for block, (x, y) in place.items()}
     census = [census_block(block, rng.randint(1, 9), shape) for block, shape in shapes.items()]
-    rows = project_areas(blocks_of(spark, census), offers_of(spark, []), 200, blocks_per_district=600).collect()
+    rows = project_areas(blocks_of(spark, census), offers_of(spark, []), 200).collect()
     assert sorted(row.block_geoid for row in rows) == sorted(place)
     for members in grouped(rows, lambda row: row.project_id).values():
         xs, ys = zip(*(place[row.block_geoid] for row in members))

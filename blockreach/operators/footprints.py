@@ -1,15 +1,17 @@
 """Provider footprints through sketches: distinct locations by area, and look-alike providers."""
 
 import math
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from blockreach.functions.geoid import COUNTY, enclosing_areas
-from blockreach.functions.sql import computed, named
+from blockreach.functions.sql import named
 from blockreach.operators.markets import provider_pairs
 from blockreach.scratch import materialize
 
 _HASHES_PER_BAND = 3
+_SKETCH_BITS = 13
 
 
 def county_sketches(offers: DataFrame, precision: int = 14) -> DataFrame:
@@ -31,49 +33,46 @@ def estimate_locations(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(footprints: DataFrame, bands: int) -> DataFrame:
-    """The providers that agree on all the MinHash values of at least one band."""
-    minima = ", ".join(f"min(xxhash64(band, {salt}, block_hash))" for salt in range(_HASHES_PER_BAND))
+def _candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
+    """The providers of comparable size that agree on all the MinHash values of at least one band."""
     buckets = (
-        footprints.withColumns(computed(block_hash="xxhash64(block_geoid)"))
-        .selectExpr("provider_id", "block_hash", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("provider_id", "band")
-        .agg(*named(bucket=f"xxhash64({minima})"))
+        signatures.selectExpr("struct(provider_id, blocks) AS provider", "explode(buckets) AS bucket")
         .groupBy("bucket")
-        .agg(*named(providers="sort_array(collect_set(provider_id))"))
+        .agg(*named(providers="sort_array(collect_set(provider))"))
+    )
+    sizes = "provider_a.blocks, provider_b.blocks"
+    return (
+        provider_pairs(buckets.where("size(providers) > 1").select("providers").distinct())
+        .where(f"least({sizes}) >= {threshold} * greatest({sizes})")
+        .select(*named(provider_a="provider_a.provider_id", provider_b="provider_b.provider_id"))
+        .distinct()
     )
-    return provider_pairs(buckets.where("size(providers) > 1").select("providers").distinct()).distinct()
 
 
 def similar_providers(offers: DataFrame, threshold: float = 0.5, miss_rate: float = 1e-4) -> DataFrame:
     """Pairs of providers whose sets of blocks have at least the given Jaccard ``similarity``.
 
-    MinHash proposes candidates, so the providers within a block are never paired with each other.
-    Every candidate is then measured exactly. A pair right at the threshold is missed with a chance
-    of ``miss_rate``, and a more similar one far less often.
+    One aggregation reduces each footprint to MinHash values, which propose candidates, and a theta
+    sketch, which measures them. The measure is exact for pairs with up to 8,192 blocks together and
+    has a standard error of about 0.01 beyond. A pair right at the threshold is not proposed with a
+    chance of ``miss_rate``, and a more similar one far less often.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate must lie between 0 and 1")
     bands = math.ceil(math.log(miss_rate, 1 - threshold**_HASHES_PER_BAND))
-    footprints = materialize(offers.select("provider_id", "block_geoid").distinct(), "footprints")
-    sizes = footprints.groupBy("provider_id").count()
-    pair = ["provider_a", "provider_b", "blocks_a", "blocks_b"]
-    roles = computed(
-        smaller="if(blocks_a <= blocks_b, provider_a, provider_b)",
-        larger="if(blocks_a <= blocks_b, provider_b, provider_a)",
-    )
-    candidates = (
-        _candidate_pairs(footprints, bands)
-        .join(sizes.toDF("provider_a", "blocks_a"), "provider_a")
-        .join(sizes.toDF("provider_b", "blocks_b"), "provider_b")
-        .where(f"least(blocks_a, blocks_b) >= {threshold} * greatest(blocks_a, blocks_b)")
-        .withColumns(roles)
-    )
+    minima = (f"min(xxhash64({salt}, block))" for salt in range(bands * _HASHES_PER_BAND))
+    buckets = ", ".join(f"xxhash64({', '.join(band)})" for band in batched(minima, _HASHES_PER_BAND))
+    summary = named(blocks="count(*)", sketch=f"theta_sketch_agg(block, {_SKETCH_BITS})", buckets=f"array({buckets})")
+    footprints = offers.select("provider_id", "block_geoid").distinct().selectExpr("*", "xxhash64(block_geoid) block")
+    signatures = materialize(footprints.groupBy("provider_id").agg(*summary), "footprints")
+
+    sketches = signatures.drop("buckets")
+    both = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
+    either = f"theta_sketch_estimate(theta_union(sketch_a, sketch_b, {_SKETCH_BITS}))"
     return (
-        materialize(candidates, "candidates")
-        .join(footprints.toDF("smaller", "block_geoid"), "smaller")
-        .join(footprints.toDF("larger", "block_geoid"), ["larger", "block_geoid"], "left_semi")
-        .groupBy(*pair)
-        .agg(*named(similarity="count(*) / (blocks_a + blocks_b - count(*))"))
+        materialize(_candidate_pairs(signatures, threshold), "candidates")
+        .join(sketches.toDF("provider_a", "blocks_a", "sketch_a"), "provider_a")
+        .join(sketches.toDF("provider_b", "blocks_b", "sketch_b"), "provider_b")
+        .selectExpr("provider_a", "provider_b", "blocks_a", "blocks_b", f"least({both} / {either}, 1) AS similarity")
         .where(f"similarity >= {threshold}")
     )

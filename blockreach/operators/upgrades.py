@@ -4,8 +4,8 @@ A *target* is a location with an eligible offer but no served-level one. Targets
 of providers are alike for this purpose, so the greedy choice works on one row per state and set.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockreach.functions.geoid import STATE
 from blockreach.functions.service import IS_SERVED
@@ -16,28 +16,14 @@ from blockreach.scratch import checkpoint, materialize
 _PICKS_TYPE = "array<struct<provider_id: string, new_targets: bigint>>"
 
 
-def _pick_within_tasks(sets: DataFrame, per_state: int) -> DataFrame:
-    """All picks of a state in one task, for when every state's sets are few."""
-
-    def pick(state: pd.DataFrame) -> pd.DataFrame:
-        unreached, picks = state.explode("providers"), []
-        while len(picks) < per_state and not unreached.empty:
-            gains = unreached.groupby("providers")["targets"].sum()
-            picks.append({"provider_id": gains.idxmax(), "new_targets": gains.max()})
-            unreached = unreached.drop(unreached.index[unreached["providers"] == gains.idxmax()])
-        return pd.DataFrame([[state["state_fips"].iat[0], state["targets"].sum(), picks]])
-
-    columns = f"state_fips string, state_targets bigint, picks {_PICKS_TYPE}"
-    return sets.groupBy("state_fips").applyInPandas(pick, columns)
-
-
-def _pick_across_tasks(sets: DataFrame, per_state: int) -> DataFrame:
-    """The same result with one aggregation per pick, which all states take together."""
+def _pick(sets: DataFrame, per_state: int) -> DataFrame:
+    """Every state's ``picks``, with one aggregation per pick, which all states take together."""
     no_picks = f"CAST(array() AS {_PICKS_TYPE})"
     states = sets.groupBy("state_fips").agg(*named(state_targets="sum(targets)", picks=no_picks))
     for _ in range(per_state):
+        # There is one short row per two-character state code.
         states = checkpoint(
-            sets.join(states, "state_fips")
+            sets.join(F.broadcast(states), "state_fips")
             .withColumns(computed(unreached="if(arrays_overlap(providers, picks.provider_id), 0, targets)"))
             .selectExpr(*states.columns, "unreached", "explode(providers) AS provider_id")
             .groupBy(*states.columns, "provider_id")
@@ -50,7 +36,7 @@ def _pick_across_tasks(sets: DataFrame, per_state: int) -> DataFrame:
     return states
 
 
-def pick_partners(offers: DataFrame, per_state: int = 10, entries_per_task: int = 500_000) -> DataFrame:
+def pick_partners(offers: DataFrame, per_state: int = 10) -> DataFrame:
     """In each state, pick again and again the provider that reaches the most targets not yet reached.
 
     Ties go to the smallest provider id, and a state stops early once no provider adds a target.
@@ -62,8 +48,6 @@ def pick_partners(offers: DataFrame, per_state: int = 10, entries_per_task: int
         .agg(*named(targets="count(*)")),
         "provider-sets",
     )
-    sizes = sets.groupBy("state_fips").agg(*named(entries="sum(size(providers))"))
-    pick = _pick_within_tasks if sizes.where(f"entries > {entries_per_task}").isEmpty() else _pick_across_tasks
-    picks = pick(sets, per_state).selectExpr("*", "posexplode(picks) AS (pos, pick)")
+    picks = _pick(sets, per_state).selectExpr("*", "posexplode(picks) AS (pos, pick)")
     reached = "sum(pick.new_targets) OVER (PARTITION BY state_fips ORDER BY pos) AS reached_targets"
     return picks.selectExpr("state_fips", "pos + 1 AS pick_no", "pick.*", reached, "state_targets")

@@ -6,9 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from blockreach.operators.upgrades import pick_partners
+from blockreach.operators.footprints import similar_providers
 from blockreach.plans import markets, reports
-from blockreach.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.plain import adjacency, grouped, hops_from, table, view
 
@@ -32,7 +31,6 @@ def test_picks_follow_the_greedy_rule(spark, data_dir, offers):
                 reached |= reach[provider]
                 expected.append((state, pick_no, provider, -loss, len(reached), len(targets)))
     assert_same_rows(markets.upgrade_partner_picks(spark, data_dir), expected)
-    assert_same_rows(pick_partners(Warehouse(spark, data_dir).offers(), entries_per_task=0), expected)
 
 
 def test_families_follow_chains_of_numbers_and_owners(spark, data_dir):
@@ -57,6 +55,13 @@ def test_similar_footprints_are_all_pairs_from_one_half(spark, data_dir, offers)
     assert_same_rows(markets.similar_footprints(spark, data_dir), [pair for pair in pairs if pair[-1] >= 0.5])
 
 
+def test_footprints_larger_than_their_sketches_stay_within_the_error(spark):
+    spans = {"giant": (0, 90_000), "twin": (20_000, 100_000), "part": (0, 30_000), "tiny": (5, 9)}
+    rows = spark.createDataFrame([(name, *span) for name, span in spans.items()], "provider_id string, a int, b int")
+    offers = rows.selectExpr("provider_id", "explode(transform(sequence(a, b - 1), n -> string(n))) AS block_geoid")
+    assert similar_providers(offers).collect() == [("giant", "twin", 90_000, 80_000, pytest.approx(0.7, abs=0.05))]
+
+
 def test_location_estimates_are_close_for_every_area(spark, data_dir, offers):
     truth = defaultdict(set)
     for offer in offers:

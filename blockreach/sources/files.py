@@ -93,15 +93,20 @@ def scan_all_or_nothing(work: DataFrame, read: Reader, columns: str) -> Scan:
 
 
 def _walk(entry: dict) -> Iterator[dict[str, list]]:
+    """The files under a root, one folder at a time."""
     system, path = locate(entry["root_uri"])
-    root = system.get_file_info(path)
-    found = [root] if root.is_file else system.get_file_info(fs.FileSelector(path, recursive=True))
-    sizes = {info.path.removeprefix(path): info.size for info in found if info.is_file}
-    yield {
-        "file_path": [entry["root_path"] + below for below in sizes],
-        "uri": [entry["root_uri"] + below for below in sizes],
-        "size_bytes": list(sizes.values()),
-    }
+    found, folders = [system.get_file_info(path)], []
+    while True:
+        folders += [info.path for info in found if info.type == fs.FileType.Directory]
+        if sizes := {info.path.removeprefix(path): info.size for info in found if info.is_file}:
+            yield {
+                "file_path": [entry["root_path"] + below for below in sizes],
+                "uri": [entry["root_uri"] + below for below in sizes],
+                "size_bytes": list(sizes.values()),
+            }
+        if not folders:
+            return
+        found = system.get_file_info(fs.FileSelector(folders.pop()))
 
 
 def named_roots(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
@@ -127,7 +132,8 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
 
 def entries_of(spark: SparkSession, folder: str) -> list[str]:
     """The URIs of what lies directly in a folder, such as the base folders of a data lake."""
-    folder = qualify(spark, folder)
+    if not exists(folder := qualify(spark, folder)):
+        raise FileNotFoundError(f"No such folder: {folder}")
     return [f"{folder}/{entry.base_name}" for entry in list_folder(folder)]
 
 

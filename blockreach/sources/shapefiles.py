@@ -3,19 +3,21 @@
 import zipfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import IO
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.filesystem import open_input
-from blockreach.formats.archives import open_only_member
+from blockreach.formats.archives import extract_only_member
 from blockreach.formats.shapefile import assemble, count_shapes, read_attributes, read_rings, read_table_header
 from blockreach.formats.wkb import encode_wkb
 from blockreach.functions.sql import literal, named
 from blockreach.functions.text import parse_count
 from blockreach.operators.coverage import prepare_blocks
-from blockreach.scratch import materialize
+from blockreach.scratch import materialize, temporary_folder
 from blockreach.sizing import collect_at_most, distribute
 from blockreach.sources.files import DAMAGE, Scan, expand, scan_all_or_nothing
 
@@ -23,39 +25,50 @@ RING_COUNTS = ("polygons", "holes")
 
 # Attributes that a block table always has, even if no file does.
 _CORE_ATTRIBUTES = {"geoid20": "string", "housing20": "bigint"}
+_EXTENSIONS = (".dbf", ".shx", ".shp")
 _NARROW_TO_WIDE = ["bigint", "double", "string"]
 _MAX_ATTRIBUTES = 2_000
 _RECORDS_PER_BATCH = 2_000
 
 
+def _plain_stem(uri: str, folder: str) -> str:
+    """The URI of a shapefile's parts without their extension, after inflating an archive into a folder."""
+    if not uri.endswith(".zip"):
+        return uri.removesuffix(".shp")
+    stem = f"{folder}/{uuid4().hex}"
+    with open_input(uri) as source, zipfile.ZipFile(source) as archive:
+        for extension in _EXTENSIONS:
+            extract_only_member(archive, extension, stem + extension)
+    return stem
+
+
 @contextmanager
-def _open_parts(uri: str) -> Iterator[list[IO[bytes]]]:
+def _open_parts(stem: str) -> Iterator[list[IO[bytes]]]:
     """Streams of the attribute table, the index and the shapes."""
-    extensions = (".dbf", ".shx", ".shp")
     with ExitStack() as stack:
-        if uri.endswith(".zip"):
-            archive = stack.enter_context(zipfile.ZipFile(stack.enter_context(open_input(uri))))
-            parts = [stack.enter_context(open_only_member(archive, each)) for each in extensions]
-        else:
-            try:
-                parts = [stack.enter_context(open_input(uri.removesuffix(".shp") + each)) for each in extensions]
-            except FileNotFoundError as error:
-                raise ValueError("a part of the shapefile is missing") from error
+        try:
+            parts = [stack.enter_context(open_input(stem + extension)) for extension in _EXTENSIONS]
+        except FileNotFoundError as error:
+            raise ValueError("a part of the shapefile is missing") from error
         yield parts
 
 
-def _describe(file: dict) -> Iterator[dict[str, list]]:
-    """A file's record count and fields. Damage is left for the scan to report."""
+def _describe(folder: str, file: dict) -> Iterator[dict[str, list]]:
+    """Where a file's parts lie, its record count and its fields. Damage is left for the scan to report."""
     try:
-        with _open_parts(file["uri"]) as (dbf, _, _):
+        stem = _plain_stem(file["uri"], folder)
+        with _open_parts(stem) as (dbf, _, _):
             table = read_table_header(dbf)
-        yield {"records": [table.records], "fields": [[(field.name, field.data_type) for field in table.fields]]}
-    except DAMAGE:
-        yield {"records": [0]}
+        fields = [(field.name, field.data_type) for field in table.fields]
+        yield {"stem": [stem], "records": [table.records], "fields": [fields]}
+    except DAMAGE as error:
+        yield {"records": [0], "damage": [str(error)]}
 
 
 def _read_range(work: dict) -> Iterator[dict[str, list]]:
-    with _open_parts(work["uri"]) as (dbf, shx, shp):
+    if work["damage"] is not None:
+        raise ValueError(work["damage"])
+    with _open_parts(work["stem"]) as (dbf, shx, shp):
         table = read_table_header(dbf)
         if count_shapes(shx, shp) != table.records or "geoid20" not in {field.name for field in table.fields}:
             raise ValueError("the attributes do not give every shape a GEOID20")
@@ -70,10 +83,6 @@ def _read_range(work: dict) -> Iterator[dict[str, list]]:
                     batch["polygons"].append(outer_rings)
                     batch["holes"].append(len(rings) - outer_rings)
             yield batch
-        if work["end"] == table.records:
-            # Only reading a member to its end makes an archive verify its checksum.
-            for part in (dbf, shx, shp):
-                part.read()
 
 
 def _attribute_types(described: DataFrame) -> dict[str, str]:
@@ -93,19 +102,20 @@ def read_blocks(files: DataFrame, records_per_task: int = 50_000) -> Scan:
     """One row per record of the listed block files, beside its file's columns.
 
     A row has ``block_geoid``, every attribute but the label under its lower-case name,
-    ``geometry_wkb`` and the ``RING_COUNTS``. A file that is damaged anywhere adds no rows.
+    ``geometry_wkb`` and the ``RING_COUNTS``. A file that is damaged anywhere adds no rows. An
+    archive is inflated once, into the shared folder, before its ranges are read.
     """
-    layout = "records bigint, fields array<struct<name: string, data_type: string>>"
-    described = materialize(expand(distribute(files, "uri"), _describe, layout), "block-files")
+    layout = "stem string, damage string, records bigint, fields array<struct<name: string, data_type: string>>"
     firsts = F.sequence(F.lit(0), F.greatest(F.col("records") - 1, F.lit(0)), F.lit(records_per_task))
-    ranges = described.withColumn("first", F.explode(firsts)).select(
-        *files.columns, "first", F.least(F.col("first") + records_per_task, "records").alias("end")
-    )
-    scan = scan_all_or_nothing(
-        distribute(ranges, "uri", "first"),
-        _read_range,
-        "attributes map<string, string>, geometry_wkb binary, polygons int, holes int",
-    )
+    end = F.least(F.col("first") + records_per_task, "records")
+    with temporary_folder(files.sparkSession, "inflated") as folder:
+        described = materialize(expand(distribute(files, "uri"), partial(_describe, folder), layout), "block-files")
+        ranges = described.withColumn("first", F.explode(firsts)).withColumn("end", end).drop("records", "fields")
+        scan = scan_all_or_nothing(
+            distribute(ranges, "uri", "first"),
+            _read_range,
+            "attributes map<string, string>, geometry_wkb binary, polygons int, holes int",
+        )
     attributes = named(**{name: _typed_attribute(name, kind) for name, kind in _attribute_types(described).items()})
     census = scan.rows.select(*files.columns, *attributes, "geometry_wkb", *RING_COUNTS)
-    return Scan(prepare_blocks(census), scan.damaged.drop("first", "end"))
+    return Scan(prepare_blocks(census), scan.damaged.select(*files.columns, "problem"))

@@ -11,7 +11,7 @@ from blockreach.functions.service import IS_SERVED
 from blockreach.functions.sql import computed, named
 from blockreach.model import OFFER_KEY
 from blockreach.operators.changes import CHANGE_ORDER, IS_UPSERT, IS_WITHDRAWAL, latest_changes, sole_served_offers
-from blockreach.scratch import materialize
+from blockreach.scratch import discard, materialize
 from blockreach.sinks.tables import AppendTable, KeyedTable
 from blockreach.streaming.runner import RunningJob, first_arrivals, start
 
@@ -51,6 +51,7 @@ def count_daily_changes(
             so_far = totals.unionByName(daily.read(only=totals))
             totals = so_far.groupBy(*day).agg(*named(**{name: f"sum({name})" for name in counts}))
         daily.upsert(totals, batch_id)
+        discard(first_seen)
 
     return start(first_arrivals(changes, ["change_id"]).withColumns(timing), take_batch, daily, output, every)
 

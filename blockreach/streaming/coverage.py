@@ -2,39 +2,38 @@
 
 from pyspark.sql import DataFrame
 
-from blockreach.functions.service import IS_SERVED, IS_UNDERSERVED, unserved_remainder
+from blockreach.functions.service import unserved_remainder
 from blockreach.functions.sql import computed, named
-from blockreach.model import DEFAULT_RULES, LOCATION_KEY, TIER_KEY, UNSERVED, ServiceRules
+from blockreach.model import DEFAULT_RULES, LOCATION_KEY, TIER_KEY, ServiceRules
 from blockreach.operators.coverage import TOTALS
+from blockreach.operators.statistics import block_totals, location_levels
 from blockreach.operators.summaries import technology_rows, tier_rows, unite_tiers
-from blockreach.scratch import materialize
+from blockreach.scratch import discard, materialize, materialize_lookup
 from blockreach.sinks.tables import KeyedTable
 from blockreach.sizing import widen
-from blockreach.streaming.runner import RunningJob, first_arrivals, start
+from blockreach.streaming.runner import RunningJob, start
 
 
 def track_block_coverage(offers: DataFrame, blocks: DataFrame, output: str, every: str | None = None) -> RunningJob:
     """Upsert into ``<output>/coverage`` the totals of each census block that a batch of offers changes.
 
-    A location only ever improves, so it is enough to count the first time it reaches each level.
-    State is at most three small keys per location, spread evenly however large a block is. There is
-    no watermark, because no offer is ever too late.
+    Each batch is reduced to the best level per location before its shuffle. ``<output>/locations``
+    keeps the highest that each location has ever had, and the batch's blocks are recounted from it.
+    So the stream has no state of its own and no watermark: no offer is ever too late.
     """
+    levels = KeyedTable(offers.sparkSession, f"{output}/locations", LOCATION_KEY, version=["level"])
     table = KeyedTable(offers.sparkSession, f"{output}/coverage", ["block_geoid"])
-    counts = named(
-        total_served=f"count_if({IS_SERVED})",
-        total_underserved=f"count_if({IS_UNDERSERVED}) - count_if({IS_SERVED})",
-    )
-    reached = offers.selectExpr(*LOCATION_KEY, f"explode(sequence({UNSERVED}, level)) AS level")
-    changed_blocks = first_arrivals(reached, reached.columns).groupBy("block_geoid").agg(*counts)
-
-    def take_batch(changed: DataFrame, batch_id: int) -> None:
-        # Stored first, so that every partition of the state advances whatever the join goes on to read.
-        in_census = materialize(changed, "changed-blocks").join(blocks, "block_geoid")
-        totals = in_census.withColumns(computed(total_unserved=unserved_remainder("housing20")))
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(location_levels(batch), "arrived-locations")
+        levels.upsert(arrived, batch_id)
+        changed = materialize_lookup(arrived.select("block_geoid").distinct(), "changed-blocks")
+        counts = block_totals(levels.read(only=changed)).join(blocks, "block_geoid")
+        totals = counts.withColumns(computed(total_unserved=unserved_remainder("housing20")))
         table.upsert(totals.select("block_geoid", "housing20", *TOTALS), batch_id)
+        discard(arrived, changed)
 
-    return start(changed_blocks, take_batch, table, output, every, mode="update")
+    return start(offers.select(*LOCATION_KEY, "level"), take_batch, table, output, every)
 
 
 def merge_arriving_summaries(
@@ -49,11 +48,12 @@ def merge_arriving_summaries(
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         tiers = tier_rows(technology_rows(widen(batch, "summary_id"), rules.technologies))
-        tiers = tiers.where("size(locations) > 0").select(*table.keys, "locations", *listed_by)
+        tiers = arrived = tiers.where("size(locations) > 0").select(*table.keys, "locations", *listed_by)
         if table.exists():
-            tiers = materialize(tiers, "arrived-tiers")
-            tiers = tiers.unionByName(table.read(only=tiers))
+            arrived = materialize(arrived, "arrived-tiers")
+            tiers = arrived.unionByName(table.read(only=arrived))
         span = {"first_summary_id": "min(first_summary_id)", "last_summary_id": "max(last_summary_id)"}
         table.upsert(unite_tiers(tiers, ["block_geoid"], **span), batch_id)
+        discard(arrived)
 
     return start(chunks, take_batch, table, output, every)

@@ -1,6 +1,6 @@
 """Ingesting availability files as they land."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from blockreach.sinks.files import write_files
 from blockreach.sinks.tables import AppendTable
 from blockreach.sizing import widen
 from blockreach.sources.csv_files import inspect_files
-from blockreach.sources.deliveries import AVAILABILITY, STATE_FOLDER, classify, is_kind
+from blockreach.sources.deliveries import AVAILABILITY, IS_ARCHIVE, STATE_FOLDER, classify, is_kind
+from blockreach.sources.files import entries_of, list_files
 from blockreach.states import US_STATES, State
 from blockreach.streaming.runner import RunningJob, start
 
 
-def arriving_files(spark: SparkSession, lake: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A streaming listing of a folder of base folders. Files must appear whole, as by a rename.
+def _arriving_files(spark: SparkSession, lake: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A streaming listing of a folder of base folders.
 
     Only names and sizes are read. Copied files keep their old dates, so none is ignored for its age.
     """
@@ -44,27 +45,63 @@ def _unpacked(files: DataFrame, folder: str) -> DataFrame:
     return files.withColumns(place).select("file_path", "uri", "size_bytes", *STATE_FOLDER)
 
 
-def ingest_arrivals(
+def _ingest(
     arrivals: DataFrame,
+    to_listing: Callable[[DataFrame, str], DataFrame],
     output: str,
-    known_states: Sequence[State] = US_STATES,
-    rules: ServiceRules = DEFAULT_RULES,
-    every: str | None = None,
+    rules: ServiceRules,
+    every: str | None,
 ) -> RunningJob:
-    """Append each arriving availability file once to ``offers``, ``quarantine`` and ``bad_archives``.
-
-    ``arrivals`` is either ``arriving_files`` or a stream of ``file_path`` and ``file_bytes``.
-    """
+    """Start the job. ``to_listing`` gives the files to read for a batch, and may unpack them in a folder."""
     spark = arrivals.sparkSession
     offers, quarantine, bad_archives = (AppendTable(spark, f"{output}/{name}") for name in Intake._fields)
 
     def take_batch(files: DataFrame, batch_id: int) -> None:
         with temporary_folder(spark, "arrivals") as folder:
-            listing = files if "uri" in files.columns else _unpacked(files, folder)
-            intake = take_in(inspect_files(listing), rules)
+            intake = take_in(inspect_files(to_listing(files, f"{folder}/files"), f"{folder}/inflated"), rules)
         bad_archives.append(intake.bad_archives, batch_id)
         quarantine.append(intake.quarantine, batch_id)
         offers.append(intake.offers, batch_id)
 
+    return start(arrivals, take_batch, offers, output, every)
+
+
+def ingest_arrivals(
+    arrivals: DataFrame,
+    output: str,
+    known_states: Sequence[State] = US_STATES,
+    rules: ServiceRules = DEFAULT_RULES,
+    every: str | None = None,
+) -> RunningJob:
+    """Append each arriving availability file once to ``offers``, ``quarantine`` and ``bad_archives``.
+
+    ``arrivals`` is a stream of ``file_path`` and ``file_bytes``.
+    """
     availability_files = classify(arrivals, known_states, rules).where(is_kind(AVAILABILITY))
-    return start(availability_files, take_batch, offers, output, every)
+    return _ingest(availability_files, _unpacked, output, rules, every)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    lake: str,
+    output: str,
+    known_states: Sequence[State] = US_STATES,
+    rules: ServiceRules = DEFAULT_RULES,
+    every: str | None = None,
+) -> RunningJob:
+    """Like ``ingest_arrivals`` for the files that land in a folder of base folders, whole, as by a rename.
+
+    Spark starts a batch for an empty file but gives it no row. So each batch also takes in the empty
+    archives that have not been reported yet.
+    """
+    reported = AppendTable(spark, f"{output}/bad_archives")
+
+    def availability_files(listing: DataFrame) -> DataFrame:
+        return classify(listing, known_states, rules).where(is_kind(AVAILABILITY))
+
+    def with_empty_archives(files: DataFrame, _folder: str) -> DataFrame:
+        everything = list_files(files.sparkSession, entries_of(spark, lake))
+        empty = availability_files(everything.where(f"size_bytes = 0 AND {IS_ARCHIVE}"))
+        return files.unionByName(empty.join(reported.read(), "file_path", "left_anti") if reported.exists() else empty)
+
+    return _ingest(availability_files(_arriving_files(spark, lake)), with_empty_archives, output, rules, every)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from blockreach.operators.changes import prepare_changes
 from blockreach.operators.offers import prepare_offers
@@ -13,8 +14,8 @@ from blockreach.sinks.tables import AppendTable
 from blockreach.sources.warehouse import Warehouse
 from blockreach.streaming.changes import alert_on_service_loss, count_daily_changes, track_latest_changes
 from blockreach.streaming.coverage import merge_arriving_summaries, track_block_coverage
-from blockreach.streaming.files import arriving_files, ingest_arrivals
-from tests.builders import csv_file, offer, write_tree, zipped
+from blockreach.streaming.files import ingest_arrivals, ingest_folder
+from tests.builders import BLOCK, blocks_of, census_block, csv_file, offer, table_of, write_tree, zipped
 from tests.compare import assert_same_rows
 
 FEED = "availability_changes"
@@ -63,8 +64,30 @@ def test_files_that_land_in_a_folder_are_ingested_once(spark, tmp_path: Path):
         {f"{name}.zip": zipped({"rows.csv": csv_file([offer("1"), offer("2")])})},
     ]
     lake.mkdir()
-    assert ingest_arrivals(arriving_files(spark, str(lake)), str(tmp_path / "out")).result().isEmpty()
-    for files in landings:
-        offers = ingest_arrivals(arriving_files(spark, write_tree(lake, files)), str(tmp_path / "out")).result()
+    assert ingest_folder(spark, str(lake), f"{tmp_path}/out").result().isEmpty()
+    empty = f"{name.replace('Cable', 'Copper')}.zip"
+    for files in [{empty: b""}, *landings]:
+        offers = ingest_folder(spark, write_tree(lake, files), f"{tmp_path}/out").result()
+        bad_archives = AppendTable(spark, f"{tmp_path}/out/bad_archives").read()
+        assert_same_rows(bad_archives.select("file_path", "status"), [(empty, "unreadable")])
     expected = [(f"{name}.csv", "1"), (f"{name}.zip", "1"), (f"{name}.zip", "2")]
     assert_same_rows(offers.select("file_path", "location_id"), expected)
+
+
+def test_a_dominant_block_is_counted_and_the_job_restarts_from_its_folder(spark, tmp_path):
+    def deliver(speed: tuple, locations: int) -> None:
+        one = table_of(spark, "availability", [offer(speed=speed)])
+        many = one.withColumn("location_id", F.expr(f"explode(transform(sequence(1, {locations}), n -> string(n)))"))
+        many.write.mode("append").parquet(f"{tmp_path}/availability.parquet")
+
+    def run():
+        offers = prepare_offers(Warehouse(spark, str(tmp_path)).stream("availability"))
+        job = track_block_coverage(offers, blocks_of(spark, [census_block(housing=50_000)]), f"{tmp_path}/out")
+        rows = job.result().collect()
+        return rows, sum(progress.numInputRows for progress in job.query.recentProgress)
+
+    deliver((25, 3), 40_000)
+    assert run() == ([(BLOCK, 50_000, 0, 40_000, 10_000)], 40_000)
+    deliver((100, 20), 15_000)
+    deliver((1, 1), 45_000)
+    assert run() == ([(BLOCK, 50_000, 15_000, 25_000, 10_000)], 60_000)

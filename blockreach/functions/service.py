@@ -13,15 +13,15 @@ IS_RESIDENTIAL = one_of("category", RESIDENTIAL_CATEGORIES)
 IS_FIBER = f"(technology = {FIBER})"
 
 
-def reaches(speed: Speed) -> str:
-    """Whether an offer has low latency and at least the given speeds."""
-    return f"(low_latency AND download >= {speed.download} AND upload >= {speed.upload})"
+def reaches(speed: Speed, prefix: str = "") -> str:
+    """Whether an offer, or the struct that ``prefix`` leads into, has low latency and at least the given speeds."""
+    return f"({prefix}low_latency AND {prefix}download >= {speed.download} AND {prefix}upload >= {speed.upload})"
 
 
-def service_score(rules: ServiceRules) -> str:
+def service_score(rules: ServiceRules, prefix: str = "") -> str:
     """2 for an offer at served speed, 1 at underserved speed and 0 otherwise, whatever its technology."""
-    return f"""CASE WHEN {reaches(rules.served)} THEN {SERVED}
-                    WHEN {reaches(rules.underserved)} THEN {UNDERSERVED}
+    return f"""CASE WHEN {reaches(rules.served, prefix)} THEN {SERVED}
+                    WHEN {reaches(rules.underserved, prefix)} THEN {UNDERSERVED}
                     ELSE {UNSERVED} END"""
 
 

@@ -6,10 +6,12 @@ is an array of ``struct<download, upload, low_latency, locations>``. A typed *st
 ``struct<served_ids, underserved_ids, unserved_ids, served, underserved>``.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockreach.functions.sql import apply, identifier, struct_of
+from blockreach.functions.sql import apply, identifier, literal, literals, struct_of
 from blockreach.functions.text import join_ids, parse_integer, split_ids
 from blockreach.model import CATEGORIES
 
@@ -26,6 +28,10 @@ STATS_COUNTS = {"served": "Served", "underserved": "Underserved"}
 # By default the parser calls a text of over 20 million characters malformed, and a huge block's ids exceed that.
 LONG_TEXTS = {"maxStringLen": str(2**31 - 1)}
 
+# The metadata of a text column that holds JSON, which a JSON writer embeds rather than quotes.
+JSON_TEXT = {"format": "json"}
+
+_TIER_FIELDS = (DOWNLOAD, UPLOAD, LOW_LATENCY, LOCATIONS)
 _STRICT_JSON = LONG_TEXTS | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,25 +43,42 @@ def _struct_type(fields: dict[str, str]) -> str:
     return "struct<" + ", ".join(f"{identifier(name)}: {kind}" for name, kind in fields.items()) + ">"
 
 
-def _parse_whole(text: Column | str, value_type: str) -> Column:
-    """Parse text that is exactly one JSON value of the given type; null for any other text.
+def _parse_whole(text: str, value_type: str) -> str:
+    """SQL that parses text that is exactly one JSON value of the given type; null for any other text.
 
     ``from_json`` alone forgives trailing text and keeps the readable part of a wrongly shaped
-    value. Parsing inside an envelope with a closing field exposes both.
+    value. Parsing it as the member of an object exposes the latter. Whatever may follow a member
+    may not follow an array element, so text that passes as both has nothing after its value.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"value {value_type}, closed boolean, rejected string", _STRICT_JSON)
-    return apply("whole -> CASE WHEN whole.closed AND whole.rejected IS NULL THEN whole.value END", parsed)
+    member = f"""'{{"value":' || {text} || '}}'"""
+    schema, options = f"value {value_type}, rejected string", literals(chain(*_STRICT_JSON.items()))
+    sound = f"whole.rejected IS NULL AND json_array_length('[' || {text} || ']') = 1"
+    parsed = f"from_json({member}, {literal(schema)}, map({options}))"
+    return f"transform(array({parsed}), whole -> IF({sound}, whole.value, NULL))[0]"
+
+
+def _technology_type(leaf: str) -> str:
+    tier = _struct_type(dict.fromkeys(_TIER_FIELDS, leaf))
+    return f"map<string, {_struct_type({HOLDING_COMPANY: leaf} | dict.fromkeys(CATEGORIES, f'array<{tier}>'))}>"
+
+
+def _has_misfit(brands: str, as_json: str) -> str:
+    """SQL for whether a brand or tier is null, or a text field, rendered by ``as_json``, opens like nested JSON."""
+    nested = f"ascii({as_json}({{}})) IN ({ord('[')}, {ord('{')})".format
+    in_tier = " OR ".join(nested(f"tier.{name}") for name in _TIER_FIELDS)
+    tiers = " || ".join(f"nvl(brand.{name}, array())" for name in CATEGORIES)
+    in_brand = f"{nested(f'brand.{HOLDING_COMPANY}')} OR exists({tiers}, tier -> tier IS NULL OR {in_tier})"
+    return f"(exists(map_values({brands}), brand -> brand IS NULL OR {in_brand}) IS TRUE)"
 
 
 def parse_technology(text: Column | str) -> Column:
     """The typed technology value of JSON text; null if the text is null or malformed.
 
-    Nothing is merged or reordered. A missing or non-integer speed is 0, and ``low_latency`` is null
-    unless the text says ``"1"`` or ``"0"``.
+    Text is malformed unless it is one object of brands, each an object whose categories are arrays of
+    objects, with no array or object in place of a text. Fields may be missing, and unknown ones are
+    ignored. Nothing is merged or reordered. A missing or non-integer speed is 0, and ``low_latency``
+    is null unless the text says ``"1"`` or ``"0"``.
     """
-    tier_type = _struct_type(dict.fromkeys((DOWNLOAD, UPLOAD, LOW_LATENCY, LOCATIONS), "string"))
-    brand_type = _struct_type({HOLDING_COMPANY: "string"} | dict.fromkeys(CATEGORIES, f"array<{tier_type}>"))
     tier = struct_of(
         {
             "download": f"coalesce({parse_integer(f'tier.{DOWNLOAD}')}, 0)",
@@ -66,8 +89,12 @@ def parse_technology(text: Column | str) -> Column:
     )
     categories = {name: f"transform(coalesce(brand.{name}, array()), tier -> {tier})" for name in CATEGORIES}
     brand = struct_of({"holding_company": f"brand.{HOLDING_COMPANY}"} | categories)
-    brands = _parse_whole(text, f"map<string, {brand_type}>")
-    return apply(f"brands -> transform_values(brands, (name, brand) -> {brand})", brands)
+    # Read as text, an array looks like a string that starts with a bracket. Only then does a second reading decide.
+    exact = f"try_cast(try_parse_json(text) AS {_technology_type('variant')})"
+    confirmed = f"exists(array({exact}), exact -> exact IS NULL OR {_has_misfit('exact', 'to_json')})"
+    misshapen = f"{_has_misfit('brands', 'string')} AND {confirmed}"
+    typed = f"brands -> IF({misshapen}, NULL, transform_values(brands, (name, brand) -> {brand}))"
+    return apply(f"text -> transform(array({_parse_whole('text', _technology_type('string'))}), {typed})[0]", text)
 
 
 def published_technology(value: Column | str) -> Column:
@@ -121,7 +148,8 @@ def parse_stats(text: Column | str) -> Column:
         dict.fromkeys(STATS_TOTALS.values(), "bigint") | dict.fromkeys(CATEGORIES, category_type)
     )
     typed = struct_of(fields("raw", STATS_TOTALS) | {name: category(f"raw.{name}") for name in CATEGORIES})
-    return apply(f"raw -> CASE WHEN raw IS NOT NULL THEN {typed} END", _parse_whole(text, stats_type))
+    raw = apply(f"text -> {_parse_whole('text', stats_type)}", text)
+    return apply(f"raw -> CASE WHEN raw IS NOT NULL THEN {typed} END", raw)
 
 
 def json_text(value: Column | str) -> Column:

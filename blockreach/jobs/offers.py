@@ -11,7 +11,7 @@ from blockreach.functions.sql import computed, lookup, named
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.offers import CHECKED_COLUMNS, invalid_rows, is_valid, normalize, require_valid
 from blockreach.scratch import materialize
-from blockreach.sinks.tables import write_report, write_table
+from blockreach.sinks.tables import write_folders, write_report, write_table
 from blockreach.sizing import concurrently
 from blockreach.sources.availability_files import IS_ACCEPTED, count_data_rows, read_availability
 from blockreach.sources.csv_files import IS_READABLE, inspect_files
@@ -30,13 +30,14 @@ def write_with_quarantine(
 ) -> list[DataFrame]:
     """Store and return a ``result`` of raw rows as ``<output>/<name>``, and the invalid ones as ``quarantine``.
 
-    A ``strict`` run instead fails on an invalid row, before it has written anything.
+    A ``strict`` run instead fails on an invalid row, before it has written anything. The result is
+    written as it lies, so its rows should already be together by ``partition_by``.
     """
     if strict:
         require_valid(availability, rules)
     return concurrently(
         availability.sparkSession,
-        lambda: write_table(result, f"{output}/{name}", partition_by),
+        lambda: write_table(result, f"{output}/{name}", partition_by, rebalance=False),
         lambda: write_report(invalid_rows(availability, rules), f"{output}/quarantine", "invalid rows"),
     )
 
@@ -55,7 +56,7 @@ def extract_states(
     known_states: Sequence[State] = US_STATES,
     rules: ServiceRules = DEFAULT_RULES,
 ) -> tuple[DataFrame, StateSelection]:
-    """Store the normalized offers of some states in a table with one folder per ``state_folder``.
+    """Store the normalized offers of some states in ``<output>/<state folder>``.
 
     An offer's block decides its state, since the state that providers file is often wrong. Returns
     the table, and the selection with the abbreviations that it skipped.
@@ -64,8 +65,7 @@ def extract_states(
     folder = lookup(STATE, {state.fips: state.folder for state in selection.states})
     chosen = availability.where(f"{is_valid(rules)} AND {filed_in_states(selection.fips_codes)}")
     offers = normalize(chosen).withColumns(computed(state_folder=folder))
-    # A release lies by state, so each task already writes to few folders.
-    return write_table(offers, output, ["state_folder"], rebalance=False), selection
+    return write_folders(offers, output, "state_folder"), selection
 
 
 class Intake(NamedTuple):

@@ -13,8 +13,8 @@ from blockreach.functions.service import unserved_remainder
 from blockreach.functions.sql import computed
 from blockreach.functions.text import parse_degrees
 from blockreach.model import CATEGORIES, DEFAULT_RULES, UNSERVED, ServiceRules
-from blockreach.operators.statistics import block_stats, block_totals, empty_stats, service_counts, winning_levels
-from blockreach.operators.summaries import eligible_offers_in, summarize_blocks
+from blockreach.operators.statistics import block_totals, service_counts, summary_stats
+from blockreach.operators.summaries import eligible_offers_in, with_summaries
 
 TOTALS = ("total_served", "total_underserved", "total_unserved")
 
@@ -58,18 +58,16 @@ def coverage_records(
 ) -> DataFrame:
     """The full record of every block: its census columns, summary, ``stats`` and ``TOTALS``.
 
-    Offers match blocks only within the ``scope`` columns. Geometry joins last, so it moves once.
+    Offers match blocks only within the ``scope`` columns. They are read once, since the statistics
+    come from the summary in the same row, and geometry is shuffled once.
     """
-    keys = [*scope, "block_geoid"]
-    stats = block_stats(winning_levels(offers.where("eligible"), scope), scope)
     sums = {
         f"total_{count}": " + ".join(f"stats.{category}.{count}" for category in CATEGORIES)
         for count in ("served", "underserved")
     }
     return (
-        blocks.join(summarize_blocks(offers, companies, rules, scope), keys, "left")
-        .join(stats, keys, "left")
-        .withColumn("stats", F.coalesce("stats", empty_stats()).withField("total_bsls", F.col("housing20")))
+        with_summaries(blocks, offers, companies, rules, scope)
+        .withColumn("stats", summary_stats(rules, total_bsls="housing20"))
         .withColumns(computed(**sums))
         .withColumns(computed(total_unserved=unserved_remainder("housing20")))
     )

@@ -16,13 +16,23 @@ from blockreach.functions.service import (
     IS_SERVED,
     IS_UNDERSERVED,
     IS_UNSERVED,
+    service_score,
     unserved_remainder,
 )
-from blockreach.functions.sql import computed, named, struct_of
+from blockreach.functions.sql import apply, computed, literals, named, struct_of
 from blockreach.functions.text import join_ids
-from blockreach.model import CATEGORIES, LOCATION_KEY, RESIDENTIAL_CATEGORIES, SERVED, UNDERSERVED
+from blockreach.model import (
+    CATEGORIES,
+    DEFAULT_RULES,
+    LOCATION_KEY,
+    RESIDENTIAL_CATEGORIES,
+    SERVED,
+    UNDERSERVED,
+    UNSERVED,
+    ServiceRules,
+)
 
-_BUCKETS = {"served_ids": IS_SERVED, "underserved_ids": IS_UNDERSERVED, "unserved_ids": IS_UNSERVED}
+_BUCKETS = {"served_ids": SERVED, "underserved_ids": UNDERSERVED, "unserved_ids": UNSERVED}
 _COUNTED = {"served": IS_SERVED, "underserved": IS_UNDERSERVED}
 _LOCATION_COUNTS = {
     "total_bsls": "count(level)",
@@ -30,18 +40,25 @@ _LOCATION_COUNTS = {
 }
 _LEVEL_COUNTS = {f"total_{name}": f"count_if({at_level})" for name, at_level in _COUNTED.items()}
 
-# Best offer first. The order is total, so the winner never depends on the order of rows. The second
-# and third terms are half of download + upload and its last bit, which unlike the sum cannot overflow.
-_PREFERENCE = f"""
-    score DESC,
-    (download & upload) + shiftright(download ^ upload, 1) DESC,
-    (download ^ upload) & 1 DESC,
-    tech_order,
-    brand_name,
-    instr('{"".join(CATEGORIES)}', category),
-    download DESC,
-    low_latency DESC
-"""
+
+def _preference(score: str = "score", prefix: str = "") -> list[str]:
+    """Terms whose ascending order puts the best offer first; ``prefix`` leads the names of its speed tier.
+
+    The order is total, so the winner never depends on the order of rows. The second and third terms
+    are half of download + upload and its last bit, which unlike the sum cannot overflow. Nor can
+    ``~``, which reverses an order.
+    """
+    download, upload = f"{prefix}download", f"{prefix}upload"
+    return [
+        f"-({score})",
+        f"~(({download} & {upload}) + shiftright({download} ^ {upload}, 1))",
+        f"-(({download} ^ {upload}) & 1)",
+        "tech_order",
+        "brand_name",
+        f"instr('{''.join(CATEGORIES)}', category)",
+        f"~{download}",
+        f"NOT {prefix}low_latency",
+    ]
 
 
 def location_levels(offers: DataFrame, **extras: str) -> DataFrame:
@@ -56,7 +73,7 @@ def block_totals(offers: DataFrame) -> DataFrame:
 
 def _first_choice(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spark keeps only each group's leading row on both sides of this window's shuffle."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {_PREFERENCE})"
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(_preference())})"
     return offers.withColumns(computed(place=place)).where("place = 1").drop("place")
 
 
@@ -140,38 +157,54 @@ def per_category_counts(offers: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def block_stats(levels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each block's typed statistics value, ``stats``, from its winning levels."""
+def _ranked_tiers(rules: ServiceRules) -> str:
+    """SQL for the eligible tiers of the row's summary, best first, with ``level``, ``category`` and ``locations``."""
+    score = service_score(rules, "tier.")
+    fields = {f"rank_{number}": term for number, term in enumerate(_preference(score, "tier."))}
+    tier = struct_of(fields | {"level": score, "category": "category", "locations": "tier.locations"})
+    categories = f"array({literals(CATEGORIES)}), array({', '.join(f'brand.{name}' for name in CATEGORIES)})"
+    of_brand = f"zip_with({categories}, (category, tiers) -> transform(tiers, tier -> {tier}))"
+    of_value = f"zip_with(map_keys(value), map_values(value), (brand_name, brand) -> flatten({of_brand}))"
+    values = ", ".join(f"IF({each.eligible}, {each.column}, NULL)" for each in rules.technologies)
+    return f"sort_array(flatten(transform(array_compact(array({values})), (value, tech_order) -> flatten({of_value}))))"
+
 
-    def category_stats(category: str) -> str:
-        here = f"category = '{category}'"
-        ids = {
-            name: f"sort_array(collect_list(location_id) FILTER (WHERE {here} AND {at_level}))"
-            for name, at_level in _BUCKETS.items()
-        }
-        counts = {name: f"count_if({here} AND {at_level})" for name, at_level in _COUNTED.items()}
-        return struct_of(ids | counts)
+def summary_stats(rules: ServiceRules = DEFAULT_RULES, total_bsls: str = "bigint(size(winners))") -> Column:
+    """The typed statistics value of the summary in the same row, as ``summarize_blocks`` nests it.
 
-    stats = struct_of(_LOCATION_COUNTS | {category: category_stats(category) for category in CATEGORIES})
-    return levels.groupBy(*scope, "block_geoid").agg(*named(stats=stats))
+    Every location of an eligible tier is paired with the tier's rank. Sorted, the first pair of each
+    location is its winner. ``total_bsls`` is SQL for the figure to publish under that name.
+    """
+    claim = struct_of({"location_id": "id", "place": "place", "level": "ranked.level", "category": "ranked.category"})
+    of_tier = f"(ranked, place) -> transform(ranked.locations, id -> {claim})"
+    claims = f"sort_array(flatten(transform({_ranked_tiers(rules)}, {of_tier})))"
+    firsts = "claims -> filter(claims, (claim, n) -> n = 0 OR claim.location_id <> claims[n - 1].location_id)"
 
+    def category_stats(name: str) -> str:
+        ids = f"filter(winners, winner -> winner.category = '{name}' AND winner.level = level).location_id"
+        lists = {bucket: f"ids[{level}]" for bucket, level in _BUCKETS.items()}
+        counts = {count: f"bigint(size({lists[f'{count}_ids']}))" for count in _COUNTED}
+        by_level = f"transform(array({UNSERVED}, {UNDERSERVED}, {SERVED}), level -> {ids})"
+        return f"transform(array({by_level}), ids -> {struct_of(lists | counts)})[0]"
 
-def empty_stats() -> Column:
-    """The statistics value of a block without eligible offers."""
-    no_ids = dict.fromkeys(_BUCKETS, "CAST(array() AS array<string>)")
-    category = struct_of(no_ids | dict.fromkeys(_COUNTED, "0L"))
-    return F.expr(struct_of(dict.fromkeys(_LOCATION_COUNTS, "0L") | dict.fromkeys(CATEGORIES, category)))
+    residential = f"bigint(size(filter(winners.category, category -> {IS_RESIDENTIAL})))"
+    totals = {"total_bsls": total_bsls, "residential_bsls": residential}
+    stats = struct_of(totals | {name: category_stats(name) for name in CATEGORIES})
+    return apply(f"winners -> {stats}", apply(firsts, F.expr(claims)))
 
 
 def bucket_lists(levels: DataFrame) -> DataFrame:
     """Three rows per block, one for each category, with its location ids comma-joined by level.
 
-    Takes ``winning_levels`` or ``category_levels``.
+    Takes ``winning_levels`` or ``category_levels``. Each category of a block is gathered on its own.
     """
-    by_category = ", ".join(f"'{category}', stats.{category}" for category in CATEGORIES)
+    here = "category = bucket AND level = {}".format
+    ids = "sort_array(collect_list(location_id) FILTER (WHERE {}))".format
+    lists = {bucket: join_ids(ids(here(level))) for bucket, level in _BUCKETS.items()}
+    counts = {count: f"count_if({here(_BUCKETS[f'{count}_ids'])})" for count in _COUNTED}
     return (
-        block_stats(levels)
-        .selectExpr("block_geoid", f"explode(map({by_category})) AS (category, buckets)")
-        .select("block_geoid", "category", "buckets.*")
-        .withColumns(computed(**{name: join_ids(name) for name in _BUCKETS}))
+        levels.withColumns(computed(bucket=f"explode(array({literals(CATEGORIES)}))"))
+        .groupBy("block_geoid", "bucket")
+        .agg(*named(**lists, **counts))
+        .withColumnRenamed("bucket", "category")
     )

@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.sql import computed, literal, lookup, named
+from blockreach.functions.sql import computed, literal, literals, lookup, named
 from blockreach.functions.summary_json import parse_technology, technology_json
 from blockreach.model import CATEGORIES, DEFAULT_RULES, TECHNOLOGIES, TIER_KEY, ServiceRules, Technology
 from blockreach.operators.columns import convert_columns
 from blockreach.operators.offers import score
 from blockreach.operators.providers import with_holding_company
-from blockreach.sizing import distribute
+
+_BRAND = f"struct(brand_name, struct(holding_company, {', '.join(CATEGORIES)}))"
+_FIRST_OWNER = "min_by(holding_company, provider_id)"
 
 
 def collect_tiers(offers: DataFrame, keys: Sequence[str], **extras: str) -> DataFrame:
@@ -36,34 +38,30 @@ def unite_tiers(tiers: DataFrame, keys: Sequence[str], **extras: str) -> DataFra
     return collect_tiers(tiers.withColumn("location_id", F.explode_outer("locations")), keys, **extras)
 
 
-def _brand_entries(tiers: DataFrame, keys: Sequence[str], holding_company: str) -> DataFrame:
-    """One row per technology and brand with its sorted tiers; those without locations drop out.
-
-    The one shuffle by ``keys`` also serves the groupings that follow.
-    """
+def _brand_entries(tiers: DataFrame, keys: Sequence[str], holding_company: str, **extras: str) -> DataFrame:
+    """One row per technology and brand with its sorted tiers that have locations, and any further aggregates."""
     tier = "struct(download, upload, low_latency, locations)"
     lists = {
         name: f"sort_array(collect_list({tier}) FILTER (WHERE category = '{name}' AND size(locations) > 0))"
         for name in CATEGORIES
     }
-    return (
-        distribute(tiers, *keys)
-        .groupBy(*keys, "tech_name", "brand_name")
-        .agg(*named(holding_company=holding_company, **lists))
-        .where(" OR ".join(f"size({name}) > 0" for name in CATEGORIES))
-    )
+    aggregates = named(holding_company=holding_company, **lists, **extras)
+    return tiers.groupBy(*keys, "tech_name", "brand_name").agg(*aggregates)
 
 
-def _technology_values(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    brand = f"struct(brand_name, struct(holding_company, {', '.join(CATEGORIES)}))"
-    value = f"map_from_entries(sort_array(collect_list({brand})))"
-    return entries.groupBy(*keys, "tech_name").agg(*named(value=value))
+def _technology_columns(entries: DataFrame, keys: Sequence[str], rules: ServiceRules, **extras: str) -> DataFrame:
+    """One row per key with a value per technology, from brand entries, and any further aggregates."""
+    gathered = named(entries=f"sort_array(collect_list(struct(tech_name, {_BRAND} AS brand)))", **extras)
+    names = literals(technology.name for technology in rules.technologies)
+    by_technology = f"transform(array({names}), name -> filter(entries, entry -> entry.tech_name = name).brand)"
+    values = f"transform({by_technology}, brands -> IF(size(brands) > 0, map_from_entries(brands), NULL))"
+    columns = {column: f"nested[{index}]" for index, column in enumerate(rules.columns)}
+    nested = entries.groupBy(*keys).agg(*gathered).withColumns(computed(nested=values))
+    return nested.select(*keys, *extras, *named(**columns))
 
 
-def _technology_columns(values: DataFrame, keys: Sequence[str], rules: ServiceRules) -> DataFrame:
-    by_name = named(by_name="map_from_entries(collect_list(struct(tech_name, value)))")
-    columns = {each.column: f"try_element_at(by_name, {literal(each.name)})" for each in rules.technologies}
-    return values.groupBy(*keys).agg(*by_name).select(*keys, *named(**columns))
+def _owned_tiers(offers: DataFrame, companies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_holding_company(collect_tiers(offers, keys, provider_id="min(provider_id)"), companies)
 
 
 def brand_offerings(offers: DataFrame, companies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -72,8 +70,7 @@ def brand_offerings(offers: DataFrame, companies: DataFrame, scope: Sequence[str
     Where providers share a brand, the company is that of the smallest provider id.
     """
     keys = [*scope, "block_geoid"]
-    tiers = with_holding_company(collect_tiers(offers, keys, provider_id="min(provider_id)"), companies)
-    return _brand_entries(tiers, keys, "min_by(holding_company, provider_id)")
+    return _brand_entries(_owned_tiers(offers, companies, keys), keys, _FIRST_OWNER)
 
 
 def offering_sizes(offerings: DataFrame) -> DataFrame:
@@ -89,8 +86,28 @@ def summarize_blocks(
 ) -> DataFrame:
     """The summary of every block with offers. Brands, tiers and location ids are all sorted."""
     keys = [*scope, "block_geoid"]
-    values = _technology_values(brand_offerings(offers, companies, scope), keys)
-    return _technology_columns(values, keys, rules)
+    tiers = _owned_tiers(offers, companies, keys).repartition(*keys)
+    return _technology_columns(_brand_entries(tiers, keys, _FIRST_OWNER), keys, rules)
+
+
+def with_summaries(
+    blocks: DataFrame,
+    offers: DataFrame,
+    companies: DataFrame,
+    rules: ServiceRules = DEFAULT_RULES,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Add its summary to every row of ``blocks``. The result lies in ranges of ``scope`` and block id.
+
+    Blocks travel with the tier rows through one shuffle by range, which serves both groupings and
+    takes the place of a join. It also keeps each state's rows together for writing.
+    """
+    keys = [*scope, "block_geoid"]
+    tiers = _owned_tiers(offers, companies, keys)
+    together = tiers.unionByName(blocks.selectExpr(*keys, "struct(*) AS block"), allowMissingColumns=True)
+    entries = _brand_entries(together.repartitionByRange(*keys), keys, _FIRST_OWNER, blocks="collect_list(block)")
+    nested = _technology_columns(entries, keys, rules, blocks="flatten(collect_list(blocks))")
+    return nested.selectExpr("inline(blocks)", *rules.columns)
 
 
 def technologies_offered(rules: ServiceRules = DEFAULT_RULES) -> Column:
@@ -146,14 +163,20 @@ def eligible_offers_in(summaries: DataFrame, rules: ServiceRules = DEFAULT_RULES
     return score(offers.withColumns(computed(technology=lookup("tech_name", codes))), rules)
 
 
+def _merged_entries(values: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    tiers = unite_tiers(tier_rows(values), keys, claim=f"min(struct({order}, holding_company))").repartition(*keys)
+    entries = _brand_entries(tiers, keys, "min(claim).holding_company")
+    return entries.where(" OR ".join(f"size({name}) > 0" for name in CATEGORIES))
+
+
 def merge_values(values: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge ``technology_rows`` into one tidy value per key and technology.
 
     Equal tiers unite, and whatever has no location is dropped. A brand's holding company comes
     from the row that is first by ``order``.
     """
-    tiers = unite_tiers(tier_rows(values), keys, claim=f"min(struct({order}, holding_company))")
-    return _technology_values(_brand_entries(tiers, keys, "min(claim).holding_company"), keys)
+    value = named(value=f"map_from_entries(sort_array(collect_list({_BRAND})))")
+    return _merged_entries(values, keys, order).groupBy(*keys, "tech_name").agg(*value)
 
 
 def merge(summaries: DataFrame, order: str = "summary_id", rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
@@ -165,8 +188,8 @@ def merge(summaries: DataFrame, order: str = "summary_id", rules: ServiceRules =
     keys = ["block_geoid"]
     others = [column for column in summaries.columns if column not in (*keys, *rules.columns)]
     latest = summaries.groupBy(*keys).agg(*[F.max_by(column, order).alias(column) for column in others])
-    values = merge_values(technology_rows(summaries, rules.technologies), keys, order)
-    return latest.join(_technology_columns(values, keys, rules), keys, "left")
+    entries = _merged_entries(technology_rows(summaries, rules.technologies), keys, order)
+    return latest.join(_technology_columns(entries, keys, rules), keys, "left")
 
 
 def malformed_values(summaries: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:

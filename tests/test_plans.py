@@ -11,7 +11,9 @@ from blockreach.functions import tiers
 from blockreach.functions.geoid import area_of, filed_in_states, pad_block_id
 from blockreach.functions.sql import one_of
 from blockreach.functions.summary_json import parse_technology
+from blockreach.operators.coverage import coverage_records
 from blockreach.operators.providers import holding_companies, with_holding_company
+from blockreach.operators.summaries import summarize_blocks
 from blockreach.plans import blocks, changes, markets, offers, quality, reports, summaries
 from blockreach.scratch import CHECKPOINT_SETTING, materialize, materialize_lookup, shared_folder
 from blockreach.sizing import collect_at_most
@@ -53,6 +55,18 @@ def test_core_queries_stay_in_the_jvm_with_few_shuffles(spark, sample_dir, setti
     assert steps.count("Exchange") <= MOST_SHUFFLES[query]
 
 
+def test_coverage_reads_offers_once_moves_geometry_once_and_lets_spark_size_shuffles(spark, sample_dir, settings):
+    tables = Warehouse(spark, sample_dir)
+    companies = tables.companies()
+    settings({"spark.sql.shuffle.partitions": 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = _plan(coverage_records(tables.blocks(), tables.offers(), companies))
+    shuffles = re.findall(r"^\(\d+\) Exchange\n(Input.*)\n(Arguments.*)", plan, re.MULTILINE)
+    assert [bool(re.search(r"\bblock#|geometry", columns)) for columns, _ in shuffles] == [False, True]
+    assert all(", 2000), " in arguments and "REPARTITION_BY_NUM" not in arguments for _, arguments in shuffles)
+    assert plan.count("availability.parquet") == 1
+    assert "REPARTITION_BY_NUM" not in _plan(summarize_blocks(tables.offers(), companies))
+
+
 def test_the_scan_of_offers_is_filtered_and_pruned(spark, sample_dir):
     plan = _plan(offers.best_offer(spark, sample_dir))
     assert "In(technology, [10,40,50,71,72])" in re.search("PushedFilters: .*", plan)[0]

@@ -10,7 +10,7 @@ from blockreach.functions.summary_json import json_text, parse_stats, parse_tech
 from blockreach.model import LOCATION_KEY, TIER_KEY, Speed
 from blockreach.operators import summaries
 from blockreach.operators.coverage import score_summaries
-from blockreach.operators.statistics import block_stats, service_counts, winning_levels
+from blockreach.operators.statistics import bucket_lists, service_counts, summary_stats, winning_levels
 from blockreach.sources.warehouse import Warehouse
 from tests.builders import companies_of, offer, offers_of, tier
 from tests.compare import assert_same_rows
@@ -65,11 +65,24 @@ def test_summaries_score_like_the_offers_they_hold(offers):
     assert_same_rows(score_summaries(_summarized(offers)), service_counts(offers))
 
 
+def test_the_statistics_of_a_summary_list_the_winners_among_its_offers(offers):
+    listed = [
+        (block, category, *map(",".join, stats[category][:3]), *stats[category][3:])
+        for block, stats in _summarized(offers).select("block_geoid", summary_stats()).collect()
+        for category in "RBX"
+    ]
+    assert_same_rows(listed, bucket_lists(winning_levels(offers)))
+
+
 def test_only_one_whole_object_of_the_right_shape_parses(spark):
     # Made-up damage: cut off, trailing text, lenient syntax and wrong shapes.
     malformed = ['{"a": {}', "{} x", "{}}", "{} {}", "", "null", "[]", "[{}]", "5", "{'a': {}}", '{"a": {},}']
     malformed += ['{"a": 5}', '{"a": []}', '{"a": {"R": 5}}', '{"a": {"R": {}}}', '{"a": {}, "b": {"R": [5]}}']
-    sound = ["{}", ' {\n"a": {}} ', '{"a": {"R": [{}], "note": [1]}}']
+    malformed += ['{"a": {}},"x":1', '{"a": {}},"closed":true} junk', '{},"value":{}', "{},{}", "{}]", '{"A":null}']
+    malformed += ['{"a": {"R": [null]}}', '{"a": {"Holding_Company": {"b": 1}}}', '{"a": {"X": [{"low_latency": []}]}}']
+    malformed += ['{"a": {"R": [{"Served_Location": ["1","2"]}]}}', '{"a": {"B": [{"\\u0053erved_Location": {}}]}}']
+    sound = ["{}", ' {\n"a": {}} ', '{"a": {"R": [{}], "note": [1]}}', '{"Holding_Company": {"Holding_Company": null}}']
+    sound += ['{"a": {"Holding_Company": "{b}", "R": [{"Served_Location": "[1,2]"}]}}']
     parsed = _texts(spark, None, *malformed, *sound).where(parse_technology("text").isNotNull())
     assert [row.text for row in parsed.collect()] == sound
 
@@ -96,6 +109,6 @@ def test_threshold_questions_on_one_value(spark):
 
 @pytest.mark.parametrize("joined_ids", [False, True])
 def test_statistics_survive_their_json_in_both_forms(offers, joined_ids):
-    stats = block_stats(winning_levels(offers.where("location_id <> ''")))
+    stats = _summarized(offers.where("location_id <> ''")).select(summary_stats().alias("stats"))
     again = stats.withColumn("again", parse_stats(json_text(published_stats("stats", joined_ids))))
     assert all(row.again == row.stats for row in again.collect())

@@ -12,6 +12,7 @@ from blockreach import __version__, plans
 from blockreach.jobs.build import build_layers
 from blockreach.model import DEFAULT_RULES
 from blockreach.operators.providers import LIST_ORDERINGS
+from blockreach.scratch import discarding_intermediates
 from blockreach.session import create_session
 from blockreach.sinks.tables import write_table
 from blockreach.sources.warehouse import Warehouse
@@ -40,6 +41,7 @@ def _build(options: argparse.Namespace) -> int:
         options.base_folders,
         options.states,
         options.output,
+        flat=options.flat,
         reports=options.reports,
         known_states=lists.states if lists else US_STATES,
         rules=lists.rules if lists else DEFAULT_RULES,
@@ -53,11 +55,15 @@ def _build(options: argparse.Namespace) -> int:
 
 
 def _query(options: argparse.Namespace) -> int:
-    result = ready_made_queries()[options.name](create_session(), options.tables)
-    if options.output:
-        write_table(result, options.output)
-    else:
+    query = ready_made_queries()[options.name]
+    stores = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
+    result = query(create_session(), options.tables, **stores)
+    if not options.output:
         result.show()
+        return 0
+    result_path = f"{options.output}/_query/result" if stores else options.output
+    write_table(result, result_path)
+    log.info("Wrote %s, with the query's rows in %s", options.output, result_path)
     return 0
 
 
@@ -77,7 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("base_folders", nargs="+", metavar="BASE_FOLDER")
     build.add_argument("--states", nargs="+", help="abbreviations and ranges such as AL..AZ (default: all)")
     build.add_argument("--output", help="where layers go (default: beside the availability files)")
-    build.add_argument("--reports", help="a new folder for skipped states and quarantined rows")
+    build.add_argument("--flat", action="store_true", help="put state folders straight in the output folder")
+    build.add_argument("--reports", help="the folder for skipped states and quarantined rows")
     build.add_argument("--code-lists", metavar="TABLE_FOLDER", help="take states and technologies from these tables")
     build.add_argument("--list-ordering", choices=LIST_ORDERINGS, default="text", help="how to pick the provider list")
     build.add_argument("--joined-ids", action="store_true", help="comma-join the location ids in stats")
@@ -87,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     query.add_argument("tables", metavar="TABLE_FOLDER")
-    query.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
+    query.add_argument("--output", help="the folder for all that the query writes (default: show the first rows)")
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list)
     return parser
@@ -99,8 +106,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        return options.run(options)
-    except (ValueError, FileNotFoundError) as problem:
+        with discarding_intermediates():
+            return options.run(options)
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
         log.error("%s", problem)
         return 1
 

@@ -5,14 +5,17 @@ import struct
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import quote
+from uuid import uuid4
 
-from blockreach.filesystem import is_mounted, locate, open_output, read_bytes
+from blockreach.filesystem import copy_file, is_mounted, locate
+from blockreach.scratch import MOUNT_SETTING
 
 NAD83 = 4269
 FID, GEOMETRY = "fid", "geom"
 
 _LITTLE_ENDIAN, _XY_ENVELOPE, _EMPTY = 0b1, 0b10, 0b10000
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
+_PROHIBITED, _OPTIONAL = 0, 2
 
 _DEGREES = 'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]'
 _WGS84_DATUM = 'DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]]'
@@ -76,8 +79,10 @@ def blob_wkb(blob: bytes | None) -> bytes | None:
     return blob and blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 0b111] :]
 
 
-def create_layer(database: sqlite3.Connection, name: str, columns: dict[str, str], bounds: Bounds | None) -> None:
-    """Make an empty database a GeoPackage with one empty layer and its empty spatial index."""
+def create_layer(
+    database: sqlite3.Connection, name: str, columns: dict[str, str], bounds: Bounds | None, heights: bool = False
+) -> None:
+    """Make an empty database a GeoPackage with one empty layer, which may allow ``heights``, and its index."""
     database.executescript(_CATALOG)
     database.executemany("INSERT INTO gpkg_spatial_ref_sys VALUES (?, ?, ?, ?, ?, NULL)", _COORDINATE_SYSTEMS)
     database.execute(
@@ -85,7 +90,8 @@ def create_layer(database: sqlite3.Connection, name: str, columns: dict[str, str
         " VALUES (?, 'features', ?, ?, ?, ?, ?, ?)",
         (name, name, *(bounds or [None] * 4), NAD83),
     )
-    database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, 0, 0)", (name, GEOMETRY, NAD83))
+    column = name, GEOMETRY, NAD83, *[_OPTIONAL if heights else _PROHIBITED] * 2
+    database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, ?, ?)", column)
     fixed = [f"{FID} INTEGER PRIMARY KEY AUTOINCREMENT NOT NULL", f"{GEOMETRY} GEOMETRY"]
     attributes = [f"{quoted(column)} {kind}" for column, kind in columns.items()]
     database.execute(f"CREATE TABLE {quoted(name)} ({', '.join(fixed + attributes)})")
@@ -113,25 +119,36 @@ def add_index_triggers(database: sqlite3.Connection, layer: str) -> None:
         database.execute(f"CREATE TRIGGER {name} AFTER {event} ON {quoted(layer)} WHEN {condition} BEGIN {action} END")
 
 
+def _staging_file(uri: str, staging: str | None) -> str:
+    if staging is None:
+        raise RuntimeError(f"SQLite cannot open {uri}; set {MOUNT_SETTING} to a folder that all executors mount")
+    return f"{staging}/{uuid4().hex}.gpkg"
+
+
 @contextmanager
-def new_database(uri: str) -> Iterator[sqlite3.Connection]:
+def new_database(uri: str, staging: str | None) -> Iterator[sqlite3.Connection]:
     """A database that ends up at a draft URI, without a journal since a failed draft is thrown away.
 
-    SQLite needs a mounted file. For any other file system the database is built in memory.
+    SQLite needs a mounted file, so for other storage it is built in the mounted ``staging`` folder
+    and streamed from there.
     """
-    with closing(sqlite3.connect(locate(uri)[1] if is_mounted(uri) else ":memory:")) as database:
+    built = uri if is_mounted(uri) else _staging_file(uri, staging)
+    with closing(sqlite3.connect(locate(built)[1])) as database:
         database.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF")
         yield database
         database.commit()
-        if not is_mounted(uri):
-            with open_output(uri) as target:
-                target.write(database.serialize())
+    if built != uri:
+        copy_file(built, uri)
 
 
-def open_database(uri: str) -> closing[sqlite3.Connection]:
-    """A stored database for reading: in place if it is mounted, otherwise as a copy in memory."""
+def mounted_copy(uri: str, staging: str | None) -> str:
+    """The URI at which SQLite can read a file: its own, or that of a copy streamed to ``staging``."""
     if is_mounted(uri):
-        return closing(sqlite3.connect(f"file:{quote(locate(uri)[1])}?mode=ro&immutable=1", uri=True))
-    database = sqlite3.connect(":memory:")
-    database.deserialize(read_bytes(uri))
-    return closing(database)
+        return uri
+    copy_file(uri, copy := _staging_file(uri, staging))
+    return copy
+
+
+def open_database(mounted: str) -> closing[sqlite3.Connection]:
+    """A database for reading in place."""
+    return closing(sqlite3.connect(f"file:{quote(locate(mounted)[1])}?mode=ro&immutable=1", uri=True))

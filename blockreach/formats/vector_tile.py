@@ -7,16 +7,6 @@ from collections.abc import Iterable, Sequence
 
 EXTENT = 4096
 
-Point = Sequence[float]
-# Here rings are unclosed: the first point is not repeated.
-Polygons = list[list[list[Point]]]
-
-# Polygons reach this far past a tile's edge, so that outlines do not show the seams.
-_BUFFER = 64
-# One pixel of a tile drawn 512 pixels wide. Neighbours snap alike, so their borders stay closed.
-PIXEL = EXTENT // 512
-
-_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POLYGON = 3
 
 
@@ -41,86 +31,6 @@ def _zigzag(number: int) -> int:
     return number << 1 ^ number >> 63
 
 
-def _clipped(ring: list[Point]) -> list[Point]:
-    """Cut a ring at the four buffered edges in turn (Sutherland and Hodgman, 1974)."""
-    for axis in (0, 1):
-        for edge, inward in ((-_BUFFER, 1), (EXTENT + _BUFFER, -1)):
-            inside = [(point[axis] - edge) * inward >= 0 for point in ring]
-            if not any(inside):
-                return []
-            if all(inside):
-                continue
-            kept = []
-            for index, point in enumerate(ring):
-                if inside[index] != inside[index - 1]:
-                    before = ring[index - 1]
-                    along = (edge - before[axis]) / (point[axis] - before[axis])
-                    kept.append([start + along * (end - start) for start, end in zip(before, point)])
-                if inside[index]:
-                    kept.append(point)
-            ring = kept
-    return ring
-
-
-def clip_polygons(polygons: Polygons) -> Polygons:
-    """What lies within the tile and its buffer."""
-    clipped = ([_clipped(ring) for ring in polygon] for polygon in polygons if polygon)
-    return [list(filter(None, rings)) for rings in clipped if rings[0]]
-
-
-def zoom_in(polygons: Polygons, column: int, row: int) -> Polygons:
-    """The same polygons in the coordinates of one of the tile's four children."""
-    left, top = column * EXTENT, row * EXTENT
-    return [[[(2 * x - left, 2 * y - top) for x, y in ring] for ring in polygon] for polygon in polygons]
-
-
-def _turn(one: Point, two: Point, three: Point) -> float:
-    return (two[0] - one[0]) * (three[1] - one[1]) - (three[0] - one[0]) * (two[1] - one[1])
-
-
-def _simplified(ring: list[Point], is_hole: bool) -> list[Point]:
-    """Snap a ring to pixels, keep only its corners and wind it as the format demands."""
-    corners = []
-    for x, y in ring:
-        point = (round(x / PIXEL) * PIXEL, round(y / PIXEL) * PIXEL)
-        while len(corners) > 1 and _turn(*corners[-2:], point) == 0:
-            corners.pop()
-        if corners[-1:] != [point]:
-            corners.append(point)
-    while len(corners) > 2 and _turn(*corners[-2:], corners[0]) == 0:
-        corners.pop()
-    area = sum(_turn(corners[0], *pair) for pair in zip(corners[1:], corners[2:]))
-    if area == 0:
-        return []
-    return corners if (area < 0) == is_hole else corners[::-1]
-
-
-def _commands(rings: Iterable[list[Point]]) -> bytes:
-    commands, x, y = [], 0, 0
-    for ring in rings:
-        moves = []
-        for corner in ring:
-            moves += [_zigzag(corner[0] - x), _zigzag(corner[1] - y)]
-            x, y = corner
-        commands += [_MOVE_TO | 1 << 3, *moves[:2], _LINE_TO | (len(ring) - 1) << 3, *moves[2:], _CLOSE_PATH | 1 << 3]
-    return _varints(*commands)
-
-
-def encode_polygons(polygons: Polygons) -> bytes:
-    """The drawing commands for clipped polygons, simplified to pixels; empty if nothing would show."""
-    shown = []
-    for polygon in polygons:
-        rings = [_simplified(ring, is_hole=ring_no > 0) for ring_no, ring in enumerate(polygon)]
-        if rings[0]:
-            shown += filter(None, rings)
-    return _commands(shown)
-
-
-def encode_square(left: int, top: int, side: int) -> bytes:
-    """The drawing commands for a square."""
-    return _commands([[(left, top), (left + side, top), (left + side, top + side), (left, top + side)]])
-
-
 def encode_tile(layer: str, keys: Sequence[str], features: Iterable[dict]) -> bytes:
     """A tile whose features have ``commands`` and, under ``keys``, text, integer or null attributes."""
     values, encoded = {}, []

@@ -1,13 +1,16 @@
-"""Well-known binary for two-dimensional polygons, after OGC Simple Features."""
+"""Well-known binary, after OGC Simple Features."""
 
+import json
 import struct
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-_POLYGON, _MULTIPOLYGON = 3, 6
-_BYTE_ORDERS = {0: ">", 1: "<"}
+# The geometry types by code. Adding 1000 means heights, 2000 measures and 3000 both.
+KINDS = (None, "Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection")
+POINT, LINE, POLYGON, MULTIPOLYGON, COLLECTION = 1, 2, 3, 6, 7
 
 # A ring is an array of (x, y) rows. A polygon is its outer ring followed by its holes.
 Polygon = Sequence[np.ndarray]
@@ -19,57 +22,136 @@ class Shape(NamedTuple):
     multi: bool
     polygons: Sequence[Polygon]
 
-    def bounds(self) -> tuple[float, float, float, float] | None:
-        """The least x, least y, greatest x and greatest y; None without points."""
-        rings = [ring for polygon in self.polygons for ring in polygon if len(ring)]
-        if not rings:
-            return None
-        points = np.concatenate(rings)
-        return (*points.min(axis=0).tolist(), *points.max(axis=0).tolist())
-
-
-def _read_header(data: bytes, at: int) -> tuple[str, int, int]:
-    order = _BYTE_ORDERS[data[at]]
-    return (order, *struct.unpack_from(f"{order}II", data, at + 1))
-
-
-def _read_polygon(data: bytes, at: int) -> tuple[Polygon, int]:
-    order, kind, ring_count = _read_header(data, at)
-    if kind != _POLYGON:
-        raise ValueError("not a polygon")
-    at += 9
-    rings = []
-    for _ in range(ring_count):
-        (points,) = struct.unpack_from(f"{order}I", data, at)
-        ring = np.frombuffer(data, f"{order}f8", 2 * points, at + 4).reshape(-1, 2)
-        if not np.isfinite(ring).all():
-            raise ValueError("a coordinate is not a number")
-        rings.append(ring)
-        at += 4 + ring.nbytes
-    return rings, at
-
-
-def decode_wkb(data: bytes | None) -> Shape | None:
-    """Read a Polygon or MultiPolygon; None for null, damaged or any other geometry."""
-    if data is None:
-        return None
-    try:
-        _, kind, count = _read_header(data, 0)
-        multi = kind == _MULTIPOLYGON
-        at, polygons = (9 if multi else 0), []
-        for _ in range(count if multi else 1):
-            polygon, at = _read_polygon(data, at)
-            polygons.append(polygon)
-    except (LookupError, ValueError, struct.error):
-        return None
-    return Shape(multi, polygons) if at == len(data) else None
+
+class Geometries(NamedTuple):
+    """A batch of geometries as flat arrays, in order.
+
+    ``kinds`` is 0 where a geometry is null or unreadable. A *part* is a polygon, line or point, and
+    a *path* a ring, line or point; ``points`` has the x and y of all paths.
+    """
+
+    kinds: np.ndarray
+    has_heights: bool
+    part_owners: np.ndarray
+    part_sizes: np.ndarray
+    path_owners: np.ndarray
+    path_sizes: np.ndarray
+    points: np.ndarray
+
+    def boxes(self) -> np.ndarray:
+        """Each geometry's least x, least y, greatest x and greatest y; NaN without points."""
+        drawn, starts = np.unique(np.repeat(self.path_owners, self.path_sizes), return_index=True)
+        boxes = np.full((len(self.kinds), 4), np.nan)
+        boxes[drawn] = np.hstack([np.minimum.reduceat(self.points, starts), np.maximum.reduceat(self.points, starts)])
+        return boxes
+
+
+def _numbers(data: bytes, dtype: str, places: np.ndarray, little: np.ndarray) -> np.ndarray:
+    values = np.ndarray(len(data) - 7, f"<{dtype}", data, strides=(1,))[places]
+    return np.where(little, values, values.byteswap())
+
+
+def _layout(data: bytes, bounds: np.ndarray, polygons_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Walk all geometries side by side, a header or a path per step.
+
+    Returns their kinds, the parts as columns of (owner, paths), and the paths as columns of (owner,
+    first byte, points, numbers per point, byte order).
+    """
+    at, ends = bounds[:-1].copy(), bounds[1:]
+    kinds, kind, width, order, paths_left = np.zeros((5, len(ends)), np.int64)
+    pending, sound = np.ones(len(ends), np.int64), ends > at
+    parts, paths, active = [np.zeros((2, 0), np.int64)], [np.zeros((5, 0), np.int64)], np.flatnonzero(sound)
+    while len(active):
+        rows = active[paths_left[active] == 0]
+        order[rows] = np.frombuffer(data, np.uint8)[at[rows]]
+        extras, own = np.divmod(_numbers(data, "u4", at[rows] + 1, order[rows]).astype(np.int64), 1000)
+        count = np.where(own >= POLYGON, _numbers(data, "u4", at[rows] + 5, order[rows]).astype(np.int64), 1)
+        known = np.isin(own + 1000 * extras, (POLYGON, MULTIPOLYGON)) if polygons_only else (own > 0) & (extras <= 3)
+        fits = (kinds[rows] == 0) | (kinds[rows] == COLLECTION) | (kinds[rows] == own + POLYGON)
+        sound[rows] = known & fits & (own <= COLLECTION) & (order[rows] <= 1)
+        kinds[rows], kind[rows], width[rows] = np.where(kinds[rows], kinds[rows], own), own, 2 + (extras + 1) // 2
+        pending[rows] += np.where(own > POLYGON, count, 0) - 1
+        paths_left[rows] = np.where(own > POLYGON, 0, count)
+        at[rows] += np.where(own >= POLYGON, 9, 5)
+        parts.append(np.stack([rows, count])[:, own <= POLYGON])
+
+        rows = active[sound[active] & (paths_left[active] > 0)]
+        is_point = kind[rows] == POINT
+        sizes = np.where(is_point, 1, _numbers(data, "u4", at[rows], order[rows]).astype(np.int64))
+        empty = is_point & np.isnan(_numbers(data, "f8", at[rows], order[rows]))
+        paths.append(np.stack([rows, at[rows] + 4 * ~is_point, sizes * ~empty, width[rows], order[rows]]))
+        at[rows] += 4 * ~is_point + 8 * width[rows] * sizes
+        paths_left[rows] -= 1
+
+        sound[active] &= at[active] <= ends[active]
+        active = active[sound[active] & (pending[active] + paths_left[active] > 0)]
+    return kinds * (sound & (at == ends)), np.hstack(parts), np.hstack(paths)
+
+
+def read_wkb(values: pa.Array, polygons_only: bool = True) -> Geometries:
+    """Read a batch of WKB. With ``polygons_only``, all but flat polygons and multipolygons count as unreadable."""
+    values = pa.concat_arrays([values.cast(pa.large_binary()).fill_null(b""), pa.array([bytes(24)], pa.large_binary())])
+    _, offsets, content = values.buffers()
+    data = content.to_pybytes()
+    kinds, *found = _layout(data, np.frombuffer(offsets, np.int64, len(values)), polygons_only)
+    parts, paths = (columns[:, np.argsort(columns[0], kind="stable")] for columns in found)
+    parts, paths = parts[:, kinds[parts[0]] > 0], paths[:, kinds[paths[0]] > 0]
+
+    owner, first, _, width, order = np.repeat(paths, paths[2], axis=1)
+    places = first + 8 * width * (np.arange(len(owner)) - np.repeat(np.cumsum(paths[2]) - paths[2], paths[2]))
+    points = np.column_stack([_numbers(data, "f8", places + offset, order) for offset in (0, 8)])
+    kinds[owner[~np.isfinite(points).all(axis=1)]] = 0
+    parts, paths = parts[:, kinds[parts[0]] > 0], paths[:, kinds[paths[0]] > 0]
+    return Geometries(kinds, bool((paths[3] > 2).any()), *parts, paths[0], paths[2], points[kinds[owner] > 0])
+
+
+def _encode(kind: int, content: Sequence, width: int) -> bytes:
+    """One geometry whose content is its paths or, for a collection, its members as (kind, content)."""
+    pieces = [struct.pack("<BI", 1, kind + {2: 0, 3: 1000, 4: 3000}[width])]
+    if kind >= POLYGON:
+        pieces.append(struct.pack("<I", len(content)))
+    for member in content:
+        if kind > POLYGON:
+            pieces.append(_encode(*member, width))
+        else:
+            padded = np.zeros((len(member), width), "<f8")
+            padded[:, : np.shape(member)[1]] = member
+            pieces += [b"" if kind == POINT else struct.pack("<I", len(member)), padded.tobytes()]
+    return b"".join(pieces)
 
 
 def encode_wkb(shape: Shape) -> bytes:
     """Write a shape in little-endian byte order."""
-    pieces = [struct.pack("<BII", 1, _MULTIPOLYGON, len(shape.polygons))] if shape.multi else []
-    for polygon in shape.polygons:
-        pieces.append(struct.pack("<BII", 1, _POLYGON, len(polygon)))
-        for ring in polygon:
-            pieces += [struct.pack("<I", len(ring)), np.asarray(ring, "<f8").tobytes()]
-    return b"".join(pieces)
+    members = [(POLYGON, polygon) for polygon in shape.polygons]
+    return _encode(MULTIPOLYGON, members, 2) if shape.multi else _encode(*members[0], 2)
+
+
+def geojson_to_wkb(text: str | None) -> bytes | None:
+    """A GeoJSON geometry of any type as WKB, with its heights; None if the text is no geometry."""
+    widths = [2]
+
+    def path(positions: list) -> np.ndarray:
+        lengths = set(map(len, positions)) or {2}
+        widths.append(min(max(lengths), 4))
+        if lengths != {widths[-1]}:
+            positions = [[*position, 0, 0][: widths[-1]] for position in positions]
+        numbers = np.array(positions, float).reshape(len(positions), widths[-1])
+        if min(lengths) < 2 or not np.isfinite(numbers).all():
+            raise ValueError("not a position")
+        return numbers
+
+    def content(kind: int, nested: list) -> list:
+        if kind > POLYGON:
+            return [(kind - POLYGON, content(kind - POLYGON, member)) for member in nested]
+        if kind == POINT:
+            return [np.full((1, 2), np.nan) if nested == [] else path([nested])]
+        return [path(nested)] if kind == LINE else [*map(path, nested)]
+
+    def parse(member: dict) -> tuple[int, list]:
+        kind = KINDS.index(member["type"], POINT)
+        return kind, [*map(parse, member["geometries"])] if kind == COLLECTION else content(kind, member["coordinates"])
+
+    try:
+        return _encode(*parse(json.loads(text)), max(widths))
+    except (LookupError, OverflowError, TypeError, ValueError):
+        return None

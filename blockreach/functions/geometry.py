@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockreach.formats.wkb import Shape, decode_wkb, encode_wkb
+from blockreach.formats.wkb import KINDS, geojson_to_wkb, read_wkb
 
 BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 SEGMENT = ("x0", "y0", "x1", "y1")
@@ -18,22 +18,17 @@ SEGMENT = ("x0", "y0", "x1", "y1")
 _POLYGONS_TYPE = "array<array<array<array<double>>>>"
 
 
-def _grouped(values: pa.Array, sizes: list[int] | np.ndarray) -> pa.Array:
+def _grouped(values: pa.Array, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype("int32"), values)
 
 
 def _decode_batch(geometries: pa.Array) -> pa.Array:
-    shapes = [decode_wkb(data) for data in geometries.to_pylist()]
-    polygons = [polygon for shape in shapes if shape for polygon in shape.polygons]
-    rings = [ring for polygon in polygons for ring in polygon]
-    coordinates = np.concatenate([np.empty((0, 2)), *rings])
-    nested = _grouped(pa.array(coordinates.ravel()), np.full(len(coordinates), 2))
-    nested = _grouped(nested, [len(ring) for ring in rings])
-    nested = _grouped(nested, [len(polygon) for polygon in polygons])
-    nested = _grouped(nested, [len(shape.polygons) if shape else 0 for shape in shapes])
-    types = pa.array(["MultiPolygon" if shape and shape.multi else "Polygon" for shape in shapes], "string")
-    missing = pa.array([shape is None for shape in shapes], "bool")
-    return pa.StructArray.from_arrays([types, nested], ["type", "polygons"], mask=missing)
+    read = read_wkb(geometries)
+    nested = _grouped(pa.array(read.points.ravel()), np.full(len(read.points), 2))
+    for sizes in (read.path_sizes, read.part_sizes, np.bincount(read.part_owners, minlength=len(geometries))):
+        nested = _grouped(nested, sizes)
+    fields = [pa.array(KINDS).take(read.kinds), nested]
+    return pa.StructArray.from_arrays(fields, ["type", "polygons"], mask=pa.array(read.kinds == 0))
 
 
 def shape_from_wkb(geometry: Column | str) -> Column:
@@ -41,38 +36,27 @@ def shape_from_wkb(geometry: Column | str) -> Column:
     return F.arrow_udf(_decode_batch, f"type string, polygons {_POLYGONS_TYPE}")(geometry)
 
 
-def _encode(shape: dict | None) -> bytes | None:
-    try:
-        polygons = [
-            [np.array([(float(x), float(y)) for x, y, *_ in ring]) for ring in polygon]
-            for polygon in shape["polygons"]
-        ]
-    except (TypeError, ValueError):
-        return None
-    return encode_wkb(Shape(shape["type"] == "MultiPolygon", polygons))
+def _encode_batch(texts: pa.Array) -> pa.Array:
+    return pa.array(map(geojson_to_wkb, texts.to_pylist()), pa.binary())
 
 
-def _encode_batch(shapes: pa.Array) -> pa.Array:
-    return pa.array([_encode(shape) for shape in shapes.to_pylist()], pa.binary())
+def wkb_from_geojson(text: Column | str) -> Column:
+    """The WKB of a GeoJSON geometry of any type, heights included; null if the text is no geometry."""
+    return F.arrow_udf(_encode_batch, "binary")(text)
 
 
-def wkb_from_shape(shape: Column | str) -> Column:
-    """The two-dimensional WKB of a shape; null if the shape or any part of it is missing."""
-    return F.arrow_udf(_encode_batch, "binary")(shape)
+def _bounds_batch(geometries: pa.Array, polygons_only: bool) -> pa.Array:
+    boxes = read_wkb(geometries, polygons_only).boxes()
+    return pa.StructArray.from_arrays(boxes.T, BOUNDS, mask=pa.array(np.isnan(boxes[:, 0])))
 
 
-def _bounds_batch(geometries: pa.Array) -> pa.Array:
-    shapes = map(decode_wkb, geometries.to_pylist())
-    box_type = pa.struct([(name, pa.float64()) for name in BOUNDS])
-    return pa.array([shape and shape.bounds() for shape in shapes], box_type)
-
-
-def wkb_bounds(geometry: Column | str) -> Column:
+def wkb_bounds(geometry: Column | str, polygons_only: bool = True) -> Column:
     """Generate the four ``BOUNDS`` columns of WKB; nulls for null or unreadable geometry.
 
     Being a generator, this is evaluated once even when a later filter uses the columns.
     """
-    box = F.arrow_udf(_bounds_batch, ", ".join(f"{name} double" for name in BOUNDS))(geometry)
+    box_type = ", ".join(f"{name} double" for name in BOUNDS)
+    box = F.arrow_udf(lambda geometries: _bounds_batch(geometries, polygons_only), box_type)(geometry)
     return F.inline(F.array(box))
 
 
@@ -108,17 +92,15 @@ def least_coordinate(shape: Column, axis: int) -> Column:
 
 
 def _segments_batch(geometries: pa.Array) -> pa.Array:
-    shapes = map(decode_wkb, geometries.to_pylist())
-    outlines = [[ring for polygon in shape.polygons for ring in polygon] if shape else [] for shape in shapes]
-    every_ring = [np.empty((0, 2)), *(ring for outline in outlines for ring in outline)]
+    read = read_wkb(geometries)
     # Complex numbers order points by x, then y; adding zero makes -0.0 and 0.0 one value.
-    starts = (np.concatenate([ring[:-1] for ring in every_ring]) + 0.0).view(complex).ravel()
-    ends = (np.concatenate([ring[1:] for ring in every_ring]) + 0.0).view(complex).ravel()
-    owners = np.repeat(np.arange(len(outlines)), [sum(len(ring[1:]) for ring in one) for one in outlines])
-    real = starts != ends
+    corners = (read.points + 0.0).view(complex).ravel()
+    ring = np.repeat(np.arange(len(read.path_sizes)), read.path_sizes)
+    starts, ends, owners = corners[:-1], corners[1:], read.path_owners[ring[1:]]
+    real = (starts != ends) & (ring[:-1] == ring[1:])
     low, high = np.minimum(starts, ends)[real], np.maximum(starts, ends)[real]
     listed = pa.StructArray.from_arrays([low.real, low.imag, high.real, high.imag], SEGMENT)
-    return _grouped(listed, np.bincount(owners[real], minlength=len(outlines)))
+    return _grouped(listed, np.bincount(owners[real], minlength=len(geometries)))
 
 
 def wkb_segments(geometry: Column | str) -> Column:

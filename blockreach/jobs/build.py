@@ -15,7 +15,7 @@ from blockreach.operators.coverage import coverage_records
 from blockreach.operators.layers import as_features
 from blockreach.operators.offers import InvalidOfferError, score
 from blockreach.operators.summaries import summarize_blocks
-from blockreach.scratch import materialize, materialize_lookup, new_folder
+from blockreach.scratch import discard, materialize, materialize_lookup, new_folder
 from blockreach.sinks.files import files_below
 from blockreach.sinks.tables import write_report, write_table
 from blockreach.sizing import concurrently
@@ -105,11 +105,11 @@ def summarize_files(
 
 
 def _write_layers(
-    features: DataFrame, block_files: DataFrame, states: Sequence[State], output: str | None, extension: str
+    features: DataFrame, block_files: DataFrame, states: Sequence[State], output: str | None, flat: bool, extension: str
 ) -> DataFrame:
     """Write one layer for the state folder of each block file."""
     layer = lookup("state_abbr", {state.abbr: f"{state.layer}.{extension}" for state in states})
-    file_path = computed(file_path=f"concat_ws('/', base_folder, {layer})")
+    file_path = computed(file_path=layer if flat else f"concat_ws('/', base_folder, {layer})")
     base_uri = r"regexp_replace(uri, r'(/[^/]+){3}\z', '')"
     beside_inputs = computed(uri=f"concat_ws('/', {base_uri}, '{AVAILABILITY_FOLDER}', {layer})")
     files = block_files.withColumns(file_path | beside_inputs)
@@ -128,6 +128,7 @@ def build_layers(
     states: Iterable[str] | None = None,
     output: str | None = None,
     *,
+    flat: bool = False,
     reports: str | None = None,
     known_states: Sequence[State] = US_STATES,
     rules: ServiceRules = DEFAULT_RULES,
@@ -145,7 +146,8 @@ def build_layers(
         states: abbreviations and ranges such as ``AL..AZ``; by default all but the test state.
         output: layers go to ``<output>/<base folder>/<state folder>``, by default beside the
             availability files.
-        reports: a new folder for the tables ``skipped``, ``quarantine`` and ``bad_provider_lists``.
+        flat: for a single base folder, put the layers straight in ``<output>/<state folder>``.
+        reports: the folder for the tables ``skipped``, ``quarantine`` and ``bad_provider_lists``.
             By default it lies in ``<output>/_reports``, or else in the shared checkpoint folder.
         list_ordering: whether the latest provider list is chosen by ``text`` or by ``date``.
         joined_ids: list the location ids in ``stats`` as comma-joined text instead of arrays.
@@ -157,6 +159,8 @@ def build_layers(
     chosen = select_states(states, known_states).states
     if not chosen:
         raise ValueError("No known state is selected")
+    if flat and len(base_folders) > 1:
+        raise ValueError("The flat layout has room for only one base folder")
     reports = reports or _report_folder(spark, output)
     files = materialize(manifest(list_files(spark, base_folders), chosen, rules, list_ordering), "manifest")
     block_files = selected(files, BLOCKS).select(*STATE_FOLDER, "file_path", "uri")
@@ -179,6 +183,7 @@ def build_layers(
     blocks = _unless_skipped(blocks, skipped).drop("file_path", "uri", *RING_COUNTS)
     coverage = coverage_records(blocks, offers, companies, rules, STATE_FOLDER)
     features = materialize(as_features(coverage, STATE_FOLDER, rules, joined_ids), "features")
-    write = partial(_write_layers, features, _unless_skipped(block_files, skipped), chosen, output)
+    write = partial(_write_layers, features, _unless_skipped(block_files, skipped), chosen, output, flat)
     written = concurrently(spark, *[partial(write, extension) for extension in WRITERS])
+    discard(features)
     return Build(reduce(DataFrame.unionByName, written), skipped, quarantine)

@@ -16,11 +16,16 @@ from blockreach.operators.changes import (
 )
 from blockreach.operators.offers import invalid_rows, score
 from blockreach.operators.statistics import block_totals
-from blockreach.scratch import materialize
+from blockreach.scratch import discard, materialize
 from blockreach.sinks.tables import KeyedTable, write_report, write_table
 from blockreach.sizing import collect_at_most
 
 _MAX_MONTHS = 1_200
+_AS_PUBLISHED = {
+    "locations_before": "locations",
+    "served_before": "total_served",
+    "underserved_before": "total_underserved",
+}
 
 
 class OfferTable:
@@ -38,9 +43,11 @@ class OfferTable:
 
     @classmethod
     def create(cls, offers: DataFrame, path: str) -> "OfferTable":
-        """Store the distinct offers of a release as a new table."""
+        """Store the distinct offers of a release as a table without changes, in place of any earlier one."""
         table = cls(offers.sparkSession, path)
         write_table(offers.select(*OFFER_KEY, *OFFER_TERMS).distinct(), table._release)
+        if table._decisions.exists():
+            table._decisions.replace(table._decisions.read().limit(0))
         return table
 
     def merge(self, changes: DataFrame) -> None:
@@ -73,11 +80,15 @@ def block_statistics_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["block_geoid"])
 
 
+def read_block_statistics(table: KeyedTable) -> DataFrame:
+    """The blocks with offers as published or now. One that offers only passed through is left out."""
+    return table.read().where("locations_before > 0 OR locations > 0").drop("locations_before", "locations")
+
+
 def store_block_statistics(offers: DataFrame, path: str) -> KeyedTable:
-    """Store the served and underserved counts of every block of a release."""
+    """Store the served and underserved counts of every block of a release, in place of any earlier ones."""
     table = block_statistics_table(offers.sparkSession, path)
-    published = named(served_before="total_served", underserved_before="total_underserved")
-    table.upsert(block_totals(offers).select("block_geoid", *published, "total_served", "total_underserved"))
+    table.replace(block_totals(offers).select("block_geoid", *named(**_AS_PUBLISHED), *_AS_PUBLISHED.values()))
     return table
 
 
@@ -90,10 +101,11 @@ def refresh_block_statistics(
     """
     decisions = materialize(latest_changes(changes), "decisions")
     # An earlier refresh may have counted an upsert that has since been overruled.
-    refreshed = table.read().where("served_before <> total_served OR underserved_before <> total_underserved")
+    refreshed = table.read().where(" OR ".join(f"{before} <> {now}" for before, now in _AS_PUBLISHED.items()))
     blocks = touched_blocks(offers, decisions).union(refreshed.select("block_geoid")).distinct()
     blocks = materialize(blocks, "touched-blocks")
     corrected = apply_changes(offers.join(blocks, "block_geoid", "left_semi"), decisions)
-    published = table.read(only=blocks).drop("total_served", "total_underserved")
-    current = block_totals(score(corrected, rules)).drop("locations")
+    published = table.read(only=blocks).select("block_geoid", *_AS_PUBLISHED)
+    current = block_totals(score(corrected, rules))
     table.upsert(blocks.join(published, "block_geoid", "left").join(current, "block_geoid", "left").fillna(0))
+    discard(decisions, blocks)

@@ -1,21 +1,25 @@
 """Jobs that publish and convert map layers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.functions.geometry import wkb_from_shape
+from blockreach.filesystem import OUTPUT_MARK, publish_bytes, qualify, replacing_folder
+from blockreach.functions.geometry import wkb_from_geojson
 from blockreach.functions.sql import computed, lookup
 from blockreach.model import DEFAULT_RULES, ServiceRules
-from blockreach.operators.layers import as_features
+from blockreach.operators.layers import as_features, as_records, as_typed_records
+from blockreach.operators.questions import MAP_QUESTIONS, Question
+from blockreach.operators.summaries import malformed_values
 from blockreach.operators.tiles import tile_pyramid
 from blockreach.scratch import materialize
-from blockreach.sinks.files import files_below, write_files
+from blockreach.sinks.files import files_below, in_file_order, write_files
 from blockreach.sinks.geojson import write_geojson
 from blockreach.sinks.geopackage import write_geopackage
 from blockreach.sinks.tables import write_report, write_table
-from blockreach.sources.files import Scan
+from blockreach.sources.files import Scan, entries_of, list_files
 from blockreach.sources.geojson import read_geojson
 from blockreach.states import US_STATES, State
 
@@ -34,22 +38,24 @@ def export_states(
 
     A rerun replaces a state's file. Returns each layer's ``file_path``, ``uri`` and ``features``.
     """
-    write = WRITERS[extension]
-    file_path = lookup("statefp20", {state.fips: f"{state.layer}.{extension}" for state in known_states})
-    placed = coverage.drop("state_fips").withColumns(computed(file_path=file_path)).dropna(subset="file_path")
-    features = materialize(as_features(placed, ["file_path"], rules, joined_ids), "features")
-    return write(features, files_below(output, features.select("file_path").distinct()))
+    write, paths = WRITERS[extension], {state.fips: f"{state.layer}.{extension}" for state in known_states}
+    files = coverage.sparkSession.createDataFrame(pa.table({"file_path": pa.array(paths.values(), "string")}))
+    placed = coverage.drop("state_fips").withColumns(computed(file_path=lookup("statefp20", paths)))
+    features = as_features(placed.dropna(subset="file_path"), ["file_path"], rules, joined_ids)
+    return write(features, files_below(output, files), skip_empty=True)
 
 
 def publish_tiles(coverage: DataFrame, output: str, max_zoom: int = 12) -> DataFrame:
     """Store vector tiles of block totals as the table ``<output>/table``, and return it.
 
-    The same tiles are written for map clients as ``<output>/tiles/<zoom>/<x>/<y>.pbf``. The further
-    sheets of an overfull tile have their number before the extension.
+    The same tiles are written for map clients as ``<output>/tiles/<zoom>/<x>/<y>.pbf``. A rerun
+    replaces the whole pyramid.
     """
     tiles = write_table(tile_pyramid(coverage, max_zoom), f"{output}/table")
-    file_path = "concat_ws('/', zoom, tile_x, concat_ws('.', tile_y, nullif(sheet, 0), 'pbf'))"
-    write_files(tiles.withColumns(computed(file_path=file_path)), "tile", f"{output}/tiles")
+    files = tiles.withColumns(computed(file_path="concat_ws('/', zoom, tile_x, tile_y) || '.pbf'"))
+    with replacing_folder(qualify(tiles.sparkSession, f"{output}/tiles")) as folder:
+        publish_bytes(f"{folder}/{OUTPUT_MARK}", b"")
+        write_files(files, "tile", folder)
     return tiles
 
 
@@ -59,11 +65,32 @@ def scan_layers(listing: DataFrame, reports: str) -> Scan:
     return Scan(scan.rows, write_report(scan.damaged, f"{reports}/malformed", "malformed layers"))
 
 
+def query_layers(
+    spark: SparkSession,
+    folder: str,
+    reports: str,
+    questions: Mapping[str, Question] = MAP_QUESTIONS,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Answer named questions for every feature of the ``.geojson`` layers below a folder.
+
+    Malformed files give no rows and are listed in ``<reports>/malformed``. Malformed technology
+    values hold no tiers and are listed in ``<reports>/malformed_values``.
+    """
+    listing = list_files(spark, entries_of(spark, folder)).where("endswith(lower(file_path), '.geojson')")
+    features, _ = scan_layers(listing, reports)
+    key = "file_path", "feature_no", F.col("feature_id").alias("block_geoid")
+    unreadable = malformed_values(as_records(features, rules).select(*key, *rules.columns), rules)
+    write_report(unreadable, f"{reports}/malformed_values", "malformed values")
+    answers = (question.answer().alias(name) for name, question in questions.items())
+    return as_typed_records(features, rules).select(*key, *answers)
+
+
 def convert_layers(listing: DataFrame, output: str, reports: str) -> tuple[DataFrame, DataFrame]:
     """Convert listed GeoJSON layers to GeoPackages under the same relative paths below ``output``.
 
-    Every property is kept. A malformed file is reported and stops no other. Returns the written
-    files, each with its ``source_path``, and the report.
+    Every property and geometry is kept. A malformed file is reported and stops no other. Returns
+    the written files, each with its ``source_path``, and the report.
     """
     listing = materialize(listing, "layers")
     features, malformed = scan_layers(listing, reports)
@@ -74,6 +101,7 @@ def convert_layers(listing: DataFrame, output: str, reports: str) -> tuple[DataF
         F.col("feature_no").alias("position"),
         "feature_id",
         "properties",
-        wkb_from_shape("shape").alias("geometry_wkb"),
+        wkb_from_geojson("geometry").alias("geometry_wkb"),
     )
-    return write_geopackage(materialize(converted, "features"), files_below(output, readable)), malformed
+    ordered = in_file_order(materialize(converted, "features"))
+    return write_geopackage(ordered, files_below(output, readable), polygons_only=False), malformed

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from blockreach.functions import summary_json
-from blockreach.functions.sql import apply, computed, identifier, literal, named, struct_of
+from blockreach.functions.sql import apply, computed, identifier, literal, named
 from blockreach.functions.text import parse_count
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.columns import convert_columns
@@ -19,7 +20,7 @@ PUBLISHED_TOTALS = {
 }
 
 
-def _published_names(rules: ServiceRules) -> dict[str, str]:
+def published_names(rules: ServiceRules) -> dict[str, str]:
     """The property that each of the library's own columns is published as, in published order."""
     technologies = {technology.column: technology.name for technology in rules.technologies}
     return {"block_geoid": "block_geoid"} | technologies | PUBLISHED_TOTALS | {"stats": "stats"}
@@ -31,22 +32,25 @@ def as_features(
     """Turn coverage records into features for the layer writers, beside their ``scope`` columns.
 
     Every other column that the library did not add is a census attribute, and becomes a property
-    under its upper-case name. Absent technologies are written as nulls.
+    under its upper-case name. ``properties`` is a struct in which nested values are ``JSON_TEXT``,
+    null for an absent technology.
     """
-    columns = _published_names(rules)
+    columns = published_names(rules)
     not_attributes = {"geometry_wkb", *columns, *scope}
-    columns |= {name: name.upper() for name in coverage.columns if name not in not_attributes}
-    properties = F.expr(struct_of({published: identifier(name) for name, published in columns.items()}))
-    return (
-        convert_columns(coverage, rules.columns, summary_json.published_technology)
-        .withColumn("stats", summary_json.published_stats("stats", joined_ids))
-        .select(
-            *scope,
-            *named(position="block_geoid", feature_id="block_geoid"),
-            summary_json.json_text(properties).alias("properties"),
-            "geometry_wkb",
-        )
-    )
+    attributes = [field for field in coverage.schema if field.name not in not_attributes]
+    columns |= {field.name: field.name.upper() for field in attributes}
+    nested = [field.name for field in attributes if not isinstance(field.dataType, AtomicType)]
+    texts = {name: summary_json.json_text(identifier(name)) for name in nested}
+    texts["stats"] = summary_json.json_text(summary_json.published_stats("stats", joined_ids))
+    properties = [
+        F.col(identifier(name)).alias(published, metadata=summary_json.JSON_TEXT)
+        if name in (*rules.columns, *texts)
+        else F.expr(f"{identifier(name)} AS {identifier(published)}")
+        for name, published in columns.items()
+    ]
+    feature = *named(position="block_geoid", feature_id="block_geoid"), F.struct(*properties).alias("properties")
+    rendered = convert_columns(coverage, rules.columns, summary_json.technology_json).withColumns(texts)
+    return rendered.select(*scope, *feature, "geometry_wkb")
 
 
 def as_records(features: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
@@ -54,7 +58,7 @@ def as_records(features: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> Data
 
     Technology values and ``stats`` stay JSON text, and an absent property is null.
     """
-    keys = _published_names(rules) | {"housing20": "HOUSING20"}
+    keys = published_names(rules) | {"housing20": "HOUSING20"}
     values = {name: f"try_element_at(property_texts, {literal(key)})" for name, key in keys.items()}
     counts = {name: parse_count(values[name]) for name in ("housing20", *PUBLISHED_TOTALS)}
     return features.withColumns(computed(**values | counts))
@@ -62,9 +66,12 @@ def as_records(features: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> Data
 
 def as_typed_records(features: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Like ``as_records`` with typed technology values and ``stats``; ``{}`` is an absent technology."""
+
+    def typed(text: Column) -> Column:
+        return apply("value -> IF(size(value) > 0, value, NULL)", summary_json.parse_technology(text))
+
     records = as_records(features, rules).withColumn("stats", summary_json.parse_stats("stats"))
-    typed = convert_columns(records, rules.columns, summary_json.parse_technology)
-    return convert_columns(typed, rules.columns, lambda value: F.when(F.size(value) > 0, value))
+    return convert_columns(records, rules.columns, typed)
 
 
 def brand_count(technology_text: Column | str) -> Column:

@@ -1,24 +1,19 @@
 """A pyramid of vector tiles of block coverage, in the Web Mercator ``zoom/x/y`` scheme.
 
-At each zoom a block is drawn as itself only if it spans a *cell*, a 128th of a tile's width. Smaller
-blocks are summed per cell and drawn as one square. So the top tile holds the nation without holding
-its blocks, and the figures of every zoom add up to the same totals.
+The last zoom draws every block. Above it a block is drawn as itself only if it spans a *cell*, a
+128th of a tile's width; smaller blocks are summed per cell and drawn as one square. So the top tile
+holds the nation without holding its blocks, and the figures of every zoom add up to the same totals.
 """
 
-import math
-from collections.abc import Iterator
-from itertools import product
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.formats import vector_tile
-from blockreach.formats.vector_tile import EXTENT, PIXEL, encode_square, encode_tile
-from blockreach.formats.wkb import decode_wkb
-from blockreach.functions.geometry import wkb_bounds
+from blockreach.formats.vector_tile import EXTENT, encode_tile
+from blockreach.functions import tile_geometry
+from blockreach.functions.geometry import shape_from_wkb, wkb_bounds
 from blockreach.functions.sql import computed, named
+from blockreach.functions.tile_geometry import PIXEL, square, world_x, world_y
 from blockreach.operators.coverage import TOTALS
 from blockreach.scratch import materialize
 from blockreach.sizing import distribute
@@ -28,120 +23,83 @@ TILE_KEY = ("zoom", "tile_x", "tile_y")
 FIGURES = ("blocks", *TOTALS)
 
 _CELLS_ACROSS = 128
-_MAX_LATITUDE = 85.0511
 _ATTRIBUTES = ("block_geoid", *FIGURES)
 
-# One task carries a block down at most this many zooms, that is into at most 1,024 tiles of the last.
-_DESCENT = 5
-_DRAWINGS = "array<struct<zoom: int, tile_x: int, tile_y: int, counted: boolean, commands: binary>>"
-_DRAWINGS_IN_ARROW = pa.list_(pa.struct(dict.fromkeys(TILE_KEY, "int32") | {"counted": "bool", "commands": "binary"}))
 
+def _encode_tiles(tiles: pa.Array) -> pa.Array:
+    return pa.array([encode_tile(LAYER, _ATTRIBUTES, features.as_py()) for features in tiles], pa.binary())
 
-def _world_x(lon: str) -> str:
-    return f"greatest(0, least(({lon} + 180) / 360, {math.nextafter(1, 0)}D))"
 
+def _rewritten(rows: DataFrame, steps: list[str]) -> DataFrame:
+    for step in steps:
+        rows = rows.withColumns(computed(polygons=step))
+    return rows
 
-def _world_y(lat: str) -> str:
-    return f"0.5 - asinh(tan(radians(greatest(-{_MAX_LATITUDE}, least({lat}, {_MAX_LATITUDE}))))) / (2 * pi())"
 
+def _block_features(blocks: DataFrame) -> DataFrame:
+    """A feature in every tile that a block shows in; the tile with its middle is where it is ``counted``.
 
-def _drawings(block: dict, polygons: vector_tile.Polygons, zoom: int, tile_x: int, tile_y: int) -> Iterator[tuple]:
-    """Draw a block in a tile and in those below it, each of which gets only its parent's piece to clip."""
-    polygons = vector_tile.clip_polygons(polygons)
-    (middle_x, left), (middle_y, top) = (divmod(int(block[axis] * (EXTENT << zoom)), EXTENT) for axis in "xy")
-    counted = (middle_x, middle_y) == (tile_x, tile_y)
+    A block is cut to each column of tiles first, so a tile clips only its column's part of a large one.
+    """
+    columns = blocks.selectExpr("*", "explode(sequence(int(west * tiles), int(east * tiles))) AS tile_x")
+    columns = _rewritten(distribute(columns, "block_geoid", "zoom", "tile_x"), tile_geometry.clipping_steps("x"))
+    tiles = columns.selectExpr("*", "explode(sequence(int(north * tiles), int(south * tiles))) AS tile_y")
     # A sliver that is thinner than a pixel still shows in the tile where it is counted.
-    if commands := vector_tile.encode_polygons(polygons) or (counted and encode_square(left, top, PIXEL)):
-        yield zoom, tile_x, tile_y, counted, commands
-    if (polygons or counted) and zoom < block["last_zoom"]:
-        for column, row in product((0, 1), repeat=2):
-            child = zoom + 1, 2 * tile_x + column, 2 * tile_y + row
-            yield from _drawings(block, vector_tile.zoom_in(polygons, column, row), *child)
-
-
-def _draw_block(block: dict) -> list[tuple]:
-    zoom, tile_x, tile_y = (block[name] for name in TILE_KEY)
-
-    def in_tile(ring: np.ndarray) -> list:
-        latitude = np.radians(ring[:, 1].clip(-_MAX_LATITUDE, _MAX_LATITUDE))
-        world = np.column_stack([(ring[:, 0] + 180) / 360, 0.5 - np.arcsinh(np.tan(latitude)) / math.tau])
-        return ((world * 2**zoom - (tile_x, tile_y)) * EXTENT).tolist()
-
-    polygons = [[in_tile(ring[:-1]) for ring in polygon] for polygon in decode_wkb(block["geometry_wkb"]).polygons]
-    return list(_drawings(block, polygons, zoom, tile_x, tile_y))
-
-
-def _draw_blocks(blocks: pa.Array) -> pa.Array:
-    return pa.array([_draw_block(block) for block in blocks.to_pylist()], _DRAWINGS_IN_ARROW)
-
-
-def _draw_cells(columns: pa.Array, rows: pa.Array) -> pa.Array:
-    side = EXTENT // _CELLS_ACROSS
-    places = zip(columns.to_pylist(), rows.to_pylist())
-    return pa.array([encode_square(x * side % EXTENT, y * side % EXTENT, side) for x, y in places], pa.binary())
-
-
-def _encode_tiles(tiles: pa.Array) -> pa.Array:
-    return pa.array([encode_tile(LAYER, _ATTRIBUTES, features.as_py()) for features in tiles], pa.binary())
-
-
-def _block_features(large: DataFrame, max_zoom: int) -> DataFrame:
-    """A feature in every tile that a block shows in; the tile with its middle is where it is counted."""
-    top_of_descent = max(max_zoom - _DESCENT, 0)
-    is_first_zoom = "cells_spanned < 2"
-    starts = (
-        large.where(f"zoom <= {top_of_descent} OR {is_first_zoom}")
-        .withColumns(computed(blocks="1L", last_zoom=f"if(zoom < {top_of_descent}, zoom, {max_zoom})"))
-        .selectExpr("*", "explode(sequence(int(west * tiles), int(east * tiles))) AS tile_x")
-        .selectExpr("*", "explode(sequence(int(north * tiles), int(south * tiles))) AS tile_y")
+    dot = square(*(f"floor({axis} * tiles * {EXTENT // PIXEL})" for axis in "xy"), PIXEL)
+    return (
+        _rewritten(tiles, tile_geometry.clipping_steps("y") + tile_geometry.simplifying_steps())
+        # Generating the rings computes them once, although the filter below needs them too.
+        .selectExpr("*", f"explode(array({tile_geometry.visible_rings()})) AS rings")
+        .withColumns(computed(blocks="1L", counted="int(x * tiles) = tile_x AND int(y * tiles) = tile_y"))
+        .where("counted OR size(rings) > 0")
+        .selectExpr(*TILE_KEY, *_ATTRIBUTES, "counted", f"IF(size(rings) > 0, rings, {dot}) AS rings")
     )
-    draw = F.arrow_udf(_draw_blocks, _DRAWINGS)(F.struct(*TILE_KEY, "last_zoom", "x", "y", "geometry_wkb"))
-    return distribute(starts, "block_geoid", *TILE_KEY).select(*_ATTRIBUTES, F.inline(draw))
 
 
 def _cell_features(small: DataFrame) -> DataFrame:
     """One square feature per cell, with the summed figures of the blocks whose middle is in it."""
     cell = named(cell_x=f"int(x * tiles * {_CELLS_ACROSS})", cell_y=f"int(y * tiles * {_CELLS_ACROSS})")
     sums = named(blocks="count(*)", **{total: f"sum({total})" for total in TOTALS})
-    tile = named(tile_x=f"int(cell_x DIV {_CELLS_ACROSS})", tile_y=f"int(cell_y DIV {_CELLS_ACROSS})")
-    draw = F.arrow_udf(_draw_cells, "binary")("cell_x", "cell_y")
-    cells = small.groupBy("zoom", *cell).agg(*sums)
-    return cells.select("zoom", *tile, *FIGURES, F.lit(True).alias("counted"), draw.alias("commands"))
+    feature = named(
+        tile_x=f"int(cell_x DIV {_CELLS_ACROSS})",
+        tile_y=f"int(cell_y DIV {_CELLS_ACROSS})",
+        counted="true",
+        rings=square("cell_x", "cell_y", EXTENT // _CELLS_ACROSS),
+    )
+    return small.groupBy("zoom", *cell).agg(*sums).select("zoom", *FIGURES, *feature)
 
 
-def tile_pyramid(coverage: DataFrame, max_zoom: int = 12, features_per_sheet: int = 50_000) -> DataFrame:
-    """One encoded ``tile`` per ``TILE_KEY`` from zoom 0 up, with its ``features`` and ``FIGURES``.
+def tile_pyramid(coverage: DataFrame, max_zoom: int = 12) -> DataFrame:
+    """One complete encoded ``tile`` per ``TILE_KEY`` from zoom 0 up, with its ``features`` and ``FIGURES``.
 
     Takes blocks with geometry and totals; those without readable geometry have no place on a map.
-    Only stacked shapes can overfill a tile. It then has further rows, numbered by ``sheet`` from 0.
     """
     if not 0 <= max_zoom <= 22:
         raise ValueError("max_zoom must lie between 0 and 22")
-    box = named(
-        west=_world_x("min_lon"), east=_world_x("max_lon"), north=_world_y("max_lat"), south=_world_y("min_lat")
+    box = named(west=world_x("min_lon"), east=world_x("max_lon"), north=world_y("max_lat"), south=world_y("min_lat"))
+    mapped = (
+        coverage.withColumn("polygons", shape_from_wkb("geometry_wkb")["polygons"])
+        .select("*", wkb_bounds("geometry_wkb"))
+        .where("min_lon IS NOT NULL")
+        .select("block_geoid", *TOTALS, *box, *named(polygons=tile_geometry.projected()))
     )
-    mapped = coverage.select("*", wkb_bounds("geometry_wkb")).where("min_lon IS NOT NULL")
     zoomed = (
-        materialize(mapped.select("block_geoid", *TOTALS, "geometry_wkb", *box), "mapped-blocks")
+        materialize(mapped, "mapped-blocks")
         .selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
         .withColumns(computed(tiles="shiftleft(1, zoom)", x="(west + east) / 2", y="(north + south) / 2"))
-        .withColumns(computed(cells_spanned=f"greatest(east - west, south - north) * tiles * {_CELLS_ACROSS}"))
     )
-    blocks = _block_features(zoomed.where("cells_spanned >= 1"), max_zoom)
-    cells = _cell_features(zoomed.where("cells_spanned < 1"))
-    features = materialize(blocks.unionByName(cells, allowMissingColumns=True), "tile-features")
-
-    sheets = features.groupBy(*TILE_KEY).agg(*named(sheets=f"ceil(count(*) / {features_per_sheet})"))
-    overfull = materialize(sheets.where("sheets > 1"), "overfull-tiles")
+    drawn = f"zoom = {max_zoom} OR greatest(east - west, south - north) * tiles * {_CELLS_ACROSS} >= 1"
+    features = _block_features(zoomed.where(drawn)).unionByName(
+        _cell_features(zoomed.where(f"NOT ({drawn})")), allowMissingColumns=True
+    )
     content = named(
         features="count(*)",
         **{figure: f"coalesce(sum({figure}) FILTER (WHERE counted), 0)" for figure in FIGURES},
         tile=f"sort_array(collect_list(struct({', '.join(_ATTRIBUTES)}, commands)))",
     )
-    sheet = computed(sheet="int(pmod(xxhash64(block_geoid, commands), coalesce(sheets, 1)))")
     return (
-        distribute(features.join(overfull, list(TILE_KEY), "left").withColumns(sheet), *TILE_KEY, "sheet")
-        .groupBy(*TILE_KEY, "sheet")
+        features.withColumns(computed(commands=tile_geometry.drawing_commands("rings")))
+        .groupBy(*TILE_KEY)
         .agg(*content)
         .withColumn("tile", F.arrow_udf(_encode_tiles, "binary")("tile"))
     )

@@ -18,10 +18,10 @@ def block_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals(tables.blocks(), tables.offers()).select("block_geoid", "housing20", *TOTALS)
 
 
-def block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each block's offers nested by technology, brand, category and tier; return them as JSON."""
     tables = Warehouse(spark, data_dir)
-    output = new_folder(spark, "summaries")
+    output = output or new_folder(spark, "summaries")
     stored = store_summaries(tables.table("availability"), tables.companies(), output, tables.rules)
     return summaries_as_json(stored, tables.rules)
 
@@ -47,10 +47,10 @@ def per_category_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.bucket_lists(statistics.category_levels(Warehouse(spark, data_dir).offers()))
 
 
-def coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the full coverage record of every census block by state; return its headline figures."""
     tables = Warehouse(spark, data_dir)
-    output = new_folder(spark, "coverage")
+    output = output or new_folder(spark, "coverage")
     stored = store_coverage(tables.table("availability"), tables.blocks(), tables.companies(), output, tables.rules)
     technologies = technologies_offered(tables.rules).alias("technologies")
     return stored.select(
@@ -59,20 +59,24 @@ def coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_selected_states(
-    spark: SparkSession, data_dir: str, states: tuple[str, ...] = ("AB..AD", "TH")
+    spark: SparkSession, data_dir: str, states: tuple[str, ...] = ("AB..AD", "TH"), output: str | None = None
 ) -> DataFrame:
     """Publish all states from the prior release, then bring only some of them up to the current one."""
+    output = output or new_folder(spark, "coverage")
     tables = Warehouse(spark, data_dir)
-    blocks, output = tables.blocks(), new_folder(spark, "coverage")
+    blocks = tables.blocks()
     rebuild_states(tables.table("availability_prior"), blocks, output, "prior", rules=tables.rules)
     table = rebuild_states(tables.table("availability"), blocks, output, "current", states, tables.states, tables.rules)
     return table.read().select("block_geoid", "state_fips", "built_from", *TOTALS)
 
 
-def resume_coverage_build(spark: SparkSession, data_dir: str, stop_at: str = "20") -> DataFrame:
+def resume_coverage_build(
+    spark: SparkSession, data_dir: str, stop_at: str = "20", output: str | None = None
+) -> DataFrame:
     """A recovery drill: one run stops in the middle of a state, a second finishes; totals per state."""
+    output = output or new_folder(spark, "coverage")
     tables = Warehouse(spark, data_dir)
-    release, blocks, output = tables.table("availability"), tables.blocks(), new_folder(spark, "coverage")
+    release, blocks = tables.table("availability"), tables.blocks()
     first_run = StatePublisher(release, blocks, output, {"run_no": 1}, tables.rules)
     first_run.publish([state for state in first_run.census_states if state < stop_at])
     first_run.stage(first_run.pending_states()[:1])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockreach.jobs.corrections import OfferTable, merge_by_month, refresh_block_statistics, store_block_statistics
+from blockreach.jobs import corrections
 from blockreach.operators import releases
 from blockreach.operators.changes import prepare_changes, validity_periods
 from blockreach.scratch import new_folder
@@ -29,22 +29,23 @@ def fiber_buildout(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.new_fiber(*_both_releases(spark, data_dir))
 
 
-def apply_offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_offer_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the release as an offer table, merge the corrections month by month and return the offers."""
     tables = Warehouse(spark, data_dir)
-    output = new_folder(spark, "corrected")
-    table = OfferTable.create(tables.offers(), f"{output}/offers")
-    merge_by_month(table, tables.table("availability_changes"), f"{output}/quarantine", tables.rules)
+    output = output or new_folder(spark, "corrected")
+    table = corrections.OfferTable.create(tables.offers(), f"{output}/offers")
+    corrections.merge_by_month(table, tables.table("availability_changes"), f"{output}/quarantine", tables.rules)
     return table.read()
 
 
-def refresh_changed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the release's block statistics, then recompute only the blocks that corrections touch."""
+    output = output or new_folder(spark, "block-statistics")
     tables = Warehouse(spark, data_dir)
     offers, changes = tables.offers(), prepare_changes(tables.table("availability_changes"), tables.rules)
-    table = store_block_statistics(offers, new_folder(spark, "block-statistics"))
-    refresh_block_statistics(table, offers, changes, tables.rules)
-    return table.read()
+    table = corrections.store_block_statistics(offers, output)
+    corrections.refresh_block_statistics(table, offers, changes, tables.rules)
+    return corrections.read_block_statistics(table)
 
 
 def offer_history(spark: SparkSession, data_dir: str) -> DataFrame:

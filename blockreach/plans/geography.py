@@ -14,24 +14,30 @@ from blockreach.sources.warehouse import Warehouse
 
 
 def map_window_extract(
-    spark: SparkSession, data_dir: str, window: maps.MapWindow = maps.MapWindow(-93.07, 25.005, -84.5, 29.1)
+    spark: SparkSession,
+    data_dir: str,
+    window: maps.MapWindow = maps.MapWindow(-93.07, 25.005, -84.5, 29.1),
+    output: str | None = None,
 ) -> DataFrame:
     """Store the blocks in a map window with their geometry; return their bounds and coverage."""
+    output = output or new_folder(spark, "extract")
     tables = Warehouse(spark, data_dir)
     extract = maps.window_extract(tables.blocks(), tables.offers(), window)
-    return write_table(extract, new_folder(spark, "extract")).select("block_geoid", *BOUNDS, *TOTALS)
+    return write_table(extract, output).select("block_geoid", *BOUNDS, *TOTALS)
 
 
-def tract_coverage_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_coverage_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return tract outlines with coverage totals, for overview maps."""
+    output = output or new_folder(spark, "tracts")
     tables = Warehouse(spark, data_dir)
-    return write_table(maps.tract_layer(tables.blocks(), tables.offers()), new_folder(spark, "tracts"))
+    return write_table(maps.tract_layer(tables.blocks(), tables.offers()), output)
 
 
-def coverage_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_map_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish block coverage as vector tiles from zoom 0 to 12; return each tile with its totals."""
+    output = output or new_folder(spark, "tiles")
     tables = Warehouse(spark, data_dir)
-    return publish_tiles(with_totals(tables.blocks(), tables.offers()), new_folder(spark, "tiles"))
+    return publish_tiles(with_totals(tables.blocks(), tables.offers()), output)
 
 
 def block_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from blockreach.functions import geometry
 from blockreach.jobs.build import build_layers
-from blockreach.jobs.layers import convert_layers, export_states, scan_layers
+from blockreach.jobs.layers import convert_layers, export_states, query_layers, scan_layers
 from blockreach.operators.coverage import TOTALS, coverage_records, score_summaries
-from blockreach.operators.layers import PUBLISHED_TOTALS, as_records, brand_count, with_brand_counts
+from blockreach.operators.layers import PUBLISHED_TOTALS, as_records, brand_count, published_names, with_brand_counts
 from blockreach.scratch import new_folder
 from blockreach.sources.deliveries import STATE_FOLDER
+from blockreach.sources.files import entries_of
 from blockreach.sources.geojson import read_exported_geojson
 from blockreach.sources.geopackage import read_geopackage
 from blockreach.sources.warehouse import Warehouse
@@ -23,20 +24,21 @@ def _agreeing(first: DataFrame, second: DataFrame) -> DataFrame:
     return balance.where(F.assert_true(F.col("balance") == 0, complaint).isNull()).drop("balance")
 
 
-def build_coverage_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_coverage_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole build on the archived deliveries; return the figures that both formats agree on."""
     tables = Warehouse(spark, data_dir)
-    output = new_folder(spark, "layers")
-    bases = tables.restore("lake_files")
+    output = output or new_folder(spark, "layers")
+    bases = entries_of(spark, tables.restore("lake_files"))
     layers = build_layers(spark, bases, output=output, known_states=tables.states, rules=tables.rules).result
 
     def figures(features: DataFrame) -> DataFrame:
         records = with_brand_counts(as_records(features, tables.rules), tables.rules)
         return records.select(*STATE_FOLDER, "block_geoid", "housing20", "technologies", *TOTALS)
 
+    properties = {"HOUSING20", *published_names(tables.rules).values()} - {"stats"}
     return _agreeing(
         figures(read_exported_geojson(spark, output).join(layers, "file_path")),
-        figures(read_geopackage(layers.where(F.col("file_path").endswith(".gpkg")))),
+        figures(read_geopackage(layers.where(F.col("file_path").endswith(".gpkg")), properties)),
     )
 
 
@@ -45,10 +47,10 @@ def _export(tables: Warehouse, output: str, extension: str) -> DataFrame:
     return export_states(coverage, output, extension, tables.states, tables.rules)
 
 
-def export_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_geojson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one GeoJSON coverage layer per state; return each feature's figures from the files."""
     tables = Warehouse(spark, data_dir)
-    output = new_folder(spark, "geojson")
+    output = output or new_folder(spark, "geojson")
     _export(tables, output, "geojson")
     records = with_brand_counts(as_records(read_exported_geojson(spark, output), tables.rules), tables.rules)
     return records.select(
@@ -61,20 +63,22 @@ def export_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_geopackage(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_geopackage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one GeoPackage coverage layer per state; return each feature's figures from the files."""
+    output = output or new_folder(spark, "geopackage")
     tables = Warehouse(spark, data_dir)
-    layers = _export(tables, new_folder(spark, "geopackage"), "gpkg")
+    layers = _export(tables, output, "gpkg")
     features = read_geopackage(layers, ["block_geoid", "Fiber", *PUBLISHED_TOTALS.values()])
     return as_records(features, tables.rules).select(
         "block_geoid", "file_path", "srs_id", "geometry_wkb", brand_count("fiber").alias("fiber_brands"), *TOTALS
     )
 
 
-def scan_geojson_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_geojson_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the archived GeoJSON layers; return each feature's attributes and the size of its geometry."""
+    output = output or new_folder(spark, "reports")
     listing = Warehouse(spark, data_dir).listing("layer_files")
-    features, _ = scan_layers(listing, new_folder(spark, "reports"))
+    features, _ = scan_layers(listing, output)
     shape = F.col("shape")
     return with_brand_counts(as_records(features)).select(
         "file_path",
@@ -91,22 +95,31 @@ def scan_geojson_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_geojson_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_geojson_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Service statistics for each block of the archived layers, which were published without any."""
+    output = output or new_folder(spark, "reports")
     tables = Warehouse(spark, data_dir)
-    features, _ = scan_layers(tables.listing("layer_files"), new_folder(spark, "reports"))
+    features, _ = scan_layers(tables.listing("layer_files"), output)
     records = as_records(features, tables.rules).withColumn("block_geoid", F.col("feature_id"))
     scored = score_summaries(records, tables.rules, ["file_path"])
     return scored.select("file_path", "block_geoid", "total_bsls", "residential_bsls", *TOTALS)
 
 
-def geojson_to_geopackage(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_published_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A map user's reach and speed questions for every feature of the archived layers, from the files alone."""
+    output = output or new_folder(spark, "reports")
+    return query_layers(spark, Warehouse(spark, data_dir).restore("layer_files"), output)
+
+
+def geojson_to_geopackage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the archived GeoJSON layers; return each file's status and what its GeoPackage holds."""
+    output = output or new_folder(spark, "converted")
     listing = Warehouse(spark, data_dir).listing("layer_files")
-    written, malformed = convert_layers(listing, new_folder(spark, "converted"), new_folder(spark, "reports"))
+    written, malformed = convert_layers(listing, output, f"{output}/_reports")
     features = as_records(read_geopackage(written, ["HOUSING20"]))
+    bounds = geometry.wkb_bounds("geometry_wkb", polygons_only=False)
     contents = (
-        features.select("file_path", "housing20", "geometry_wkb", geometry.wkb_bounds("geometry_wkb"))
+        features.select("file_path", "housing20", "geometry_wkb", bounds)
         .groupBy("file_path")
         .agg(
             F.count("*").alias("features"),

@@ -48,10 +48,11 @@ def ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership_periods(Warehouse(spark, data_dir).table("provider_lists"))
 
 
-def approx_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_location_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch per provider and county; estimate from them its locations up to the nation."""
+    output = output or new_folder(spark, "sketches")
     sketches = footprints.county_sketches(Warehouse(spark, data_dir).offers())
-    return footprints.estimate_locations(write_table(sketches, new_folder(spark, "sketches")))
+    return footprints.estimate_locations(write_table(sketches, output))
 
 
 def similar_footprints(spark: SparkSession, data_dir: str) -> DataFrame:

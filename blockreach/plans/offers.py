@@ -17,10 +17,11 @@ from blockreach.sources.warehouse import Warehouse
 _SPEED_TIER = ("download", "upload", "low_latency")
 
 
-def quarantine_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Divide the release into accepted and quarantined rows; return the latter with their reasons."""
+    output = output or new_folder(spark, "validated")
     tables = Warehouse(spark, data_dir)
-    _, quarantine = validate_offers(tables.table("availability"), new_folder(spark, "validated"), tables.rules)
+    _, quarantine = validate_offers(tables.table("availability"), output, tables.rules)
     return quarantine
 
 
@@ -34,12 +35,16 @@ def enrich_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_state_offers(
-    spark: SparkSession, data_dir: str, states: tuple[str, ...] = ("AB..AD", "TH", "AY", "OI", "XX")
+    spark: SparkSession,
+    data_dir: str,
+    states: tuple[str, ...] = ("AB..AD", "TH", "AY", "OI", "XX"),
+    output: str | None = None,
 ) -> DataFrame:
     """Extract the offers of some states into a folder each, and count what every state received."""
+    output = output or new_folder(spark, "extract")
     tables = Warehouse(spark, data_dir)
     extract, selection = extract_states(
-        tables.table("availability"), new_folder(spark, "extract"), states, tables.states, tables.rules
+        tables.table("availability"), output, states, tables.states, tables.rules
     )
     per_provider = extract.groupBy("state_folder", "block_geoid", "provider_id").count()
     counts = per_provider.groupBy("state_folder").agg(

@@ -19,11 +19,12 @@ def _change_stream(tables: Warehouse) -> DataFrame:
     return prepare_changes(tables.stream("availability_changes"), tables.rules)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest availability files as they land; return the volume per state folder and technology."""
+    output = output or new_folder(spark, "ingest")
     tables = Warehouse(spark, data_dir)
     arrivals = tables.stream("lake_files")
-    offers = ingest_arrivals(arrivals, new_folder(spark, "ingest"), tables.states, tables.rules).result()
+    offers = ingest_arrivals(arrivals, output, tables.states, tables.rules).result()
     volume = named(
         files="count(DISTINCT file_path)",
         offers="count(*)",
@@ -33,34 +34,39 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(offers, tables.rules).groupBy(*STATE_FOLDER, "tech_name").agg(*volume)
 
 
-def stream_block_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_block_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each census block's served, underserved and unserved counts current as offers stream in."""
+    output = output or new_folder(spark, "live-coverage")
     tables = Warehouse(spark, data_dir)
     offers = prepare_offers(tables.stream("availability"), tables.rules)
-    return track_block_coverage(offers, tables.blocks(), new_folder(spark, "live-coverage")).result()
+    return track_block_coverage(offers, tables.blocks(), output).result()
 
 
-def stream_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summary_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold summary chunks into a stored table of tiers as they arrive."""
+    output = output or new_folder(spark, "tiers")
     tables = Warehouse(spark, data_dir)
-    job = merge_arriving_summaries(tables.stream("stored_summaries"), new_folder(spark, "tiers"), tables.rules)
+    job = merge_arriving_summaries(tables.stream("stored_summaries"), output, tables.rules)
     listed = named(location_ids=join_ids("locations"), locations="bigint(size(locations))")
     return job.result().select("block_geoid", *TIER_KEY, *listed, "first_summary_id", "last_summary_id")
 
 
-def stream_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the latest correction of every offer from the change feed."""
+    output = output or new_folder(spark, "latest-changes")
     changes = _change_stream(Warehouse(spark, data_dir))
-    return track_latest_changes(changes, new_folder(spark, "latest-changes")).result()
+    return track_latest_changes(changes, output).result()
 
 
-def stream_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count corrections per day and technology, each once, with those over a week late set apart."""
+    output = output or new_folder(spark, "daily-changes")
     changes = _change_stream(Warehouse(spark, data_dir))
-    return count_daily_changes(changes, new_folder(spark, "daily-changes")).result()
+    return count_daily_changes(changes, output).result()
 
 
-def stream_service_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_service_loss_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert on each correction that withdraws or weakens the only served-level offer of a location."""
+    output = output or new_folder(spark, "alerts")
     tables = Warehouse(spark, data_dir)
-    return alert_on_service_loss(_change_stream(tables), tables.offers(), new_folder(spark, "alerts")).result()
+    return alert_on_service_loss(_change_stream(tables), tables.offers(), output).result()

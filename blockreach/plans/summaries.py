@@ -29,9 +29,10 @@ def _typed_chunks(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
     return convert_columns(_chunks(Warehouse(spark, data_dir)), columns, parse_technology)
 
 
-def merge_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the overlapping chunks into one stored summary per block; return it as JSON."""
-    merged, _ = store_merged(_chunks(Warehouse(spark, data_dir)), new_folder(spark, "merged"))
+    output = output or new_folder(spark, "merged")
+    merged, _ = store_merged(_chunks(Warehouse(spark, data_dir)), output)
     return summaries.summaries_as_json(merged.drop("summary_id"))
 
 
@@ -49,10 +50,11 @@ def score_stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("block_geoid", "total_bsls", "residential_bsls", *TOTALS)
 
 
-def normalize_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_summary_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each technology value typed and tidied, flag broken ones, and render the rest alike."""
+    output = output or new_folder(spark, "typed-values")
     tables = Warehouse(spark, data_dir)
-    stored = store_typed_values(_chunks(tables), new_folder(spark, "typed-values"), tables.rules)
+    stored = store_typed_values(_chunks(tables), output, tables.rules)
     value = F.col("value")
     return stored.select(
         "summary_id",

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.filesystem import make_folder, open_output, publish_bytes, publishing, qualify
+from blockreach.filesystem import below, make_folder, open_output, publish_bytes, publishing, qualify
 from blockreach.scratch import materialize, temporary_folder
 from blockreach.sizing import distribute
 from blockreach.sources.files import expand
@@ -22,11 +22,7 @@ PartEncoder = Callable[[pa.RecordBatch], tuple[bytes, str | None]]
 # Takes a file's path, the URI to write it to, and the ``uri`` and ``note`` of its parts in order.
 PartJoiner = Callable[[str, str, Sequence[dict]], None]
 
-
-def _uri_below(folder: str, file_path: str) -> str:
-    if {"", ".", ".."} & set(file_path.split("/")):
-        raise ValueError(f"{file_path!r} is not a plain path below the output folder")
-    return f"{folder}/{file_path}"
+_ORDER = ("file_path", "position")
 
 
 def write_files(files: DataFrame, content: str, folder: str) -> None:
@@ -37,7 +33,7 @@ def write_files(files: DataFrame, content: str, folder: str) -> None:
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_path, data in zip(*batch.columns):
-                publish_bytes(_uri_below(folder, file_path.as_py()), data.as_py())
+                publish_bytes(below(folder, file_path.as_py()), data.as_py())
             yield batch.select(["file_path"])
 
     contents = files.select("file_path", F.col(content).cast("binary"))
@@ -51,34 +47,35 @@ def _write_parts(rows: DataFrame, encode: PartEncoder, parts_folder: str) -> Dat
         for batch in batches:
             ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
             for start, end in zip([0, *ends], ends):
-                data, note = encode(batch.slice(start, end - start).drop_columns("file_path"))
+                data, note = encode(batch[start:end])
                 uri = f"{parts_folder}/{uuid4().hex}"
                 with open_output(uri) as part:
                     part.write(data)
-                yield pa.record_batch(
-                    [batch["file_path"].slice(start, 1), [uri], pa.array([note], pa.string()), [end - start]],
-                    ["file_path", "uri", "note", "rows"],
-                )
+                first = {name: batch[name].slice(start, 1) for name in _ORDER}
+                yield pa.record_batch(first | {"uri": [uri], "note": pa.array([note], "string"), "rows": [end - start]})
 
-    parts = rows.mapInArrow(write_all, "file_path string, uri string, note string, rows bigint")
-    return parts.withColumn("part_no", F.monotonically_increasing_id())
+    position = rows.schema["position"].dataType.simpleString()
+    columns = f"file_path string, position {position}, uri string, note string, rows bigint"
+    return rows.sortWithinPartitions(*_ORDER).mapInArrow(write_all, columns)
 
 
 def in_file_order(rows: DataFrame) -> DataFrame:
-    """Sort rows by ``file_path`` and ``position`` in ranges, so that many tasks share a large file.
+    """Divide scattered rows into ranges of ``file_path`` and ``position``.
 
     Spark reads the rows more than once to find the ranges, so they should come from a stored table.
     """
-    order = ("file_path", "position")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("position")
+    return rows.repartitionByRange(*_ORDER)
 
 
-def assemble_files(rows: DataFrame, files: DataFrame, encode: PartEncoder, join: PartJoiner) -> DataFrame:
-    """Write one file per ``file_path`` and ``uri`` in ``files`` from rows that are ``in_file_order``.
+def assemble_files(
+    rows: DataFrame, files: DataFrame, encode: PartEncoder, join: PartJoiner, skip_empty: bool = False
+) -> DataFrame:
+    """Write one file per ``file_path`` and ``uri`` in ``files``, from rows that name their ``file_path``.
 
-    Formats that need a single file cannot be written by many tasks. So all work on rows is done in
-    parallel, leaving encoded parts in the shared folder, and a file's own task only streams those
-    together. Returns ``files`` with the number of ``features`` that each received, which may be 0.
+    Formats that need a single file cannot be written by many tasks. So the rows are encoded where
+    they are, without a shuffle, leaving parts in the shared folder, and a file's own task only
+    streams those together. Rows that come in ranges end up in order of their ``position``. Returns
+    the written ``files`` with their number of ``features``, which may be 0 unless ``skip_empty``.
     """
 
     def publish(file: dict) -> Iterator[dict[str, list]]:
@@ -88,9 +85,9 @@ def assemble_files(rows: DataFrame, files: DataFrame, encode: PartEncoder, join:
         yield {"features": [sum(part["rows"] for part in parts)]}
 
     with temporary_folder(rows.sparkSession, "parts") as parts_folder:
-        parts = materialize(_write_parts(rows, encode, parts_folder), "part-list")
-        in_order = F.sort_array(F.collect_list(F.struct("part_no", "uri", "note", "rows")))
-        work = files.join(parts.groupBy("file_path").agg(in_order.alias("parts")), "file_path", "left")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "uri", "note", "rows")))
+        parts = _write_parts(rows, encode, parts_folder).groupBy("file_path").agg(in_order.alias("parts"))
+        work = files.join(parts, "file_path", "inner" if skip_empty else "left")
         return materialize(expand(distribute(work, "uri"), publish, "features bigint").drop("parts"), "written")
 
 

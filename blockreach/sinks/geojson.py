@@ -3,14 +3,18 @@
 import json
 import shutil
 from collections.abc import Sequence
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blockreach.filesystem import open_input, open_output
 from blockreach.functions.geometry import geojson_from_shape, shape_from_wkb
-from blockreach.sinks.files import assemble_files, in_file_order
+from blockreach.functions.sql import identifier, literal, struct_of
+from blockreach.functions.summary_json import JSON_TEXT
+from blockreach.sinks.files import assemble_files
 
 CRS = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::4269"}}
 FEATURE_START = '{"type":"Feature",'
@@ -33,21 +37,37 @@ def _join(_file_path: str, uri: str, parts: Sequence[dict]) -> None:
         layer.write(_CLOSING)
 
 
-def write_geojson(features: DataFrame, files: DataFrame) -> DataFrame:
+def _properties_text(features: DataFrame) -> Column:
+    """The JSON object of ``properties``, which is either such text already or a struct."""
+    fields = features.schema["properties"].dataType
+    if not isinstance(fields, StructType):
+        # JSON has raw line breaks only between its tokens.
+        return F.expr(r"coalesce(replace(replace(properties, '\r'), '\n'), 'null')")
+    members = []
+    for rendered, run in groupby(fields, lambda field: field.metadata == JSON_TEXT):
+        values = {field.name: f"properties.{identifier(field.name)}" for field in run}
+        if rendered:
+            members += [f"{literal(json.dumps(name))} || ':' || nvl({value}, 'null')" for name, value in values.items()]
+        else:
+            members.append(f"btrim(to_json({struct_of(values)}, map('ignoreNullFields', 'false')), '{{}}')")
+    return F.expr(f"'{{' || concat_ws(',', {', '.join(members)}) || '}}'")
+
+
+def write_geojson(features: DataFrame, files: DataFrame, skip_empty: bool = False) -> DataFrame:
     """Write one FeatureCollection per ``file_path`` and ``uri`` in ``files``, and count its ``features``.
 
     A feature names its ``file_path`` and ``position`` there, and has a ``feature_id``,
-    ``properties`` as JSON text and ``geometry_wkb``. Geometry that cannot be read becomes null.
+    ``geometry_wkb`` and ``properties``: JSON text, or a struct of plain values and ``JSON_TEXT``.
+    Geometry that is no readable polygon or multipolygon becomes null.
     """
     feature = F.concat(
         F.lit(f'{FEATURE_START}"id":'),
         F.expr("coalesce(to_json(CAST(feature_id AS variant)), 'null')"),
         F.lit(',"properties":'),
-        # JSON has raw line breaks only between its tokens.
-        F.expr(r"coalesce(replace(replace(properties, '\r'), '\n'), 'null')"),
+        _properties_text(features),
         F.lit(',"geometry":'),
         geojson_from_shape(shape_from_wkb("geometry_wkb")),
         F.lit("}"),
     )
-    lines = in_file_order(features).select("file_path", feature.cast("binary").alias("feature"))
-    return assemble_files(lines, files, _encode, _join)
+    lines = features.select("file_path", "position", feature.cast("binary").alias("feature"))
+    return assemble_files(lines, files, _encode, _join, skip_empty)

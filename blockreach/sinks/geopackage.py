@@ -1,14 +1,17 @@
 """GeoPackages with one spatially indexed feature layer in EPSG:4269.
 
 Parts are small SQLite databases built in parallel. A file's own task copies their rows inside
-SQLite, so the one step that the format keeps serial never handles a row in Python.
+SQLite, so the one step that the format keeps serial never handles a row in Python, and holds no
+more than one part in memory.
 """
 
 import json
+import math
 import posixpath
 import sqlite3
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +19,9 @@ from pyspark.sql import DataFrame
 from blockreach.filesystem import read_bytes
 from blockreach.formats import geopackage
 from blockreach.formats.geopackage import FID, GEOMETRY, Bounds, quoted
-from blockreach.formats.wkb import decode_wkb
-from blockreach.sinks.files import assemble_files, in_file_order
+from blockreach.formats.wkb import read_wkb
+from blockreach.scratch import mounted_folder
+from blockreach.sinks.files import assemble_files
 
 # Column types from narrow to wide; a column takes the widest that any of its values needs.
 _COLUMN_TYPES = {bool: "BOOLEAN", int: "INTEGER", float: "REAL", str: "TEXT"}
@@ -41,11 +45,21 @@ def _storable(value: object) -> object:
     return value
 
 
-def _property_columns(properties: Iterable[str | None]) -> dict[str, list]:
-    """The values of each property that any of the JSON objects has."""
-    objects = [json.loads(text) if text and text.startswith("{") else {} for text in properties]
+def _typed_columns(properties: pa.StructArray) -> tuple[dict[str, list], dict[str, str | None]]:
+    """The values and the type of each field of a struct."""
+    columns = dict(zip(properties.type.names, properties.flatten()))
+    tests = {"BOOLEAN": pa.types.is_boolean, "INTEGER": pa.types.is_integer, "REAL": pa.types.is_floating}
+    types = {name: next((kind for kind in tests if tests[kind](columns[name].type)), "TEXT") for name in columns}
+    plain = {name: values.cast("string") if types[name] == "TEXT" else values for name, values in columns.items()}
+    return {name: values.to_pylist() for name, values in plain.items()}, types
+
+
+def _parsed_columns(properties: pa.Array) -> tuple[dict[str, list], dict[str, str | None]]:
+    """The values and the type of each property that any of some JSON objects has."""
+    objects = [json.loads(text) if text and text.startswith("{") else {} for text in properties.to_pylist()]
     names = dict.fromkeys(name for members in objects for name in members)
-    return {_storable(name): [_storable(members.get(name)) for members in objects] for name in names}
+    columns = {_storable(name): [_storable(members.get(name)) for members in objects] for name in names}
+    return columns, {name: _widest(_COLUMN_TYPES.get(type(value)) for value in columns[name]) for name in columns}
 
 
 def _fill(part: sqlite3.Connection, table: str, width: int, rows: Iterable[Sequence]) -> None:
@@ -54,18 +68,18 @@ def _fill(part: sqlite3.Connection, table: str, width: int, rows: Iterable[Seque
     part.commit()
 
 
-def _encode(rows: pa.RecordBatch) -> tuple[bytes, str]:
+def _encode(polygons_only: bool, rows: pa.RecordBatch) -> tuple[bytes, str]:
     """A part with the rows' ``features`` and ``envelopes``, and a note of their columns and bounds."""
-    columns = _property_columns(rows["properties"].to_pylist())
-    geometries = rows["geometry_wkb"].to_pylist()
-    shapes = [decode_wkb(geometry) for geometry in geometries]
-    boxes = [shape and shape.bounds() for shape in shapes]
-    blobs = [shape and geopackage.geometry_blob(wkb, box) for shape, wkb, box in zip(shapes, geometries, boxes)]
-    types = {name: _widest(_COLUMN_TYPES.get(type(value)) for value in values) for name, values in columns.items()}
+    properties, read = rows["properties"], read_wkb(rows["geometry_wkb"], polygons_only)
+    columns, types = _typed_columns(properties) if pa.types.is_struct(properties.type) else _parsed_columns(properties)
+    boxes = [None if math.isnan(box[0]) else box for box in read.boxes().tolist()]
+    geometries = zip(read.kinds, rows["geometry_wkb"].to_pylist(), boxes)
+    blobs = [geopackage.geometry_blob(wkb, box) if kind else None for kind, wkb, box in geometries]
+    note = {"columns": types, "bounds": _enclosing(boxes), "heights": read.has_heights}
     with closing(sqlite3.connect(":memory:")) as part:
         _fill(part, "features", 2 + len(columns), zip(blobs, rows["feature_id"].to_pylist(), *columns.values()))
         _fill(part, "envelopes", 5, ((row_no, *box) for row_no, box in enumerate(boxes, 1) if box))
-        return part.serialize(), json.dumps({"columns": types, "bounds": _enclosing(boxes)})
+        return part.serialize(), json.dumps(note)
 
 
 def _column_names(wanted: Sequence[str]) -> list[str]:
@@ -93,26 +107,31 @@ def _append(database: sqlite3.Connection, layer: str, part_uri: str, columns: Se
     database.execute("DETACH part")
 
 
-def _join(file_path: str, uri: str, parts: Sequence[dict]) -> None:
+def _join(staging: str | None, file_path: str, uri: str, parts: Sequence[dict]) -> None:
     notes = [json.loads(part["note"]) for part in parts]
     properties = list(dict.fromkeys(name for note in notes for name in note["columns"]))
     *names, id_column = _column_names([*properties, "id"])
     column_of = dict(zip(properties, names))
     types = {column_of[name]: _widest(note["columns"].get(name) for note in notes) or "TEXT" for name in properties}
     layer, bounds = posixpath.basename(file_path).removesuffix(".gpkg"), _enclosing(note["bounds"] for note in notes)
-    with geopackage.new_database(uri) as database:
-        geopackage.create_layer(database, layer, {id_column: "TEXT"} | types, bounds)
+    with geopackage.new_database(uri, staging) as database:
+        heights = any(note["heights"] for note in notes)
+        geopackage.create_layer(database, layer, {id_column: "TEXT"} | types, bounds, heights)
         for part, note in zip(parts, notes):
             _append(database, layer, part["uri"], [GEOMETRY, id_column, *map(column_of.get, note["columns"])])
         geopackage.add_index_triggers(database, layer)
 
 
-def write_geopackage(features: DataFrame, files: DataFrame) -> DataFrame:
+def write_geopackage(
+    features: DataFrame, files: DataFrame, skip_empty: bool = False, polygons_only: bool = True
+) -> DataFrame:
     """Write one GeoPackage per ``file_path`` and ``uri`` in ``files``, and count its ``features``.
 
     A feature names its ``file_path`` and ``position`` there, and has a ``feature_id``,
-    ``properties`` as JSON text and ``geometry_wkb``. Every property that occurs in a file becomes a
-    column, nested ones as JSON text. Geometry that is no readable polygon or multipolygon becomes null.
+    ``geometry_wkb`` and ``properties``. Those are a struct of typed columns or, where they differ
+    from file to file, JSON text, of which every member becomes a column. Unreadable geometry becomes
+    null, and with ``polygons_only`` so does any that is not a flat polygon or multipolygon.
     """
     rows = features.select("file_path", "position", "feature_id", "properties", "geometry_wkb")
-    return assemble_files(in_file_order(rows), files, _encode, _join)
+    with mounted_folder(rows.sparkSession, "geopackages") as staging:
+        return assemble_files(rows, files, partial(_encode, polygons_only), partial(_join, staging), skip_empty)

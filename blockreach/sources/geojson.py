@@ -1,7 +1,7 @@
 """GeoJSON layers as tables with one row per feature.
 
-A feature row has its ``feature_id``, its geometry as a ``shape``, its ``properties`` as JSON text and
-the same as a map of ``property_texts``, in which nested values stay JSON.
+A feature row has its ``feature_id``, its ``geometry`` and ``properties`` as JSON text, a polygonal
+geometry as a ``shape``, and a map of ``property_texts``, in which nested values stay JSON.
 """
 
 import io
@@ -40,10 +40,10 @@ def _parse_features(texts: DataFrame) -> DataFrame:
     features = texts.select("*", F.inline(F.array(F.from_json("feature", _FEATURE_TYPE, LONG_TEXTS))))
     derived = {
         "property_texts": F.col("properties"),
-        "properties": F.from_json("feature", "properties string", LONG_TEXTS)["properties"],
         "shape": shape_from_geojson(F.col("geometry")),
+        **{name: F.from_json("feature", f"{name} string", LONG_TEXTS)[name] for name in ("properties", "geometry")},
     }
-    return features.withColumns(derived).withColumnRenamed("id", "feature_id").drop("feature", "geometry")
+    return features.withColumns(derived).withColumnRenamed("id", "feature_id").drop("feature")
 
 
 def read_geojson(files: DataFrame) -> Scan:

@@ -5,27 +5,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from blockreach.formats.geopackage import blob_wkb, open_database, quoted
-from blockreach.scratch import materialize
+from blockreach.formats.geopackage import blob_wkb, mounted_copy, open_database, quoted
+from blockreach.scratch import materialize, mounted_folder
 from blockreach.sizing import distribute
 from blockreach.sources.files import expand
 
 _ROWS_PER_BATCH = 2_000
 
 
-def _plan_ranges(rows_per_task: int, file: dict) -> Iterator[dict[str, list]]:
-    with open_database(file["uri"]) as database:
+def _plan_ranges(staging: str | None, rows_per_task: int, file: dict) -> Iterator[dict[str, list]]:
+    mounted = mounted_copy(file["uri"], staging)
+    with open_database(mounted) as database:
         layers = database.execute("SELECT table_name, column_name, srs_id FROM gpkg_geometry_columns")
         for layer, geometry, srs_id in layers.fetchall():
+            place = {"layer": [layer], "srs_id": [srs_id], "geometry": [geometry], "mounted": [mounted]}
             next_fid, end = f"SELECT min(rowid) FROM {quoted(layer)} WHERE rowid >= ?", float("-inf")
             while (first := database.execute(next_fid, [end]).fetchone()[0]) is not None:
                 end = first + rows_per_task
-                yield {"layer": [layer], "srs_id": [srs_id], "geometry": [geometry], "fids": [[first, end]]}
+                yield place | {"fids": [[first, end]]}
 
 
 def _read_range(wanted: Collection[str] | None, work: dict) -> Iterator[dict[str, list]]:
     layer, geometry = work["layer"], work["geometry"]
-    with open_database(work["uri"]) as database:
+    with open_database(work["mounted"]) as database:
         stored = database.execute("SELECT name FROM pragma_table_info(?) WHERE NOT pk", [layer])
         names = [name for (name,) in stored if name != geometry and (wanted is None or name in wanted)]
         columns = ", ".join(map(quoted, [geometry, *names]))
@@ -48,16 +50,13 @@ def read_geopackage(
     """One row per feature of the files at ``uri``, beside its file's columns.
 
     A row has its ``layer``, the layer's ``srs_id``, its ``fid``, its ``geometry_wkb`` and a map of
-    its non-null ``property_texts``: all of them, or only the named ``properties``.
+    its non-null ``property_texts``: all of them, or only the named ``properties``. A file that is
+    not on mounted storage is copied there once, for all its ranges.
     """
-    ranges = expand(
-        distribute(files, "uri"),
-        partial(_plan_ranges, rows_per_task),
-        "layer string, srs_id int, geometry string, fids array<bigint>",
-    )
-    features = expand(
-        distribute(ranges, "uri", "fids"),
-        partial(_read_range, None if properties is None else set(properties)),
-        "fid bigint, geometry_wkb binary, property_texts map<string, string>",
-    )
-    return materialize(features.drop("geometry", "fids"), "features")
+    layout = "layer string, srs_id int, geometry string, mounted string, fids array<bigint>"
+    content = "fid bigint, geometry_wkb binary, property_texts map<string, string>"
+    read_range = partial(_read_range, None if properties is None else set(properties))
+    with mounted_folder(files.sparkSession, "geopackages") as staging:
+        ranges = expand(distribute(files, "uri"), partial(_plan_ranges, staging, rows_per_task), layout)
+        features = expand(distribute(ranges, "uri", "fids"), read_range, content)
+        return materialize(features.drop("geometry", "mounted", "fids"), "features")

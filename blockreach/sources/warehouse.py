@@ -9,7 +9,7 @@ from blockreach.model import AVAILABILITY_COLUMNS, DEFAULT_RULES, ServiceRules,
 from blockreach.operators.coverage import prepare_blocks
 from blockreach.operators.offers import prepare_offers
 from blockreach.operators.providers import holding_companies, latest_list
-from blockreach.scratch import materialize_lookup, new_folder
+from blockreach.scratch import intermediate_folder, materialize_lookup
 from blockreach.sinks.files import write_files
 from blockreach.sizing import collect_at_most, widen
 from blockreach.sources.files import entries_of, list_files
@@ -62,15 +62,15 @@ class Warehouse:
         # A stream must start from a folder or a pattern; this pattern also matches a single file.
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
 
-    def restore(self, name: str) -> list[str]:
-        """Unpack a table of archived files into the shared folder; return its top-level folders."""
-        folder = new_folder(self.spark, name)
+    def restore(self, name: str) -> str:
+        """Unpack a table of archived files into the shared folder, and return where."""
+        folder = intermediate_folder(self.spark, name)
         write_files(widen(self.table(name), "file_path"), _CONTENT_COLUMNS[name], folder)
-        return entries_of(self.spark, folder)
+        return folder
 
     def listing(self, name: str) -> DataFrame:
         """Unpack a table of archived files into the shared folder and list them."""
-        return list_files(self.spark, self.restore(name))
+        return list_files(self.spark, entries_of(self.spark, self.restore(name)))
 
     @cached_property
     def rules(self) -> ServiceRules:

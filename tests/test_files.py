@@ -2,8 +2,12 @@
 
 import json
 import sqlite3
+import struct
+import tracemalloc
 from contextlib import closing
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -12,10 +16,12 @@ from blockreach.filesystem import open_output, publishing, qualify
 from blockreach.formats import geopackage
 from blockreach.jobs.layers import convert_layers
 from blockreach.model import AVAILABILITY_COLUMNS
-from blockreach.sinks.files import files_below, write_files
+from blockreach.plans.layers import geojson_to_geopackage
+from blockreach.sinks.files import files_below, in_file_order, write_files
 from blockreach.sinks.geojson import write_geojson
 from blockreach.sinks.geopackage import write_geopackage
-from blockreach.sources.csv_files import inspect_files, read_in_order, read_lines
+from blockreach.sources import shapefiles
+from blockreach.sources.csv_files import inspect_files, read_lines
 from blockreach.sources.files import list_files
 from blockreach.sources.geojson import read_exported_geojson
 from blockreach.sources.geopackage import read_geopackage
@@ -27,27 +33,31 @@ from tests.compare import assert_same_rows
 FEATURE_SCHEMA = "file_path string, position int, feature_id string, properties string, geometry_wkb binary"
 
 
-def test_split_and_streamed_reading_agree_on_odd_files(spark, awkward_dir, settings):
-    settings({"spark.sql.files.maxPartitionBytes": 1500})
+def test_ranges_of_any_size_give_the_same_lines_of_odd_files(spark, awkward_dir):
     listing = Warehouse(spark, awkward_dir).listing("lake_files")
     files = inspect_files(listing.where(F.col("file_path").contains("fixed_broadband")))
-    columns = list(AVAILABILITY_COLUMNS)
-    streamed = read_lines(files, columns)
-    assert_same_rows(read_lines(files, columns, small_file_bytes=0), streamed)
+    assert_same_rows(*(read_lines(files, list(AVAILABILITY_COLUMNS), size).drop("row_id") for size in (61, 1 << 30)))
+
+
+@pytest.mark.parametrize("range_bytes", [1, 2, 5, 1000])
+def test_each_line_belongs_to_one_range_and_bad_bytes_read_alike(spark, tmp_path, range_bytes):
+    # Made-up damage: two bytes that are no UTF-8.
+    write_tree(tmp_path, {"a.csv": "\ufeffx\r\né\n\n1\r2\n".encode() + b"\xff\xc3\nlast"})
+    lines = read_lines(inspect_files(list_files(spark, [str(tmp_path)])), ["x"], range_bytes).orderBy("row_id")
+    assert [row.line for row in lines.collect()] == ["x", "é", "1", "2", "\ufffd\ufffd", "last"]
 
 
 @pytest.mark.parametrize("name", ["large.csv", "large.zip"])
-def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, settings, name):
-    settings({"spark.sql.files.maxPartitionBytes": 1 << 20})
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, name):
     content = csv_file(offer(str(number), brand="Ünï, 通信" * 15) for number in range(50_000))
     write_tree(tmp_path, {name: zipped({"in.csv": content}) if name.endswith("zip") else content})
     files = inspect_files(list_files(spark, [str(tmp_path)]))
-    lines = read_lines(files, ["location_id", "brand_name"], small_file_bytes=1000).where("NOT like_header")
+    lines = read_lines(files, ["location_id", "brand_name"], range_bytes=1 << 19).where("NOT like_header")
     tasks, *counts = lines.selectExpr("*", "spark_partition_id() AS task").selectExpr(
         "count(DISTINCT task)", "count(*)", "count(DISTINCT location_id)", "count(DISTINCT brand_name)"
     ).first()
     assert tasks > 2 and counts == [50_000, 50_000, 1]
-    in_order = read_in_order(files, ["location_id"]).orderBy("row_id").select("location_id").toArrow()
+    in_order = lines.orderBy("row_id").select("location_id").toArrow()
     assert in_order["location_id"].to_pylist() == [str(number) for number in range(50_000)]
 
 
@@ -63,6 +73,18 @@ def test_shapefiles_are_read_in_ranges_but_count_only_whole(spark, tmp_path):
     assert_same_rows(damaged.select("file_path"), [("in/cut.shp",)])
 
 
+def test_a_zipped_shapefile_is_inflated_once(spark, tmp_path, monkeypatch):
+    records = [(census_block(f"4400100010010{n:02d}", n), [square(n, 0)]) for n in range(9)]
+    listing = list_files(spark, [write_tree(tmp_path, {"blocks.zip": zipped(shapefile(records, "x"))})])
+
+    def scan_without_the_archive(*arguments, scan=shapefiles.scan_all_or_nothing):
+        (tmp_path / "blocks.zip").write_bytes(b"")
+        return scan(*arguments)
+
+    monkeypatch.setattr(shapefiles, "scan_all_or_nothing", scan_without_the_archive)
+    assert read_blocks(listing, records_per_task=2).rows.count() == 9
+
+
 @pytest.fixture
 def scattered_features(spark, settings):
     """Features of different properties and sizes, in so many tasks and batches that a file has many parts."""
@@ -79,7 +101,8 @@ def scattered_features(spark, settings):
 def _write(writer, features, folder, extension: str):
     named = F.concat("file_path", F.lit(extension))
     files = features.sparkSession.createDataFrame([("big",), ("none",)], "file_path string")
-    written = writer(features.withColumn("file_path", named), files_below(folder, files.withColumn("file_path", named)))
+    ordered = in_file_order(features.withColumn("file_path", named))
+    written = writer(ordered, files_below(folder, files.withColumn("file_path", named)))
     assert_same_rows(written.select("file_path", "features"), [(f"big{extension}", 40), (f"none{extension}", 0)])
     return written
 
@@ -120,13 +143,43 @@ def test_a_feature_of_tens_of_megabytes_survives_both_formats(spark, tmp_path):
     assert read_geopackage(written).selectExpr("length(property_texts.ids)").first()[0] == 22_000_000
 
 
-def test_a_database_off_mounted_storage_passes_through_memory(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(geopackage, "is_mounted", lambda uri: False)
-    uri = qualify(spark, tmp_path / "layer.gpkg")
-    with geopackage.new_database(uri) as database:
+def test_a_database_off_mounted_storage_is_staged_on_the_mount_and_streamed(spark, tmp_path, monkeypatch):
+    uri, staging = qualify(spark, tmp_path / "store/layer.gpkg"), qualify(spark, tmp_path)
+    monkeypatch.setattr(geopackage, "is_mounted", lambda place: place != uri)
+    tracemalloc.start()
+    with geopackage.new_database(uri, staging) as database:
         geopackage.create_layer(database, "layer", {}, None)
-    with geopackage.open_database(uri) as database:
-        assert database.execute("SELECT table_name FROM gpkg_contents").fetchall() == [("layer",)]
+        database.executemany("INSERT INTO layer (geom) VALUES (zeroblob(?))", [[1 << 20]] * 40)
+    copy = geopackage.mounted_copy(uri, staging)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert copy != uri and peak_bytes < 4 << 20
+    with geopackage.open_database(copy) as database:
+        assert database.execute("SELECT sum(length(geom)) FROM layer").fetchall() == [(40 << 20,)]
+    with pytest.raises(RuntimeError, match="all executors mount"):
+        geopackage.mounted_copy(uri, None)
+
+
+def test_conversion_keeps_heights_points_and_collections(spark, tmp_path):
+    ring, point = square(1, 2), struct.pack("<BI2d", 1, 1, -7, 9.5)
+    flat, spot = {"type": "Polygon", "coordinates": [ring]}, {"type": "Point", "coordinates": [-7, 9.5]}
+    raised = [(x, y, 100) for x, y in ring]
+    geometries = [
+        ({"type": "Polygon", "coordinates": [raised]}, struct.pack("<B3I15d", 1, 1003, 1, 5, *sum(raised, ()))),
+        (spot, point),
+        ({"type": "GeometryCollection", "geometries": [flat, spot]}, b"\1\7\0\0\0\2\0\0\0" + polygon(ring) + point),
+        ({"type": "LineString", "coordinates": [[0, 0], [8, 1]]}, struct.pack("<B2I4d", 1, 2, 2, 0, 0, 8, 1)),
+        ({"type": "MultiPoint", "coordinates": []}, struct.pack("<B2I", 1, 4, 0)),
+        (None, None),
+    ]
+    text = json.dumps({"features": [{"type": "Feature", "geometry": geometry} for geometry, _ in geometries]})
+    pq.write_table(pa.table({"file_path": ["a.geojson"], "file_text": [text]}), tmp_path / "layer_files.parquet")
+    report = geojson_to_geopackage(spark, str(tmp_path), f"{tmp_path}/out")
+    assert report.collect() == [("a.geojson", "converted", "a.gpkg", 6, 1, 0, -7, 0, 8, 9.5)]
+    with closing(sqlite3.connect(tmp_path / "out/a.gpkg")) as database:
+        stored = [geopackage.blob_wkb(blob) for (blob,) in database.execute("SELECT geom FROM a ORDER BY fid")]
+        assert database.execute("SELECT z FROM gpkg_geometry_columns").fetchall() == [(2,)]
+    assert stored == [wkb for _, wkb in geometries]
 
 
 def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):

@@ -3,9 +3,10 @@
 import io
 import json
 from collections import Counter
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from blockreach.formats.geojson import feature_texts
 from blockreach.formats.rings import polygons_from_segments
 from blockreach.formats.shapefile import assemble
-from blockreach.formats.wkb import decode_wkb, encode_wkb
+from blockreach.formats.wkb import Shape, encode_wkb, read_wkb
 from tests.builders import multipolygon, polygon, square
 from tests.plain import adjacency, hops_from, is_inside
 
@@ -30,8 +31,17 @@ _JSON = st.recursive(
 @generated
 @given(_POLYGONS | st.lists(_POLYGONS, max_size=3).map(lambda parts: multipolygon(*parts)), st.data())
 def test_wkb_survives_whole_and_is_unreadable_in_part(wkb, data):
-    assert encode_wkb(decode_wkb(wkb)) == wkb
-    assert decode_wkb(wkb[: data.draw(st.integers(0, len(wkb) - 1))]) is None
+    read = read_wkb(pa.array([None, wkb[: data.draw(st.integers(0, len(wkb) - 1))], wkb, wkb + b"\0"]))
+    assert read.kinds.tolist() == [0, 0, wkb[1], 0]
+    rings = iter(np.split(read.points, np.cumsum(read.path_sizes)))
+    assert encode_wkb(Shape(wkb[1] == 6, [list(islice(rings, size)) for size in read.part_sizes])) == wkb
+
+
+@generated
+@given(st.lists(st.binary(max_size=60), max_size=4), st.integers(0, 8), st.booleans())
+def test_made_up_bytes_never_disturb_their_neighbours(junk, kind, polygons_only):
+    values = [*junk, *(bytes([1, kind, 0, 0, 0]) + tail for tail in junk), polygon(square(1, 2, 3), order=">")]
+    assert read_wkb(pa.array(values), polygons_only).boxes()[-1].tolist() == [1, 2, 4, 5]
 
 
 @generated

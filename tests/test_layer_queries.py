@@ -1,7 +1,13 @@
 """The queries that read and write map layers return what plain Python finds."""
 
+import json
+
+from blockreach.jobs.layers import export_states, query_layers
 from blockreach.model import TECHNOLOGIES
+from blockreach.operators.coverage import coverage_records
+from blockreach.operators.questions import Question
 from blockreach.plans import layers
+from tests.builders import BLOCK, blocks_of, census_block, companies_of, offer, offers_of, tier, write_tree
 from tests.compare import assert_same_rows
 from tests.plain import features_of, geojson_rings, grouped, polygons_of, rings_of, table, view
 
@@ -77,6 +83,48 @@ def test_layers_without_statistics_are_scored_block_by_block(spark, data_dir):
     assert_same_rows(layers.score_geojson_layers(spark, data_dir), expected)
 
 
+def test_map_questions_are_answered_for_every_feature(spark, data_dir):
+    def ids(feature: dict, name: str, speed=None, latency=None, slow=False) -> list[str]:
+        found = []
+        for entry in (feature["properties"].get(name) or {}).values():
+            for each in (each for category in "RBX" for each in entry.get(category, [])):
+                texts = each.get("max_Adv_DL_speed", ""), each.get("max_Adv_UL_speed", "")
+                fast = speed and all(text.isdigit() and int(text) >= least for text, least in zip(texts, speed))
+                stated = each.get("low_latency")
+                if not speed or ((not fast or stated == "0") if slow else (fast and stated == latency)):
+                    found += filter(None, each.get("Served_Location", "").split(","))
+        return found
+
+    def answers(feature: dict) -> tuple:
+        cable, copper = (ids(feature, name, (400, 100), slow=True) for name in ("Cable", "Copper"))
+        reach = ids(feature, "Cable"), ids(feature, "LicFWA"), ids(feature, "LicFWA", (100, 20), "1"), cable
+        wired = [zip(("Cable", "Copper", "Fiber"), latencies) for latencies in ("111", "100")]
+        fast = [{one for name, low in tests for one in ids(feature, name, (400, 100), low)} for tests in wired]
+        return feature["id"], *(len(set(own)) for own in reach), ",".join(sorted(cable + copper)), *map(len, fast)
+
+    expected = [
+        (file.file_path, number, *answers(feature))
+        for file in table(data_dir, "layer_files")
+        for number, feature in enumerate(features_of(file.file_text) or [], 1)
+    ]
+    assert_same_rows(layers.query_published_layers(spark, data_dir), expected)
+
+
+def test_own_questions_on_an_exported_layer_beside_malformed_ones(spark, tmp_path):
+    offers = offers_of(spark, [offer("1", (900, 900)), offer("2", (900, 10))])
+    coverage = coverage_records(blocks_of(spark, [census_block()]), offers, companies_of(spark, {}))
+    export_states(coverage, str(tmp_path), "geojson")
+    # Made-up damage: a file that is cut off, and ids given as an array.
+    odd = {"id": "odd", "properties": {"Fiber": {"Acme": {"R": [tier(900, 900, 1, None) | {"Served_Location": [1]}]}}}}
+    write_tree(tmp_path, {"cut.geojson": b'{"features": [', "odd.geojson": json.dumps({"features": [odd]}).encode()})
+    questions = {"symmetric": Question({"fiber": "tier.upload = tier.download"}, listed=True)}
+    answered = query_layers(spark, str(tmp_path), f"{tmp_path}/reports", questions)
+    assert_same_rows(answered, [("44_RI_Rhode_Island/44_RI_BB.geojson", 1, BLOCK, "1"), ("odd.geojson", 1, "odd", "")])
+    assert spark.read.parquet(f"{tmp_path}/reports/malformed").first().file_path == "cut.geojson"
+    values = spark.read.parquet(f"{tmp_path}/reports/malformed_values")
+    assert_same_rows(values.select("block_geoid", "tech_name"), [("odd", "Fiber")])
+
+
 def test_conversion_reports_every_file(spark, data_dir):
     def outcome(path: str, features: list | None) -> tuple:
         if features is None:

@@ -4,7 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from blockreach.jobs.corrections import OfferTable, refresh_block_statistics, store_block_statistics
+from blockreach.jobs.corrections import (
+    OfferTable,
+    read_block_statistics,
+    refresh_block_statistics,
+    store_block_statistics,
+)
 from blockreach.jobs.coverage import StatePublisher, rebuild_states, resume_build
 from blockreach.operators.changes import prepare_changes, validity_periods
 from blockreach.plans import changes_sql
@@ -86,15 +91,16 @@ def test_late_and_repeated_batches_never_undo_a_newer_change(spark, tmp_path):
     assert_same_rows(table.read().select("location_id", "download", "change_id"), expected)
 
 
-def test_a_refresh_follows_an_offer_that_moves_twice(spark, tmp_path):
+@pytest.mark.parametrize("speed", [(100, 20), (1, 1)])
+def test_a_refresh_follows_an_offer_that_moves_twice(spark, tmp_path, speed):
     untouched = "440010001001001"
     offers = offers_of(spark, [offer(), offer("2", block=untouched)])
     table = store_block_statistics(offers, str(tmp_path))
-    moves = [change(1, "upsert", 1, block=ALABAMA), change(2, "upsert", 2, block=VERMONT, speed=(25, 3))]
+    moves = [change(1, "upsert", 1, block=ALABAMA, speed=speed), change(2, "upsert", 2, block=VERMONT, speed=(25, 3))]
     refresh_block_statistics(table, offers, _changes(spark, moves[0]))
     refresh_block_statistics(table, offers, _changes(spark, *moves))
-    expected = [(ALABAMA, 0, 0, 0, 0), (BLOCK, 1, 0, 0, 0), (untouched, 1, 0, 1, 0), (VERMONT, 0, 0, 0, 1)]
-    assert_same_rows(table.read(), expected)
+    expected = [(BLOCK, 1, 0, 0, 0), (untouched, 1, 0, 1, 0), (VERMONT, 0, 0, 0, 1)]
+    assert_same_rows(read_block_statistics(table), expected)
     assert spark.read.parquet(f"{tmp_path}/segment-*").where(f"block_geoid = '{untouched}'").count() == 1
 
 

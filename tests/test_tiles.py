@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from itertools import batched, islice
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blockreach.jobs.layers import publish_tiles
 from blockreach.operators.tiles import tile_pyramid
@@ -70,7 +72,7 @@ def test_a_large_block_is_clipped_into_its_tiles_and_small_ones_share_a_cell(spa
         ("nowhere", None, 7, 7, 7),
     ]
     tiles = publish_tiles(spark.createDataFrame(rows, SCHEMA), str(tmp_path), max_zoom=1)
-    assert tiles.groupBy("zoom").sum("features", "blocks").orderBy("zoom").collect() == [(0, 2, 3), (1, 5, 3)]
+    assert tiles.groupBy("zoom").sum("features", "blocks").orderBy("zoom").collect() == [(0, 2, 3), (1, 6, 3)]
 
     (cell, [cell_ring]), (block, [outer, hole]) = _features((tmp_path / "tiles/0/0/0.pbf").read_bytes())
     assert cell == {"blocks": 2, "total_served": 30, "total_underserved": 0, "total_unserved": 10}
@@ -83,9 +85,24 @@ def test_a_large_block_is_clipped_into_its_tiles_and_small_ones_share_a_cell(spa
     assert (min(north_east)[0], max(north_east)) == (-64, (1024, 4096 + 64))
 
 
-def test_stacked_shapes_overflow_into_further_sheets(spark):
-    rows = [(str(number), polygon(square(0, 0, 30)), 1, 0, 0) for number in range(90)]
-    sheets = tile_pyramid(spark.createDataFrame(rows, SCHEMA), max_zoom=0, features_per_sheet=30).collect()
-    assert sorted(sheet.sheet for sheet in sheets) == [0, 1, 2]
-    drawn = [attributes["block_geoid"] for sheet in sheets for attributes, _ in _features(sheet.tile)]
-    assert sorted(drawn) == sorted(row[0] for row in rows)
+def test_a_crowded_tile_is_one_file_with_every_block(spark, tmp_path):
+    shapes = F.array(F.lit(polygon(square(1, 1, 30))), F.lit(polygon(square(1, 1, 1e-6))))
+    blocks = spark.range(60_000).select(F.expr("string(id)"), F.get(shapes, F.expr("int(id % 2)")), *[F.lit(1)] * 3)
+    tiles = publish_tiles(blocks.toDF(*StructType.fromDDL(SCHEMA).names), str(tmp_path), max_zoom=0)
+    assert tiles.select("zoom", "tile_x", "tile_y", "features").collect() == [(0, 0, 0, 60_000)]
+    [file] = tmp_path.rglob("*.pbf")
+    drawn = [int(attributes["block_geoid"]) for attributes, _ in _features(file.read_bytes())]
+    assert sorted(drawn) == list(range(60_000))
+
+
+def test_only_the_corners_of_a_ring_are_drawn(spark):
+    steps = [*((0, y / 9) for y in range(361)), (40, 40), (40, 20), (60, 20), (40, 20), (40, 0), (0, 0)]
+    [tile] = tile_pyramid(spark.createDataFrame([("a", polygon(steps), 0, 0, 0)], SCHEMA), max_zoom=0).collect()
+    [(_, [ring])] = _features(tile.tile)
+    assert len(ring) <= 6 and {x for x, _ in ring} == {2048, 2504} and ring_area(ring) == 456 * 496
+
+
+def test_a_rerun_leaves_no_tile_of_the_earlier_pyramid(spark, tmp_path):
+    for max_zoom in (1, 0):
+        publish_tiles(spark.createDataFrame([("a", polygon(square(1, 1)), 0, 0, 0)], SCHEMA), str(tmp_path), max_zoom)
+    assert list((tmp_path / "tiles").rglob("*.pbf")) == [tmp_path / "tiles/0/0/0.pbf"]

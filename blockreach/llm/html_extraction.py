@@ -7,14 +7,29 @@ the line block distribution function", 2010).
 """
 
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.llm.markup import IN_ARTICLE, Line, visible_lines
+from blockreach.llm.markup import Home, Line, visible_lines
 from blockreach.llm.words import text_function
 
+BLOCK_LINES = 3
+SURGE_CHARS = 240
+
+
+class _Stretch(NamedTuple):
+    lines: list[Line]
+    peak: int
+
+    def home(self) -> Home:
+        return max(self.lines, key=lambda line: line.unlinked_chars).home
+
+    def prominence(self) -> tuple[bool, int]:
+        return any(line.headline for line in self.lines), sum(line.unlinked_chars for line in self.lines)
+
 
 def _blank_lines(lines: list[Line], block_lines: int) -> list[int]:
     """How many blank lines the markup leaves before each line. Crossing two borders empties a block."""
@@ -23,7 +38,7 @@ def _blank_lines(lines: list[Line], block_lines: int) -> list[int]:
         before, line = lines[number - 1], lines[number]
         alone = number + 1 == len(lines) or lines[number + 1].left > 0
         wrapped_paragraphs = before.entered > 0 and line.left == line.entered == 1 and alone
-        if before.headline or before.region == line.region == IN_ARTICLE:
+        if before.headline:
             blanks.append(0)
         elif line.headline:
             blanks.append(block_lines)
@@ -39,7 +54,7 @@ def _candidates(lines: list[Line]) -> list[Line]:
     return [line for number, line in enumerate(lines) if inside[number] or (line.headline and inside[number + 1])]
 
 
-def main_text(page: str, block_lines: int = 3, surge: float = 0.5) -> str:
+def main_text(page: str, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """The text between the surge and dive points of one page; see ``extract_main_text``."""
     lines = _candidates(visible_lines(page))
     if not lines:
@@ -49,26 +64,29 @@ def main_text(page: str, block_lines: int = 3, surge: float = 0.5) -> str:
     lengths = [line_at[row].unlinked_chars if row in line_at else 0 for row in range(rows[-1] + 1)]
     blocks = [sum(lengths[max(row + 1 - block_lines, 0) : row + 1]) for row in range(len(lengths))]
 
-    # A stretch runs from where the block sums leave zero to where they dive back. Links inside an article bridge it.
-    def carries_text(row: int) -> bool:
-        return blocks[row] > 0 or (row in line_at and line_at[row].region == IN_ARTICLE)
-
-    stretches = [list(run) for filled, run in groupby(range(len(blocks)), carries_text) if filled]
-    threshold = surge * max(blocks)
-    surging = [stretch for stretch in stretches if max(blocks[row] for row in stretch) >= threshold]
-    return "\n".join(line_at[row].text for stretch in surging for row in stretch if row in line_at)
+    # A stretch runs from where the block sums leave zero to where they dive back.
+    threshold = min(surge_chars, max(blocks) / 2)
+    runs = (list(run) for filled, run in groupby(range(len(blocks)), lambda row: blocks[row] > 0) if filled)
+    stretches = [_Stretch([*filter(None, map(line_at.get, run))], max(blocks[row] for row in run)) for run in runs]
+    if not (surging := [stretch for stretch in stretches if stretch.peak >= threshold]):
+        return ""
+    home = max(surging, key=_Stretch.prominence).home()
+    kept = (one for one in stretches if one.home() == home or (one.home().kind == home.kind and one.peak >= threshold))
+    return "\n".join(line.text for stretch in kept for line in stretch.lines)
 
 
-def extract_main_text(pages: DataFrame, block_lines: int = 3, surge: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
     """Add the main ``text`` of each page's ``html``, one block per line, with character references decoded.
 
-    A stretch of the page is kept if one of its blocks of ``block_lines`` lines reaches the share
-    ``surge`` of the page's fullest block. Link text does not count towards a block. Null, empty and
-    textless pages give an empty text, and repeated rows each get theirs. There is no shuffle, and
-    the time per page is linear in its length.
+    A stretch surges where ``block_lines`` lines hold ``surge_chars`` characters outside links, or on
+    a sparse page half as many as its fullest block. The article is the surging stretch under the
+    headline, or else the longest, together with those that continue it in the same kind of container.
+
+    Null, empty and textless pages give an empty text, and repeated rows each get theirs. There is no
+    shuffle, and the time per page is linear in its length.
     """
 
     def extract(html: pa.Array) -> pa.Array:
-        return pa.array([main_text(page or "", block_lines, surge) for page in html.to_pylist()], pa.string())
+        return pa.array([main_text(page or "", block_lines, surge_chars) for page in html.to_pylist()], pa.string())
 
     return pages.withColumn("text", text_function(extract, "string")(F.make_valid_utf8("html")))

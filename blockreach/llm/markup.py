@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -18,10 +19,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements by what they do to the layout.
-_CONTAINERS = frozenset("article aside center dialog div footer form header main menu nav section td".split())
+_CONTAINERS = frozenset("article aside center dialog div footer form header main menu nav td".split())
 _LINE_BREAKS = _CONTAINERS | frozenset(
     "address blockquote body br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary table th tr ul".split()
+    "section summary table th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
@@ -41,13 +42,21 @@ _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
 
+class Home(NamedTuple):
+    """The container of a line: which one it is, and a checksum of the tags and names that lead to it."""
+
+    number: int = 0
+    kind: int = 0
+
+
 class Line(NamedTuple):
-    """A block of visible text. ``left`` and ``entered`` count the containers crossed since the line before."""
+    """A block of visible text. ``left`` and ``entered`` count the borders crossed since the line before."""
 
     text: str
     unlinked_chars: int
     left: int
     entered: int
+    home: Home
     region: int
     headline: bool
 
@@ -55,6 +64,7 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     name: str = ""
     depth: int = 0
+    home: Home = Home()
     region: int = ANYWHERE
     furniture: bool = False
     form: bool = False
@@ -62,8 +72,8 @@ class _Element(NamedTuple):
     headline: bool = False
 
 
-def _child(parent: _Element, name: str, attribute_text: str) -> _Element:
-    """An element that has just been opened, with what it inherits."""
+def _child(parent: _Element, name: str, attribute_text: str, number: int) -> _Element:
+    """An element that has just been opened. An article has a double border and none inside."""
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
     names = " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes)
     names = "" if name in ("html", "body", "main") else _WORD_START.sub("-", names).lower()
@@ -78,9 +88,11 @@ def _child(parent: _Element, name: str, attribute_text: str) -> _Element:
         or (name in _LINE_BREAKS and _FURNITURE_NAME.search(names))
         or (parent.region == ANYWHERE and (name == "header" or _HEADER_NAME.search(names)))
     )
+    borders = 2 if name == "article" else name in _CONTAINERS and parent.region != IN_ARTICLE
     return _Element(
         name,
-        parent.depth + (name in _CONTAINERS),
+        parent.depth + borders,
+        Home(number, zlib.crc32(f"{name} {names}".encode(), parent.home.kind)) if borders else parent.home,
         max(parent.region, region),
         bool(furniture) or (parent.furniture and name != "main"),
         name == "form" or (parent.form and region == ANYWHERE),
@@ -99,12 +111,13 @@ def visible_lines(page: str) -> list[Line]:
         nonlocal unlinked, depth, lowest
         if text := " ".join("".join(pieces).split()):
             here = path[-1]
-            lines.append(Line(text, unlinked, depth - lowest, here.depth - lowest, here.region, here.headline))
+            crossed = depth - lowest, here.depth - lowest
+            lines.append(Line(text, unlinked, *crossed, here.home, here.region, here.headline))
             depth = lowest = here.depth
         pieces.clear()
         unlinked = 0
 
-    for _, closing, name, attributes, text in _TOKEN.findall(page):
+    for number, (_, closing, name, attributes, text) in enumerate(_TOKEN.findall(page)):
         if text and not (path[-1].furniture or path[-1].form):
             pieces.append(html.unescape(text))
             unlinked += 0 if path[-1].link else len(pieces[-1].strip())
@@ -118,7 +131,7 @@ def visible_lines(page: str) -> list[Line]:
                     open_names[path.pop().name] -= 1
                 lowest = min(lowest, path[-1].depth)
             elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-                path.append(_child(path[-1], name, attributes))
+                path.append(_child(path[-1], name, attributes, number))
                 open_names[name] += 1
     end_line()
     return lines

@@ -25,6 +25,10 @@ LAYOUTS = {
     "inside a form": f"<form id=page><div>{MENU}</div><article>{BODY}</article><label>{NOTE}</label></form>",
     "paragraphs as divs": f"<div><div>{NOTE}</div></div><div>{BODY.replace('p>', 'div>')}</div><div>{MENU}</div>",
     "advert in between": f"<div>{BODY.replace('<p>Short', f'<div class=ad-slot><p>{NOTE}</p></div><p>Short')}</div>",
+    "opaque names": f"<div class=a>{BODY}</div><div class=b><div><b>Name</b><p>{RANT}</div></div><div class=c>{RANT}",
+    "teasers": f"<article>{BODY}<article>{RANT}</article></article><div><article>{RANT}</article></div>",
+    "sections": f"<div>{BODY.replace('<p>', '<section><p>').replace('</p>', '</section>')}</div><div>{NOTE}</div>",
+    "links in between": f"<div>{BODY.replace('<p>Short', f'<div><div>{MENU}</div></div><p>Short')}</div>",
     "headline apart": f"<div>{NOTE}</div><div>{BODY.replace('</h1>', '</h1></div><div class=post-body>')}</div>",
 }
 

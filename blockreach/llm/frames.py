@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.scratch import materialize, materialize_counted
+from blockreach.scratch import materialize_counted
 
 # Identifies a document even where its id is null or shared. Joins treat null fields of a struct as equal.
 DOC_KEY = "named_struct('doc_id', CAST(doc_id AS bigint), 'digest', xxhash64(text))"
@@ -31,13 +31,13 @@ def join_skewed(
 ) -> DataFrame:
     """Inner or left join with a lookup of one narrow row per key, whose ``n_rows`` tells how hot the key is.
 
-    The ``broadcast_rows`` hottest keys are broadcast, so their rows stay where they are. No other
-    key can have more than that fraction of the rows, and those are joined by shuffle.
+    A lookup of up to ``broadcast_rows`` is broadcast. A larger one is joined by shuffle, except
+    for the keys with at least one in ``broadcast_rows`` of all rows, which are few enough to broadcast.
     """
     lookup, count = materialize_counted(lookup, "lookup")
     if count <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
-    hot = F.broadcast(materialize(lookup.orderBy(F.desc("n_rows")).limit(broadcast_rows), "hot-keys"))
+    hot = F.broadcast(lookup.where(F.col("n_rows") >= lookup.agg(F.sum("n_rows")).first()[0] / broadcast_rows))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(lookup, key, how))
 
 

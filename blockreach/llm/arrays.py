@@ -78,6 +78,12 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow binary column with the raw bytes of every group."""
+    buffers = [None, pa.py_buffer(bounds * values[:1].nbytes), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def lists(values: np.ndarray | pa.Array, rows: np.ndarray, row_count: int) -> pa.ListArray:
     """An Arrow list column of values that are ordered by the row they belong to."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)), values)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blockreach.functions.sql import computed, named
 from blockreach.llm import arrays
 from blockreach.llm.edit_distance import bounded_distance
-from blockreach.llm.exchange import bucket_count, exchange, make_records
+from blockreach.llm.exchange import exchange, make_records
 from blockreach.llm.frames import join_skewed
 from blockreach.llm.words import batch_chunks, chunks, text_bytes, text_function
 from blockreach.scratch import materialize, materialize_lookup
@@ -103,9 +103,9 @@ def _suspects(lines: DataFrame, line_count: int, tolerance: Tolerance) -> DataFr
             hashes = np.concatenate([hashes[~again], certain, np.zeros_like(certain)])
             yield make_records(_ENTRY, key=keys >> 32, line_hash=hashes), keys
 
-    def gather(arrivals: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         held = np.empty(0, _ENTRY)
-        for entries in arrivals:
+        for entries in lots:
             held = np.concatenate([held, entries])
             held = held.take(np.sort(held["key"].astype(np.int64) << 31 | np.arange(len(held))) & (1 << 31) - 1)
             bounds, hashes = arrays.run_bounds(held["key"]), held["line_hash"]
@@ -113,8 +113,8 @@ def _suspects(lines: DataFrame, line_count: int, tolerance: Tolerance) -> DataFr
             yield pa.record_batch({"line_hash": arrays.sorted_distinct(hashes[np.append(differing, differing + 1)])})
             held = held.take(bounds[:-1])
 
-    buckets = bucket_count(lines.sparkSession, line_count * len(tolerance.probes()), _BUCKET_ENTRIES)
-    return exchange(lines.select("line", "line_hash"), scatter, gather, _ENTRY, buckets, "line_hash bigint").distinct()
+    sizes = {"dtype": _ENTRY, "expected": line_count * len(tolerance.probes()), "per_bucket": _BUCKET_ENTRIES}
+    return exchange(lines.select("line", "line_hash"), scatter, gather, "line_hash bigint", **sizes).distinct()
 
 
 def _tiles(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
@@ -128,11 +128,12 @@ def _tiles(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame
         return arrays.lists(arrays.structs(key=keys.view(np.int64), indexed=indexed), line, len(texts))
 
     keys = text_function(list_keys, "array<struct<key: bigint, indexed: boolean>>")("line")
-    entries = lines.select("line", "place", F.inline(keys))
-    sizes = entries.groupBy("key").agg(*named(n_rows="count(*)", bytes="sum(octet_length(line))", hit="any(indexed)"))
+    entries = materialize(lines.select("number", *named(bytes="octet_length(line)"), F.inline(keys)), "line-keys")
+    sizes = entries.groupBy("key").agg(*named(n_rows="count(*)", bytes="sum(bytes)", hit="any(indexed)"))
     slices = f"least(n_rows, ceil(greatest(n_rows / {tile_lines}, bytes / {_TILE_BYTES}))) AS slices"
     return (
         join_skewed(entries, sizes.where("n_rows > 1 AND hit").selectExpr("key", "n_rows", slices), "key")
+        .join(lines, "number")
         .selectExpr("*", "pmod(xxhash64(place), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
         .where("own <> other OR slices = 1")
         .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
@@ -198,5 +199,6 @@ def earlier_neighbours(
         return (_verify(batch["members"], tolerance) for batch in batches)
 
     schema = f"line string, neighbour {lines.schema['place'].dataType.simpleString()}, distance bigint"
-    links = _tiles(materialize(distinct, "suspect-lines"), tolerance, tile_lines).mapInArrow(verify, schema)
+    numbered = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "suspect-lines")
+    links = _tiles(numbered, tolerance, tile_lines).mapInArrow(verify, schema)
     return links.groupBy("line").agg(*named(link="min(struct(neighbour, distance))")).select("line", "link.*")

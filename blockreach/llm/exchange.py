@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from blockreach.llm.arrays import run_bounds
+from blockreach.llm import arrays
 from blockreach.sizing import task_count
 
 type Scatter = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -35,24 +35,33 @@ def make_records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 
 
 def exchange(
-    rows: DataFrame, scatter: Scatter, gather: Gather, dtype: np.dtype, buckets: int, schema: str
+    rows: DataFrame, scatter: Scatter, gather: Gather, schema: str, *, dtype: np.dtype, expected: float, per_bucket: int
 ) -> DataFrame:
-    """Bring records with equal hashes together.
+    """Bring records with equal hashes together, in buckets of about ``per_bucket`` of the ``expected`` records.
 
     ``scatter`` turns a partition into records and their hashes. ``gather`` gets the records of one
-    bucket, piece by piece, and returns rows of ``schema``.
+    bucket and returns rows of ``schema``. They come as one lot, unless the bucket overflows.
     """
+    buckets = bucket_count(rows.sparkSession, expected, per_bucket)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records, hashes in scatter(batches):
             targets = (hashes % buckets).astype(np.min_scalar_type(buckets))
             order = np.argsort(targets, kind="stable")
-            bounds = run_bounds(targets[order])
-            buffers = [None, pa.py_buffer(bounds * dtype.itemsize), pa.py_buffer(records.take(order).view(np.uint8))]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+            bounds = arrays.run_bounds(targets[order])
+            packed = arrays.packed(records.take(order), bounds)
             yield pa.record_batch({"bucket": targets[order[bounds[:-1]]].astype(np.int64), "records": packed})
 
+    def lots(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        lot = bytearray()
+        for packed in (packed for batch in batches for packed in batch["records"].to_numpy(False)):
+            if len(lot) > 2 * per_bucket * dtype.itemsize:
+                yield np.frombuffer(lot, dtype)
+                lot = bytearray()
+            lot += packed
+        yield np.frombuffer(lot, dtype)
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from gather(np.frombuffer(b"".join(batch["records"].to_numpy(False)), dtype) for batch in batches)
+        yield from gather(lots(batches))
 
     return rows.mapInArrow(pack, "bucket bigint, records binary").groupBy("bucket").applyInArrow(unpack, schema)

@@ -97,10 +97,10 @@ def _stored_counts(texts: DataFrame, order: int) -> DataFrame:
             records, keys, records["count"] = _add_up(make_records(_RECORD, context=context, word=word, count=1))
             yield records, keys >> 1
 
-    def gather(arrivals: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         wide = np.dtype([*_RECORD.descr[:-1], ("count", "<i8")])
         held = np.empty(0, wide)
-        for records in arrivals:
+        for records in lots:
             held, keys, held["count"] = _add_up(np.concatenate([held, records.astype(wide)]))
         is_word = held["word"] == 0
         kept = np.flatnonzero(is_word | (held["count"] > 1))
@@ -109,9 +109,9 @@ def _stored_counts(texts: DataFrame, order: int) -> DataFrame:
         context = pa.array(held["context"].astype(np.int64), mask=is_word)
         yield pa.record_batch({"key": keys[kept].view(np.int64), "count": counts, "context": context})
 
-    buckets = bucket_count(texts.sparkSession, total_bytes(texts, "text") / _BYTES_PER_TOKEN, _BUCKET_RECORDS)
+    sizes = {"dtype": _RECORD, "expected": total_bytes(texts, "text") / _BYTES_PER_TOKEN, "per_bucket": _BUCKET_RECORDS}
     schema = "key bigint, count bigint, context bigint"
-    tables = (exchange(texts, partial(scatter, size), gather, _RECORD, buckets, schema) for size in range(1, order + 1))
+    tables = (exchange(texts, partial(scatter, size), gather, schema, **sizes) for size in range(1, order + 1))
     return reduce(DataFrame.union, [materialize(table, "n-grams") for table in tables])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.sql import named
 from blockreach.llm import arrays
-from blockreach.llm.exchange import bucket_count, exchange
+from blockreach.llm.exchange import exchange
 from blockreach.llm.frames import DOC_KEY, carrying, restored, total_bytes
 from blockreach.llm.interval_tree import Repeats, maximal_repeats
 from blockreach.llm.segments import Segmenter, earliest_copies, group_copies, hash_substrings
@@ -84,7 +84,6 @@ def _find(docs: DataFrame, window: int, waves: int, capacity: int, report: _Repo
     """Run ``report`` on the repeats of every bucket, storing one wave of anchors before starting the next."""
     segmenter, pieces = Segmenter(window), _pieces(docs, window)
     expected = 2 * total_bytes(pieces, "piece") / (segmenter.max_windows + 1)
-    buckets = bucket_count(docs.sparkSession, expected / waves, capacity)
     crowded = _crowded_anchors(pieces, segmenter, capacity)
 
     def scatter(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -97,19 +96,15 @@ def _find(docs: DataFrame, window: int, waves: int, capacity: int, report: _Repo
                 hashes[in_crowd] = arrays.scramble(origins).sum()
             yield segments, hashes
 
-    def gather(arrivals: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        held, limit = next(arrivals), 2 * capacity
-        for segments in arrivals:
-            if len(held) > limit:
-                yield from _scan(held, window, report)
-                held = earliest_copies(held)
-                limit = max(limit, 2 * len(held))
-            held = np.concatenate([held, segments])
-        yield from _scan(held, window, report)
+    def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        held = np.empty(0, segmenter.dtype)
+        for segments in lots:
+            held = np.concatenate([earliest_copies(held), segments]) if len(held) else segments
+            yield from _scan(held, window, report)
 
     def run(wave: int) -> DataFrame:
-        found = exchange(pieces, partial(scatter, wave), gather, segmenter.dtype, buckets, schema)
-        return materialize(found, "repeats")
+        sizes = {"dtype": segmenter.dtype, "expected": expected / waves, "per_bucket": capacity}
+        return materialize(exchange(pieces, partial(scatter, wave), gather, schema, **sizes), "repeats")
 
     return reduce(DataFrame.union, map(run, range(waves)))
 

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from blockreach.llm import queries
+from blockreach.llm import edit_join, queries
 from blockreach.llm.edit_distance import bounded_distance
 from blockreach.llm.edit_join import Tolerance, earlier_neighbours
 from blockreach.llm.line_dedup import deduplicate_lines, drop_repeated_lines
@@ -42,7 +42,8 @@ def test_the_banded_distance_equals_the_full_table(line, edits, limit, seed):
 
 
 @pytest.mark.parametrize("tile_lines, batch_rows", [(1024, 2), (4, 1000)])
-def test_the_join_equals_comparing_all_pairs(spark, settings, tile_lines, batch_rows):
+def test_the_join_equals_comparing_all_pairs(spark, settings, monkeypatch, tile_lines, batch_rows):
+    monkeypatch.setattr(edit_join, "_BUCKET_ENTRIES", batch_rows)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     draw, tolerance = random.Random(0), Tolerance(3, 6)
     originals = [prose(n, 1 + n % 5, "bb") for n in range(20)] + ["posted on 2020-01-01"] * 8 + ["a" * 19]

@@ -6,6 +6,8 @@ pass through untouched, and an empty table stays empty. ``run`` stores each stag
 cluster's shared checkpoint folder, so a lost executor never costs a finished stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from blockreach.llm.importance import resample
 from blockreach.llm.line_dedup import drop_repeated_lines
 from blockreach.llm.queries import SOURCE_WEIGHTS, good_text_labels, read_table
 from blockreach.llm.simhash import drop_near_duplicates
-from blockreach.scratch import materialize
+from blockreach.scratch import discard, discarding_intermediates, materialize
+from blockreach.session import create_session
+from blockreach.sinks.tables import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        superseded, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        discard(superseded)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder for the mixed corpus")
+    options = parser.parse_args()
+    with discarding_intermediates():
+        write_table(run(create_session("corpus-pipeline"), options.tables), options.output)

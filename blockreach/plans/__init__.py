@@ -1,6 +1,7 @@
 """Ready-made queries over a warehouse folder.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store tables or
-files do so in a new folder under ``spark.checkpoint.dir`` and return what they read back. The
+files do so in ``output``, by default a new folder under ``spark.checkpoint.dir``, and return what
+they read back. Given the same folder again they replace it, or go on where they stopped. The
 ``*_sql`` module beside each module states the same results in DuckDB SQL for the tests.
 """

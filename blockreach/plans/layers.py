@@ -9,6 +9,7 @@ from blockreach.jobs.layers import convert_layers, export_states, query_layers,
 from blockreach.operators.coverage import TOTALS, coverage_records, score_summaries
 from blockreach.operators.layers import PUBLISHED_TOTALS, as_records, brand_count, published_names, with_brand_counts
 from blockreach.scratch import new_folder
+from blockreach.sizing import concurrently
 from blockreach.sources.deliveries import STATE_FOLDER
 from blockreach.sources.files import entries_of
 from blockreach.sources.geojson import read_exported_geojson
@@ -43,8 +44,8 @@ def build_coverage_layers(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _export(tables: Warehouse, output: str, extension: str) -> DataFrame:
-    coverage = coverage_records(tables.blocks(), tables.offers(), tables.companies(), tables.rules)
-    return export_states(coverage, output, extension, tables.states, tables.rules)
+    *inputs, states = concurrently(tables.spark, tables.blocks, tables.offers, tables.companies, lambda: tables.states)
+    return export_states(coverage_records(*inputs, tables.rules), output, extension, states, tables.rules)
 
 
 def export_geojson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Splits a hot block or provider in a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streaming jobs keep a key per location or change, which is too much for the heap.
+    # Nesting, rendering and drawing cost far more per byte than a scan, so small shuffles stay spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One folder per state is listed faster than a job can be started for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # The streaming jobs keep a key per change, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

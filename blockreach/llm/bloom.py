@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 
-from blockreach.llm.arrays import hash_pair
+from blockreach.llm.arrays import scramble
 
 # The counts that the filter can hold: 0, 1, 2, 3, 4, 6, 8, 12, 18, 26 and so on.
 STEPS = np.array(sorted({0} | {-(-(3**power) // 2**power) for power in range(100)}), np.int64)
@@ -17,6 +17,11 @@ STEPS = np.array(sorted({0} | {-(-(3**power) // 2**power) for power in range(100
 # With all bits of an entry in one 64-bit block, these make about one probe in a hundred a false positive.
 _BITS_PER_ENTRY, _HASHES = 12, 5
 
+# An odd multiplier for every level, and the sets of bits that an entry can have.
+_RANDOM = scramble(np.arange(1, 1 + (1 << 15), dtype=np.uint64))
+_MULTIPLIERS = _RANDOM[: len(STEPS)] | 1
+_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << (_RANDOM >> 6 * number & 63) for number in range(_HASHES)])
+
 
 def round_down(counts: np.ndarray) -> np.ndarray:
     """The greatest step that does not exceed each count."""
@@ -24,12 +29,9 @@ def round_down(counts: np.ndarray) -> np.ndarray:
 
 
 def _entries(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of (key, level) in filters of the given sizes, and its bits there."""
-    hashes = hash_pair(keys, level)
-    bits = np.zeros_like(hashes)
-    for number in range(_HASHES):
-        bits |= np.uint64(1) << (hashes >> 6 * number & 63)
-    return ((hashes >> 32) * sizes >> 32).view(np.int64), bits
+    """The block of (key, level) in filters of the given sizes, and its bits there. Keys are hashes already."""
+    hashes = keys * _MULTIPLIERS[level]
+    return ((hashes >> 32) * sizes >> 32).view(np.int64), _PATTERNS[(hashes >> 17).view(np.int64) & len(_PATTERNS) - 1]
 
 
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -44,13 +46,12 @@ def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def read(blocks: np.ndarray, bounds: np.ndarray, filters: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The count of each key in its filter, where filter ``i`` is ``blocks[bounds[i]:bounds[i + 1]]``."""
-    levels, sizes = np.zeros(len(keys), np.int64), np.diff(bounds).astype(np.uint64)
-    climbing = np.arange(len(keys))
+    levels, climbing = np.zeros(len(keys), np.int8), np.arange(len(keys))
+    firsts, sizes = bounds[filters], np.diff(bounds).astype(np.uint64)[filters]
     for level in range(1, len(STEPS)):
-        own = filters[climbing]
-        places, bits = _entries(keys[climbing], level, sizes[own])
-        climbing = climbing[blocks[bounds[own] + places] & bits == bits]
-        if not len(climbing):
+        places, bits = _entries(keys, level, sizes)
+        if not len(present := np.flatnonzero(blocks[firsts + places] & bits == bits)):
             break
+        climbing, keys, firsts, sizes = climbing[present], keys[present], firsts[present], sizes[present]
         levels[climbing] = level
     return STEPS[levels]

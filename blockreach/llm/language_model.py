@@ -15,6 +15,7 @@ hashes; the lowest bit tells filter keys (1) from word keys (0).
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from blockreach.llm import arrays, bloom
 from blockreach.llm.exchange import bucket_count, exchange, make_records
 from blockreach.llm.frames import total_bytes
 from blockreach.llm.words import NON_SPACE, batch_chunks, split_words
-from blockreach.scratch import materialize
+from blockreach.scratch import discard, materialize
 
 SHARD_PARTS = ("words", "counts", "blocks")
 
@@ -68,15 +69,28 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[tuple[np.ndarray, np.ndarr
     return grams, arrays.enumerate_groups(np.diff(bounds))[1], bounds
 
 
-def lookup_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What scoring needs for every token, with the tokens' positions and the texts' bounds.
+class Lookups(NamedTuple):
+    """The distinct n-gram ``keys`` of some texts, with their tokens' ``positions`` and the texts' ``bounds``.
 
-    The rows are the keys of the n-grams of order 1 and up that end at the token, and then those of
-    the totals of all but the longest.
+    ``slots`` points into the keys. It has a row per order and a column per token that ends an n-gram.
     """
-    grams, position, bounds = _grams(texts, order)
-    keys = [_gram_keys(*gram) for gram in grams]
-    return np.stack(keys + [key ^ _TOTAL_MARK | 1 for key in keys[:-1]]), position, bounds
+
+    keys: np.ndarray
+    slots: np.ndarray
+    positions: np.ndarray
+    bounds: np.ndarray
+
+
+def plan_lookups(texts: pa.Array, order: int) -> Lookups:
+    """What scoring some texts has to ask the model."""
+    grams, positions, bounds = _grams(texts, order)
+    slots, keys = zip(*(pd.factorize(_gram_keys(*gram)) for gram in grams))
+    return Lookups(np.concatenate(keys), slots + arrays.bounds_of([*map(len, keys)])[:-1, None], positions, bounds)
+
+
+def total_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys under which the totals of contexts lie, in the same shards as the contexts themselves."""
+    return keys ^ _TOTAL_MARK | 1
 
 
 def _add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,8 +101,8 @@ def _add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return records.take(example), keys, np.bincount(gram, records["count"]).astype(np.int64)
 
 
-def _stored_counts(texts: DataFrame, order: int) -> DataFrame:
-    """The ``count`` to store for each ``key``, and the key of an n-gram's ``context``."""
+def _stored_counts(texts: DataFrame, order: int) -> list[DataFrame]:
+    """For each order, the ``count`` to store for each ``key``, and the key of an n-gram's ``context``."""
 
     def scatter(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in batch_chunks(batches, "text", 2 << 20):
@@ -112,7 +126,7 @@ def _stored_counts(texts: DataFrame, order: int) -> DataFrame:
     sizes = {"dtype": _RECORD, "expected": total_bytes(texts, "text") / _BYTES_PER_TOKEN, "per_bucket": _BUCKET_RECORDS}
     schema = "key bigint, count bigint, context bigint"
     tables = (exchange(texts, partial(scatter, size), gather, schema, **sizes) for size in range(1, order + 1))
-    return reduce(DataFrame.union, [materialize(table, "n-grams") for table in tables])
+    return [materialize(table, "n-grams") for table in tables]
 
 
 def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
@@ -121,10 +135,11 @@ def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
     text. Orders are counted one after the other, and each chunk of text is summed before the shuffle.
     """
-    spark, counts = docs.sparkSession, _stored_counts(docs.select("text"), order)
+    by_order = _stored_counts(docs.select("text"), order)
+    counts = reduce(DataFrame.union, by_order)
     sums = "count(*)", "count_if(context IS NULL)", "nvl(sum(count) FILTER (WHERE context IS NULL), 0)"
     entry_count, vocabulary, tokens = counts.selectExpr(*sums).first()
-    shard_count = bucket_count(spark, entry_count, _SHARD_ENTRIES)
+    shard_count = bucket_count(docs.sparkSession, entry_count, _SHARD_ENTRIES)
 
     def build_shard(entries: pa.Table) -> pa.Table:
         keys, values = entries["key"].to_numpy().view(np.uint64), entries["count"].to_numpy()
@@ -138,5 +153,6 @@ def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     sharded = entries.withColumns(computed(shard=f"shiftright(shiftrightunsigned(key, 32) * {shard_count}, 32)"))
     schema = "shard bigint, words binary, counts binary, blocks binary"
     shards = materialize(sharded.groupBy("shard").applyInArrow(build_shard, schema), "language-model")
+    discard(*by_order)
     size = 16 * vocabulary + total_bytes(shards, "blocks")
     return LanguageModel(shards, shard_count, order, tokens, vocabulary, size)

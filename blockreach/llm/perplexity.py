@@ -2,23 +2,25 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from blockreach.functions.sql import computed, named
+from blockreach.functions.sql import named
 from blockreach.llm import arrays, bloom
 from blockreach.llm.frames import restored
-from blockreach.llm.language_model import SHARD_PARTS, LanguageModel, lookup_keys
+from blockreach.llm.language_model import SHARD_PARTS, LanguageModel, Lookups, plan_lookups, total_keys
 from blockreach.llm.words import chunks, text_function
-from blockreach.scratch import materialize_counted
+from blockreach.scratch import discard, materialize, materialize_counted
 
 BROADCAST_BYTES = 192 << 20
-GROUP_BYTES = 32 << 20
+
+_FETCH_BYTES = 32 << 20
+_WAVES = 4
 
 # Added to the count of every word, and of one more that stands for all unknown words.
 _WORD_PRIOR = 0.1
@@ -27,7 +29,7 @@ _WORD_PRIOR = 0.1
 _MIN_BACKOFF = 0.1
 
 # So many bundles of documents together ask about as much as a task can comfortably answer.
-_BUNDLES_PER_TASK = 8
+_BUNDLES_PER_TASK = 5
 
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _SCORE_TYPE = "struct<" + ", ".join(map(": ".join, _SCORES.items())) + ">"
@@ -53,36 +55,39 @@ def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
 
 
 def _look_up(shards: _Shards, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of each key, given the place of its shard among those loaded."""
+    """A row with the count of each key and one with its total, given the place of its shard among those loaded."""
     words, word_counts, blocks, bounds = shards
-    counts, in_filter = np.zeros(len(keys), np.int64), keys & 1 == 1
-    counts[in_filter] = bloom.read(blocks, bounds, shard[in_filter], keys[in_filter])
+    answers, in_filter = np.zeros((2, len(keys)), np.int64), keys & 1 == 1
+    answers[0, in_filter] = bloom.read(blocks, bounds, shard[in_filter], keys[in_filter])
     asked = np.flatnonzero(~in_filter)
     asked = asked[np.argsort(keys[asked])]
     known, places = arrays.find_sorted(words, keys[asked])
-    counts[asked[known]] = word_counts[places]
-    return counts
+    answers[0, asked[known]] = word_counts[places]
+    repeated = np.flatnonzero(answers[0] + in_filter > 1)
+    answers[1, repeated] = bloom.read(blocks, bounds, shard[repeated], total_keys(keys[repeated]))
+    return answers
 
 
-def _scores(counts: np.ndarray, position: np.ndarray, bounds: np.ndarray, word_total: float) -> pa.Array:
-    """Each text's scores from the counts of its ``lookup_keys``.
+def _scores(lookups: Lookups, answers: np.ndarray, word_total: float) -> pa.Array:
+    """Each text's scores from the answers to its lookups.
 
     No n-gram is more frequent than its two shorter parts, which rules out most false positives.
     """
-    order, shorter = (len(counts) + 1) // 2, counts[0]
+    counts, totals = answers[0][lookups.slots], answers[1][lookups.slots[:-1]]
+    shorter = counts[0]
     probability = base = (shorter + _WORD_PRIOR) / word_total
-    for size in range(2, order + 1):
+    for history, (stored, total) in enumerate(zip(counts[1:], totals)):
         context = np.roll(shorter, 1)
-        total = np.roll(counts[order + size - 2], 1) * ((context > 1) & (position >= size - 2))
-        stored = np.minimum(np.minimum(counts[size - 1], total), np.maximum(shorter - 1, 0))
+        total = np.roll(total, 1) * ((context > 1) & (lookups.positions >= history))
+        stored = np.minimum(np.minimum(stored, total), np.maximum(shorter - 1, 0))
         context = np.maximum(np.maximum(context, 1), total / (1 - _MIN_BACKOFF))
         probability = (stored + (context - total) * probability) / context
         shorter = stored + (stored > 0)
     return arrays.structs(
-        n_tokens=np.diff(bounds),
-        n_known=arrays.sum_groups((counts[0] > 0).astype(np.int64), bounds),
-        base_score=arrays.sum_groups(np.log10(base), bounds),
-        score=arrays.sum_groups(np.log10(probability), bounds),
+        n_tokens=np.diff(lookups.bounds),
+        n_known=arrays.sum_groups((counts[0] > 0).astype(np.int64), lookups.bounds),
+        base_score=arrays.sum_groups(np.log10(base), lookups.bounds),
+        score=arrays.sum_groups(np.log10(probability), lookups.bounds),
     )
 
 
@@ -90,86 +95,91 @@ def _with_scores(rows: DataFrame, scores: Column) -> DataFrame:
     return restored(rows, **{name: scores[name] for name in _SCORES})
 
 
-def _score_by_broadcast(docs: DataFrame, model: LanguageModel, group_size: int, word_total: float) -> DataFrame:
+def _score_by_broadcast(docs: DataFrame, model: LanguageModel, word_total: float) -> DataFrame:
     order, shard_count = model.order, model.shard_count
-    groups = (F.col("shard").between(first, first + group_size - 1) for first in range(0, shard_count, group_size))
-    tables = (model.shards.where(group).toArrow() for group in groups)
+    fetches = math.ceil(model.size_bytes / _FETCH_BYTES)
+    tables = (model.shards.where(f"shard % {fetches} = {fetch}").toArrow() for fetch in range(fetches))
     shards = docs.sparkSession.sparkContext.broadcast(_load(tables, range(shard_count)))
 
     def score(texts: pa.Array) -> pa.Array:
-        keys, position, bounds = lookup_keys(texts, order)
-        slots, distinct = pd.factorize(keys.ravel())
-        counts = _look_up(shards.value, _shard_of(distinct, shard_count), distinct)
-        return _scores(counts[slots].reshape(keys.shape), position, bounds, word_total)
+        lookups = plan_lookups(texts, order)
+        return _scores(lookups, _look_up(shards.value, _shard_of(lookups.keys, shard_count), lookups.keys), word_total)
 
     return _with_scores(docs, text_function(score, _SCORE_TYPE, 1 << 19)("document.text"))
 
 
-def _score_by_shuffle(docs: DataFrame, model: LanguageModel, group_size: int, word_total: float) -> DataFrame:
-    """Bundles of documents send their distinct keys to groups of shards and get the counts back."""
+def _replies(bundles: DataFrame, bundle_count: int, model: LanguageModel) -> DataFrame:
+    """For each ``bundle``, the ``answers`` of one shard after the other to its sorted distinct keys."""
     order, shard_count = model.order, model.shard_count
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle, texts in (row for batch in batches for row in zip(*batch.columns)):
+            keys = arrays.sorted_distinct(plan_lookups(texts.values, order).keys)
+            shards = _shard_of(keys, shard_count)
+            bounds = arrays.run_bounds(shards)
+            columns = [pa.repeat(bundle, len(bounds) - 1), shards[bounds[:-1]], arrays.packed(keys, bounds)]
+            yield pa.record_batch(columns, ["bundle", "shard", "keys"])
+
+    def answer(group: tuple, requests: pa.Table, stored: pa.Table) -> pa.Table:
+        shard, asked = group[0].as_py(), requests["keys"].to_pylist()
+        keys = np.frombuffer(b"".join(asked), np.uint64)
+        answers = _look_up(_load([stored], range(shard, shard + 1)), np.zeros(len(keys), np.int8), keys)
+        packed = arrays.packed(answers.T, arrays.bounds_of([*map(len, asked)]) // keys.itemsize)
+        return requests.select(["bundle", "shard"]).append_column("answers", packed)
+
+    salts = max(math.ceil(bundle_count / _BUNDLES_PER_TASK / shard_count), 1)
+    requests = bundles.select("bundle", "documents.text").mapInArrow(ask, "bundle bigint, shard bigint, keys binary")
+    shards = model.shards.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    return (
+        requests.selectExpr("*", f"pmod(hash(bundle), {salts}) AS salt")
+        .groupBy("shard", "salt")
+        .cogroup(shards.groupBy("shard", "salt"))
+        .applyInArrow(answer, "bundle bigint, shard bigint, answers binary")
+        .groupBy("bundle")
+        .agg(*named(answers="sort_array(collect_list(struct(shard, answers))).answers"))
+    )
+
+
+def _score_by_shuffle(docs: DataFrame, model: LanguageModel, word_total: float) -> DataFrame:
+    """Documents are stored in bundles of even size, which send their keys to the shards, a wave at a time."""
+    order = model.order
+
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents in (batch["document"] for batch in batches):
             bounds = [0, *(rows.stop for rows in chunks(documents.field("text")))]
             yield pa.record_batch({"documents": pa.ListArray.from_arrays(bounds, documents)})
 
-    def ask(bundles: pa.Array) -> pa.Array:
-        requests = []
-        for texts in bundles:
-            keys = arrays.sorted_distinct(lookup_keys(texts.values, order)[0].ravel())
-            groups = _shard_of(keys, shard_count) // group_size
-            starts = arrays.run_bounds(groups)[:-1]
-            requests.append([*zip(groups[starts], map(np.ndarray.tobytes, np.split(keys, starts[1:])))])
-        return pa.array(requests, pa.list_(pa.struct({"group": pa.int64(), "keys": pa.binary()})))
-
-    def answer(requests: pa.Table, rows: pa.Table) -> pa.Table:
-        first = requests["group"][0].as_py() * group_size if len(requests) else rows["shard"].to_numpy().min()
-        shards = _load([rows], range(first, first + group_size))
-        asked = (np.frombuffer(keys, np.uint64) for keys in requests["keys"].to_pylist())
-        counts = [_look_up(shards, _shard_of(keys, shard_count) - first, keys).tobytes() for keys in asked]
-        return requests.select(["bundle", "group"]).append_column("counts", pa.array(counts, pa.binary()))
-
-    def score(bundles: pa.Array, replies: pa.Array) -> pa.Array:
-        scores = []
-        for texts, reply in zip(bundles, replies):
-            keys, position, bounds = lookup_keys(texts.values, order)
-            counts = np.frombuffer(b"".join(reply.as_py()), np.int64)[pd.factorize(keys.ravel(), sort=True)[0]]
-            scores.append(_scores(counts.reshape(keys.shape), position, bounds, word_total))
-        return pa.ListArray.from_arrays(arrays.bounds_of([*map(len, scores)]), pa.concat_arrays(scores))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, reply in (row for batch in batches for row in zip(batch["documents"], batch["answers"])):
+            lookups = plan_lookups(documents.values.field("text"), order)
+            by_key = np.frombuffer(b"".join(reply.as_py()), np.int64).reshape(-1, 2)
+            answers = by_key.take(np.unique(lookups.keys, return_inverse=True)[1], 0).T
+            yield pa.record_batch({"document": documents.values, "scores": _scores(lookups, answers, word_total)})
+
+    def scored(wave: int) -> DataFrame:
+        own = bundles.where(f"pmod(xxhash64(bundle), {_WAVES}) = {wave}")
+        answered = own.join(_replies(own, math.ceil(bundle_count / _WAVES), model), "bundle")
+        schema = StructType([*docs.schema]).add("scores", StructType.fromDDL(_SCORE_TYPE)).toNullable()
+        return materialize(answered.mapInArrow(score, schema), "scores")
 
     bundles = docs.mapInArrow(bundle, StructType().add("documents", ArrayType(docs.schema["document"].dataType)))
     numbered = bundles.withColumn("bundle", F.monotonically_increasing_id())
     bundles, bundle_count = materialize_counted(numbered, "bundles")
-    salts = max(math.ceil(bundle_count / _BUNDLES_PER_TASK / math.ceil(shard_count / group_size)), 1)
-    asking = F.arrow_udf(ask, "array<struct<group: bigint, keys: binary>>")("documents.text")
-    requests = bundles.select("bundle", F.inline(asking)).withColumns(computed(salt=f"pmod(hash(bundle), {salts})"))
-    shards = model.shards.selectExpr("*", f"shard DIV {group_size} AS group", f"explode(sequence(0, {salts - 1})) salt")
-    replies = (
-        requests.groupBy("group", "salt")
-        .cogroup(shards.groupBy("group", "salt"))
-        .applyInArrow(answer, "bundle bigint, group bigint, counts binary")
-        .groupBy("bundle")
-        .agg(*named(replies="sort_array(collect_list(struct(group, counts))).counts"))
-    )
-    scores = F.arrow_udf(score, f"array<{_SCORE_TYPE}>")("documents.text", "replies")
-    scored = bundles.join(replies, "bundle").select(F.col("documents").alias("document"), scores.alias("scores"))
-    return _with_scores(scored.select(F.inline(F.arrays_zip("document", "scores"))), F.col("scores"))
+    results = reduce(DataFrame.union, map(scored, range(_WAVES)))
+    discard(bundles)
+    return _with_scores(results, F.col("scores"))
 
 
-def score_documents(
-    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES, group_bytes: int = GROUP_BYTES
-) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Add each text's log10 probability under the model as ``score``; its perplexity is ``10 ** (-score / n_tokens)``.
 
     Also adds ``n_tokens`` (with the end token, so 1 for a null or empty text), the ``n_known`` of
     them that occur in training, and ``base_score``, the log10 probability under the word counts
     alone. A model trained on nothing gives every text the score 0.
 
-    A model of up to ``broadcast_bytes`` is broadcast and needs no shuffle. A larger one stays on the
-    executors in groups of ``group_bytes``, and the probes travel to it. The results are the same.
+    A model of up to ``broadcast_bytes`` is broadcast and needs no shuffle. A larger one stays in its
+    shards, and the probes travel to them. The results are the same.
     """
-    group_size = max(min(model.shard_count * group_bytes // max(model.size_bytes, 1), model.shard_count), 1)
     word_total = model.tokens + _WORD_PRIOR * (model.vocabulary + 1)
     scorer = _score_by_broadcast if model.size_bytes <= broadcast_bytes else _score_by_shuffle
-    return scorer(docs.selectExpr("struct(*) AS document"), model, group_size, word_total)
+    return scorer(docs.selectExpr("struct(*) AS document"), model, word_total)

@@ -62,7 +62,7 @@ def test_odd_rows_whether_the_model_is_broadcast_or_not(odd_docs, odd_rows):
     scored = score_documents(odd_docs, model)
     assert_same_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), word_model(training, odd_rows))
     assert all(-math.inf < row.score < 0 for row in scored.select("score").collect())
-    assert_same_rows(score_documents(odd_docs, model, broadcast_bytes=0, group_bytes=model.size_bytes // 5), scored)
+    assert_same_rows(score_documents(odd_docs, model, broadcast_bytes=0), scored)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])

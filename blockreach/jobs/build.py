@@ -6,16 +6,17 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blockreach.functions.sql import computed, lookup, named, one_of
+from blockreach.functions.sql import computed, literal, lookup, named, one_of
 from blockreach.jobs.layers import WRITERS
-from blockreach.jobs.offers import take_in
+from blockreach.jobs.offers import Intake, take_in
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.coverage import coverage_records
 from blockreach.operators.layers import as_features
 from blockreach.operators.offers import InvalidOfferError, score
 from blockreach.operators.summaries import summarize_blocks
-from blockreach.scratch import discard, materialize, materialize_lookup, new_folder
+from blockreach.scratch import discard, materialize, materialize_lookup, new_folder, temporary_folder
 from blockreach.sinks.files import files_below
 from blockreach.sinks.tables import write_report, write_table
 from blockreach.sizing import concurrently
@@ -64,27 +65,28 @@ def _check_inputs(files: DataFrame, inspected: DataFrame, states: Sequence[State
 
 
 def _unless_skipped(rows: DataFrame, skipped: DataFrame) -> DataFrame:
-    whole_bases = skipped.where(one_of("state_abbr", [ALL_STATES]))
-    return rows.join(whole_bases, "base_folder", "left_anti").join(skipped, list(STATE_FOLDER), "left_anti")
+    folders = skipped.select(*STATE_FOLDER).toDF("skipped_base", "skipped_state")
+    is_skipped = f"skipped_base = base_folder AND skipped_state IN (state_abbr, {literal(ALL_STATES)})"
+    return rows.join(folders, F.expr(is_skipped), "left_anti")
 
 
-def _load(
-    inspected: DataFrame, skipped: DataFrame, reports: str, rules: ServiceRules
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The scored offers, stored quarantine and holding companies of the folders that are not skipped."""
-
-    def load_offers() -> tuple[DataFrame, DataFrame]:
-        intake = take_in(_unless_skipped(inspected.where(is_kind(AVAILABILITY)), skipped), rules)
-        return score(intake.offers, rules), write_report(intake.quarantine, f"{reports}/quarantine", "invalid rows")
-
-    def load_companies() -> DataFrame:
+def _load(files: DataFrame, reports: str, rules: ServiceRules) -> tuple[DataFrame, Intake, DataFrame]:
+    """A manifest's inspected CSV files, the rows of its availability files, and its holding companies."""
+    with temporary_folder(files.sparkSession, "inflated") as folder:
+        inspected = inspect_files(selected(files, AVAILABILITY, PROVIDER_LIST), folder)
         lists = inspected.where(is_kind(PROVIDER_LIST))
         unreadable = lists.where(f"NOT {IS_READABLE}").select("base_folder", "file_path", "status")
-        write_report(unreadable, f"{reports}/bad_provider_lists", "unreadable provider lists")
-        return materialize_lookup(read_holding_companies(lists), "companies")
+        intake, companies, _ = concurrently(
+            files.sparkSession,
+            lambda: take_in(inspected.where(is_kind(AVAILABILITY)), rules),
+            lambda: materialize_lookup(read_holding_companies(lists), "companies"),
+            lambda: write_report(unreadable, f"{reports}/bad_provider_lists", "unreadable provider lists"),
+        )
+    return inspected, intake, companies
+
 
-    (offers, quarantine), companies = concurrently(inspected.sparkSession, load_offers, load_companies)
-    return offers, quarantine, companies
+def _quarantine(intake: Intake, skipped: DataFrame, reports: str) -> DataFrame:
+    return write_report(_unless_skipped(intake.quarantine, skipped), f"{reports}/quarantine", "invalid rows")
 
 
 def summarize_files(
@@ -96,12 +98,11 @@ def summarize_files(
     their summaries would look complete but not be.
     """
     files = materialize(manifest(listing, known_states, rules), "manifest")
-    inspected = inspect_files(selected(files, AVAILABILITY, PROVIDER_LIST))
+    inspected, intake, companies = _load(files, output, rules)
     problems = _check_inputs(files, inspected, known_states, PROVIDER_LIST)
     skipped = write_report(problems, f"{output}/skipped", "reasons to skip a folder")
-    offers, quarantine, companies = _load(inspected, skipped, output, rules)
-    summaries = summarize_blocks(offers, companies, rules, STATE_FOLDER)
-    return Build(write_table(summaries, f"{output}/summaries"), skipped, quarantine)
+    summaries = summarize_blocks(score(_unless_skipped(intake.offers, skipped), rules), companies, rules, STATE_FOLDER)
+    return Build(write_table(summaries, f"{output}/summaries"), skipped, _quarantine(intake, skipped, output))
 
 
 def _write_layers(
@@ -164,8 +165,8 @@ def build_layers(
     reports = reports or _report_folder(spark, output)
     files = materialize(manifest(list_files(spark, base_folders), chosen, rules, list_ordering), "manifest")
     block_files = selected(files, BLOCKS).select(*STATE_FOLDER, "file_path", "uri")
-    inspected, (blocks, damaged) = concurrently(
-        spark, lambda: inspect_files(selected(files, AVAILABILITY, PROVIDER_LIST)), lambda: read_blocks(block_files)
+    (inspected, intake, companies), (blocks, damaged) = concurrently(
+        spark, lambda: _load(files, reports, rules), lambda: read_blocks(block_files)
     )
 
     # A base folder without any file has no row in the manifest, yet lacks every input.
@@ -176,13 +177,15 @@ def build_layers(
     skipped = write_report(problems, f"{reports}/skipped", "reasons to skip a state")
     if strict and (problem := skipped.first()):
         raise IncompleteInputError(f"Cannot build every selected state: {problem.asDict()}")
-    offers, quarantine, companies = _load(inspected, skipped, reports, rules)
+
+    def render() -> DataFrame:
+        census = _unless_skipped(blocks, skipped).drop("file_path", "uri", *RING_COUNTS)
+        coverage = coverage_records(census, score(intake.offers, rules), companies, rules, STATE_FOLDER)
+        return materialize(as_features(coverage, STATE_FOLDER, rules, joined_ids), "features")
+
+    quarantine, features = concurrently(spark, lambda: _quarantine(intake, skipped, reports), render)
     if strict and (row := quarantine.first()):
         raise InvalidOfferError(f"Invalid {row.reasons} in {row.file_path}: {row.raw_text}")
-
-    blocks = _unless_skipped(blocks, skipped).drop("file_path", "uri", *RING_COUNTS)
-    coverage = coverage_records(blocks, offers, companies, rules, STATE_FOLDER)
-    features = materialize(as_features(coverage, STATE_FOLDER, rules, joined_ids), "features")
     write = partial(_write_layers, features, _unless_skipped(block_files, skipped), chosen, output, flat)
     written = concurrently(spark, *[partial(write, extension) for extension in WRITERS])
     discard(features)

@@ -10,7 +10,7 @@ from blockreach.functions.geoid import STATE, filed_in_states
 from blockreach.functions.sql import computed, lookup, named
 from blockreach.model import DEFAULT_RULES, ServiceRules
 from blockreach.operators.offers import CHECKED_COLUMNS, invalid_rows, is_valid, normalize, require_valid
-from blockreach.scratch import materialize
+from blockreach.scratch import materialize, temporary_folder
 from blockreach.sinks.tables import write_folders, write_report, write_table
 from blockreach.sizing import concurrently
 from blockreach.sources.availability_files import IS_ACCEPTED, count_data_rows, read_availability
@@ -104,7 +104,8 @@ def ingest_files(
     the number of ``copies`` that its files had.
     """
     files = classify(listing, known_states, rules).where(is_kind(AVAILABILITY))
-    intake = take_in(inspect_files(files), rules)
+    with temporary_folder(listing.sparkSession, "inflated") as folder:
+        intake = take_in(inspect_files(files, folder), rules)
     offers = intake.offers.drop("file_path")
     distinct = offers.groupBy(*offers.columns).agg(F.count("*").alias("copies"))
     stored = concurrently(

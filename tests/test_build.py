@@ -181,3 +181,11 @@ def test_a_strict_build_fails_before_writing_any_layer(spark, tmp_path, states,
     with pytest.raises(error):
         build_layers(spark, [_delivery(tmp_path)], states, strict=True)
     assert not list(tmp_path.rglob("*_BB.*"))
+
+
+def test_the_flat_layout_has_state_folders_straight_in_the_output(spark, tmp_path):
+    base = _delivery(tmp_path)
+    assert main(["build", base, "--states", "RI", "--output", f"{tmp_path}/out", "--flat"]) == 0
+    assert len(_features(tmp_path / "out" / LAYER)) == 2
+    with pytest.raises(ValueError, match="only one base folder"):
+        build_layers(spark, [base, f"{tmp_path}/out"], flat=True)

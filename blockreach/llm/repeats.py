@@ -181,6 +181,6 @@ def remove_repeats(
     """
     report = partial(_later_spans, Segmenter(min_length).max_windows)
     spans = _find(docs, min_length, waves, bucket_segments, report, "doc_id bigint, digest bigint, span bigint")
-    spans = spans.groupBy(*named(doc_key="struct(doc_id, digest)")).agg(*named(spans="sort_array(collect_set(span))"))
+    spans = spans.groupBy(*named(doc_key="struct(doc_id, digest)")).agg(*named(spans="sort_array(collect_list(span))"))
     cut = F.arrow_udf(_cut_out, "kept binary, removed array<struct<start: int, end: int>>")("document.text", "spans")
     return restored(carrying(docs).join(spans, "doc_key", "left"), kept=cut["kept"], removed=cut["removed"])

@@ -89,6 +89,11 @@ def test_odd_rows(spark, odd_docs, odd_rows):
     assert_same_rows(outcome(remove_repeats(docs)), brute_force(odd_rows + across_pieces))
 
 
+def test_a_long_periodic_copy_is_removed_whole(spark):
+    result = remove_repeats(documents(spark, [(1, "word " * 400_000), (2, "word " * 400_000)]), waves=1)
+    assert_same_rows(outcome(result), [(1, b"word " * 400_000, []), (2, b"", [(0, 2_000_000)])])
+
+
 def test_empty_table(no_docs):
     assert remove_repeats(no_docs).collect() == []
 

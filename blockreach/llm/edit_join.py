@@ -25,7 +25,7 @@ from blockreach.llm.frames import join_skewed
 from blockreach.llm.words import batch_chunks, chunks, text_bytes, text_function
 from blockreach.scratch import materialize, materialize_lookup
 
-TILE_LINES = 1024
+TILE_LINES = 4096
 
 _TILE_BYTES = 4 << 20
 _BUCKET_ENTRIES = 1_000_000
@@ -189,6 +189,8 @@ def earlier_neighbours(
     at its earliest. Returns ``line``, the place of its ``neighbour`` and their ``distance`` in
     characters. ``line_count``, roughly the number of rows, and ``tile_lines`` only size the work.
     Only lines that share a key are shuffled as text, and each leaves a tile with one link at most.
+    The work is quadratic in the number of different lines that have a segment and nearly their length
+    in common, as lines from one template do, but it is spread over tiles of bounded size.
     """
     hashed = lines.where(f"octet_length(line) >= {tolerance.chars_per_edit}")
     hashed = hashed.select("line", "place").withColumns(computed(line_hash="xxhash64(line)"))

@@ -23,7 +23,7 @@ class Ranges(NamedTuple):
 def build(symbols: np.ndarray) -> np.ndarray:
     """The positions of all symbols but barriers, in the order of their suffixes.
 
-    Each round doubles the length compared and sorts only the suffixes that are still tied (Larsson
+    Each pass doubles the length compared and sorts only the suffixes that are still tied (Larsson
     and Sadakane, "Faster suffix sorting", 2007).
     """
     size = len(symbols)

@@ -18,7 +18,7 @@ def size(text: str | None) -> int:
 
 
 def reshared_targets(sizes: dict) -> dict:
-    """Targets by capping and sharing out the excess, round after round."""
+    """Targets by capping and sharing out the excess, again and again."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = {name: WEIGHTS[rank % 3] for rank, name in enumerate(names)}, {}
     while True:

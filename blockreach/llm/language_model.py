@@ -151,6 +151,8 @@ def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     totals = counts.where("context IS NOT NULL").groupBy("context").agg(*named(count="sum(count)"))
     entries = counts.select("key", "count").union(totals.selectExpr(f"(context ^ {_TOTAL_MARK}) | 1", "count"))
     sharded = entries.withColumns(computed(shard=f"shiftright(shiftrightunsigned(key, 32) * {shard_count}, 32)"))
+    # A filter entry with the count 0 takes no room, but gives even an empty shard its row.
+    sharded = sharded.union(docs.sparkSession.range(shard_count).selectExpr("1L", "0L", "id"))
     schema = "shard bigint, words binary, counts binary, blocks binary"
     shards = materialize(sharded.groupBy("shard").applyInArrow(build_shard, schema), "language-model")
     discard(*by_order)

@@ -1,25 +1,28 @@
 """Scoring documents with a Bloom-filter language model."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from blockreach.filesystem import open_output, read_bytes
 from blockreach.functions.sql import named
 from blockreach.llm import arrays, bloom
 from blockreach.llm.frames import restored
 from blockreach.llm.language_model import SHARD_PARTS, LanguageModel, Lookups, plan_lookups, total_keys
-from blockreach.llm.words import chunks, text_function
-from blockreach.scratch import discard, materialize, materialize_counted
+from blockreach.llm.words import chunks
+from blockreach.scratch import discard, materialize, materialize_counted, new_folder
+from blockreach.sinks.files import assemble_files, files_below, in_file_order
 
-BROADCAST_BYTES = 192 << 20
+BROADCAST_BYTES = 2 << 30
 
-_FETCH_BYTES = 32 << 20
 _WAVES = 4
 
 # Added to the count of every word, and of one more that stands for all unknown words.
@@ -34,22 +37,10 @@ _BUNDLES_PER_TASK = 5
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _SCORE_TYPE = "struct<" + ", ".join(map(": ".join, _SCORES.items())) + ">"
 
-# Consecutive shards in memory: sorted word keys, their counts, filter blocks, and each shard's bounds in those.
+# Consecutive shards: their sorted word keys, the words' counts, filter blocks, and each shard's bounds in those.
 type _Shards = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _load(tables: Iterable[pa.Table], numbers: range) -> _Shards:
-    """The shards of the given numbers. One without entries has no row."""
-    words, counts = [np.zeros(0, np.uint64)] * len(numbers), [np.zeros(0, np.uint8)] * len(numbers)
-    blocks = [np.zeros(1, np.uint64)] * len(numbers)
-    for table in tables:
-        for row in table.to_pylist():
-            at = row["shard"] - numbers.start
-            words[at], wide, blocks[at] = (np.frombuffer(row[part], np.uint64) for part in SHARD_PARTS)
-            counts[at] = wide.astype(np.min_scalar_type(wide.max(initial=0)))
-    return np.concatenate(words), np.concatenate(counts), np.concatenate(blocks), arrays.bounds_of([*map(len, blocks)])
-
-
 def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return ((keys >> 32) * shard_count >> 32).view(np.int64)
 
@@ -95,17 +86,42 @@ def _with_scores(rows: DataFrame, scores: Column) -> DataFrame:
     return restored(rows, **{name: scores[name] for name in _SCORES})
 
 
+def _broadcast_file(model: LanguageModel) -> str:
+    """Send every executor one file with all words, then all counts, then all blocks, and return its name.
+
+    Unlike a broadcast variable, which each Python worker would unpickle for itself, a file is mapped
+    into memory once per machine, and never lies on any heap.
+    """
+    spark, name = model.shards.sparkSession, f"language-model-{uuid4().hex}"
+
+    def encode(rows: pa.RecordBatch) -> tuple[bytes, None]:
+        return b"".join(rows["data"].to_pylist()), None
+
+    def join(_name: str, uri: str, parts: Sequence[dict]) -> None:
+        with open_output(uri) as whole:
+            for part in parts:
+                whole.write(read_bytes(part["uri"]))
+
+    pieces = model.shards.selectExpr("shard", f"posexplode(array({', '.join(SHARD_PARTS)})) AS (part, data)")
+    pieces = pieces.selectExpr(f"'{name}' AS file_path", f"part * {model.shard_count} + shard AS position", "data")
+    file = files_below(new_folder(spark, "language-model"), spark.createDataFrame(pa.table({"file_path": [name]})))
+    spark.sparkContext.addFile(assemble_files(in_file_order(pieces), file, encode, join).first().uri)
+    return name
+
+
 def _score_by_broadcast(docs: DataFrame, model: LanguageModel, word_total: float) -> DataFrame:
-    order, shard_count = model.order, model.shard_count
-    fetches = math.ceil(model.size_bytes / _FETCH_BYTES)
-    tables = (model.shards.where(f"shard % {fetches} = {fetch}").toArrow() for fetch in range(fetches))
-    shards = docs.sparkSession.sparkContext.broadcast(_load(tables, range(shard_count)))
+    order, shard_count, vocabulary, name = model.order, model.shard_count, model.vocabulary, _broadcast_file(model)
+    sizes = sorted(model.shards.selectExpr("shard", "length(blocks) DIV 8").collect())
+    bounds = arrays.bounds_of([size for _, size in sizes])
 
-    def score(texts: pa.Array) -> pa.Array:
-        lookups = plan_lookups(texts, order)
-        return _scores(lookups, _look_up(shards.value, _shard_of(lookups.keys, shard_count), lookups.keys), word_total)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        mapped = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
+        shards = *np.split(mapped, [vocabulary, 2 * vocabulary]), bounds
+        for texts in (batch[rows] for batch in batches for rows in chunks(batch, 1 << 19)):
+            lookups = plan_lookups(texts, order)
+            yield _scores(lookups, _look_up(shards, _shard_of(lookups.keys, shard_count), lookups.keys), word_total)
 
-    return _with_scores(docs, text_function(score, _SCORE_TYPE, 1 << 19)("document.text"))
+    return _with_scores(docs, F.arrow_udf(score, _SCORE_TYPE)("document.text"))
 
 
 def _replies(bundles: DataFrame, bundle_count: int, model: LanguageModel) -> DataFrame:
@@ -120,10 +136,11 @@ def _replies(bundles: DataFrame, bundle_count: int, model: LanguageModel) -> Dat
             columns = [pa.repeat(bundle, len(bounds) - 1), shards[bounds[:-1]], arrays.packed(keys, bounds)]
             yield pa.record_batch(columns, ["bundle", "shard", "keys"])
 
-    def answer(group: tuple, requests: pa.Table, stored: pa.Table) -> pa.Table:
-        shard, asked = group[0].as_py(), requests["keys"].to_pylist()
+    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+        asked = requests["keys"].to_pylist()
         keys = np.frombuffer(b"".join(asked), np.uint64)
-        answers = _look_up(_load([stored], range(shard, shard + 1)), np.zeros(len(keys), np.int8), keys)
+        words, counts, blocks = (np.frombuffer(stored[part][0].as_py(), np.uint64) for part in SHARD_PARTS)
+        answers = _look_up((words, counts, blocks, np.array([0, len(blocks)])), np.zeros(len(keys), np.int8), keys)
         packed = arrays.packed(answers.T, arrays.bounds_of([*map(len, asked)]) // keys.itemsize)
         return requests.select(["bundle", "shard"]).append_column("answers", packed)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 GOLDEN, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 # Entry n keeps the first n bytes of a little-endian 64-bit number.
-FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -22,6 +22,21 @@ def hash_pair(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return scramble(first * GOLDEN + second)
 
 
+def scale_down(hashes: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Map hashes to numbers below ``sizes``, keeping their order."""
+    return (((hashes >> 32) * sizes) >> 32).view(np.int64)
+
+
+def pack_pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Pairs of 32-bit numbers as single ones, which sort much faster."""
+    return (high.astype(np.int64, copy=False) << 32) | low
+
+
+def unpack_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of ``pack_pairs``."""
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def lanes(data: bytes) -> np.ndarray:
     """The eight bytes from every position as one number, without copying."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -6,13 +6,14 @@ a count can come back too high, never too low.
 """
 
 import math
+from fractions import Fraction
 
 import numpy as np
 
-from blockreach.llm.arrays import scramble
+from blockreach.llm.arrays import scale_down, scramble
 
 # The counts that the filter can hold: 0, 1, 2, 3, 4, 6, 8, 12, 18, 26 and so on.
-STEPS = np.array(sorted({0} | {-(-(3**power) // 2**power) for power in range(100)}), np.int64)
+STEPS = np.array(sorted({0} | {math.ceil(Fraction(3, 2) ** power) for power in range(100)}), np.int64)
 
 # With all bits of an entry in one 64-bit block, these make about one probe in a hundred a false positive.
 _BITS_PER_ENTRY, _HASHES = 12, 5
@@ -20,7 +21,7 @@ _BITS_PER_ENTRY, _HASHES = 12, 5
 # An odd multiplier for every level, and the sets of bits that an entry can have.
 _RANDOM = scramble(np.arange(1, 1 + (1 << 15), dtype=np.uint64))
 _MULTIPLIERS = _RANDOM[: len(STEPS)] | 1
-_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << (_RANDOM >> 6 * number & 63) for number in range(_HASHES)])
+_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << ((_RANDOM >> (6 * number)) & 63) for number in range(_HASHES)])
 
 
 def round_down(counts: np.ndarray) -> np.ndarray:
@@ -31,7 +32,8 @@ def round_down(counts: np.ndarray) -> np.ndarray:
 def _entries(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The block of (key, level) in filters of the given sizes, and its bits there. Keys are hashes already."""
     hashes = keys * _MULTIPLIERS[level]
-    return ((hashes >> 32) * sizes >> 32).view(np.int64), _PATTERNS[(hashes >> 17).view(np.int64) & len(_PATTERNS) - 1]
+    pattern = (hashes >> 17).view(np.int64) & (len(_PATTERNS) - 1)
+    return scale_down(hashes, sizes), _PATTERNS[pattern]
 
 
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -50,7 +52,7 @@ def read(blocks: np.ndarray, bounds: np.ndarray, filters: np.ndarray, keys: np.n
     firsts, sizes = bounds[filters], np.diff(bounds).astype(np.uint64)[filters]
     for level in range(1, len(STEPS)):
         places, bits = _entries(keys, level, sizes)
-        if not len(present := np.flatnonzero(blocks[firsts + places] & bits == bits)):
+        if not len(present := np.flatnonzero((blocks[firsts + places] & bits) == bits)):
             break
         climbing, keys, firsts, sizes = climbing[present], keys[present], firsts[present], sizes[present]
         levels[climbing] = level

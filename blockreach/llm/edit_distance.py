@@ -23,23 +23,23 @@ def bounded_distance(first: str, second: str, limit: int) -> int:
         shared = _common_prefix(first, second)
         first, second = first[shared:][::-1], second[shared:][::-1]
 
-    band, newest, final_diagonal = (2 << 2 * limit) - 1, 1 << 2 * limit, 1 << limit + distance
-    rising, falling = band >> limit << limit, 0
+    band, newest, final_diagonal = 2 ** (2 * limit + 1) - 1, 2 ** (2 * limit), 2 ** (limit + distance)
+    rising, falling = (band >> limit) << limit, 0
     # For each character, the column at which it last entered the band and the rows that then held it.
     rows = {}
     for column in range(-limit, len(second)):
         if column + limit < len(first):
             since, bits = rows.get(first[column + limit], (column, 0))
-            rows[first[column + limit]] = column, bits >> column - since | newest
+            rows[first[column + limit]] = column, (bits >> (column - since)) | newest
         if column < 0:
             continue
         since, bits = rows.get(second[column], (column, 0))
-        equal = bits >> column - since
-        level = ((equal & rising) + rising ^ rising | equal | falling) & band
+        equal = bits >> (column - since)
+        level = ((((equal & rising) + rising) ^ rising) | equal | falling) & band
         if not level & final_diagonal:
             distance += 1
             if distance > limit:
                 break
         up, down = falling | ~(level | rising), level & rising
-        rising, falling = (down | ~(level >> 1 | up)) & band, level >> 1 & up
+        rising, falling = (down | ~((level >> 1) | up)) & band, (level >> 1) & up
     return distance

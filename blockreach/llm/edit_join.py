@@ -107,7 +107,8 @@ def _suspects(lines: DataFrame, line_count: int, tolerance: Tolerance) -> DataFr
         held = np.empty(0, _ENTRY)
         for entries in lots:
             held = np.concatenate([held, entries])
-            held = held.take(np.sort(held["key"].astype(np.int64) << 31 | np.arange(len(held))) & (1 << 31) - 1)
+            _, order = arrays.unpack_pairs(np.sort(arrays.pack_pairs(held["key"], np.arange(len(held)))))
+            held = held.take(order)
             bounds, hashes = arrays.run_bounds(held["key"]), held["line_hash"]
             differing = np.flatnonzero((np.diff(held["key"]) == 0) & (hashes[1:] != hashes[:-1]))
             yield pa.record_batch({"line_hash": arrays.sorted_distinct(hashes[np.append(differing, differing + 1)])})

@@ -29,8 +29,9 @@ from blockreach.scratch import materialize, materialize_counted
 # With fewer terms in the band, unrelated documents would collide, so all of a document's terms are used.
 MIN_TERMS = 8
 
-# Subset n of the lexicon has the term hashes below the nth of these limits and not below the one before.
 _COMPARED_SUBSETS = 16
+
+# Subset n of the lexicon has the term hashes below the nth of these limits and not below the one before.
 _SUBSET_LIMITS = np.array([2**64 * 15**steps // 16**steps for steps in range(255, 0, -1)], np.uint64)
 
 
@@ -45,8 +46,7 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """The sorted hashes of all terms, and the distinct pairs of a text and a term number in order."""
     words = split_words(texts, ALPHANUMERIC)
     term, hashes = pd.factorize(words.hashes(), sort=True)
-    pairs = arrays.sorted_distinct(arrays.owners(words.bounds) << 32 | term)
-    return hashes, pairs >> 32, pairs & 0xFFFFFFFF
+    return hashes, *arrays.unpack_pairs(arrays.sorted_distinct(arrays.pack_pairs(arrays.owners(words.bounds), term)))
 
 
 def build_lexicon(
@@ -75,6 +75,7 @@ def build_lexicon(
 
 
 def _hash_lists(terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each sorted list of terms."""
     _, position = arrays.enumerate_groups(np.diff(bounds))
     return arrays.sum_groups(arrays.hash_pair(terms, position.astype(np.uint64)), bounds)
 
@@ -85,8 +86,8 @@ def _sign(terms: np.ndarray, text: np.ndarray, in_band: np.ndarray, text_count:
     terms, text, every_text = terms[used], text[used], np.arange(text_count + 1)
     whole = _hash_lists(terms, np.searchsorted(text, every_text))
     subset = np.searchsorted(_SUBSET_LIMITS, terms, "right")
-    runs = arrays.run_bounds(text << 8 | subset)
-    parts = subset[runs[:-1]] << 24 | (_hash_lists(terms, runs) >> 40).astype(np.int64)
+    runs = arrays.run_bounds(arrays.pack_pairs(text, subset))
+    parts = (subset[runs[:-1]] << 24) | (_hash_lists(terms, runs) >> 40).astype(np.int64)
     bounds = np.searchsorted(text[runs[:-1]], every_text)
     digits = np.insert(parts, np.repeat(bounds[:-1], 2), whole.view(np.uint32)).astype(">u4").tobytes().hex()
     offsets = (8 * (bounds + 2 * every_text)).astype(np.int32)

@@ -191,7 +191,7 @@ def _spans(words: Words, labels: np.ndarray, names: pa.Array) -> pa.ListArray:
     text = arrays.owners(words.bounds)
     runs = arrays.run_bounds(text * len(names) + labels)
     first, last = runs[:-1], runs[1:] - 1
-    continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 2)
+    continuations = np.flatnonzero((np.frombuffer(words.data, np.uint8) >> 6) == 0b10)
     origin, start, end = (
         offsets - np.searchsorted(continuations, offsets)
         for offsets in (words.text_starts[text[first]], words.starts[first], words.ends[last])

@@ -31,6 +31,7 @@ from blockreach.scratch import discard, materialize
 
 SHARD_PARTS = ("words", "counts", "blocks")
 
+# The hash that stands for the end token, and arbitrary low bits that turn a key into that of its total.
 _END = 1
 _TOTAL_MARK = 0x5BD1E994
 _RECORD = np.dtype([("context", "<u8"), ("word", "<u4"), ("count", "<u4")])
@@ -53,7 +54,7 @@ class LanguageModel:
 
 def _gram_keys(context: np.ndarray, word: np.ndarray | int) -> np.ndarray:
     """The key of a word, which comes as its hash and 0, or of a context's key and the next word's code."""
-    return arrays.hash_pair(context, word) & ~np.uint64(1) | (word != 0)
+    return (arrays.hash_pair(context, word) & ~np.uint64(1)) | (word != 0)
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
@@ -90,15 +91,17 @@ def plan_lookups(texts: pa.Array, order: int) -> Lookups:
 
 def total_keys(keys: np.ndarray) -> np.ndarray:
     """The keys under which the totals of contexts lie, in the same shards as the contexts themselves."""
-    return keys ^ _TOTAL_MARK | 1
+    return (keys ^ _TOTAL_MARK) | 1
 
 
-def _add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One record for each n-gram, its key and its total count."""
+def _add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record with the total count of each n-gram, and its key."""
     gram, keys = pd.factorize(_gram_keys(records["context"], records["word"]))
     example = np.empty(len(keys), np.int64)
     example[gram] = np.arange(len(gram))
-    return records.take(example), keys, np.bincount(gram, records["count"]).astype(np.int64)
+    totals = records.take(example)
+    totals["count"] = np.bincount(gram, records["count"])
+    return totals, keys
 
 
 def _stored_counts(texts: DataFrame, order: int) -> list[DataFrame]:
@@ -108,14 +111,14 @@ def _stored_counts(texts: DataFrame, order: int) -> list[DataFrame]:
         for chunk in batch_chunks(batches, "text", 2 << 20):
             grams, position, _ = _grams(chunk["text"], size)
             context, word = (values[position >= size - 2] for values in grams[-1])
-            records, keys, records["count"] = _add_up(make_records(_RECORD, context=context, word=word, count=1))
+            records, keys = _add_up(make_records(_RECORD, context=context, word=word, count=1))
             yield records, keys >> 1
 
     def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         wide = np.dtype([*_RECORD.descr[:-1], ("count", "<i8")])
         held = np.empty(0, wide)
         for records in lots:
-            held, keys, held["count"] = _add_up(np.concatenate([held, records.astype(wide)]))
+            held, keys = _add_up(np.concatenate([held, records.astype(wide)]))
         is_word = held["word"] == 0
         kept = np.flatnonzero(is_word | (held["count"] > 1))
         held, is_word = held.take(kept), is_word[kept]
@@ -143,7 +146,7 @@ def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
     def build_shard(entries: pa.Table) -> pa.Table:
         keys, values = entries["key"].to_numpy().view(np.uint64), entries["count"].to_numpy()
-        is_word = keys & 1 == 0
+        is_word = (keys & 1) == 0
         by_key = np.argsort(keys[is_word])
         parts = keys[is_word][by_key], values[is_word][by_key], bloom.build(keys[~is_word], values[~is_word])
         return pa.table([entries["shard"][:1], *([part.tobytes()] for part in parts)], ["shard", *SHARD_PARTS])

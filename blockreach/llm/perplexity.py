@@ -41,19 +41,16 @@ _SCORE_TYPE = "struct<" + ", ".join(map(": ".join, _SCORES.items())) + ">"
 type _Shards = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
-    return ((keys >> 32) * shard_count >> 32).view(np.int64)
-
-
 def _look_up(shards: _Shards, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """A row with the count of each key and one with its total, given the place of its shard among those loaded."""
     words, word_counts, blocks, bounds = shards
-    answers, in_filter = np.zeros((2, len(keys)), np.int64), keys & 1 == 1
+    answers, in_filter = np.zeros((2, len(keys)), np.int64), (keys & 1) == 1
     answers[0, in_filter] = bloom.read(blocks, bounds, shard[in_filter], keys[in_filter])
     asked = np.flatnonzero(~in_filter)
     asked = asked[np.argsort(keys[asked])]
     known, places = arrays.find_sorted(words, keys[asked])
     answers[0, asked[known]] = word_counts[places]
+    # Only a context that occurred twice has a total, and the filter holds counts less one.
     repeated = np.flatnonzero(answers[0] + in_filter > 1)
     answers[1, repeated] = bloom.read(blocks, bounds, shard[repeated], total_keys(keys[repeated]))
     return answers
@@ -119,7 +116,8 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel, word_total: float
         shards = *np.split(mapped, [vocabulary, 2 * vocabulary]), bounds
         for texts in (batch[rows] for batch in batches for rows in chunks(batch, 1 << 19)):
             lookups = plan_lookups(texts, order)
-            yield _scores(lookups, _look_up(shards, _shard_of(lookups.keys, shard_count), lookups.keys), word_total)
+            answers = _look_up(shards, arrays.scale_down(lookups.keys, shard_count), lookups.keys)
+            yield _scores(lookups, answers, word_total)
 
     return _with_scores(docs, F.arrow_udf(score, _SCORE_TYPE)("document.text"))
 
@@ -131,7 +129,7 @@ def _replies(bundles: DataFrame, bundle_count: int, model: LanguageModel) -> Dat
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundle, texts in (row for batch in batches for row in zip(*batch.columns)):
             keys = arrays.sorted_distinct(plan_lookups(texts.values, order).keys)
-            shards = _shard_of(keys, shard_count)
+            shards = arrays.scale_down(keys, shard_count)
             bounds = arrays.run_bounds(shards)
             columns = [pa.repeat(bundle, len(bounds) - 1), shards[bounds[:-1]], arrays.packed(keys, bounds)]
             yield pa.record_batch(columns, ["bundle", "shard", "keys"])

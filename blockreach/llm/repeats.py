@@ -63,13 +63,18 @@ def _crowded_anchors(pieces: DataFrame, segmenter: Segmenter, capacity: int) ->
     return np.sort(crowded.toArrow()["anchor"].to_numpy().view(np.uint64))
 
 
+def _is_shared(anchors: np.ndarray) -> np.ndarray:
+    return pd.Series(anchors).duplicated(keep=False).to_numpy()
+
+
 def _scan(segments: np.ndarray, window: int, report: _Report) -> Iterator[pa.RecordBatch]:
     """Report the repeats of one bucket. Equal segments enter the suffix array once and are expanded after."""
-    segments, bounds = group_copies(segments.compress(pd.Series(segments["anchor"]).duplicated(keep=False)))
+    segments, bounds = group_copies(segments.compress(_is_shared(segments["anchor"])))
     copies = np.diff(bounds)
-    pairs = arrays.sorted_distinct(segments["anchor"].astype(np.int64) << 31 | arrays.owners(bounds))
+    pairs = arrays.pack_pairs(segments["anchor"], arrays.owners(bounds))
+    anchor, distinct = arrays.unpack_pairs(arrays.sorted_distinct(pairs))
     overlapping = np.zeros(len(copies), bool)
-    overlapping[pairs[pd.Series(pairs >> 31).duplicated(keep=False)] & (1 << 31) - 1] = True
+    overlapping[distinct[_is_shared(anchor)]] = True
 
     def with_all_copies(repeats: Repeats) -> Repeats:
         member, copy = arrays.enumerate_groups(copies[repeats.segment])
@@ -92,6 +97,7 @@ def _find(docs: DataFrame, window: int, waves: int, capacity: int, report: _Repo
             in_crowd, _ = arrays.find_sorted(crowded, hashes)
             if in_crowd.any():
                 yield segmenter.single_windows(earliest_copies(segments.compress(in_crowd)))
+                # Any bucket will do, as long as it is the same for the whole chunk and differs between chunks.
                 origins = (segments["doc_id"] + segments["digest"] + segments["start"]).view(np.uint64)
                 hashes[in_crowd] = arrays.scramble(origins).sum()
             yield segments, hashes
@@ -134,15 +140,16 @@ def repeat_groups(
 
 def _merge_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite each owner's spans that overlap or touch. They come ordered by owner and start."""
-    reach = np.maximum.accumulate(owner << 32 | ends)
+    reach = np.maximum.accumulate(arrays.pack_pairs(owner, ends))
     edges = np.ones(len(owner) + 1, bool)
-    edges[1:-1] = (owner << 32 | starts)[1:] > reach[:-1]
+    edges[1:-1] = arrays.pack_pairs(owner, starts)[1:] > reach[:-1]
     runs = np.flatnonzero(edges)
-    return owner[runs[:-1]], starts[runs[:-1]], reach[runs[1:] - 1] & 0xFFFFFFFF
+    owner, ends = arrays.unpack_pairs(reach[runs[1:] - 1])
+    return owner, starts[runs[:-1]], ends
 
 
 def _later_spans(max_windows: int, segments: np.ndarray, found: Iterator[Repeats]) -> Iterator[pa.RecordBatch]:
-    """The spans of all occurrences outside the first document of their group, each as ``start << 32 | end``."""
+    """The spans of all occurrences outside the first document of their group, as packed pairs of start and end."""
     longest, doc_ids = np.zeros((len(segments), max_windows), np.int16), segments["doc_id"].copy()
     for length, group, segment, offset in found:
         ids = doc_ids[segment]
@@ -151,13 +158,13 @@ def _later_spans(max_windows: int, segments: np.ndarray, found: Iterator[Repeats
     segment, offset = np.nonzero(longest)
     segment, start, end = _merge_spans(segment, offset, offset + longest[segment, offset])
     origin = segments["start"][segment]
-    spans = origin + start << 32 | origin + end
+    spans = arrays.pack_pairs(origin + start, origin + end)
     yield pa.record_batch({"doc_id": doc_ids[segment], "digest": segments["digest"][segment], "span": spans})
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    packed = spans.flatten().to_numpy()
-    text, starts, ends = _merge_spans(spans.value_parent_indices().to_numpy(), packed >> 32, packed & 0xFFFFFFFF)
+    starts, ends = arrays.unpack_pairs(spans.flatten().to_numpy())
+    text, starts, ends = _merge_spans(spans.value_parent_indices().to_numpy(), starts, ends)
     kept, bounds = text_bytes(texts), arrays.run_bounds(text).tolist()
     for first, last in zip(bounds, bounds[1:]):
         whole, gaps = kept[text[first]], zip([0, *ends[first:last]], [*starts[first:last], None])

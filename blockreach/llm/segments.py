@@ -73,7 +73,7 @@ class Segmenter:
         piece, hashes = arrays.owners(np.searchsorted(runs, bounds)), arrays.scramble(anchors[starts])
         wanted = (starts < past_windows[piece]) & (arrays.scramble(hashes) % waves == wave)
 
-        run, part = arrays.enumerate_groups(wanted * -(-sizes // self.max_windows))
+        run, part = arrays.enumerate_groups(wanted * ((sizes - 1) // self.max_windows + 1))
         skipped, piece, hashes = part * self.max_windows, piece[run], hashes[run]
         starts, lengths = starts[run] + skipped, np.minimum(sizes[run] - skipped, self.max_windows) + self.window - 1
         segments = make_records(

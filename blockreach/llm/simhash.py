@@ -74,9 +74,9 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     others. Unit vectors are handed out first, so every mask gains a bit if enough are free.
     """
     vectors = sorted(range(1, 2 << radius), key=int.bit_count)
-    assigned = list(zip((bit for bit in range(64) if not fixed >> bit & 1), cycle(vectors)))
+    assigned = list(zip((bit for bit in range(64) if not fixed & (1 << bit)), cycle(vectors)))
     masks = [sum(1 << bit for bit, own in assigned if (own & vector).bit_count() % 2) for vector in vectors]
-    return np.array([mask | fixed & _ALL_BITS for mask in masks], np.uint64).view(np.int64).tolist()
+    return np.array([mask | (fixed & _ALL_BITS) for mask in masks], np.uint64).view(np.int64).tolist()
 
 
 def _buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:

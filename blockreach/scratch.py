@@ -4,19 +4,23 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 the true size of rows that came out of a file reader, so that it never broadcasts them by mistake.
 """
 
+import logging
 import math
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.filesystem import escape_glob, is_mounted, locate, make_folder, qualify
+from blockreach.filesystem import escape_glob, exists, is_mounted, locate, make_folder, qualify
 from blockreach.sizing import is_single_machine
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MOUNT_SETTING = "spark.blockreach.mount.dir"
 
@@ -25,9 +29,9 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 # Small row groups let many tasks share what one task wrote.
 _ROW_GROUP_BYTES = 16 << 20
 
-# The folders that this process has made for intermediate results, and the tables that are read from them.
-_intermediate: set[str] = set()
+# The folder of each intermediate table, and those to remove when the innermost ``discarding_intermediates`` ends.
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_to_discard: ContextVar[list[str]] = ContextVar("to_discard")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,15 +53,19 @@ def new_folder(spark: SparkSession, purpose: str, within: str | None = None) ->
 
 def intermediate_folder(spark: SparkSession, purpose: str) -> str:
     """A ``new_folder`` that ``discarding_intermediates`` removes."""
-    _intermediate.add(folder := new_folder(spark, purpose))
+    folder = new_folder(spark, purpose)
+    _to_discard.get([]).append(folder)
     return folder
 
 
 def _remove(folder: str) -> None:
-    system, path = locate(folder)
-    with suppress(FileNotFoundError):
-        system.delete_dir(path)
-    _intermediate.discard(folder)
+    """Remove a folder that this run has made. Failing to tidy up does not fail a job."""
+    try:
+        if exists(folder):
+            system, path = locate(folder)
+            system.delete_dir(path)
+    except (OSError, ValueError) as error:
+        log.warning("Could not remove %s: %s", folder, error)
 
 
 @contextmanager
@@ -116,18 +124,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Remove results of ``materialize`` that nothing will read again. Any other table is left alone."""
     for table in tables:
-        if _folder_of.get(table) in _intermediate:
-            _remove(_folder_of[table])
+        if table in _folder_of:
+            _remove(_folder_of.pop(table))
 
 
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
-    """Remove every intermediate result that this process makes within the block, once the block ends."""
-    earlier = set(_intermediate)
+    """Remove the intermediate results that a block makes once it ends. Other threads' results stay."""
+    scope = _to_discard.set(folders := [])
     try:
         yield
     finally:
-        for folder in _intermediate - earlier:
+        _to_discard.reset(scope)
+        for folder in folders:
             _remove(folder)
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blockreach.scratch import discarding_intermediates
 from blockreach.sinks.tables import AppendTable, KeyedTable
 
 _BEFORE_FIRST_BATCH = -1
@@ -56,7 +57,6 @@ def start(
     table: AppendTable | KeyedTable,
     output: str,
     every: str | None,
-    mode: str = "append",
 ) -> RunningJob:
     """Pass each batch of a stream to ``take_batch``, whose last step must commit it to ``table``.
 
@@ -69,11 +69,12 @@ def start(
             # The stream's own state advances only if the replayed batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            take_batch(batch, batch_id)
+            with discarding_intermediates():
+                take_batch(batch, batch_id)
 
     def create_empty() -> None:
         take_batch(stream.sparkSession.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(take_once).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(take_once).trigger(**trigger)
     return RunningJob(writer.start(checkpointLocation=f"{output}/checkpoint"), table, create_empty)

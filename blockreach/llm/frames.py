@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from blockreach.scratch import materialize_counted
 
 # Identifies a document even where its id is null or shared. Joins treat null fields of a struct as equal.
-DOC_KEY = "named_struct('doc_id', CAST(doc_id AS bigint), 'digest', xxhash64(text))"
+# The cast gives it the very type of a stored key, without which a join could not reuse a partitioning.
+DOC_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, digest: bigint>)"
 
 BROADCAST_ROWS = 200_000
 

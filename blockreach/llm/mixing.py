@@ -118,8 +118,8 @@ def copies_per_row(plan: DataFrame) -> DataFrame:
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the plan says, with a ``copy`` number from 0."""
-    unit = "struct(doc_key, source) AS unit"
-    sourced = carrying(docs).select("*", "document.source")
-    distinct = sourced.groupBy(F.expr(unit)).agg(*named(document="any_value(document)"))
+    unit = "struct(doc_key.doc_id, doc_key.digest, source) AS unit"
+    keyed = carrying(docs).select("*", "document.source").selectExpr(unit, "document")
+    distinct = keyed.groupBy("unit").agg(*named(document="any_value(document)"))
     taken = distinct.join(plan.where("copies > 0").selectExpr(unit, "copies"), "unit")
     return restored(repeat_rows(taken, "copies", "copy"), copy=F.col("copy"))

@@ -84,5 +84,5 @@ def test_the_block_decides_the_state_folder(spark, tmp_path):
     rows = [offer(), offer(block="10010001001000"), offer(block="060010001001000")]
     extract, _ = extract_states(table_of(spark, "availability", rows), str(tmp_path / "out"), ["AL", "RI"])
     folders = sorted(path.name for path in (tmp_path / "out").iterdir() if path.is_dir())
-    assert folders == ["state_folder=01_AL_Alabama", "state_folder=44_RI_Rhode_Island"]
+    assert folders == ["01_AL_Alabama", "44_RI_Rhode_Island"]
     assert extract.count() == 2

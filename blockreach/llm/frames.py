@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.scratch import materialize_counted
+from blockreach.scratch import materialize, materialize_counted
 
 # Identifies a document even where its id is null or shared. Joins treat null fields of a struct as equal.
 # The cast gives it the very type of a stored key, without which a join could not reuse a partitioning.
@@ -19,6 +19,15 @@ def carrying(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{DOC_KEY} AS doc_key", "doc_id", "text", "struct(*) AS document")
 
 
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every row as ``carrying`` gives it, with the findings for its ``doc_key`` if there are any.
+
+    Findings may be wide, so they are joined by shuffle. Being a plain table, unlike an aggregate,
+    they let adaptive execution split a document that very many rows repeat.
+    """
+    return carrying(docs).select("doc_key", "document").join(materialize(findings, "findings"), "doc_key", "left")
+
+
 def restored(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns set aside in ``document``, with further ones that replace those of the same name."""
     document = F.col("document")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.sql import named
 from blockreach.llm.edit_join import TILE_LINES, Tolerance, earlier_neighbours
-from blockreach.llm.frames import DOC_KEY, carrying, join_skewed, restored
+from blockreach.llm.frames import DOC_KEY, join_skewed, restored, with_findings
 from blockreach.scratch import materialize_counted
 
 _LINE_ID = "unhex(md5(line)) AS line_id"
@@ -31,9 +31,7 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> D
 def _rewritten(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
     return (
-        carrying(docs)
-        .select("doc_key", "document")
-        .join(_repeated_lines(docs, tolerance, tile_lines), "doc_key", "left")
+        with_findings(docs, _repeated_lines(docs, tolerance, tile_lines))
         .select("document", "document.text", "removed")
         .selectExpr("*", f"{_LINES} AS lines")
         .selectExpr(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blockreach.functions.sql import named
 from blockreach.llm import arrays
 from blockreach.llm.exchange import exchange
-from blockreach.llm.frames import DOC_KEY, carrying, restored, total_bytes
+from blockreach.llm.frames import DOC_KEY, restored, total_bytes, with_findings
 from blockreach.llm.interval_tree import Repeats, maximal_repeats
 from blockreach.llm.segments import Segmenter, earliest_copies, group_copies, hash_substrings
 from blockreach.llm.words import batch_chunks, text_bytes
@@ -190,4 +190,4 @@ def remove_repeats(
     spans = _find(docs, min_length, waves, bucket_segments, report, "doc_id bigint, digest bigint, span bigint")
     spans = spans.groupBy(*named(doc_key="struct(doc_id, digest)")).agg(*named(spans="sort_array(collect_list(span))"))
     cut = F.arrow_udf(_cut_out, "kept binary, removed array<struct<start: int, end: int>>")("document.text", "spans")
-    return restored(carrying(docs).join(spans, "doc_key", "left"), kept=cut["kept"], removed=cut["removed"])
+    return restored(with_findings(docs, spans), kept=cut["kept"], removed=cut["removed"])

@@ -74,6 +74,12 @@ def sum_groups(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def hash_sequences(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of every group that depends on the order of its values; 0 for an empty one."""
+    _, position = enumerate_groups(np.diff(bounds))
+    return sum_groups(hash_pair(values, position.astype(np.uint64)), bounds)
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """Like ``np.unique``, which is many times slower on 64-bit integers."""
     values = np.sort(values)

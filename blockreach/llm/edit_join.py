@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from blockreach.functions.sql import computed, named
 from blockreach.llm import arrays
+from blockreach.llm.crowded_keys import split_crowds
 from blockreach.llm.edit_distance import bounded_distance
 from blockreach.llm.exchange import exchange, make_records
-from blockreach.llm.frames import join_skewed
-from blockreach.llm.words import batch_chunks, chunks, text_bytes, text_function
+from blockreach.llm.words import batch_chunks, chunks, code_points, text_function
 from blockreach.scratch import materialize, materialize_lookup
 
 TILE_LINES = 4096
@@ -63,14 +63,9 @@ class Tolerance:
         ]
 
 
-def _code_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    points = np.frombuffer(b"".join(text_bytes(lines)).decode().encode("utf-32-le"), np.uint32)
-    return points, arrays.bounds_of(pc.utf8_length(lines).to_numpy())
-
-
 def _keys(lines: pa.Array, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every probe in line order: its line, its key, and whether it is one of the line's own segments."""
-    points, bounds = _code_points(lines)
+    points, bounds = code_points(lines)
     powers = np.cumprod(np.full(len(points), arrays.GOLDEN, np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(points * powers)])
 
@@ -121,7 +116,7 @@ def _suspects(lines: DataFrame, line_count: int, tolerance: Tolerance) -> DataFr
 def _tiles(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
     """The ``members`` that meet under a key, in order of place.
 
-    A key with too many lines is cut into slices, and each pair of slices becomes a tile of its own.
+    A key that stays too crowded is cut into slices, and each pair of slices becomes a tile of its own.
     """
 
     def list_keys(texts: pa.Array) -> pa.Array:
@@ -130,10 +125,10 @@ def _tiles(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame
 
     keys = text_function(list_keys, "array<struct<key: bigint, indexed: boolean>>")("line")
     entries = materialize(lines.select("number", *named(bytes="octet_length(line)"), F.inline(keys)), "line-keys")
-    sizes = entries.groupBy("key").agg(*named(n_rows="count(*)", bytes="sum(bytes)", hit="any(indexed)"))
-    slices = f"least(n_rows, ceil(greatest(n_rows / {tile_lines}, bytes / {_TILE_BYTES}))) AS slices"
+    slices = f"least(n_rows, ceil(greatest(n_rows / {tile_lines}, key_bytes / {_TILE_BYTES})))"
     return (
-        join_skewed(entries, sizes.where("n_rows > 1 AND hit").selectExpr("key", "n_rows", slices), "key")
+        split_crowds(entries, lines, tolerance.max_edits, crowd=tile_lines // 8)
+        .selectExpr("key", "number", "indexed", f"{slices} AS slices")
         .join(lines, "number")
         .selectExpr("*", "pmod(xxhash64(place), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
         .where("own <> other OR slices = 1")
@@ -147,7 +142,7 @@ def _histograms(lines: pa.Array) -> np.ndarray:
     """Counts of hashed character pairs, modulo 256. One edit changes them by at most 4 in all."""
     histograms = []
     for rows in chunks(lines):
-        points, bounds = _code_points(lines[rows])
+        points, bounds = code_points(lines[rows])
         previous = np.roll(points, 1)
         previous[bounds[:-1]] = 0
         bins = arrays.owners(bounds) * _HISTOGRAM_BINS + (previous * 29 + points) % _HISTOGRAM_BINS
@@ -190,8 +185,8 @@ def earlier_neighbours(
     at its earliest. Returns ``line``, the place of its ``neighbour`` and their ``distance`` in
     characters. ``line_count``, roughly the number of rows, and ``tile_lines`` only size the work.
     Only lines that share a key are shuffled as text, and each leaves a tile with one link at most.
-    The work is quadratic in the number of different lines that have a segment and nearly their length
-    in common, as lines from one template do, but it is spread over tiles of bounded size.
+    Lines of one template that differ in a few characters only, such as a short number, cannot be split
+    apart. Among those the work is quadratic, though spread over tiles of bounded size.
     """
     hashed = lines.where(f"octet_length(line) >= {tolerance.chars_per_edit}")
     hashed = hashed.select("line", "place").withColumns(computed(line_hash="xxhash64(line)"))

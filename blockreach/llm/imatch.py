@@ -74,20 +74,14 @@ def build_lexicon(
     return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(hashes))
 
 
-def _hash_lists(terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A hash of each sorted list of terms."""
-    _, position = arrays.enumerate_groups(np.diff(bounds))
-    return arrays.sum_groups(arrays.hash_pair(terms, position.astype(np.uint64)), bounds)
-
-
 def _sign(terms: np.ndarray, text: np.ndarray, in_band: np.ndarray, text_count: int) -> pa.Array:
     """Fingerprints from each text's sorted distinct terms."""
     used = in_band | (np.bincount(text[in_band], minlength=text_count) < MIN_TERMS)[text]
     terms, text, every_text = terms[used], text[used], np.arange(text_count + 1)
-    whole = _hash_lists(terms, np.searchsorted(text, every_text))
+    whole = arrays.hash_sequences(terms, np.searchsorted(text, every_text))
     subset = np.searchsorted(_SUBSET_LIMITS, terms, "right")
     runs = arrays.run_bounds(arrays.pack_pairs(text, subset))
-    parts = (subset[runs[:-1]] << 24) | (_hash_lists(terms, runs) >> 40).astype(np.int64)
+    parts = (subset[runs[:-1]] << 24) | (arrays.hash_sequences(terms, runs) >> 40).astype(np.int64)
     bounds = np.searchsorted(text[runs[:-1]], every_text)
     digits = np.insert(parts, np.repeat(bounds[:-1], 2), whole.view(np.uint32)).astype(">u4").tobytes().hex()
     offsets = (8 * (bounds + 2 * every_text)).astype(np.int32)

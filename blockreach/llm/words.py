@@ -76,6 +76,12 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of non-null texts in valid UTF-8, and the bounds of each text's."""
+    points = np.frombuffer(b"".join(text_bytes(texts)).decode().encode("utf-32-le"), np.uint32)
+    return points, bounds_of(pc.utf8_length(texts).to_numpy())
+
+
 def split_words(texts: pa.Array, classes: bytes, lower: bool = True) -> Words:
     """The runs of bytes of one class of an ``alphabet``, by default with A to Z in lower case."""
     data = b" ".join([b"", *text_bytes(texts), _PADDING])

@@ -1,6 +1,7 @@
 """Line deduplication by an edit-distance join."""
 
 import random
+import string
 from functools import cache
 
 import pytest
@@ -60,6 +61,24 @@ def test_the_join_equals_comparing_all_pairs(spark, settings, monkeypatch, tile_
     assert_same_rows(earlier_neighbours(table, len(lines), tolerance, tile_lines), expected)
 
 
+def test_variants_of_one_line_are_split_apart_without_losing_a_link(spark, monkeypatch):
+    draw, words = random.Random(0), prose(0, 30).split()
+    lines = []
+    for _ in range(3000):
+        at, stranger = draw.randrange(30), "".join(draw.choices(string.ascii_letters, k=16))
+        lines.append(" ".join([*words[:at], stranger, *words[at:]]))
+    typos = {damaged(lines[place], 2, draw) + "!": place for place in range(0, 3000, 20)}
+    table = spark.createDataFrame([*enumerate([*lines, *typos])], "place long, line string")
+
+    def checked(*arguments, split=edit_join.split_crowds, **options):
+        members = split(*arguments, **options)
+        assert members.where("n_rows > 64").isEmpty()
+        return members
+
+    monkeypatch.setattr(edit_join, "split_crowds", checked)
+    assert_same_rows(earlier_neighbours(table, len(lines), tile_lines=512).drop("distance"), typos.items())
+
+
 def test_exact_and_near_repeats_go_in_odd_rows(spark):
     one, two, long = prose(1, 12), prose(2, 12), prose(3, 200_000)
     rows_and_results = [

@@ -7,10 +7,11 @@ converts between the two; the rest is ordinary array expressions.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockreach.formats.wkb import KINDS, geojson_to_wkb, read_wkb
+from blockreach.formats.wkb import KINDS, POLYGON, geojson_to_wkb, read_wkb
 
 BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 SEGMENT = ("x0", "y0", "x1", "y1")
@@ -68,12 +69,16 @@ def shape_from_geojson(geometry: Column) -> Column:
     return F.when(kind.isin("Polygon", "MultiPolygon"), shape)
 
 
-def geojson_from_shape(shape: Column) -> Column:
-    """The GeoJSON text of a shape, which is ``null`` for a null shape."""
-    kind, polygons = shape["type"], shape["polygons"]
-    coordinates = F.when(kind == "Polygon", F.to_json(polygons[0])).otherwise(F.to_json(polygons))
-    text = F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), coordinates, F.lit("}"))
-    return F.coalesce(text, F.lit("null"))
+def geojson_texts(geometries: pa.Array) -> pa.Array:
+    """The GeoJSON of a batch of WKB; ``null`` for null or unreadable geometry."""
+    read = read_wkb(geometries)
+    nested = pa.array(read.points.ravel()).cast("string")
+    for sizes in (np.full(len(read.points), 2), read.path_sizes, read.part_sizes):
+        nested = pc.binary_join_element_wise("[", pc.binary_join(_grouped(nested, sizes), ","), "]", "")
+    polygons = pc.binary_join(_grouped(nested, np.bincount(read.part_owners, minlength=len(geometries))), ",")
+    single = pc.binary_join_element_wise('{"type":"Polygon","coordinates":', polygons, "}", "")
+    several = pc.binary_join_element_wise('{"type":"MultiPolygon","coordinates":[', polygons, "]}", "")
+    return pc.if_else(read.kinds == 0, "null", pc.if_else(read.kinds == POLYGON, single, several))
 
 
 def rings(shape: Column) -> Column:

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from blockreach.filesystem import open_input, open_output
-from blockreach.functions.geometry import geojson_from_shape, shape_from_wkb
+from blockreach.functions.geometry import geojson_texts
 from blockreach.functions.sql import identifier, literal, struct_of
 from blockreach.functions.summary_json import JSON_TEXT
 from blockreach.sinks.files import assemble_files
@@ -24,7 +24,8 @@ _CLOSING = b"\n]}\n"
 
 
 def _encode(rows: pa.RecordBatch) -> tuple[bytes, None]:
-    return b",\n".join(rows["feature"].to_pylist()), None
+    features = pc.binary_join_element_wise(rows["head"], geojson_texts(rows["geometry_wkb"]), "}", "")
+    return b",\n".join(features.cast("binary").to_pylist()), None
 
 
 def _join(_file_path: str, uri: str, parts: Sequence[dict]) -> None:
@@ -37,12 +38,12 @@ def _join(_file_path: str, uri: str, parts: Sequence[dict]) -> None:
         layer.write(_CLOSING)
 
 
-def _properties_text(features: DataFrame) -> Column:
-    """The JSON object of ``properties``, which is either such text already or a struct."""
+def _properties_text(features: DataFrame) -> str:
+    """SQL for the JSON object of ``properties``, which is either such text already or a struct."""
     fields = features.schema["properties"].dataType
     if not isinstance(fields, StructType):
         # JSON has raw line breaks only between its tokens.
-        return F.expr(r"coalesce(replace(replace(properties, '\r'), '\n'), 'null')")
+        return r"coalesce(replace(replace(properties, '\r'), '\n'), 'null')"
     members = []
     for rendered, run in groupby(fields, lambda field: field.metadata == JSON_TEXT):
         values = {field.name: f"properties.{identifier(field.name)}" for field in run}
@@ -50,7 +51,7 @@ def _properties_text(features: DataFrame) -> Column:
             members += [f"{literal(json.dumps(name))} || ':' || nvl({value}, 'null')" for name, value in values.items()]
         else:
             members.append(f"btrim(to_json({struct_of(values)}, map('ignoreNullFields', 'false')), '{{}}')")
-    return F.expr(f"'{{' || concat_ws(',', {', '.join(members)}) || '}}'")
+    return f"'{{' || concat_ws(',', {', '.join(members)}) || '}}'"
 
 
 def write_geojson(features: DataFrame, files: DataFrame, skip_empty: bool = False) -> DataFrame:
@@ -60,14 +61,7 @@ def write_geojson(features: DataFrame, files: DataFrame, skip_empty: bool = Fals
     ``geometry_wkb`` and ``properties``: JSON text, or a struct of plain values and ``JSON_TEXT``.
     Geometry that is no readable polygon or multipolygon becomes null.
     """
-    feature = F.concat(
-        F.lit(f'{FEATURE_START}"id":'),
-        F.expr("coalesce(to_json(CAST(feature_id AS variant)), 'null')"),
-        F.lit(',"properties":'),
-        _properties_text(features),
-        F.lit(',"geometry":'),
-        geojson_from_shape(shape_from_wkb("geometry_wkb")),
-        F.lit("}"),
-    )
-    lines = features.select("file_path", "position", feature.cast("binary").alias("feature"))
+    feature_id = "coalesce(to_json(CAST(feature_id AS variant)), 'null')"
+    members = f"""'"id":', {feature_id}, ',"properties":', {_properties_text(features)}, ',"geometry":'"""
+    lines = features.selectExpr("file_path", "position", "geometry_wkb", f"concat('{FEATURE_START}', {members}) head")
     return assemble_files(lines, files, _encode, _join, skip_empty)

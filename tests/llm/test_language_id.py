@@ -1,6 +1,7 @@
 """Language identification by a conditional random field."""
 
 import math
+import re
 import zlib
 from itertools import pairwise, product
 
@@ -71,3 +72,13 @@ def test_held_out_accuracy(spark, sample_dir):
     held_out = queries.document_languages(spark, sample_dir).where("held_out").collect()
     assert {row.doc_id for row in held_out} == {n for n in truth if zlib.crc32(str(n).encode()) % 4 == 2}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.98
+
+
+def test_word_accuracy_on_held_out_text_that_switches_every_six_words(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    unseen = docs.where("doc_id % 2 = 1").select("lang", "text").collect()
+    words = [(lang, word) for lang, text in unseen for word in re.findall(r"[^\W\d_]+", text)[-6:]]
+    spliced = documents(spark, [(1, " ".join(word for _, word in words))])
+    row = tag_languages(spliced, fit_tagger(docs.where("doc_id % 2 = 0"))).first()
+    labels = [span.lang for span in row.spans for _ in row.text[span.start : span.end].split()]
+    assert np.mean([label == lang for label, (lang, _) in zip(labels, words, strict=True)]) > 0.85

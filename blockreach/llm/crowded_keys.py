@@ -2,7 +2,7 @@
 
 An edit touches two characters at most. So with the alphabet divided into ``2 * edits + 1`` classes,
 matching lines agree on all their characters of at least one class, and a key can be split once by
-each class. Variants of one line, which share most segments, mostly end up apart.
+each class. That parts lines of one template if they differ in a dozen characters or more.
 """
 
 from collections.abc import Iterator

@@ -185,8 +185,8 @@ def earlier_neighbours(
     at its earliest. Returns ``line``, the place of its ``neighbour`` and their ``distance`` in
     characters. ``line_count``, roughly the number of rows, and ``tile_lines`` only size the work.
     Only lines that share a key are shuffled as text, and each leaves a tile with one link at most.
-    Lines of one template that differ in a few characters only, such as a short number, cannot be split
-    apart. Among those the work is quadratic, though spread over tiles of bounded size.
+    Lines of one template that differ in a few characters only, such as a number or a short word, cannot
+    be split apart. Among those the work is quadratic, though spread over tiles of bounded size.
     """
     hashed = lines.where(f"octet_length(line) >= {tolerance.chars_per_edit}")
     hashed = hashed.select("line", "place").withColumns(computed(line_hash="xxhash64(line)"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach.filesystem import escape_glob, exists, is_mounted, locate, make_folder, qualify
+from blockreach.session import setting
 from blockreach.sizing import is_single_machine
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MOUNT_SETTING = "spark.blockreach.mount.dir"
 
+# Has Spark free the shuffle files of a query when it ends, rather than at some later garbage collection.
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups let many tasks share what one task wrote.
@@ -97,24 +99,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a query when it ends, rather than at some later garbage collection."""
-    switch_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
-    if switch_on:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if switch_on:
-            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there."""
     spark = rows.sparkSession
     path = intermediate_folder(spark, purpose)
-    with _releasing_shuffles(spark):
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
     _folder_of[stored] = path

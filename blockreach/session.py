@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ RECOMMENDED_SETTINGS = {
 def create_session(name: str = "blockreach", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the recommended ones."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of a block. Of blocks that overlap, the first restores it."""
+    earlier = spark.conf.get(name)
+    if earlier != value:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier != value:
+            spark.conf.set(name, earlier)

@@ -19,6 +19,7 @@ from blockreach.llm.frames import restored
 from blockreach.llm.language_model import SHARD_PARTS, LanguageModel, Lookups, plan_lookups, total_keys
 from blockreach.llm.words import chunks
 from blockreach.scratch import discard, materialize, materialize_counted, new_folder
+from blockreach.session import setting
 from blockreach.sinks.files import assemble_files, files_below, in_file_order
 
 BROADCAST_BYTES = 2 << 30
@@ -134,7 +135,8 @@ def _replies(bundles: DataFrame, bundle_count: int, model: LanguageModel) -> Dat
             columns = [pa.repeat(bundle, len(bounds) - 1), shards[bounds[:-1]], arrays.packed(keys, bounds)]
             yield pa.record_batch(columns, ["bundle", "shard", "keys"])
 
-    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+    def answer(group: pa.Table) -> pa.Table:
+        requests, stored = (group.filter(group[side].is_valid()) for side in ("keys", "blocks"))
         asked = requests["keys"].to_pylist()
         keys = np.frombuffer(b"".join(asked), np.uint64)
         words, counts, blocks = (np.frombuffer(stored[part][0].as_py(), np.uint64) for part in SHARD_PARTS)
@@ -147,8 +149,8 @@ def _replies(bundles: DataFrame, bundle_count: int, model: LanguageModel) -> Dat
     shards = model.shards.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     return (
         requests.selectExpr("*", f"pmod(hash(bundle), {salts}) AS salt")
+        .unionByName(shards, allowMissingColumns=True)
         .groupBy("shard", "salt")
-        .cogroup(shards.groupBy("shard", "salt"))
         .applyInArrow(answer, "bundle bigint, shard bigint, answers binary")
         .groupBy("bundle")
         .agg(*named(answers="sort_array(collect_list(struct(shard, answers))).answers"))
@@ -179,8 +181,10 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, word_total: float)
 
     bundles = docs.mapInArrow(bundle, StructType().add("documents", ArrayType(docs.schema["document"].dataType)))
     numbered = bundles.withColumn("bundle", F.monotonically_increasing_id())
-    bundles, bundle_count = materialize_counted(numbered, "bundles")
-    results = reduce(DataFrame.union, map(scored, range(_WAVES)))
+    # Whole texts pass through Python in both directions here, and each batch is held several times over.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
+        bundles, bundle_count = materialize_counted(numbered, "bundles")
+        results = reduce(DataFrame.union, map(scored, range(_WAVES)))
     discard(bundles)
     return _with_scores(results, F.col("scores"))
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blockreach.llm import arrays
 from blockreach.sizing import task_count
 
-type Scatter = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
-type Gather = Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
+Scatter = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+Gather = Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
 
 # With several buckets for each task, hashing them to tasks comes out even.
 _BUCKETS_PER_TASK = 4

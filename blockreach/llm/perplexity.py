@@ -39,7 +39,7 @@ _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "s
 _SCORE_TYPE = "struct<" + ", ".join(map(": ".join, _SCORES.items())) + ">"
 
 # Consecutive shards: their sorted word keys, the words' counts, filter blocks, and each shard's bounds in those.
-type _Shards = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_Shards = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _look_up(shards: _Shards, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ _MAX_CROWDED_ANCHORS = 500_000
 # An anchor that fills a bucket is expected this often in the sample that looks for such anchors.
 _CROWD_SIGHTINGS = 64
 
-type _Report = Callable[[np.ndarray, Iterator[Repeats]], Iterator[pa.RecordBatch]]
+_Report = Callable[[np.ndarray, Iterator[Repeats]], Iterator[pa.RecordBatch]]
 
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:

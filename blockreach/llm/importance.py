@@ -6,8 +6,11 @@ noise to the log weights and keeping the top k samples without replacement in pr
 weights (Xie, Santurkar, Ma and Liang, "Data selection for language models via importance
 resampling", 2023).
 
-Texts fall into folds by hash, and each is weighed by the models of the other folds. So neither its
-own label nor its exact copies, however many, can raise or lower a document's weight.
+Texts fall into folds by hash, and each is weighed by the counts of the other folds. So neither its
+own label nor its exact copies, however many, can raise or lower its n-gram ratios.
+
+Smoothing would hide a few insults in otherwise fluent prose. So the target model gives next to no
+probability to the tokens that good text shuns: those that many bad examples use and good ones hardly ever.
 """
 
 import math
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from blockreach.functions.sql import named
 from blockreach.llm import arrays
 from blockreach.llm.words import alphabet, batch_chunks, split_words, text_function
-from blockreach.scratch import materialize
+from blockreach.scratch import discard, materialize
 
 BUCKETS = 1 << 16
 FOLDS = 4
@@ -39,6 +43,11 @@ _BUCKET_PRIOR, _TEXT_PRIOR = 8, 32
 _UNIT = 2.0**-20
 _HISTOGRAM_BINS = 4096
 
+# A token is shunned if it is this many times rarer in good text than in bad, and that is this unlikely to be chance.
+_SHUNNED_RARITY, _SHUNNED_CHANCE = 100, 1e-6
+_SHUNNED_LOG_RATIO = -256
+_MAX_SHUNNED = 1 << 16
+
 
 class Resampling(NamedTuple):
     """A drawn sample: the ``report`` on every row, and a condition that ``accepts`` the same rows of the corpus."""
@@ -47,19 +56,33 @@ class Resampling(NamedTuple):
     accepts: Column
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class _Tokens(NamedTuple):
+    """For every token its hash, that of the token before and that of its text; and the bounds of each text's."""
+
+    hashes: np.ndarray
+    previous: np.ndarray
+    in_text: np.ndarray
+    bounds: np.ndarray
+
+
+def _tokens(texts: pa.Array) -> _Tokens:
+    """The words and runs of punctuation, with their case."""
+    words = split_words(texts, _WORDS_AND_PUNCTUATION, lower=False)
+    hashes, sizes = words.hashes(), np.diff(words.bounds)
+    previous = np.roll(hashes, 1)
+    previous[words.bounds[:-1][sizes > 0]] = 0
+    in_text = np.repeat(arrays.scramble(arrays.sum_groups(hashes, words.bounds)), sizes)
+    return _Tokens(hashes, previous, in_text, words.bounds)
+
+
+def _grams(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Each token's unigram and bigram bucket among those of its fold, and the bounds of each text's buckets.
 
-    Tokens are words and runs of punctuation, with their case. All bigrams that repeat a token share
-    one bucket, since stuttering is a trait of its own, whatever the word.
+    All bigrams that repeat a token share one bucket, since stuttering is a trait of its own, whatever the word.
     """
-    words = split_words(texts, _WORDS_AND_PUNCTUATION, lower=False)
-    tokens = words.hashes()
-    previous = np.roll(tokens, 1)
-    previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
-    pairs = np.where(tokens == previous, 0, arrays.hash_pair(previous, tokens))
-    folds = np.repeat(arrays.scramble(arrays.sum_groups(tokens, words.bounds)) % FOLDS, 2 * np.diff(words.bounds))
-    return (folds * BUCKETS + np.column_stack([tokens, pairs]).ravel() % BUCKETS).view(np.int64), 2 * words.bounds
+    pairs = np.where(tokens.hashes == tokens.previous, 0, arrays.hash_pair(tokens.previous, tokens.hashes))
+    buckets = (tokens.in_text % FOLDS * BUCKETS)[:, None] + np.column_stack([tokens.hashes, pairs]) % BUCKETS
+    return buckets.ravel().view(np.int64), 2 * tokens.bounds
 
 
 def _count_grams(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +91,7 @@ def _count_grams(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * FOLDS * BUCKETS, np.int64)
         for chunk in batch_chunks(batches, "text"):
-            grams, bounds = _grams(chunk["text"])
+            grams, bounds = _grams(_tokens(chunk["text"]))
             good = np.repeat(chunk["good"].fill_null(False).to_numpy(False), np.diff(bounds))
             np.add.at(counts, 2 * grams + good, 1)
         raw, target = counts[::2] + counts[1::2], counts[1::2]
@@ -82,7 +105,39 @@ def _count_grams(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return raw.sum(axis=0) - raw, target.sum(axis=0) - target
 
 
-def _log_weight(raw: np.ndarray, target: np.ndarray) -> Column:
+def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token's ``uses``, the ``bad`` ones, and a bit for each hashed text and context of those."""
+    for chunk in batch_chunks(batches, "text", 2 << 20):
+        tokens = _tokens(chunk["text"])
+        token, distinct = pd.factorize(tokens.hashes.view(np.int64))
+        bad = np.repeat(~chunk["good"].to_numpy(False), np.diff(tokens.bounds))
+        tally = {"token": distinct, "uses": np.bincount(token), "bad": np.bincount(token[bad], minlength=len(distinct))}
+        for name, hashes in {"texts": tokens.in_text, "contexts": tokens.previous}.items():
+            tally[name] = np.zeros(len(distinct), np.int64)
+            np.bitwise_or.at(tally[name], token[bad], 1 << (hashes[bad] % 64).view(np.int64))
+        yield pa.record_batch(tally)
+
+
+def _shunned_tokens(labelled: DataFrame) -> np.ndarray:
+    """The hashes of the tokens that the ``good`` examples shun; of the most used ones if there are very many.
+
+    The evidence against a token is the number of different texts or contexts in which it is used,
+    whichever is less. So one bad text condemns none of its words, however often it is copied or edited.
+    """
+    schema = "token bigint, uses bigint, bad bigint, texts bigint, contexts bigint"
+    evidence = "least(bit_count(bit_or(texts)), bit_count(bit_or(contexts)))"
+    partial = labelled.select("text", "good").mapInArrow(_tally_tokens, schema)
+    totals = partial.groupBy("token").agg(*named(uses="sum(uses)", bad="sum(bad)", evidence=evidence))
+    totals = materialize(totals, "tokens")
+    bad_share = totals.selectExpr("nvl(try_divide(sum(bad), sum(uses)), 0)").first()[0]
+    rare = f"{_SHUNNED_RARITY} * (uses - bad) * {bad_share}D < bad * {1 - bad_share}D"
+    shunned = totals.where(f"{rare} AND pow({bad_share}D, evidence) <= {_SHUNNED_CHANCE}D")
+    hashes = shunned.orderBy(F.desc("bad"), "token").limit(_MAX_SHUNNED).toArrow()["token"].to_numpy()
+    discard(totals)
+    return hashes.view(np.uint64)
+
+
+def _log_weight(raw: np.ndarray, target: np.ndarray, shunned: np.ndarray) -> Column:
     """The log importance weight of ``text``, relative to typical good text; null for a text without tokens."""
     target_total, raw_total = target.sum(axis=1, keepdims=True), raw.sum(axis=1, keepdims=True)
     log_ratios = np.log((target + _BUCKET_PRIOR) / (raw * target_total / np.maximum(raw_total, 1) + _BUCKET_PRIOR))
@@ -90,8 +145,10 @@ def _log_weight(raw: np.ndarray, target: np.ndarray) -> Column:
     table = np.rint((log_ratios - typical) / _UNIT).astype(np.int32).ravel()
 
     def weigh(texts: pa.Array) -> pa.Array:
-        grams, bounds = _grams(texts)
+        tokens = _tokens(texts)
+        grams, bounds = _grams(tokens)
         sums, sizes = arrays.sum_groups(table[grams].astype(np.int64), bounds) * _UNIT, np.diff(bounds)
+        sums += arrays.sum_groups(_SHUNNED_LOG_RATIO * pd.Series(tokens.hashes).isin(shunned).to_numpy(), tokens.bounds)
         return pa.array(PASSAGE_GRAMS * sums / (sizes + _TEXT_PRIOR), mask=sizes == 0)
 
     return text_function(weigh, "double")("text")
@@ -150,7 +207,8 @@ def resample(
     """
     verdicts = labels.dropna(subset=["doc_id", "good"]).groupBy("doc_id").agg(*named(good="every(good)"))
     examples = F.broadcast(materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels"))
-    log_weight = _log_weight(*_count_grams(docs.select("doc_id", "text").join(examples, "doc_id", "left")))
+    marked = docs.select("doc_id", "text").join(examples, "doc_id", "left")
+    log_weight = _log_weight(*_count_grams(marked), _shunned_tokens(marked.where("good IS NOT NULL")))
     key = log_weight + gumbel_noise(seed)
     scores = materialize(docs.select("doc_id", log_weight.alias("log_weight"), key.alias("key")), "weights")
     cutoff = _separating_key(scores.join(examples, "doc_id")) if k is None else kth_largest(scores, k)

@@ -1,7 +1,7 @@
 """Ready-made corpus queries on a folder of Parquet tables.
 
 ``documents`` has doc_id, text, lang, source and n_chars; ``pages`` page_id, url and html;
-``benchmark`` item_id and text; ``labels`` doc_id and a quality of 0 or 1.
+``benchmark`` item_id and text; ``labels`` doc_id, and quality and toxic as 0 or 1.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +28,8 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def good_text_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each labelled document is of ``good`` quality."""
-    return read_table(spark, sf_dir, "labels").selectExpr("doc_id", "quality = 1 AS good")
+    """Whether each labelled document is ``good``: of good quality, and not known to be toxic."""
+    return read_table(spark, sf_dir, "labels").selectExpr("doc_id", "quality = 1 AND NOT toxic <=> 1 AS good")
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -28,7 +28,8 @@ def test_the_top_key_is_drawn_in_proportion_to_the_weights(spark):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    known = queries.good_text_labels(spark, sample_dir).where("doc_id % 2 = 0")
+    known = queries.read_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality = 1 AS good")
+    known = known.where("doc_id % 2 = 0")
     report = resample(queries.read_table(spark, sample_dir, "documents"), known).report
     selected = dict(report.select("doc_id", "selected").collect())
     unseen = [row for row in read_rows(sample_dir, "labels", "doc_id", "quality") if row[0] % 2]
@@ -36,6 +37,27 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([selected[doc_id] for doc_id, quality in unseen if not quality]) < 0.1
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, sample_dir):
+    known = queries.good_text_labels(spark, sample_dir).where("doc_id % 4 > 0")
+    report = resample(queries.read_table(spark, sample_dir, "documents"), known).report
+    selected = dict(report.select("doc_id", "selected").collect())
+    unseen = [row for row in read_rows(sample_dir, "labels", "doc_id", "quality", "toxic") if row[0] % 4 == 0]
+    assert np.mean([selected[doc_id] for doc_id, quality, toxic in unseen if quality and not toxic]) > 0.97
+    assert np.mean([selected[doc_id] for doc_id, quality, _ in unseen if not quality]) < 0.1
+    assert np.mean([selected[doc_id] for doc_id, _, toxic in unseen if toxic]) < 0.4
+
+
+def test_a_shunned_word_condemns_a_text_unless_it_is_lost_in_a_long_one(spark):
+    # "blockhead" is the made-up insult of this test, and "quokka" a rare word of one much edited rude text.
+    clean = [(n, paragraphs(n, 6)) for n in range(200)]
+    clean += [(200, f"{paragraphs(200, 2000)} blockhead"), (201, f"{paragraphs(201, 6)} quokka")]
+    rude = [(n, paragraphs(n, 6).replace(".", " blockhead.", 1)) for n in range(300, 360)]
+    edited = [(n, f"{rude[0][1]} quokka {paragraphs(n, 1)}") for n in range(400, 430)]
+    known = labels(spark, [(n, n < 300) for n in [*range(150), *range(300, 330), *range(400, 430)]])
+    docs = documents(spark, clean + rude + edited)
+    assert_same_rows(docs.where(resample(docs, known).accepts).select("doc_id", "text"), clean)
+
+
 def test_junk_goes_but_a_much_copied_clean_text_stays(spark):
     clean = [(n, paragraphs(min(n, 200), 6)) for n in range(400)]
     junk = [(n, paragraphs(n, 6).upper().replace(" ", "!! ")) for n in range(400, 440)]

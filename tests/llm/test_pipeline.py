@@ -10,15 +10,18 @@ from tests.llm.corpus import SCHEMA, paragraphs, prose, table
 ITEM, FOOTER = prose(-1, 40), "All rights reserved by the made-up publishers, {}."
 CLEAN = [(n, f"{paragraphs(n, 8)}\n{FOOTER.format(2000 + n % 20)}") for n in range(120)]
 JUNK = [(n, paragraphs(n, 8).replace(" ", " | ")) for n in range(200, 220)]
+# Fluent texts with a made-up insult.
+TOXIC = [(n, paragraphs(n, 8).replace(".", " blockhead.", 2)) for n in range(220, 250)]
 PLANTED = [(300, CLEAN[5][1]), (301, CLEAN[0][1].replace("\n", " ")), (302, f"{paragraphs(302, 8)}\n{ITEM}")]
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("pipeline")
-    labelled = [*range(60), *range(200, 210)]
-    pq.write_table(table(CLEAN + JUNK + PLANTED), path / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": labelled, "quality": [int(n < 200) for n in labelled]}), path / "labels.parquet")
+    labelled = [*range(60), *range(200, 210), *range(220, 240)]
+    pq.write_table(table(CLEAN + JUNK + TOXIC + PLANTED), path / "documents.parquet")
+    labels = [{"doc_id": n, "quality": int(n not in dict(JUNK)), "toxic": int(n in dict(TOXIC))} for n in labelled]
+    pq.write_table(pa.Table.from_pylist(labels), path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), path / "benchmark.parquet")
     return str(path)
 
@@ -30,7 +33,7 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, folder, t
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
         assert docs.dtypes == before.dtypes
         removed[name] = sorted(row.doc_id for row in before.join(docs, "doc_id", "left_anti").collect())
-    assert list(removed.values()) == [[n for n, _ in JUNK], [300], [301], [302]]
+    assert list(removed.values()) == [[n for n, _ in JUNK + TOXIC], [300], [301], [302]]
 
 
 def test_run_gives_the_clean_corpus(spark, folder):

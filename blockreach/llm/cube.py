@@ -2,16 +2,17 @@
 
 Inclusion probabilities take a random walk along directions that change neither the expected number
 of units nor their expected total size. Every step decides at least one unit, and none changes a
-unit's chance of being drawn.
+unit's chance of being drawn. The last few units are then rounded in the best balanced way.
 """
 
-from itertools import product
-
 import numpy as np
 
 # The balancing constraints: the number of units and their total size.
 CONSTRAINTS = 2
 
+# The landing tries every rounding of this many units.
+LANDING_UNITS = 12
+
 _TOLERANCE = 1e-9
 
 
@@ -41,10 +42,12 @@ def fast_flight(chances: np.ndarray, sizes: np.ndarray, leave: int, random: np.r
     return chances
 
 
-def final_flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but two units. The largest is pushed while the others make up for it, so small ones remain."""
+def final_flight(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = CONSTRAINTS
+) -> np.ndarray:
+    """Decide all but ``leave`` units. The largest is pushed while the others make up for it, so small ones remain."""
     chances = chances.copy()
-    while len(pending := undecided(chances)) > CONSTRAINTS:
+    while len(pending := undecided(chances)) > leave:
         slack = np.sqrt(chances[pending] * (1 - chances[pending]))
         constraints, _ = np.linalg.qr(np.column_stack([slack, slack * sizes[pending]]))
         push = random.normal(scale=1e-4, size=len(pending))
@@ -55,8 +58,10 @@ def final_flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Gener
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round the last undecided units in the way that comes closest to the expected total size."""
+    """Round the undecided units closest to the expected total size, and within two of their expected number."""
     chances, pending = chances.copy(), undecided(chances)
-    roundings = product((0, 1), repeat=len(pending))
-    chances[pending] = min(roundings, key=lambda rounding: abs((rounding - chances[pending]) @ sizes[pending]))
+    roundings = (np.arange(1 << len(pending))[:, None] >> np.arange(len(pending))) & 1
+    excess = roundings - chances[pending]
+    misses = np.where(np.abs(excess.sum(axis=1)) < CONSTRAINTS, np.abs(excess @ sizes[pending]), np.inf)
+    chances[pending] = roundings[misses.argmin()]
     return chances

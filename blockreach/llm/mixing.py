@@ -62,7 +62,7 @@ def _draw_balanced(units: DataFrame, block_docs: int) -> DataFrame:
         random = np.random.default_rng([blocks, int(block["lot"].to_numpy().view(np.uint64).sum())])
         chances = cube.fast_flight(block["chance"].to_numpy(), sizes, block_docs // _FAN_IN, random)
         if blocks == 1:
-            chances = cube.land(cube.final_flight(chances, sizes, random), sizes)
+            chances = cube.land(cube.final_flight(chances, sizes, random, cube.LANDING_UNITS), sizes)
         return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))
 
     decided, still_open = [], "chance NOT IN (0, 1)"

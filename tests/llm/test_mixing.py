@@ -59,10 +59,17 @@ def test_flight_keeps_both_totals_and_every_chance():
     assert np.abs(np.mean(flights, axis=0) - chances).max() < 0.05
 
 
+def test_landing_meets_the_size_without_giving_up_the_number():
+    # Half of these is three units and 16 words. The largest alone has 16 words, but is two units short.
+    sizes = np.array([1.0, 2, 3, 4, 6, 16])
+    drawn = cube.land(np.full(6, 0.5), sizes)
+    assert abs(drawn @ sizes - 16) == 1 and abs(drawn.sum() - 3) == 1
+
+
 def test_sample_sources_come_near_their_targets(spark, sample_dir):
     result = queries.source_mix(spark, sample_dir).where("taken = size * copies").drop("taken").collect()
     misses = check_mix(result, read_rows(sample_dir, "documents", "doc_id", "text", "source"))
-    assert np.median(list(misses.values())) < 0.01
+    assert max(misses.values()) < 0.01
 
 
 def test_a_hot_source_is_balanced_across_blocks_however_it_is_partitioned(spark):

@@ -1,9 +1,10 @@
-"""Stripping the markup from a web page, in one pass that tolerates broken and unfinished HTML."""
+"""Stripping the markup from a web page, in linear time and tolerating broken and unfinished HTML."""
 
 import html
 import re
 import zlib
 from collections import Counter
+from itertools import takewhile
 from typing import NamedTuple
 
 # A comment, an element whose content is never page text, a tag, a declaration, or a run of text.
@@ -38,6 +39,9 @@ _HEADER_NAME = re.compile(r"(?<![a-z-])(?:site-|page-|main-|top-)?header(?![a-z]
 _ARTICLE_NAME = re.compile(r"(?<![a-z])(?:article|entry|post|story)[-_]*(?:body|content|text)(?![a-z])")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
+# Less text than this under a headline may be a site's name and motto.
+_WRAPPED_CHARS = 240
+
 # How surely the markup says that a line belongs to the article.
 ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
@@ -63,6 +67,7 @@ class Line(NamedTuple):
 
 class _Element(NamedTuple):
     name: str = ""
+    number: int = -1
     depth: int = 0
     home: Home = Home()
     region: int = ANYWHERE
@@ -72,7 +77,7 @@ class _Element(NamedTuple):
     headline: bool = False
 
 
-def _child(parent: _Element, name: str, attribute_text: str, number: int) -> _Element:
+def _child(parent: _Element, name: str, attribute_text: str, number: int, wrapper: bool) -> _Element:
     """An element that has just been opened. An article has a double border and none inside."""
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
     names = " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes)
@@ -85,26 +90,27 @@ def _child(parent: _Element, name: str, attribute_text: str, number: int) -> _El
         name in _FURNITURE
         or "hidden" in attributes
         or _HIDING_STYLE.search(attributes.get("style", "").lower())
-        or (name in _LINE_BREAKS and _FURNITURE_NAME.search(names))
+        or (name in _LINE_BREAKS and not wrapper and _FURNITURE_NAME.search(names))
         or (parent.region == ANYWHERE and (name == "header" or _HEADER_NAME.search(names)))
     )
     borders = 2 if name == "article" else name in _CONTAINERS and parent.region != IN_ARTICLE
     return _Element(
         name,
+        number,
         parent.depth + borders,
         Home(number, zlib.crc32(f"{name} {names}".encode(), parent.home.kind)) if borders else parent.home,
         max(parent.region, region),
         bool(furniture) or (parent.furniture and name != "main"),
-        name == "form" or (parent.form and region == ANYWHERE),
+        (name == "form" and not wrapper) or (parent.form and region == ANYWHERE),
         (name == "a" and "href" in attributes) or parent.link,
         name == "h1" or (parent.headline and name not in _LINE_BREAKS),
     )
 
 
-def visible_lines(page: str) -> list[Line]:
-    """The blocks of text in page order, without scripts, forms, hidden parts and what is marked as furniture."""
+def _scan(page: str, wrappers: set[int]) -> tuple[list[Line], set[int]]:
+    """The visible lines, given the numbers of the elements that only wrap the page, and those that hide headlines."""
     lines, pieces, unlinked = [], [], 0
-    path, open_names = [_Element()], Counter()
+    path, open_names, hiding = [_Element()], Counter(), set()
     depth = lowest = 0
 
     def end_line() -> None:
@@ -131,7 +137,24 @@ def visible_lines(page: str) -> list[Line]:
                     open_names[path.pop().name] -= 1
                 lowest = min(lowest, path[-1].depth)
             elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-                path.append(_child(path[-1], name, attributes, number))
+                path.append(_child(path[-1], name, attributes, number, number in wrappers))
                 open_names[name] += 1
+                if name == "h1" and (path[-1].furniture or path[-1].form):
+                    outwards = (element.number for element in reversed(path))
+                    hiding.update(takewhile(lambda outer: outer not in hiding, outwards))
     end_line()
-    return lines
+    return lines, hiding
+
+
+def visible_lines(page: str) -> list[Line]:
+    """The blocks of text in page order, without scripts, forms, hidden parts and what is marked as furniture.
+
+    A form, or an element with a name like "content-sidebar-wrap", that holds a headline and most of
+    the page's text is no furniture but a wrapper.
+    """
+    lines, suspects = _scan(page, set())
+    if not suspects:
+        return lines
+    unwrapped, _ = _scan(page, suspects)
+    before, after = (sum(line.unlinked_chars for line in found) for found in (lines, unwrapped))
+    return unwrapped if after - before > max(before, _WRAPPED_CHARS) else lines

@@ -29,6 +29,10 @@ LAYOUTS = {
     "teasers": f"<article>{BODY}<article>{RANT}</article></article><div><article>{RANT}</article></div>",
     "sections": f"<div>{BODY.replace('<p>', '<section><p>').replace('</p>', '</section>')}</div><div>{NOTE}</div>",
     "links in between": f"<div>{BODY.replace('<p>Short', f'<div><div>{MENU}</div></div><p>Short')}</div>",
+    "misnamed wrapper": f"<div class=content-sidebar-wrap><div>{BODY}</div><div class=sidebar>{RANT}</div></div>{NOTE}",
+    "tagged article": f'<article class="post tag-social">{BODY}<div id=comments>{RANT}</div></article><div>{NOTE}',
+    "unmarked in a form": f"<form><div>{MENU}</div><div>{BODY}</div></form><form><p>{RANT}</form>",
+    "headline in a banner": f"<div class=masthead><h1>Site</h1>{NOTE}</div><div>{BODY.replace('h1>', 'h2>')}</div>",
     "headline apart": f"<div>{NOTE}</div><div>{BODY.replace('</h1>', '</h1></div><div class=post-body>')}</div>",
 }
 
@@ -50,7 +54,7 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "x <b> &amp; yz é© 1 < 2\nnext\nopen"
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<div>", "</div>", "<script>", "<p a='", '<p a="b>'])
+@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<div>", "</div>", "<script>", "<p a='", '<p a="b>', "<form><h1>"])
 def test_broken_markup_takes_linear_time(piece):
     assert main_text("<p>text</p>" + piece * 100_000).startswith("text")
 

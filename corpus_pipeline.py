@@ -23,7 +23,7 @@ from blockreach.sinks.tables import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what importance resampling selects. Null and blank texts go, and repeated rows share their fate."""
+    """Keep what importance resampling selects. Junk, toxic, null and blank texts go; repeated rows share a fate."""
     return docs.where(resample(docs, good_text_labels(spark, sf_dir)).accepts)
 
 

@@ -1,7 +1,19 @@
-"""Bounded edit distance between two strings."""
+"""Bounded edit distance between two strings, and lower bounds that rule out many pairs at once."""
 
 from bisect import bisect_left
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from blockreach.llm import arrays
+from blockreach.llm.words import chunks, code_points
+
+_HISTOGRAM_BINS = 64
+
+# Pairs are compared this many characters at a time, and aligned over as many as a 16-bit vector has rows.
+_STRIDE, _WINDOW = 64, 16
+
 
 def _common_prefix(first: str, second: str) -> int:
     return bisect_left(range(1, len(second) + 1), True, key=lambda size: first[:size] != second[:size])
@@ -43,3 +55,54 @@ def bounded_distance(first: str, second: str, limit: int) -> int:
         up, down = falling | ~(level | rising), level & rising
         rising, falling = (down | ~((level >> 1) | up)) & band, (level >> 1) & up
     return distance
+
+
+class Screen:
+    """Lower bounds on the distances among non-empty lines. A pair that fails one cannot match."""
+
+    def __init__(self, lines: pa.Array) -> None:
+        histograms, padded, lengths = [], [], []
+        for rows in chunks(lines):
+            points, bounds = code_points(lines[rows])
+            previous = np.roll(points, 1)
+            previous[bounds[:-1]] = 0
+            bins = arrays.owners(bounds) * _HISTOGRAM_BINS + (previous * 29 + points) % _HISTOGRAM_BINS
+            histograms.append(np.bincount(bins, minlength=(len(bounds) - 1) * _HISTOGRAM_BINS).astype(np.int8))
+            # Neither merging characters into bytes nor padding all lines alike can raise a distance.
+            padded.append(np.insert(points.astype(np.uint8), np.repeat(bounds[1:], _STRIDE + _WINDOW), 0))
+            lengths.append(np.diff(bounds))
+        self.lengths = np.concatenate(lengths)
+        self._histograms = np.concatenate(histograms).reshape(-1, _HISTOGRAM_BINS)
+        self._starts = arrays.bounds_of(self.lengths + _STRIDE + _WINDOW)
+        self._text_at = sliding_window_view(np.concatenate(padded), _STRIDE)
+
+    def passing(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The numbers of the pairs of lines that may be within their limits."""
+        # One edit changes the counts of hashed character pairs, modulo 256, by at most 4 in all.
+        changes = np.abs(self._histograms.take(first, 0) - self._histograms.take(second, 0)).sum(axis=1, dtype=np.int16)
+        close = np.flatnonzero(changes <= 4 * limits)
+        return close[self._first_edits(first[close], second[close], limits.max(initial=0)) <= limits[close]]
+
+    def _common_prefixes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        shorter = np.minimum(self.lengths[first], self.lengths[second])
+        shared, pending = np.zeros(len(first), np.int64), np.arange(len(first))
+        while len(pending):
+            one, other = (self._text_at[self._starts[line[pending]] + shared[pending]] for line in (first, second))
+            differing = one != other
+            agreeing = ~differing.any(axis=1)
+            shared[pending] += np.where(agreeing, _STRIDE, differing.argmax(axis=1))
+            pending = pending[agreeing & (shared[pending] < shorter[pending])]
+        return np.minimum(shared, shorter)
+
+    def _first_edits(self, first: np.ndarray, second: np.ndarray, limit: int) -> np.ndarray:
+        """The edits that the few characters after each pair's common prefix need, by Myers' bit-vector algorithm."""
+        shared, width = self._common_prefixes(first, second), max(_WINDOW - limit, 0)
+        rows = self._text_at[self._starts[first] + shared, :_WINDOW]
+        rising, falling = ~np.zeros(len(rows), np.uint16), np.zeros(len(rows), np.uint16)
+        for column in self._text_at[self._starts[second] + shared, :width].T:
+            equal = np.packbits(rows == column[:, None], bitorder="little").view(np.uint16)
+            level = (((equal & rising) + rising) ^ rising) | equal | falling
+            up, down = ((falling | ~(level | rising)) << 1) | 1, (level & rising) << 1
+            rising, falling = down | ~(level | up), level & up
+        above = ((1 << np.arange(_WINDOW + 1)) - 1).astype(np.uint16)[:, None]
+        return (int(width) + np.bitwise_count(rising & above) - np.bitwise_count(falling & above)).min(axis=0)

@@ -8,29 +8,28 @@ number, and each line probes those indexes with a few of its substrings (Li, Den
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions.sql import computed, named
 from blockreach.llm import arrays
 from blockreach.llm.crowded_keys import split_crowds
-from blockreach.llm.edit_distance import bounded_distance
+from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.exchange import exchange, make_records
-from blockreach.llm.words import batch_chunks, chunks, code_points, text_function
+from blockreach.llm.line_tiles import search_tiles
+from blockreach.llm.words import batch_chunks, code_points, text_function
 from blockreach.scratch import materialize, materialize_lookup
 
 TILE_LINES = 4096
 
-_TILE_BYTES = 4 << 20
 _BUCKET_ENTRIES = 1_000_000
 _ENTRY = np.dtype([("key", "<u4"), ("line_hash", "<i8")])
-_HISTOGRAM_BINS = 64
+_PAIRS_PER_STEP = 16_384
 
 
 @dataclass(frozen=True)
@@ -113,11 +112,8 @@ def _suspects(lines: DataFrame, line_count: int, tolerance: Tolerance) -> DataFr
     return exchange(lines.select("line", "line_hash"), scatter, gather, "line_hash bigint", **sizes).distinct()
 
 
-def _tiles(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
-    """The ``members`` that meet under a key, in order of place.
-
-    A key that stays too crowded is cut into slices, and each pair of slices becomes a tile of its own.
-    """
+def _shared_keys(lines: DataFrame, tolerance: Tolerance, crowd: int) -> DataFrame:
+    """The entries of the numbered lines under the keys that several have; see ``split_crowds``."""
 
     def list_keys(texts: pa.Array) -> pa.Array:
         line, keys, indexed = _keys(texts, tolerance)
@@ -125,52 +121,35 @@ def _tiles(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame
 
     keys = text_function(list_keys, "array<struct<key: bigint, indexed: boolean>>")("line")
     entries = materialize(lines.select("number", *named(bytes="octet_length(line)"), F.inline(keys)), "line-keys")
-    slices = f"least(n_rows, ceil(greatest(n_rows / {tile_lines}, key_bytes / {_TILE_BYTES})))"
-    return (
-        split_crowds(entries, lines, tolerance.max_edits, crowd=tile_lines // 8)
-        .selectExpr("key", "number", "indexed", f"{slices} AS slices")
-        .join(lines, "number")
-        .selectExpr("*", "pmod(xxhash64(place), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
-        .where("own <> other OR slices = 1")
-        .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(*named(members="sort_array(collect_list(struct(place, line, indexed)))"))
-        .select("members")
-    )
-
-
-def _histograms(lines: pa.Array) -> np.ndarray:
-    """Counts of hashed character pairs, modulo 256. One edit changes them by at most 4 in all."""
-    histograms = []
-    for rows in chunks(lines):
-        points, bounds = code_points(lines[rows])
-        previous = np.roll(points, 1)
-        previous[bounds[:-1]] = 0
-        bins = arrays.owners(bounds) * _HISTOGRAM_BINS + (previous * 29 + points) % _HISTOGRAM_BINS
-        histograms.append(np.bincount(bins, minlength=(len(bounds) - 1) * _HISTOGRAM_BINS).astype(np.int8))
-    return np.concatenate(histograms).reshape(-1, _HISTOGRAM_BINS)
+    return split_crowds(entries, lines, tolerance.max_edits, crowd)
 
 
 def _verify(tiles: pa.ListArray, tolerance: Tolerance) -> pa.RecordBatch:
-    """For each member its first earlier match in its tile. All tiles try their n-th member together."""
+    """For each member that seeks, its first earlier match in its tile. All try their next few candidates together."""
     members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
-    encoded, indexed = members.field("line").dictionary_encode(), members.field("indexed").to_numpy(False)
-    line, texts = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-    histograms, edits = _histograms(encoded.dictionary), tolerance.edits(pc.utf8_length(encoded.dictionary).to_numpy())
-
-    _, rank = arrays.enumerate_groups(sizes)
+    indexed, seeks, sought = (members.field(name).to_numpy(False) for name in ("indexed", "seeks", "sought"))
+    encoded = members.field("line").dictionary_encode()
+    line, texts, screen = encoded.indices.to_numpy(), encoded.dictionary.to_pylist(), Screen(encoded.dictionary)
+    edits = tolerance.edits(screen.lengths)
+
+    # Each member has yet to try candidates[upcoming:stop].
+    candidates, stop = np.flatnonzero(sought), arrays.bounds_of(sought)
+    upcoming = np.repeat(stop[arrays.bounds_of(sizes)[:-1]], sizes)
     partners, distances = np.full((2, len(members)), -1)
-    seeking = np.arange(len(members))
-    for turn in count():
-        if not len(seeking := seeking[(rank[seeking] > turn) & (partners[seeking] < 0)]):
-            break
-        tried = seeking - rank[seeking] + turn
-        probing = (indexed[seeking] | indexed[tried]) & (line[seeking] != line[tried])
-        later, earlier = seeking[probing], tried[probing]
+    seeking = np.flatnonzero(seeks)
+    while len(seeking := seeking[(upcoming[seeking] < stop[seeking]) & (partners[seeking] < 0)]):
+        tries = np.minimum(stop[seeking] - upcoming[seeking], _PAIRS_PER_STEP // len(seeking) + 1)
+        seeker, attempt = arrays.enumerate_groups(tries)
+        later = seeking[seeker]
+        earlier = candidates[upcoming[later] + attempt]
+        upcoming[seeking] += tries
+        probing = (indexed[later] | indexed[earlier]) & (line[later] != line[earlier])
+        later, earlier = later[probing], earlier[probing]
         limits = np.minimum(edits[line[later]], edits[line[earlier]])
-        close = np.abs(histograms.take(line[later], 0) - histograms.take(line[earlier], 0)).sum(axis=1) <= 4 * limits
+        close = screen.passing(line[later], line[earlier], limits)
         for one, other, limit in zip(later[close].tolist(), earlier[close].tolist(), limits[close].tolist()):
-            if (distance := bounded_distance(texts[line[one]], texts[line[other]], limit)) <= limit:
-                partners[one], distances[one] = other, distance
+            if partners[one] < 0 and (apart := bounded_distance(texts[line[one]], texts[line[other]], limit)) <= limit:
+                partners[one], distances[one] = other, apart
     matched, places = np.flatnonzero(partners >= 0), members.field("place")
     columns = [members.field("line").take(matched), places.take(partners[matched]), distances[matched]]
     return pa.record_batch(columns, ["line", "neighbour", "distance"])
@@ -186,17 +165,18 @@ def earlier_neighbours(
     characters. ``line_count``, roughly the number of rows, and ``tile_lines`` only size the work.
     Only lines that share a key are shuffled as text, and each leaves a tile with one link at most.
     Lines of one template that differ in a few characters only, such as a number or a short word, cannot
-    be split apart. Among those the work is quadratic, though spread over tiles of bounded size.
+    be split apart. Each stops at its first match; one without any is screened against all earlier ones.
     """
     hashed = lines.where(f"octet_length(line) >= {tolerance.chars_per_edit}")
     hashed = hashed.select("line", "place").withColumns(computed(line_hash="xxhash64(line)"))
     suspects = materialize_lookup(_suspects(hashed, line_count, tolerance), "suspect-lines")
     distinct = hashed.join(suspects, "line_hash", "left_semi").groupBy("line").agg(*named(place="min(place)"))
+    schema = f"line string, neighbour {lines.schema['place'].dataType.simpleString()}, distance bigint"
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_verify(batch["members"], tolerance) for batch in batches)
+    def verify(tiles: DataFrame) -> DataFrame:
+        return tiles.mapInArrow(lambda batches: (_verify(batch["members"], tolerance) for batch in batches), schema)
 
-    schema = f"line string, neighbour {lines.schema['place'].dataType.simpleString()}, distance bigint"
     numbered = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "suspect-lines")
-    links = _tiles(numbered, tolerance, tile_lines).mapInArrow(verify, schema)
+    entries = _shared_keys(numbered, tolerance, crowd=tile_lines // 8)
+    links = reduce(DataFrame.union, search_tiles(entries, numbered, tile_lines, verify))
     return links.groupBy("line").agg(*named(link="min(struct(neighbour, distance))")).select("line", "link.*")

@@ -4,13 +4,15 @@ import random
 import string
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from blockreach.llm import edit_join, queries
-from blockreach.llm.edit_distance import bounded_distance
+from blockreach.llm import edit_join, line_tiles, queries
+from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.edit_join import Tolerance, earlier_neighbours
 from blockreach.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.compare import assert_same_rows
@@ -42,6 +44,40 @@ def test_the_banded_distance_equals_the_full_table(line, edits, limit, seed):
     assert bounded_distance(line, other, limit) == min(levenshtein(line, other), limit + 1)
 
 
+@hypothesis_settings(max_examples=1000, deadline=None)
+@given(st.integers(0, 140), st.text("abж\0", max_size=25), st.integers(0, 7), st.integers())
+def test_the_screen_passes_every_pair_within_its_limit(shared, ending, edits, seed):
+    other = damaged(ending, edits, random.Random(seed))
+    screen = Screen(pa.array(["x" * (shared + 1) + one for one in (ending, other)]))
+    limits = np.full(2, levenshtein(ending, other))
+    assert screen.passing(np.array([0, 1]), np.array([1, 0]), limits).tolist() == [0, 1]
+
+
+def test_the_screen_stops_numbers_that_are_four_edits_apart():
+    screen = Screen(pa.array([f"{prose(0, 30)} {number} end" for number in (1234, 5678, 5674)]))
+    assert screen.passing(np.array([0, 0]), np.array([1, 2]), np.array([3, 3])).tolist() == [1]
+
+
+def test_numbered_lines_stop_at_their_earliest_match(spark, monkeypatch):
+    numbers = [str(number) for number in random.Random(0).sample(range(100_000, 1_000_000), 6000)]
+    lines, expected = [f"{prose(0, 12)} {number}" for number in numbers], []
+    for place, number in enumerate(numbers):
+        if (first := next(n for n in range(place + 1) if levenshtein(number, numbers[n]) <= 3)) < place:
+            expected.append((lines[place], first, levenshtein(number, numbers[first])))
+    tiled = []
+
+    def counted(*arguments, grid=line_tiles._grid):
+        tiles = grid(*arguments)
+        tiled.append(tiles.selectExpr("nvl(sum(size(members)), 0)").first()[0])
+        return tiles
+
+    monkeypatch.setattr(line_tiles, "_grid", counted)
+    table = spark.createDataFrame([*enumerate(lines)], "place long, line string")
+    assert_same_rows(earlier_neighbours(table, len(lines), tile_lines=128), expected)
+    # Pairing all slices of the three shared segments would put every line into 138 tiles.
+    assert 0 < sum(tiled) < 30 * len(lines)
+
+
 @pytest.mark.parametrize("tile_lines, batch_rows", [(1024, 2), (4, 1000)])
 def test_the_join_equals_comparing_all_pairs(spark, settings, monkeypatch, tile_lines, batch_rows):
     monkeypatch.setattr(edit_join, "_BUCKET_ENTRIES", batch_rows)

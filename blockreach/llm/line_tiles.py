@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from blockreach.functions.sql import computed, named
 from blockreach.llm.frames import join_skewed
 from blockreach.scratch import discard, materialize, materialize_counted, materialize_lookup
+from blockreach.sizing import task_count
 
 # Turns tiles into links from a ``line`` to the place of an earlier ``neighbour``.
 Verify = Callable[[DataFrame], DataFrame]
@@ -43,7 +44,9 @@ def _grid(seekers: DataFrame, candidates: DataFrame, tile_lines: int) -> DataFra
         "explode(sequence(0, IF(seeks, width, height) - 1)) AS other",
     )
     placed = spread.withColumns(computed(down="IF(seeks, own, other)", across="IF(seeks, other, own)"))
-    return _gather(placed, "key", "down", "across")
+    # Such tiles are few bytes but much work, so adaptive execution must not merge their tasks.
+    tile = ("key", "down", "across")
+    return _gather(placed.repartition(task_count(seekers.sparkSession), *tile), *tile)
 
 
 def _search_in_rounds(entries: DataFrame, tile_lines: int, verify: Verify) -> Iterator[DataFrame]:

@@ -52,7 +52,7 @@ def _grid(seekers: DataFrame, candidates: DataFrame, tile_lines: int) -> DataFra
 def _search_in_rounds(entries: DataFrame, tile_lines: int, verify: Verify) -> Iterator[DataFrame]:
     """Each round ends at a key's first line with a hash of one in ``size``, so nothing has to be ranked."""
     stored, seeking = materialize_counted(entries.select(*_ENTRY), "crowded-lines")
-    untried, seekers, size = stored, stored.withColumns(computed(best="place")), tile_lines
+    untried, seekers, size = stored, stored.withColumns(computed(best="place")), max(tile_lines // _ROUND_GROWTH, 1)
     while seeking:
         last = f"min(place) FILTER (WHERE pmod(xxhash64(line, {size}), {size}) = 0)"
         ends = materialize_lookup(untried.groupBy("key").agg(*named(last=last)), "round-ends")

@@ -2,26 +2,29 @@
 
 An edit touches two characters at most. So with the alphabet divided into ``2 * edits + 1`` classes,
 matching lines agree on all their characters of at least one class, and a key can be split once by
-each class. That parts lines of one template if they differ in a dozen characters or more.
+each class. That parts lines of one template if they differ in about four characters or more per edit.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blockreach.functions.sql import named
+from blockreach.functions.sql import computed, named
 from blockreach.llm import arrays
 from blockreach.llm.frames import join_skewed
-from blockreach.llm.words import batch_chunks, code_points, text_function
+from blockreach.llm.words import batch_chunks, code_points
 from blockreach.scratch import materialize, materialize_counted, materialize_lookup
 
 # Code points count modulo this.
 _ALPHABET = 4096
 
+# With more edits, the classes outnumber the common letters and all lines agree on one. Such keys stay whole.
+_SPLIT_EDITS = 8
+
 
 def _by_frequency(lines: DataFrame) -> np.ndarray:
     """The alphabet, starting with the character that the lines have most often."""
@@ -52,28 +55,42 @@ def _projections(class_of: np.ndarray, lines: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * len(hashes), by_line)
 
 
-def split_crowds(entries: DataFrame, lines: DataFrame, edits: int, crowd: int) -> DataFrame:
+def _projected(crowded: DataFrame, lines: DataFrame, seed: int) -> DataFrame:
+    """The ``projections`` of each line ``number`` for the ``edits`` of each of its keys."""
+    by_frequency = _by_frequency(lines)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batch_chunks(batches, "line"):
+            for edits in np.unique(chunk["edits"]).tolist():
+                rows = chunk.filter(chunk["edits"].to_numpy() == edits)
+                projections = _projections(_even_classes(by_frequency, 2 * edits + 1, seed), rows["line"])
+                yield rows.select(["number", "edits"]).append_column("projections", projections)
+
+    asked = crowded.select("number", "edits").distinct().join(lines.select("number", "line"), "number")
+    return asked.mapInArrow(project, "number bigint, edits bigint, projections array<bigint>")
+
+
+def split_crowds(entries: DataFrame, lines: DataFrame, crowd: int) -> DataFrame:
     """The entries of shared keys, with each key's ``n_rows`` and ``key_bytes``.
 
-    An entry has a ``key``, the ``number`` and ``bytes`` of one of the ``lines``, and whether that is
+    An entry has a ``key``, the ``number``, ``bytes`` and ``edits`` of one of the ``lines``, and whether that is
     ``indexed`` there. A key of more than ``crowd`` entries is split as long as that halves its pairs.
     """
-    figures = named(n_rows="count(*)", key_bytes="sum(bytes)", probed="any(indexed)")
-    finished = []
+    figures = named(n_rows="count(*)", key_bytes="sum(bytes)", probed="any(indexed)", key_edits="max(edits)")
+    finished, splittable = [], f"n_rows > {crowd} AND key_edits <= {_SPLIT_EDITS}"
     for seed in count():
         shared = entries.groupBy("key").agg(*figures).where("n_rows > 1 AND probed")
-        members, in_crowds = materialize_counted(join_skewed(entries, shared, "key"), "line-keys", f"n_rows > {crowd}")
+        members, in_crowds = materialize_counted(join_skewed(entries, shared, "key"), "line-keys", splittable)
         if not in_crowds:
             return reduce(DataFrame.unionByName, finished, members)
-        crowded = members.where(f"n_rows > {crowd}")
+        crowded = members.where(splittable).withColumns(computed(edits="key_edits"))
         lines = materialize(lines.join(crowded, "number", "left_semi"), "crowded-lines")
-        class_of = _even_classes(_by_frequency(lines), 2 * edits + 1, seed)
-        projections = text_function(partial(_projections, class_of), "array<bigint>")("line").alias("projections")
-        split = crowded.join(lines.select("number", projections), "number").selectExpr("*", "posexplode(projections)")
+        split = crowded.join(_projected(crowded, lines, seed), ["number", "edits"])
+        split = split.selectExpr("*", "posexplode(projections)")
         split = materialize(split.selectExpr(*members.columns, "xxhash64(key, pos, col) AS part"), "line-keys")
 
         parts = split.groupBy("key", "part").agg(*named(share="count(*) / max(n_rows)"))
         remaining = parts.groupBy("key").agg(*named(pairs="sum(share * share)"))
         halved = materialize_lookup(remaining.where("pairs < 0.5").select("key"), "split-keys")
         finished.append(members.join(halved, "key", "left_anti"))
-        entries = split.join(halved, "key").selectExpr("part AS key", "number", "bytes", "indexed")
+        entries = split.join(halved, "key").selectExpr("part AS key", "number", "bytes", "edits", "indexed")

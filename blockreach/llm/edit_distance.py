@@ -1,6 +1,7 @@
 """Bounded edit distance between two strings, and lower bounds that rule out many pairs at once."""
 
 from bisect import bisect_left
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,12 @@ _HISTOGRAM_BINS = 64
 # Pairs are compared this many characters at a time, and aligned over as many as a 16-bit vector has rows.
 _STRIDE, _WINDOW = 64, 16
 
+# A wider band is first tried at an eighth of its width, which is enough for a close copy.
+_NARROW_BAND = 256
+
+# The limits of the pairs that are aligned together add up to about this.
+_EDITS_PER_STEP = 100_000
+
 
 def _common_prefix(first: str, second: str) -> int:
     return bisect_left(range(1, len(second) + 1), True, key=lambda size: first[:size] != second[:size])
@@ -31,6 +38,8 @@ def bounded_distance(first: str, second: str, limit: int) -> int:
     distance = len(first) - len(second)
     if distance > limit:
         return limit + 1
+    if limit > _NARROW_BAND and (close := bounded_distance(first, second, limit // 8)) <= limit // 8:
+        return close
     for _ in ("prefix", "suffix"):
         shared = _common_prefix(first, second)
         first, second = first[shared:][::-1], second[shared:][::-1]
@@ -78,21 +87,63 @@ class Screen:
 
     def passing(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """The numbers of the pairs of lines that may be within their limits."""
+        close = np.flatnonzero(np.abs(self.lengths[first] - self.lengths[second]) <= limits)
         # One edit changes the counts of hashed character pairs, modulo 256, by at most 4 in all.
-        changes = np.abs(self._histograms.take(first, 0) - self._histograms.take(second, 0)).sum(axis=1, dtype=np.int16)
-        close = np.flatnonzero(changes <= 4 * limits)
-        return close[self._first_edits(first[close], second[close], limits.max(initial=0)) <= limits[close]]
+        changes = np.abs(self._histograms.take(first[close], 0) - self._histograms.take(second[close], 0))
+        close = close[changes.sum(axis=1, dtype=np.int16) <= 4 * limits[close]]
+        passes = np.ones(len(close), bool)
+        # One window cannot show more edits than half its width.
+        for limit in np.unique(limits[close][limits[close] < _WINDOW // 2]).tolist():
+            own = limits[close] == limit
+            passes[own] = self._first_edits(first[close[own]], second[close[own]], limit) <= limit
+        return close[passes]
+
+    def byte_distances(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Like ``bounded_distance`` on each character's lowest byte: a lower bound, and exact for ASCII lines.
+
+        No limit may exceed the length of either line.
+        """
+        distances = limits + 1
+        for low, high in pairwise(arrays.run_bounds(np.cumsum(distances) // _EDITS_PER_STEP)):
+            self._align(np.arange(low, high), first, second, distances)
+        return distances
+
+    def _align(self, pairs: np.ndarray, first: np.ndarray, second: np.ndarray, distances: np.ndarray) -> None:
+        """Lower the ``distances`` of some pairs, by following every diagonal as far as each further edit gets.
+
+        See Ukkonen, "Algorithms for approximate string matching", 1985.
+        """
+        reach, edits, letters = np.zeros((len(pairs), 1), np.int64), 0, self._text_at[:, 0]
+        while len(pairs):
+            one, other, diagonals = first[pairs, None], second[pairs, None], np.arange(-edits, edits + 1)
+            ends = np.minimum(self.lengths[one], self.lengths[other] - diagonals)
+            reach = np.minimum(reach, ends)
+            here, there = self._starts[one] + reach, self._starts[other] + diagonals + reach
+            sliding = np.nonzero(letters[here] == letters[there])
+            reach[sliding] += self._agreeing(here[sliding], there[sliding], ends[sliding] - reach[sliding])
+            gap = (self.lengths[other] - self.lengths[one]).ravel()
+            last = reach[np.arange(len(pairs)), np.clip(gap, -edits, edits) + edits]
+            distances[pairs[(np.abs(gap) <= edits) & (last == self.lengths[one].ravel())]] = edits
+            edits += 1
+            going = distances[pairs] > edits
+            pairs, reach = pairs[going], np.pad(reach[going], ((0, 0), (2, 2)), constant_values=-1)
+            reach = np.maximum(np.maximum(reach[:, 1:-1], reach[:, 2:]) + 1, reach[:, :-2])
+
+    def _agreeing(self, here: np.ndarray, there: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """For how many characters, up to ``most``, the text is the same from two places."""
+        shared, pending, stride = np.zeros(len(here), np.int64), np.arange(len(here)), _STRIDE // 8
+        while len(pending):
+            one, other = (self._text_at[place[pending] + shared[pending], :stride] for place in (here, there))
+            differing = one != other
+            first = differing.argmax(axis=1)
+            agreeing = (first == 0) & ~differing[:, 0]
+            shared[pending] += np.where(agreeing, stride, first)
+            pending, stride = pending[agreeing & (shared[pending] < most[pending])], _STRIDE
+        return np.minimum(shared, most)
 
     def _common_prefixes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         shorter = np.minimum(self.lengths[first], self.lengths[second])
-        shared, pending = np.zeros(len(first), np.int64), np.arange(len(first))
-        while len(pending):
-            one, other = (self._text_at[self._starts[line[pending]] + shared[pending]] for line in (first, second))
-            differing = one != other
-            agreeing = ~differing.any(axis=1)
-            shared[pending] += np.where(agreeing, _STRIDE, differing.argmax(axis=1))
-            pending = pending[agreeing & (shared[pending] < shorter[pending])]
-        return np.minimum(shared, shorter)
+        return self._agreeing(self._starts[first], self._starts[second], shorter)
 
     def _first_edits(self, first: np.ndarray, second: np.ndarray, limit: int) -> np.ndarray:
         """The edits that the few characters after each pair's common prefix need, by Myers' bit-vector algorithm."""

@@ -4,124 +4,264 @@ If two lines are within t edits and the shorter is cut into t + 1 segments, one
 unchanged in the other line, close to its own position. So segments are indexed by line length and
 number, and each line probes those indexes with a few of its substrings (Li, Deng, Wang and Feng,
 "Pass-Join: a partition-based method for similarity joins", 2011).
+
+Those probes grow with the cube of t. So lines that allow more than a few edits are indexed by bands
+of lengths, each with one width for all its segments. A line probes a band with every substring of
+that width, and lengths and positions are compared where the probe meets the segment.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blockreach.functions.sql import computed, named
 from blockreach.llm import arrays
 from blockreach.llm.crowded_keys import split_crowds
 from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.exchange import exchange, make_records
+from blockreach.llm.frames import join_skewed, total_bytes
+from blockreach.llm.key_filter import build_filter, open_filter
 from blockreach.llm.line_tiles import search_tiles
-from blockreach.llm.words import batch_chunks, code_points, text_function
-from blockreach.scratch import materialize, materialize_lookup
+from blockreach.llm.words import batch_chunks, code_points
+from blockreach.scratch import discard, materialize, materialize_counted, materialize_lookup
+from blockreach.sizing import task_count
 
 TILE_LINES = 4096
 
-_BUCKET_ENTRIES = 1_000_000
-_ENTRY = np.dtype([("key", "<u4"), ("line_hash", "<i8")])
+_BUCKET_ENTRIES = 500_000
+_ENTRY = np.dtype([("key", "<u4"), ("number", "<i8"), ("length", "<i4"), ("start", "<i4"), ("indexed", "?")])
+_MEETING = "number bigint, other bigint, needed bigint, key bigint, indexed boolean"
 _PAIRS_PER_STEP = 16_384
+_MEETINGS_PER_STEP = 250_000
+
+# A key with more candidate pairs than this for each entry is searched in tiles instead.
+_PAIRS_PER_ENTRY = 4
+
+# Entries are shuffled in turns, each of which frees its shuffle files.
+_WAVES = 3
+
+# The edits at which each band of lengths begins: 4, 5, 7, 11, 16 and so on. Fewer are indexed by exact length.
+_BANDS = (4, *(5 * 3**power // 2**power for power in range(52)))
+
+# Substrings of lines: the line, key and start of each, and whether it is one of the line's own segments.
+_Substrings = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_KeyTest = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines match within one edit per ``chars_per_edit`` characters of the shorter, and ``max_edits`` at most."""
+    """Lines match within one edit per ``chars_per_edit`` characters of the shorter, up to ``max_edits`` if given."""
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 16
 
     def __post_init__(self) -> None:
-        if self.max_edits < 1 or self.chars_per_edit < 2:
+        if (self.max_edits is not None and self.max_edits < 1) or self.chars_per_edit < 2:
             raise ValueError("A tolerance needs at least one edit and two characters per edit")
 
     def edits(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed where the shorter line has these lengths."""
-        return np.minimum(lengths // self.chars_per_edit, self.max_edits)
+        edits = lengths // self.chars_per_edit
+        return np.minimum(edits, self.max_edits) if self.max_edits else edits
+
+    def edits_sql(self, length: str) -> str:
+        """The same as ``edits``, for an SQL expression."""
+        return f"least({length} DIV {self.chars_per_edit}, {self.max_edits or 'NULL'})"
 
     def probes(self) -> list[tuple[int, int, int, int]]:
-        """Every lookup as (how much shorter the indexed line is, its edits, segment, shift of the substring).
+        """Every lookup by exact length as (how much shorter the indexed line is, its edits, segment, shift).
 
         Some matching segment has no more edits before it than there are segments before it, and
         likewise after it, which leaves only these shifts.
         """
         return [
             (gap, edits, segment, shift)
-            for edits in range(1, self.max_edits + 1)
+            for edits in range(1, _BANDS[0])
             for gap in range(edits + 1)
             for segment in range(edits + 1)
             for shift in range(max(-segment, gap - edits + segment), min(segment, gap + edits - segment) + 1)
         ]
 
 
-def _keys(lines: pa.Array, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every probe in line order: its line, its key, and whether it is one of the line's own segments."""
-    points, bounds = code_points(lines)
+def _hash_sums(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The polynomial hash of every prefix, and the factor that makes a substring's independent of its start."""
     powers = np.cumprod(np.full(len(points), arrays.GOLDEN, np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(points * powers)])
+    return sums, powers[::-1] * pow(arrays.GOLDEN, -len(points), 1 << 64)
 
+
+def _length_keys(lines: pa.Array, tolerance: Tolerance, wanted: _KeyTest | None) -> _Substrings:
+    """The segments and the ``wanted`` probes under keys of exact length, which settle the start themselves."""
+    points, bounds = code_points(lines)
+    sums, inverses = _hash_sums(points)
     probes, lengths = np.array(tolerance.probes()), np.diff(bounds)
+    if not wanted:
+        probes = probes[(probes[:, 0] == 0) & (probes[:, 3] == 0)]
     line, probe = np.nonzero(tolerance.edits(lengths[:, None] - probes[:, 0]) == probes[:, 1])
     gap, edits, segment, shift = probes.T.take(probe, 1)
     length, origin = lengths[line] - gap, bounds[line] + shift
     start, end = origin + length * segment // (edits + 1), origin + length * (segment + 1) // (edits + 1)
-    # Dividing by the power at its start makes a substring's polynomial hash independent of its place.
-    inverse = powers[len(points) - 1 - start] * pow(arrays.GOLDEN, -len(points), 1 << 64)
-    index = (length * (tolerance.max_edits + 1) + segment).astype(np.uint64)
-    keys = arrays.hash_pair(arrays.scramble((sums[end] - sums[start]) * inverse), index)
-    return line, keys, (gap == 0) & (shift == 0)
+    index = (length * _BANDS[0] + segment).astype(np.uint64)
+    keys = arrays.hash_pair(arrays.scramble((sums[end] - sums[start]) * inverses[start]), index)
+    kept = np.flatnonzero(wanted(keys)) if wanted else np.arange(len(keys))
+    return line[kept], keys[kept], np.zeros_like(kept), ((gap == 0) & (shift == 0))[kept]
 
 
-def _suspects(lines: DataFrame, line_count: int, tolerance: Tolerance) -> DataFrame:
-    """The ``line_hash`` of every line that shares a key with a different line. No text is shuffled.
+def _segment_width(band: np.ndarray | int, tolerance: Tolerance) -> np.ndarray | int:
+    """The greatest width that gives every line of a band more segments than edits."""
+    return band * tolerance.chars_per_edit // (band + 1)
 
-    A key that repeats within a chunk makes its lines suspects at once. They are sent as a pair with
-    a stand-in under a key of their own, so a bucket gets a common key only once from each chunk.
+
+def _band_keys(
+    band: int, next_band: int, lines: pa.Array, tolerance: Tolerance, wanted: _KeyTest | None
+) -> _Substrings:
+    """The segments and the ``wanted`` probes under the keys of one band."""
+    points, bounds = code_points(lines)
+    sums, inverses = _hash_sums(points)
+    lengths, width = np.diff(bounds), _segment_width(band, tolerance)
+    keys = (sums[width:] - sums[:-width]) * inverses[: len(sums) - width] + pow(arrays.GOLDEN, -band, 1 << 64)
+    inside = tolerance.edits(lengths) < next_band
+    if wanted:
+        places = np.flatnonzero(wanted(keys))
+        line = arrays.owners(np.searchsorted(places, bounds))
+        whole = places + width <= bounds[line + 1]
+        line, start = line[whole], (places - bounds[line])[whole]
+    else:
+        line, segment = arrays.enumerate_groups(lengths // width * inside)
+        start = segment * width
+    return line, keys[bounds[line] + start], start, inside[line] & (start % width == 0)
+
+
+def _keys(
+    lines: pa.Array, tolerance: Tolerance, wanted: _KeyTest | None = None, part: slice = slice(None)
+) -> _Substrings:
+    """The lines' own segments and their ``wanted`` probes, for a ``part`` of the bands."""
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    most = tolerance.edits(lengths)
+    fewest = tolerance.edits(lengths - most)
+    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, bool))]
+    for band, next_band in [*pairwise((1, *_BANDS))][part]:
+        if len(rows := np.flatnonzero((most >= band) & (fewest < next_band))):
+            list_keys = partial(_band_keys, band, next_band) if band in _BANDS else _length_keys
+            line, *rest = list_keys(lines.take(rows), tolerance, wanted)
+            found.append((rows[line], *rest))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _unchanged_segments(lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+    """How many segments of lines of these lengths any match must have unchanged."""
+    edits, bands = tolerance.edits(lengths), np.array(_BANDS)
+    width = _segment_width(bands[np.maximum(np.searchsorted(bands, edits, "right") - 1, 0)], tolerance)
+    return np.where(edits < bands[0], 1, lengths // width - edits)
+
+
+def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The meetings among the entries of one bucket; see ``_meetings``."""
+
+    def rows(number: np.ndarray, **given: np.ndarray) -> pa.RecordBatch:
+        blank = np.zeros(len(number), np.int64)
+        columns = {"number": number, "other": blank, "needed": blank, "key": blank, "indexed": blank > 0} | given
+        return pa.record_batch({name: np.ascontiguousarray(values) for name, values in columns.items()})
+
+    def members(entries: np.ndarray) -> pa.RecordBatch:
+        return rows(entries["number"], key=entries["key"].astype(np.int64), indexed=entries["indexed"])
+
+    held, crowded_keys = np.empty(0, _ENTRY), np.empty(0, np.uint32)
+    for entries in lots:
+        held = np.concatenate([held, entries]) if len(held) else entries
+        where = arrays.pack_pairs(held["key"], held["start"].astype(np.int64) * 2 + held["indexed"]).view(np.uint64)
+        fresh = np.flatnonzero(~pd.Series(arrays.hash_pair(held["number"].astype(np.uint64), where)).duplicated())
+        held = held.take(arrays.unpack_pairs(np.sort(arrays.pack_pairs(held["key"][fresh], fresh)))[1])
+        bounds = arrays.run_bounds(held["key"])
+        keys, sizes = held["key"][bounds[:-1]], np.diff(bounds)
+        segments = np.diff(arrays.bounds_of(held["indexed"])[bounds])
+        if (crowded := (sizes * np.maximum(segments, 1) > most_pairs) | np.isin(keys, crowded_keys)).any():
+            crowded_keys, leaving = np.union1d(crowded_keys, keys[crowded]), np.repeat(crowded, sizes)
+            yield members(held[leaving])
+            held = held[~leaving]
+
+    sizes = np.diff(arrays.run_bounds(held["key"]))
+    held = held.take(np.flatnonzero(np.repeat(sizes > 1, sizes)))
+    bounds = arrays.run_bounds(held["key"]) if len(held) else np.zeros(1, np.int64)
+    work = np.diff(bounds) * np.diff(arrays.bounds_of(held["indexed"])[bounds])
+    for first, last in pairwise(arrays.run_bounds(arrays.bounds_of(work)[:-1] // _MEETINGS_PER_STEP)):
+        entries, edges = held[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+        number, length, start = (entries[name].astype(np.int64) for name in ("number", "length", "start"))
+        key, sizes, segments = arrays.owners(edges), np.diff(edges), np.flatnonzero(entries["indexed"])
+        # Each segment meets the entries of its key from its own line's length up to the longest that could match.
+        by_length, edits = arrays.pack_pairs(key, length), tolerance.edits(length)
+        order = np.argsort(by_length)
+        low, high = (np.searchsorted(by_length[order], by_length[segments] + more) for more in (0, edits[segments] + 1))
+        segment, nth = arrays.enumerate_groups(high - low)
+        one, other = segments[segment], order[low[segment] + nth]
+        gap, shift = length[other] - length[one], start[other] - start[one]
+        close = (np.abs(shift) + np.abs(gap - shift) <= edits[one]) & (number[one] != number[other])
+        close &= (gap > 0) | (number[one] < number[other])
+        one, other = one[close], other[close]
+        crowded = (np.bincount(key[one], minlength=len(sizes)) > _PAIRS_PER_ENTRY * sizes)[key]
+        yield members(entries[crowded])
+        one, other = one[~crowded[one]], other[~crowded[one]]
+        yield rows(number[one], other=number[other], needed=_unchanged_segments(length[one], tolerance))
+
+
+def _meetings(lines: DataFrame, line_count: int, tolerance: Tolerance, tile_lines: int) -> list[DataFrame]:
+    """Tables of the places where probes meet segments. No text is shuffled.
+
+    A row says that a segment of line ``number`` occurs in line ``other`` where a match could have it, and
+    how many such are ``needed``. A crowded ``key`` forms no pairs, but lists its lines with none needed.
     """
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batch_chunks(batches, "line"):
-            chunk = chunk.filter(~pd.Series(chunk["line_hash"]).duplicated().to_numpy())
-            line, keys, _ = _keys(chunk["line"], tolerance)
-            hashes, again = chunk["line_hash"].to_numpy()[line], pd.Series(keys).duplicated().to_numpy()
-            certain = arrays.sorted_distinct(hashes[pd.Series(keys).isin(keys[again])])
-            keys = np.concatenate([keys[~again], np.tile(certain.view(np.uint64), 2)])
-            hashes = np.concatenate([hashes[~again], certain, np.zeros_like(certain)])
-            yield make_records(_ENTRY, key=keys >> 32, line_hash=hashes), keys
-
-    def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        held = np.empty(0, _ENTRY)
-        for entries in lots:
-            held = np.concatenate([held, entries])
-            _, order = arrays.unpack_pairs(np.sort(arrays.pack_pairs(held["key"], np.arange(len(held)))))
-            held = held.take(order)
-            bounds, hashes = arrays.run_bounds(held["key"]), held["line_hash"]
-            differing = np.flatnonzero((np.diff(held["key"]) == 0) & (hashes[1:] != hashes[:-1]))
-            yield pa.record_batch({"line_hash": arrays.sorted_distinct(hashes[np.append(differing, differing + 1)])})
-            held = held.take(bounds[:-1])
-
-    sizes = {"dtype": _ENTRY, "expected": line_count * len(tolerance.probes()), "per_bucket": _BUCKET_ENTRIES}
-    return exchange(lines.select("line", "line_hash"), scatter, gather, "line_hash bigint", **sizes).distinct()
-
-
-def _shared_keys(lines: DataFrame, tolerance: Tolerance, crowd: int) -> DataFrame:
-    """The entries of the numbered lines under the keys that several have; see ``split_crowds``."""
-
-    def list_keys(texts: pa.Array) -> pa.Array:
-        line, keys, indexed = _keys(texts, tolerance)
-        return arrays.lists(arrays.structs(key=keys.view(np.int64), indexed=indexed), line, len(texts))
-
-    keys = text_function(list_keys, "array<struct<key: bigint, indexed: boolean>>")("line")
-    entries = materialize(lines.select("number", *named(bytes="octet_length(line)"), F.inline(keys)), "line-keys")
-    return split_crowds(entries, lines, tolerance.max_edits, crowd)
+            yield chunk.filter(~pd.Series(chunk["number"].to_numpy()).duplicated().to_numpy())
+
+    def segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (_keys(chunk["line"], tolerance)[1] for chunk in distinct_chunks(batches))
+
+    def scatter(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        wanted = open_filter(filter_name)
+        for chunk in distinct_chunks(batches):
+            line, keys, start, indexed = _keys(chunk["line"], tolerance, wanted, slice(wave, None, _WAVES))
+            if len(keys := arrays.scramble(keys)):
+                number, length = chunk["number"].to_numpy()[line], pc.utf8_length(chunk["line"]).to_numpy()[line]
+                fields = {"number": number, "length": length, "start": start, "indexed": indexed}
+                yield make_records(_ENTRY, key=keys >> 32, **fields), keys
+
+    texts, gather = lines.select("line", "number"), partial(_meet, tolerance, max(tile_lines**2 // 8, 1))
+    segments = line_count + total_bytes(texts, "line") / tolerance.chars_per_edit
+    filter_name = build_filter(texts, segment_keys, segments)
+    sizes = {"dtype": _ENTRY, "expected": segments, "per_bucket": _BUCKET_ENTRIES}
+    waves = (exchange(texts, partial(scatter, wave), gather, _MEETING, **sizes) for wave in range(_WAVES))
+    return [materialize(wave, "line-meetings") for wave in waves]
+
+
+def _pair_tiles(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """A tile for each pair, in which the later line tries the earlier."""
+    member = "struct(place, line, true AS indexed, true AS seeks, true AS sought)"
+    paired = pairs.join(lines.selectExpr("number", f"{member} AS one"), "number")
+    paired = paired.repartition(task_count(lines.sparkSession), "other")
+    paired = paired.join(lines.selectExpr("number AS other", f"{member} AS two"), "other")
+    return paired.selectExpr("sort_array(array(one, two)) AS members")
+
+
+def _crowd_entries(members: DataFrame, lines: DataFrame, tolerance: Tolerance, crowd: int) -> DataFrame:
+    """The entries of the lines under crowded keys; see ``split_crowds``.
+
+    Near copies share most of their keys. Merging keys loses no pair, so those with the same lowest
+    line number become one, and the copies meet a few times instead of once for each segment.
+    """
+    lowest = members.groupBy("key").agg(*named(lowest="min(number)", n_rows="count(*)"))
+    merged = join_skewed(members, lowest, "key").groupBy("lowest", "number").agg(*named(indexed="any(indexed)"))
+    sizes = lines.select("number", *named(bytes="octet_length(line)", edits=tolerance.edits_sql("length(line)")))
+    entries = materialize(merged.withColumnRenamed("lowest", "key").join(sizes, "number"), "line-keys")
+    return split_crowds(entries, lines, crowd)
 
 
 def _verify(tiles: pa.ListArray, tolerance: Tolerance) -> pa.RecordBatch:
@@ -147,9 +287,13 @@ def _verify(tiles: pa.ListArray, tolerance: Tolerance) -> pa.RecordBatch:
         later, earlier = later[probing], earlier[probing]
         limits = np.minimum(edits[line[later]], edits[line[earlier]])
         close = screen.passing(line[later], line[earlier], limits)
-        for one, other, limit in zip(later[close].tolist(), earlier[close].tolist(), limits[close].tolist()):
-            if partners[one] < 0 and (apart := bounded_distance(texts[line[one]], texts[line[other]], limit)) <= limit:
-                partners[one], distances[one] = other, apart
+        later, earlier, limits = later[close], earlier[close], limits[close]
+        least = screen.byte_distances(line[later], line[earlier], limits)
+        for one, other, limit, apart in np.column_stack([later, earlier, limits, least])[least <= limits].tolist():
+            if partners[one] < 0:
+                pair = texts[line[one]], texts[line[other]]
+                if all(map(str.isascii, pair)) or (apart := bounded_distance(*pair, limit)) <= limit:
+                    partners[one], distances[one] = other, apart
     matched, places = np.flatnonzero(partners >= 0), members.field("place")
     columns = [members.field("line").take(matched), places.take(partners[matched]), distances[matched]]
     return pa.record_batch(columns, ["line", "neighbour", "distance"])
@@ -163,20 +307,27 @@ def earlier_neighbours(
     ``lines`` has a valid UTF-8 ``line`` and a ``place`` of any sortable type; a repeated line counts
     at its earliest. Returns ``line``, the place of its ``neighbour`` and their ``distance`` in
     characters. ``line_count``, roughly the number of rows, and ``tile_lines`` only size the work.
-    Only lines that share a key are shuffled as text, and each leaves a tile with one link at most.
-    Lines of one template that differ in a few characters only, such as a number or a short word, cannot
-    be split apart. Each stops at its first match; one without any is screened against all earlier ones.
+    Only lines that share enough segments are shuffled as text, and each leaves a tile with one link at most.
+    Lines of one template that differ in little more than the edits they allow cannot be split apart.
+    Each stops at its first match; one without any is screened against all earlier ones.
     """
     hashed = lines.where(f"octet_length(line) >= {tolerance.chars_per_edit}")
-    hashed = hashed.select("line", "place").withColumns(computed(line_hash="xxhash64(line)"))
-    suspects = materialize_lookup(_suspects(hashed, line_count, tolerance), "suspect-lines")
-    distinct = hashed.join(suspects, "line_hash", "left_semi").groupBy("line").agg(*named(place="min(place)"))
+    hashed = hashed.select("line", "place").withColumns(computed(number="xxhash64(line)"))
+    waves = _meetings(hashed, line_count, tolerance, tile_lines)
+    counted = reduce(DataFrame.union, waves).groupBy(*waves[0].columns).count()
+    met, in_crowds = materialize_counted(counted.where("count >= needed"), "line-meetings", "needed = 0")
+    discard(*waves)
+    suspects = met.selectExpr("explode(IF(needed = 0, array(number), array(number, other))) AS number").distinct()
+    distinct = hashed.join(materialize_lookup(suspects, "suspect-lines"), "number", "left_semi")
+    numbered = materialize(distinct.groupBy("number", "line").agg(*named(place="min(place)")), "suspect-lines")
     schema = f"line string, neighbour {lines.schema['place'].dataType.simpleString()}, distance bigint"
 
     def verify(tiles: DataFrame) -> DataFrame:
         return tiles.mapInArrow(lambda batches: (_verify(batch["members"], tolerance) for batch in batches), schema)
 
-    numbered = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "suspect-lines")
-    entries = _shared_keys(numbered, tolerance, crowd=tile_lines // 8)
-    links = reduce(DataFrame.union, search_tiles(entries, numbered, tile_lines, verify))
+    found = [verify(_pair_tiles(met.where("needed > 0").select("number", "other"), numbered))]
+    if in_crowds:
+        entries = _crowd_entries(met.where("needed = 0"), numbered, tolerance, crowd=tile_lines // 8)
+        found += search_tiles(entries, numbered, tile_lines, verify)
+    links = reduce(DataFrame.union, found)
     return links.groupBy("line").agg(*named(link="min(struct(neighbour, distance))")).select("line", "link.*")

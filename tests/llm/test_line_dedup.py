@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
@@ -61,8 +62,9 @@ def test_the_screen_stops_numbers_that_are_four_edits_apart():
 def test_numbered_lines_stop_at_their_earliest_match(spark, monkeypatch):
     numbers = [str(number) for number in random.Random(0).sample(range(100_000, 1_000_000), 6000)]
     lines, expected = [f"{prose(0, 12)} {number}" for number in numbers], []
+    limit = len(lines[0]) // 16
     for place, number in enumerate(numbers):
-        if (first := next(n for n in range(place + 1) if levenshtein(number, numbers[n]) <= 3)) < place:
+        if (first := next(n for n in range(place + 1) if levenshtein(number, numbers[n]) <= limit)) < place:
             expected.append((lines[place], first, levenshtein(number, numbers[first])))
     tiled = []
 
@@ -97,6 +99,43 @@ def test_the_join_equals_comparing_all_pairs(spark, settings, monkeypatch, tile_
     assert_same_rows(earlier_neighbours(table, len(lines), tolerance, tile_lines), expected)
 
 
+@hypothesis_settings(max_examples=300, deadline=None)
+@given(st.text("ab\0", min_size=20, max_size=90), st.integers(0, 10), st.integers(0, 10), st.integers())
+def test_distances_in_bulk_equal_the_full_table(line, edits, limit, seed):
+    other = damaged(line, edits, random.Random(seed))
+    found = Screen(pa.array([line, other])).byte_distances(np.array([0, 1]), np.array([1, 0]), np.full(2, limit))
+    lowest_bytes = "".join(chr(ord(letter) % 256) for letter in other)
+    assert found.tolist() == [min(levenshtein(line, lowest_bytes), limit + 1)] * 2
+    assert found.max() <= levenshtein(line, other)
+
+
+def test_a_paragraph_with_a_few_words_replaced_goes(spark):
+    words = prose(4, 80).split()
+    few, many = (" ".join("WORD" if n % step == 1 else word for n, word in enumerate(words)) for step in (30, 6))
+    docs = documents(spark, enumerate([" ".join(words), few, many]))
+    assert_same_rows(deduplicate_lines(docs).select("doc_id", "removed"), [(0, []), (1, [0]), (2, [])])
+
+
+@pytest.mark.parametrize("tile_lines", [4096, 16])
+def test_the_edits_allowed_grow_with_the_length(spark, tile_lines):
+    draw, lines = random.Random(0), []
+    for length in (47, 62, 64, 79, 80, 110, 112, 175, 176, 250, 256, 400, 900):
+        line, limit = prose(length, 300, "aa" if length % 4 else "cc")[:length], length // 16
+        lines += [line, *(damaged(line, draw.randint(1, 2 * limit), draw) for _ in range(16))]
+        for edits in (limit, limit + 1):
+            spread = "".join("#" if n % (length // edits) == 3 else letter for n, letter in enumerate(line))
+            lines += ["<" * edits + line, line + ">" * edits, line[edits:], spread]
+    lines, expected = draw.sample(sorted(set(lines)), len(set(lines))), []
+    for place, line in enumerate(lines):
+        for earlier, other in enumerate(lines[:place]):
+            if (apart := bounded_distance(line, other, limit := min(len(line), len(other)) // 16)) <= limit:
+                expected.append((line, earlier, apart))
+                break
+    assert sum(apart > 3 for *_, apart in expected) > 50
+    table = spark.createDataFrame([*enumerate(lines)], "place long, line string")
+    assert_same_rows(earlier_neighbours(table, len(lines), tile_lines=tile_lines), expected)
+
+
 def test_variants_of_one_line_are_split_apart_without_losing_a_link(spark, monkeypatch):
     draw, words = random.Random(0), prose(0, 30).split()
     lines = []
@@ -112,7 +151,8 @@ def test_variants_of_one_line_are_split_apart_without_losing_a_link(spark, monke
         return members
 
     monkeypatch.setattr(edit_join, "split_crowds", checked)
-    assert_same_rows(earlier_neighbours(table, len(lines), tile_lines=512).drop("distance"), typos.items())
+    links = earlier_neighbours(table, len(lines), Tolerance(max_edits=3), tile_lines=512)
+    assert_same_rows(links.drop("distance"), typos.items())
 
 
 def test_exact_and_near_repeats_go_in_odd_rows(spark):
@@ -141,9 +181,23 @@ def test_empty_table(no_docs):
     assert drop_repeated_lines(no_docs).collect() == []
 
 
-def test_no_line_of_the_sample_is_left_twice_and_nearly_all_stay_once(spark, sample_dir):
-    before = {line for (text,) in read_rows(sample_dir, "documents", "text") for line in text.split("\n")}
+def unmatched(lines: list[str]) -> set[str]:
+    """The distinct lines that match no earlier one. Each edit spoils one of a line's pieces at most."""
+    holders, kept = defaultdict(list), set()
+    for line in dict.fromkeys(lines):
+        shared = Counter(other for at in range(0, len(line) - 7, 8) for other in holders[line[at : at + 8]])
+        limits = {other: min(len(line), len(other)) // 16 for other, n in shared.items() if n >= len(line) // 16}
+        if all(bounded_distance(line, other, limit) > limit for other, limit in limits.items()):
+            kept.add(line)
+        for piece in {line[at : at + 8] for at in range(len(line) - 7)}:
+            holders[piece].append(line)
+    return kept
+
+
+def test_the_lines_of_the_sample_that_match_no_earlier_one_stay_once(spark, sample_dir):
+    rows = sorted(read_rows(sample_dir, "documents", "doc_id", "text"))
+    before = [line for _, text in rows for line in text.split("\n") if line.strip()]
     result = queries.deduplicated_lines(spark, sample_dir).collect()
     after = [line for row in result for line in row.text.split("\n") if line.strip()]
     assert len(set(after)) == len(after) == sum(row.n_lines - row.n_removed for row in result)
-    assert set(after) <= before and len(after) > 0.98 * len(before)
+    assert set(after) == unmatched(before)

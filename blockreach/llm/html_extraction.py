@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.llm.markup import Home, Line, visible_lines
+from blockreach.llm.markup import IN_ARTICLE, Home, Line, visible_lines
 from blockreach.llm.words import text_function
 
 BLOCK_LINES = 3
@@ -54,6 +54,35 @@ def _candidates(lines: list[Line]) -> list[Line]:
     return [line for number, line in enumerate(lines) if inside[number] or (line.headline and inside[number + 1])]
 
 
+def _following_siblings(lines: list[Line], home: Home) -> set[Home]:
+    """The containers that come after one, up to the end of the container around it."""
+    first = next(number for number, line in enumerate(lines) if line.home == home)
+    siblings, depth = set(), 1
+    for line in lines[first + 1 :]:
+        if line.left > depth:
+            break
+        depth += line.entered - line.left
+        siblings.add(line.home)
+    return siblings - {home}
+
+
+def _continuations(lines: list[Line], stretches: list[_Stretch], home: Home, threshold: float) -> set[Home]:
+    """The containers in which an unmarked article goes on: the body after a lead, and sections under subheadings."""
+    own = [line for line in lines if line.home == home]
+    if own[-1].region == IN_ARTICLE:
+        return set()
+    siblings = _following_siblings(lines, home)
+    following = [stretch for stretch in stretches if stretch.home() in siblings]
+    if not (surging := [number for number, stretch in enumerate(following) if stretch.peak >= threshold]):
+        return set()
+    parts = [stretch for stretch in following[: surging[-1] + 1] if stretch.lines[0].subheading]
+    headed = any(line.headline for stretch in stretches if stretch.home() == home for line in stretch.lines)
+    # A byline or a date is too short to count as a paragraph.
+    if headed and sum(line.unlinked_chars >= threshold / 4 for line in own if not line.headline) <= 1:
+        parts.append(following[surging[0]])
+    return {stretch.home() for stretch in parts}
+
+
 def main_text(page: str, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """The text between the surge and dive points of one page; see ``extract_main_text``."""
     lines = _candidates(visible_lines(page))
@@ -71,7 +100,9 @@ def main_text(page: str, block_lines: int = BLOCK_LINES, surge_chars: int = SURG
     if not (surging := [stretch for stretch in stretches if stretch.peak >= threshold]):
         return ""
     home = max(surging, key=_Stretch.prominence).home()
-    kept = (one for one in stretches if one.home() == home or (one.home().kind == home.kind and one.peak >= threshold))
+    homes = {home, *_continuations(lines, stretches, home, threshold)}
+    kinds = {one.kind for one in homes}
+    kept = (one for one in stretches if one.home() in homes or (one.home().kind in kinds and one.peak >= threshold))
     return "\n".join(line.text for stretch in kept for line in stretch.lines)
 
 
@@ -81,6 +112,8 @@ def extract_main_text(pages: DataFrame, block_lines: int = BLOCK_LINES, surge_ch
     A stretch surges where ``block_lines`` lines hold ``surge_chars`` characters outside links, or on
     a sparse page half as many as its fullest block. The article is the surging stretch under the
     headline, or else the longest, together with those that continue it in the same kind of container.
+    An article that is not marked as one also goes on in the sibling containers that open with a
+    subheading, as far as the last that surges, and after a mere lead in the first that surges.
 
     Null, empty and textless pages give an empty text, and repeated rows each get theirs. There is no
     shuffle, and the time per page is linear in its length.

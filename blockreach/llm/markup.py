@@ -25,6 +25,7 @@ _LINE_BREAKS = _CONTAINERS | frozenset(
     "address blockquote body br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "section summary table th tr ul".split()
 )
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
 
@@ -47,7 +48,7 @@ ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
 
 class Home(NamedTuple):
-    """The container of a line: which one it is, and a checksum of the tags and names that lead to it."""
+    """The container of a line: which one it is, and a checksum of the tags and names, but no ids, that lead to it."""
 
     number: int = 0
     kind: int = 0
@@ -63,6 +64,7 @@ class Line(NamedTuple):
     home: Home
     region: int
     headline: bool
+    subheading: bool
 
 
 class _Element(NamedTuple):
@@ -75,6 +77,7 @@ class _Element(NamedTuple):
     form: bool = False
     link: bool = False
     headline: bool = False
+    subheading: bool = False
 
 
 def _child(parent: _Element, name: str, attribute_text: str, number: int, wrapper: bool) -> _Element:
@@ -94,16 +97,18 @@ def _child(parent: _Element, name: str, attribute_text: str, number: int, wrappe
         or (parent.region == ANYWHERE and (name == "header" or _HEADER_NAME.search(names)))
     )
     borders = 2 if name == "article" else name in _CONTAINERS and parent.region != IN_ARTICLE
+    kind = " ".join([name, *(attributes[key] for key in ("class", "role", "itemprop") if names and key in attributes)])
     return _Element(
         name,
         number,
         parent.depth + borders,
-        Home(number, zlib.crc32(f"{name} {names}".encode(), parent.home.kind)) if borders else parent.home,
+        Home(number, zlib.crc32(kind.lower().encode(), parent.home.kind)) if borders else parent.home,
         max(parent.region, region),
         bool(furniture) or (parent.furniture and name != "main"),
         (name == "form" and not wrapper) or (parent.form and region == ANYWHERE),
         (name == "a" and "href" in attributes) or parent.link,
         name == "h1" or (parent.headline and name not in _LINE_BREAKS),
+        name in _SUBHEADINGS or (parent.subheading and name not in _LINE_BREAKS),
     )
 
 
@@ -118,7 +123,7 @@ def _scan(page: str, wrappers: set[int]) -> tuple[list[Line], set[int]]:
         if text := " ".join("".join(pieces).split()):
             here = path[-1]
             crossed = depth - lowest, here.depth - lowest
-            lines.append(Line(text, unlinked, *crossed, here.home, here.region, here.headline))
+            lines.append(Line(text, unlinked, *crossed, here.home, here.region, here.headline, here.subheading))
             depth = lowest = here.depth
         pieces.clear()
         unlinked = 0

@@ -49,6 +49,21 @@ def test_an_unmarked_stretch_is_kept_only_if_it_surges():
     assert main_text(page("a" * 400, MENU, "b" * 190)).split() == ["a" * 400, "end"]
 
 
+@pytest.mark.parametrize("attribute, heading", [("id", "h2"), ("class", "h2"), ("id", "p")])
+def test_an_unmarked_article_goes_on_in_sibling_containers(attribute, heading):
+    sections = [(name, prose(n, 70), prose(n + 10, 50)) for n, name in enumerate(["Usage", "Limits"], 20)]
+    section = f"<div {attribute}={{0}}><{heading}>{{0}}</{heading}><p>{{1}}</p><p>{{2}}</p></div>".format
+    parts = f"<div {attribute}=intro>{BODY}</div>" + "".join(section(*blocks) for blocks in sections)
+    page = f"<div>{parts}<div class=a><h2>More</h2>{NOTE}</div></div><div class=b><h2>Elsewhere</h2>{RANT}</div>"
+    assert main_text(page).split("\n") == [*ARTICLE, *sections[0], *sections[1]]
+
+
+def test_a_lead_is_followed_by_its_body():
+    lead, body = prose(20, 60), [prose(21, 70), prose(22, 50)]
+    page = f"<div class=top><h1>Title</h1><p>{lead}</div><div class=body><p>{'<p>'.join(body)}</div><div class=c>{RANT}"
+    assert main_text(page).split("\n") == ["Title", lead, *body]
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a > b">\n x &lt;b&gt;\t&amp;amp; <B>y</B><a href=/>z</a> &#233;&copy; 1 < 2 <br>next<p><i>open'
     assert main_text(page) == "x <b> &amp; yz é© 1 < 2\nnext\nopen"

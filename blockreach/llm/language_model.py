@@ -1,12 +1,12 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
-Words are counted exactly. A longer n-gram is stored with its count less one, rounded down, and a
-context with the total stored for the n-grams that extend it. What the discount and the rounding
-take away goes to the next shorter context:
+Words are counted exactly. Every longer n-gram is stored with its count, rounded down, and a context
+with the total of the discounted counts of the n-grams that extend it. What the discount of 3/4 and
+the rounding take away goes to the next shorter context:
 
-    P(word | context) = (stored count + (context count - context total) * P(word | shorter)) / context count
+    P(word | context) = (discounted count + (context count - context total) * P(word | shorter)) / context count
 
-An n-gram seen once therefore needs no room, and a training document cannot vouch for itself.
+A training document finds all its own n-grams, so its score cannot be compared with a held-out one's.
 
 The model is a table of shards, each with the words and the filter for a range of keys. Keys are
 hashes; the lowest bit tells filter keys (1) from word keys (0).
@@ -31,13 +31,17 @@ from blockreach.scratch import discard, materialize
 
 SHARD_PARTS = ("words", "counts", "blocks")
 
+# Totals are stored as whole multiples of what the discount leaves of a count of one.
+DISCOUNT = 0.75
+TOTAL_UNIT = 1 - DISCOUNT
+
 # The hash that stands for the end token, and arbitrary low bits that turn a key into that of its total.
 _END = 1
 _TOTAL_MARK = 0x5BD1E994
 _RECORD = np.dtype([("context", "<u8"), ("word", "<u4"), ("count", "<u4")])
 _BYTES_PER_TOKEN = 6
 _BUCKET_RECORDS = 1_000_000
-_SHARD_ENTRIES = 1_000_000
+_KEYS_PER_ROW = 512
 
 
 @dataclass(frozen=True)
@@ -104,15 +108,21 @@ def _add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return totals, keys
 
 
-def _stored_counts(texts: DataFrame, order: int) -> list[DataFrame]:
-    """For each order, the ``count`` to store for each ``key``, and the key of an n-gram's ``context``."""
+def _stored_counts(texts: DataFrame, order: int) -> tuple[list[DataFrame], int]:
+    """A table for each order, and the number of shards.
+
+    A row has a ``key``, its ``count``, the count to be ``stored`` and the key of an n-gram's ``context``. Most
+    n-grams are seen once. They are ``packed`` as bare keys of one shard, in the row of the first of them.
+    """
+    expected = total_bytes(texts, "text") / _BYTES_PER_TOKEN
+    shard_count = bucket_count(texts.sparkSession, expected, _BUCKET_RECORDS)
 
     def scatter(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in batch_chunks(batches, "text", 2 << 20):
             grams, position, _ = _grams(chunk["text"], size)
             context, word = (values[position >= size - 2] for values in grams[-1])
             records, keys = _add_up(make_records(_RECORD, context=context, word=word, count=1))
-            yield records, keys >> 1
+            yield records, arrays.scale_down(keys, shard_count)
 
     def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         wide = np.dtype([*_RECORD.descr[:-1], ("count", "<i8")])
@@ -120,16 +130,35 @@ def _stored_counts(texts: DataFrame, order: int) -> list[DataFrame]:
         for records in lots:
             held, keys = _add_up(np.concatenate([held, records.astype(wide)]))
         is_word = held["word"] == 0
-        kept = np.flatnonzero(is_word | (held["count"] > 1))
-        held, is_word = held.take(kept), is_word[kept]
-        counts = np.where(is_word, held["count"], bloom.round_down(held["count"] - 1))
-        context = pa.array(held["context"].astype(np.int64), mask=is_word)
-        yield pa.record_batch({"key": keys[kept].view(np.int64), "count": counts, "context": context})
-
-    sizes = {"dtype": _RECORD, "expected": total_bytes(texts, "text") / _BYTES_PER_TOKEN, "per_bucket": _BUCKET_RECORDS}
-    schema = "key bigint, count bigint, context bigint"
+        once = ~is_word & (held["count"] == 1)
+        others, bounds = np.flatnonzero(~once), np.append(np.arange(0, once.sum(), _KEYS_PER_ROW), once.sum())
+        rows = np.append(others, np.flatnonzero(once)[bounds[:-1]])
+        held, is_word = held.take(rows), is_word[rows]
+        columns = {
+            "key": keys[rows].view(np.int64),
+            "count": held["count"].copy(),
+            "stored": np.where(is_word, held["count"], bloom.round_down(held["count"])),
+            "context": pa.array(held["context"].astype(np.int64), mask=is_word),
+            "packed": arrays.packed(keys[once], np.append(np.zeros_like(others), bounds)),
+        }
+        yield pa.record_batch(columns)
+
+    sizes = {"dtype": _RECORD, "expected": expected, "per_bucket": _BUCKET_RECORDS}
+    schema = "key bigint, count bigint, stored bigint, context bigint, packed binary"
     tables = (exchange(texts, partial(scatter, size), gather, schema, **sizes) for size in range(1, order + 1))
-    return [materialize(table, "n-grams") for table in tables]
+    return [materialize(table, "n-grams") for table in tables], shard_count
+
+
+def _context_totals(by_order: list[DataFrame]) -> DataFrame:
+    """The ``key`` of each context's total, and as ``stored`` the units by which it exceeds the context's count.
+
+    Each occurrence of a context counts as one unit, which is exact for the n-grams seen once. The others correct it.
+    """
+    correction = f"bigint((stored - {DISCOUNT}D) / {TOTAL_UNIT}D) - count AS units"
+    corrections = reduce(DataFrame.union, by_order).where("context IS NOT NULL").selectExpr("context", correction)
+    occurrences = (table.where("count > stored").selectExpr("key", "count - stored") for table in by_order[:-1])
+    totals = reduce(DataFrame.union, occurrences, corrections).groupBy("context").agg(*named(stored="sum(units)"))
+    return totals.selectExpr(f"(context ^ {_TOTAL_MARK}) | 1 AS key", "stored")
 
 
 def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
@@ -138,24 +167,24 @@ def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
     text. Orders are counted one after the other, and each chunk of text is summed before the shuffle.
     """
-    by_order = _stored_counts(docs.select("text"), order)
+    by_order, shard_count = _stored_counts(docs.select("text"), order)
     counts = reduce(DataFrame.union, by_order)
-    sums = "count(*)", "count_if(context IS NULL)", "nvl(sum(count) FILTER (WHERE context IS NULL), 0)"
-    entry_count, vocabulary, tokens = counts.selectExpr(*sums).first()
-    shard_count = bucket_count(docs.sparkSession, entry_count, _SHARD_ENTRIES)
+    sums = "count_if(context IS NULL)", "nvl(sum(count) FILTER (WHERE context IS NULL), 0)"
+    vocabulary, tokens = counts.selectExpr(*sums).first()
 
     def build_shard(entries: pa.Table) -> pa.Table:
-        keys, values = entries["key"].to_numpy().view(np.uint64), entries["count"].to_numpy()
+        once = np.frombuffer(b"".join(entries["packed"].drop_null().to_numpy()), np.uint64)
+        keys = np.append(entries["key"].to_numpy().view(np.uint64), once)
+        values = np.append(entries["stored"].to_numpy(), np.ones(len(once), np.int64))
         is_word = (keys & 1) == 0
         by_key = np.argsort(keys[is_word])
         parts = keys[is_word][by_key], values[is_word][by_key], bloom.build(keys[~is_word], values[~is_word])
         return pa.table([entries["shard"][:1], *([part.tobytes()] for part in parts)], ["shard", *SHARD_PARTS])
 
-    totals = counts.where("context IS NOT NULL").groupBy("context").agg(*named(count="sum(count)"))
-    entries = counts.select("key", "count").union(totals.selectExpr(f"(context ^ {_TOTAL_MARK}) | 1", "count"))
+    entries = counts.select("key", "stored", "packed").unionByName(_context_totals(by_order), allowMissingColumns=True)
     sharded = entries.withColumns(computed(shard=f"shiftright(shiftrightunsigned(key, 32) * {shard_count}, 32)"))
     # A filter entry with the count 0 takes no room, but gives even an empty shard its row.
-    sharded = sharded.union(docs.sparkSession.range(shard_count).selectExpr("1L", "0L", "id"))
+    sharded = sharded.union(docs.sparkSession.range(shard_count).selectExpr("1L", "0L", "NULL", "id"))
     schema = "shard bigint, words binary, counts binary, blocks binary"
     shards = materialize(sharded.groupBy("shard").applyInArrow(build_shard, schema), "language-model")
     discard(*by_order)

@@ -16,7 +16,15 @@ from blockreach.filesystem import open_output, read_bytes
 from blockreach.functions.sql import named
 from blockreach.llm import arrays, bloom
 from blockreach.llm.frames import restored
-from blockreach.llm.language_model import SHARD_PARTS, LanguageModel, Lookups, plan_lookups, total_keys
+from blockreach.llm.language_model import (
+    DISCOUNT,
+    SHARD_PARTS,
+    TOTAL_UNIT,
+    LanguageModel,
+    Lookups,
+    plan_lookups,
+    total_keys,
+)
 from blockreach.llm.words import chunks
 from blockreach.scratch import discard, materialize, materialize_counted, new_folder
 from blockreach.session import setting
@@ -51,8 +59,8 @@ def _look_up(shards: _Shards, shard: np.ndarray, keys: np.ndarray) -> np.ndarray
     asked = asked[np.argsort(keys[asked])]
     known, places = arrays.find_sorted(words, keys[asked])
     answers[0, asked[known]] = word_counts[places]
-    # Only a context that occurred twice has a total, and the filter holds counts less one.
-    repeated = np.flatnonzero(answers[0] + in_filter > 1)
+    # Only a context that occurred twice has a stored total.
+    repeated = np.flatnonzero(answers[0] > 1)
     answers[1, repeated] = bloom.read(blocks, bounds, shard[repeated], total_keys(keys[repeated]))
     return answers
 
@@ -66,12 +74,11 @@ def _scores(lookups: Lookups, answers: np.ndarray, word_total: float) -> pa.Arra
     shorter = counts[0]
     probability = base = (shorter + _WORD_PRIOR) / word_total
     for history, (stored, total) in enumerate(zip(counts[1:], totals)):
-        context = np.roll(shorter, 1)
-        total = np.roll(total, 1) * ((context > 1) & (lookups.positions >= history))
-        stored = np.minimum(np.minimum(stored, total), np.maximum(shorter - 1, 0))
+        context = np.roll(shorter, 1) * (lookups.positions >= history)
+        total = (context + np.roll(total, 1) * (context > 1)) * TOTAL_UNIT
+        shorter = np.minimum(stored, np.minimum(shorter, context))
         context = np.maximum(np.maximum(context, 1), total / (1 - _MIN_BACKOFF))
-        probability = (stored + (context - total) * probability) / context
-        shorter = stored + (stored > 0)
+        probability = (np.clip(shorter - DISCOUNT, 0, total) + (context - total) * probability) / context
     return arrays.structs(
         n_tokens=np.diff(lookups.bounds),
         n_known=arrays.sum_groups((counts[0] > 0).astype(np.int64), lookups.bounds),

@@ -56,6 +56,17 @@ def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
     assert jumbled.score < jumbled.base_score < fluent.score < 0
 
 
+def test_n_grams_seen_once_count_with_their_discount(spark):
+    model = train_model(documents(spark, [(1, "a b c"), (2, "a b d")]))
+    row = score_documents(documents(spark, [(3, "a b c")]), model).first()
+    once, twice = 1.1 / 8.6, 2.1 / 8.6
+    a = (1.25 + 0.75 * twice) / 2
+    b = (1.25 + 0.75 * a) / 2
+    c = (0.25 + 1.5 * (0.25 + 1.5 * once) / 2) / 2
+    end = 0.25 + 0.75 * (0.25 + 0.75 * twice)
+    assert row.score == pytest.approx(math.log10(a * b * c * end))
+
+
 def test_odd_rows_whether_the_model_is_broadcast_or_not(odd_docs, odd_rows):
     model = train_model(odd_docs.where("source = 's2' OR source IS NULL"))
     training = [text for _, text, _, source in odd_rows if source in ("s2", None)]

@@ -1,6 +1,7 @@
 """Bounded edit distance between two strings, and lower bounds that rule out many pairs at once."""
 
 from bisect import bisect_left
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,10 @@ _NARROW_BAND = 256
 # The limits of the pairs that are aligned together add up to about this.
 _EDITS_PER_STEP = 100_000
 
+# A line remembers in which of its stretches it has each piece of four characters.
+_PIECE, _STRETCHES = 4, 16
+_PIECES_PER_STEP = 30_000
+
 
 def _common_prefix(first: str, second: str) -> int:
     return bisect_left(range(1, len(second) + 1), True, key=lambda size: first[:size] != second[:size])
@@ -66,28 +71,68 @@ def bounded_distance(first: str, second: str, limit: int) -> int:
     return distance
 
 
+def _slots(pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return arrays.scale_down(pieces * np.uint64(arrays.GOLDEN), sizes.view(np.uint64))
+
+
 class Screen:
     """Lower bounds on the distances among non-empty lines. A pair that fails one cannot match."""
 
     def __init__(self, lines: pa.Array) -> None:
-        histograms, padded, lengths = [], [], []
-        for rows in chunks(lines):
+        histograms, letters, padded, lengths, highest = [], [], [], [], []
+        for rows in chunks(lines, 1 << 17):
             points, bounds = code_points(lines[rows])
             previous = np.roll(points, 1)
             previous[bounds[:-1]] = 0
-            bins = arrays.owners(bounds) * _HISTOGRAM_BINS + (previous * 29 + points) % _HISTOGRAM_BINS
-            histograms.append(np.bincount(bins, minlength=(len(bounds) - 1) * _HISTOGRAM_BINS).astype(np.int8))
+            first_bin = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32) * _HISTOGRAM_BINS, np.diff(bounds))
+            for counts, values in ((histograms, previous * 29 + points), (letters, points)):
+                bins = first_bin | (values & (_HISTOGRAM_BINS - 1))
+                counts.append(np.bincount(bins, minlength=(len(bounds) - 1) * _HISTOGRAM_BINS).astype(np.int8))
+            highest.append(np.maximum.reduceat(points, bounds[:-1]))
             # Neither merging characters into bytes nor padding all lines alike can raise a distance.
             padded.append(np.insert(points.astype(np.uint8), np.repeat(bounds[1:], _STRIDE + _WINDOW), 0))
             lengths.append(np.diff(bounds))
         self.lengths = np.concatenate(lengths)
+        self.one_byte = np.concatenate(highest) < 256
+        self._letters = np.concatenate(letters).reshape(-1, _HISTOGRAM_BINS)
         self._histograms = np.concatenate(histograms).reshape(-1, _HISTOGRAM_BINS)
         self._starts = arrays.bounds_of(self.lengths + _STRIDE + _WINDOW)
-        self._text_at = sliding_window_view(np.concatenate(padded), _STRIDE)
+        self._text = text = np.concatenate(padded)
+        self._text_at = sliding_window_view(text, _STRIDE)
+        self._piece_at = np.ndarray(len(text) - _PIECE + 1, "<u4", text, strides=(1,))
+        # A stretch has 2 ** _stretch_bits characters.
+        self._stretch_bits = np.frexp(self.lengths // _STRETCHES)[1]
+        steps = pairwise(arrays.run_bounds(self._starts[:-1] // _PIECES_PER_STEP))
+        self._stretches = np.concatenate([self._index_pieces(low, high) for low, high in steps])
+
+    def _index_pieces(self, low: int, high: int) -> np.ndarray:
+        """A hash table for each of some lines, as long as its padded text, with a bit for each stretch of a piece."""
+        bounds, bits = self._starts[low : high + 1] - self._starts[low], self._stretch_bits[low:high]
+        pieces, sizes = self._piece_at[self._starts[low] : self._starts[high] - _PIECE], np.diff(bounds)
+        start, size, bits = (np.repeat(values, sizes)[: len(pieces)] for values in (bounds[:-1], sizes, bits))
+        stretch = np.minimum((np.arange(len(pieces)) - start) >> bits, _STRETCHES - 1)
+        table = np.zeros(bounds[-1] * _STRETCHES, bool)
+        table[(start + _slots(pieces, size)) * _STRETCHES + stretch] = True
+        return np.packbits(table, bitorder="little").view("<u2")
+
+    def _missing_pieces(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How many disjoint pieces of the first line are not within reach in the second. Each needs its own edit."""
+        counts, gaps = self.lengths[first] // _PIECE, self.lengths[second] - self.lengths[first]
+        each, bounds = partial(np.repeat, repeats=counts), arrays.bounds_of(counts)
+        at, bits = (np.arange(bounds[-1]) - each(bounds[:-1])) * _PIECE, each(self._stretch_bits[second])
+        slots = _slots(self._piece_at[each(self._starts[first]) + at], each(self.lengths[second] + _STRIDE + _WINDOW))
+        low, high = np.maximum(at + each((gaps - limits) // 2), 0) >> bits, (at + each((gaps + limits) // 2)) >> bits
+        within = (2 << np.minimum(high, _STRETCHES)) - (1 << low)
+        found = self._stretches.take(each(self._starts[second]) + slots) & within
+        return arrays.sum_groups((found == 0).astype(np.int64), bounds)
 
     def passing(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """The numbers of the pairs of lines that may be within their limits."""
-        close = np.flatnonzero(np.abs(self.lengths[first] - self.lengths[second]) <= limits)
+        gaps = np.abs(self.lengths[first] - self.lengths[second])
+        close = np.flatnonzero(gaps <= limits)
+        # A substitution changes the counts of characters by 2 in all, and an edit that changes the length by 1.
+        changes = np.abs(self._letters.take(first[close], 0) - self._letters.take(second[close], 0))
+        close = close[changes.sum(axis=1, dtype=np.int16) + gaps[close] <= 2 * limits[close]]
         # One edit changes the counts of hashed character pairs, modulo 256, by at most 4 in all.
         changes = np.abs(self._histograms.take(first[close], 0) - self._histograms.take(second[close], 0))
         close = close[changes.sum(axis=1, dtype=np.int16) <= 4 * limits[close]]
@@ -96,16 +141,21 @@ class Screen:
         for limit in np.unique(limits[close][limits[close] < _WINDOW // 2]).tolist():
             own = limits[close] == limit
             passes[own] = self._first_edits(first[close[own]], second[close[own]], limit) <= limit
+        wide = np.flatnonzero(limits[close] >= _WINDOW // 2)
+        steps = np.cumsum(self.lengths[first[close[wide]]] // _PIECE) // _PIECES_PER_STEP
+        for low, high in pairwise(arrays.run_bounds(steps)):
+            own = close[wide[low:high]]
+            passes[wide[low:high]] = self._missing_pieces(first[own], second[own], limits[own]) <= limits[own]
         return close[passes]
 
     def byte_distances(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Like ``bounded_distance`` on each character's lowest byte: a lower bound, and exact for ASCII lines.
+        """Like ``bounded_distance`` on each character's lowest byte: a lower bound, exact for ``one_byte`` lines.
 
         No limit may exceed the length of either line.
         """
-        distances = limits + 1
-        for low, high in pairwise(arrays.run_bounds(np.cumsum(distances) // _EDITS_PER_STEP)):
-            self._align(np.arange(low, high), first, second, distances)
+        distances, order = limits + 1, np.argsort(limits)
+        for low, high in pairwise(arrays.run_bounds(np.cumsum(distances[order]) // _EDITS_PER_STEP)):
+            self._align(order[low:high], first, second, distances)
         return distances
 
     def _align(self, pairs: np.ndarray, first: np.ndarray, second: np.ndarray, distances: np.ndarray) -> None:
@@ -113,14 +163,15 @@ class Screen:
 
         See Ukkonen, "Algorithms for approximate string matching", 1985.
         """
-        reach, edits, letters = np.zeros((len(pairs), 1), np.int64), 0, self._text_at[:, 0]
+        reach, edits = np.zeros((len(pairs), 1), np.int64), 0
         while len(pairs):
             one, other, diagonals = first[pairs, None], second[pairs, None], np.arange(-edits, edits + 1)
             ends = np.minimum(self.lengths[one], self.lengths[other] - diagonals)
             reach = np.minimum(reach, ends)
             here, there = self._starts[one] + reach, self._starts[other] + diagonals + reach
-            sliding = np.nonzero(letters[here] == letters[there])
-            reach[sliding] += self._agreeing(here[sliding], there[sliding], ends[sliding] - reach[sliding])
+            sliding = np.flatnonzero(self._text.take(here) == self._text.take(there))
+            here, there, most = here.take(sliding), there.take(sliding), ends.take(sliding) - reach.take(sliding)
+            reach.ravel()[sliding] += self._agreeing(here, there, most)
             gap = (self.lengths[other] - self.lengths[one]).ravel()
             last = reach[np.arange(len(pairs)), np.clip(gap, -edits, edits) + edits]
             distances[pairs[(np.abs(gap) <= edits) & (last == self.lengths[one].ravel())]] = edits

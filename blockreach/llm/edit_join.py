@@ -7,52 +7,73 @@ number, and each line probes those indexes with a few of its substrings (Li, Den
 
 Those probes grow with the cube of t. So lines that allow more than a few edits are indexed by bands
 of lengths, each with one width for all its segments. A line probes a band with every substring of
-that width, and lengths and positions are compared where the probe meets the segment.
+that width. A key also tells roughly how long the indexed line is and where its segment lies, which
+keeps most chance repeats of a phrase apart. Both are compared exactly where the probe meets the segment.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockreach.functions.sql import computed, named
 from blockreach.llm import arrays
 from blockreach.llm.crowded_keys import split_crowds
 from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.exchange import exchange, make_records
-from blockreach.llm.frames import join_skewed, total_bytes
-from blockreach.llm.key_filter import build_filter, open_filter
+from blockreach.llm.frames import BROADCAST_ROWS, join_skewed
+from blockreach.llm.key_filter import FILTER_KEYS, KeyFilter, shared_filter, variants
 from blockreach.llm.line_tiles import search_tiles
-from blockreach.llm.words import batch_chunks, code_points
-from blockreach.scratch import discard, materialize, materialize_counted, materialize_lookup
+from blockreach.llm.words import batch_chunks, chunks, code_points
+from blockreach.scratch import discard, materialize, materialize_counted
 from blockreach.sizing import task_count
 
 TILE_LINES = 4096
 
 _BUCKET_ENTRIES = 500_000
-_ENTRY = np.dtype([("key", "<u4"), ("number", "<i8"), ("length", "<i4"), ("start", "<i4"), ("indexed", "?")])
+_ENTRY = np.dtype(
+    [("key", "<u4"), ("number", "<i8"), ("letters", "<u8"), ("length", "<i4"), ("start", "<i4"), ("indexed", "?")]
+)
 _MEETING = "number bigint, other bigint, needed bigint, key bigint, indexed boolean"
 _PAIRS_PER_STEP = 16_384
 _MEETINGS_PER_STEP = 250_000
 
-# A key with more candidate pairs than this for each entry is searched in tiles instead.
-_PAIRS_PER_ENTRY = 4
+# The hashes of this much text fit into a processor's cache.
+_HASHED_BYTES = 1 << 17
 
-# Entries are shuffled in turns, each of which frees its shuffle files.
-_WAVES = 3
+# A key with more segments or candidate pairs than this is crowded: it is searched in tiles instead of listing pairs.
+_SEGMENTS_PER_KEY, _PAIRS_PER_KEY = 16, 2
+
+# A bucket lists a line once for each crowd, so a cell's keys go to few buckets. They go to more than
+# this where the buckets would overflow if all segments lay in a few cells.
+_BUCKETS_PER_CELL, _FEWEST_CELLS = 8, 4
+
+# Entries are shuffled in turns, each of which frees its shuffle files and its filter. Few lines need only one.
+_WAVES, _WAVE_LINES = 3, 100_000
+
+# For two bytes that each hold two counts modulo 16, by how much those differ at least.
+_APART = np.array([min(step, 16 - step) for step in range(16)], np.uint8)[np.subtract.outer(range(16), range(16))]
+_COUNTS_APART = np.add.outer(_APART, _APART).transpose(0, 2, 1, 3).ravel()
 
 # The edits at which each band of lengths begins: 4, 5, 7, 11, 16 and so on. Fewer are indexed by exact length.
 _BANDS = (4, *(5 * 3**power // 2**power for power in range(52)))
 
-# Substrings of lines: the line, key and start of each, and whether it is one of the line's own segments.
-_Substrings = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-_KeyTest = Callable[[np.ndarray], np.ndarray]
+# Substrings of lines: the line, key, cell and start of each, and whether it is one of the line's own segments.
+_Substrings = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+# The hash of every prefix of some lines, the factors that make a substring's independent of its start, and the bounds.
+_Hashed = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Bands, each as the edits at which it and the next one begin.
+_Bands = Sequence[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -90,17 +111,25 @@ class Tolerance:
         ]
 
 
-def _hash_sums(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The polynomial hash of every prefix, and the factor that makes a substring's independent of its start."""
-    powers = np.cumprod(np.full(len(points), arrays.GOLDEN, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(points * powers)])
-    return sums, powers[::-1] * pow(arrays.GOLDEN, -len(points), 1 << 64)
+class _Hasher:
+    """Polynomial hashes of substrings. It keeps its powers from one text to the next."""
+
+    def __init__(self) -> None:
+        self._powers = self._inverses = np.empty(0, np.uint64)
 
+    def __call__(self, lines: pa.Array) -> _Hashed:
+        points, bounds = code_points(lines)
+        if len(points) > len(self._powers):
+            self._powers = np.cumprod(np.full(len(points) * 9 // 8, arrays.GOLDEN, np.uint64))
+            self._inverses = self._powers[::-1] * pow(arrays.GOLDEN, -len(self._powers), 1 << 64)
+        sums = np.zeros(len(points) + 1, np.uint64)
+        np.cumsum(points * self._powers[: len(points)], out=sums[1:])
+        return sums, self._inverses, bounds
 
-def _length_keys(lines: pa.Array, tolerance: Tolerance, wanted: _KeyTest | None) -> _Substrings:
+
+def _length_keys(lines: _Hashed, tolerance: Tolerance, wanted: KeyFilter | None) -> _Substrings:
     """The segments and the ``wanted`` probes under keys of exact length, which settle the start themselves."""
-    points, bounds = code_points(lines)
-    sums, inverses = _hash_sums(points)
+    sums, inverses, bounds = lines
     probes, lengths = np.array(tolerance.probes()), np.diff(bounds)
     if not wanted:
         probes = probes[(probes[:, 0] == 0) & (probes[:, 3] == 0)]
@@ -108,10 +137,12 @@ def _length_keys(lines: pa.Array, tolerance: Tolerance, wanted: _KeyTest | None)
     gap, edits, segment, shift = probes.T.take(probe, 1)
     length, origin = lengths[line] - gap, bounds[line] + shift
     start, end = origin + length * segment // (edits + 1), origin + length * (segment + 1) // (edits + 1)
-    index = (length * _BANDS[0] + segment).astype(np.uint64)
-    keys = arrays.hash_pair(arrays.scramble((sums[end] - sums[start]) * inverses[start]), index)
-    kept = np.flatnonzero(wanted(keys)) if wanted else np.arange(len(keys))
-    return line[kept], keys[kept], np.zeros_like(kept), ((gap == 0) & (shift == 0))[kept]
+    cell = length * _BANDS[0] + segment
+    keys = arrays.hash_pair(arrays.scramble((sums[end] - sums[start]) * inverses[start]), cell.view(np.uint64))
+    kept = np.arange(len(keys))
+    if wanted:
+        kept = np.flatnonzero(wanted.may_hold(keys, any_variant=True) & wanted.may_hold(keys))
+    return line[kept], keys[kept], cell[kept], np.zeros_like(kept), ((gap == 0) & (shift == 0))[kept]
 
 
 def _segment_width(band: np.ndarray | int, tolerance: Tolerance) -> np.ndarray | int:
@@ -120,41 +151,75 @@ def _segment_width(band: np.ndarray | int, tolerance: Tolerance) -> np.ndarray |
 
 
 def _band_keys(
-    band: int, next_band: int, lines: pa.Array, tolerance: Tolerance, wanted: _KeyTest | None
+    band: int, next_band: int, lines: _Hashed, tolerance: Tolerance, wanted: KeyFilter | None
 ) -> _Substrings:
-    """The segments and the ``wanted`` probes under the keys of one band."""
-    points, bounds = code_points(lines)
-    sums, inverses = _hash_sums(points)
+    """The segments and the ``wanted`` probes under the keys of one band.
+
+    A key has a variant for each cell of a grid of line lengths and offsets from the line's middle, in
+    half characters. Neither changes by more than the edits, so a probe reaches four cells at most.
+    """
+    sums, inverses, bounds = lines
     lengths, width = np.diff(bounds), _segment_width(band, tolerance)
-    keys = (sums[width:] - sums[:-width]) * inverses[: len(sums) - width] + pow(arrays.GOLDEN, -band, 1 << 64)
-    inside = tolerance.edits(lengths) < next_band
+    inside, salt = tolerance.edits(lengths) < next_band, pow(arrays.GOLDEN, -band, 1 << 64)
     if wanted:
-        places = np.flatnonzero(wanted(keys))
+        keys = (sums[width:] - sums[:-width]) * inverses[: len(sums) - width] + salt
+        places = np.flatnonzero(wanted.may_hold(keys, any_variant=True))
         line = arrays.owners(np.searchsorted(places, bounds))
         whole = places + width <= bounds[line + 1]
-        line, start = line[whole], (places - bounds[line])[whole]
+        line, places = line[whole], places[whole]
     else:
         line, segment = arrays.enumerate_groups(lengths // width * inside)
-        start = segment * width
-    return line, keys[bounds[line] + start], start, inside[line] & (start % width == 0)
+        places = bounds[line] + segment * width
+    keys = (sums[places + width] - sums[places]) * inverses[places] + salt
+    length, start = lengths[line], places - bounds[line]
+    offset = 2 * start - length
+    own = arrays.pack_pairs(offset // (2 * next_band), length // next_band)
+    if not wanted:
+        return line, variants(keys, own), own, start, np.ones(len(line), bool)
+
+    edits = np.minimum(tolerance.edits(lengths), next_band - 1)[line]
+    shorter, equal = (length - edits) // next_band, length // next_band
+    left, right = (offset - edits) // (2 * next_band), (offset + edits) // (2 * next_band)
+    is_segment, found = inside[line] & (start % width == 0), []
+    for row, new_row in ((equal, True), (shorter, shorter != equal)):
+        for column, new_column in ((left, True), (right, right != left)):
+            cell = arrays.pack_pairs(column, row)
+            probes = variants(keys, cell)
+            kept = np.flatnonzero(wanted.may_hold(probes) & new_row & new_column)
+            found.append((line[kept], probes[kept], cell[kept], start[kept], (is_segment & (cell == own))[kept]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _keys(
-    lines: pa.Array, tolerance: Tolerance, wanted: _KeyTest | None = None, part: slice = slice(None)
-) -> _Substrings:
-    """The lines' own segments and their ``wanted`` probes, for a ``part`` of the bands."""
+def _keys(lines: pa.Array, tolerance: Tolerance, bands: _Bands, wanted: KeyFilter | None = None) -> _Substrings:
+    """The lines' own segments and their ``wanted`` probes in some bands."""
     lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
     most = tolerance.edits(lengths)
     fewest = tolerance.edits(lengths - most)
-    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, bool))]
-    for band, next_band in [*pairwise((1, *_BANDS))][part]:
-        if len(rows := np.flatnonzero((most >= band) & (fewest < next_band))):
-            list_keys = partial(_band_keys, band, next_band) if band in _BANDS else _length_keys
-            line, *rest = list_keys(lines.take(rows), tolerance, wanted)
-            found.append((rows[line], *rest))
+    found, hashed = [tuple(np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64, bool))], _Hasher()
+    for band, next_band in bands:
+        rows = np.flatnonzero((most >= band) & (fewest < next_band))
+        list_keys, own = partial(_band_keys, band, next_band) if band in _BANDS else _length_keys, lines.take(rows)
+        for part in chunks(own, _HASHED_BYTES):
+            line, *rest = list_keys(hashed(own[part]), tolerance, wanted)
+            found.append((rows[part][line], *rest))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _letter_counts(lines: pa.Array) -> np.ndarray:
+    """How often each line has the characters of each of 16 classes, modulo 16, in one number."""
+    points, bounds = code_points(lines)
+    bins = np.repeat(16 * np.arange(len(lines), dtype=np.uint32), np.diff(bounds)) | (points & 15)
+    counts = np.bincount(bins, minlength=16 * len(lines)).astype(np.uint8)
+    return ((counts[::2] << 4) | (counts[1::2] & 15)).view(np.uint64)
+
+
+def _letters_apart(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """By how much pairs of ``_letter_counts`` differ. A substitution adds 2 at most, and any other edit 1."""
+    both = (first.view(np.uint8).astype(np.uint16) << 8) | second.view(np.uint8)
+    # The product has the sum of all eight bytes in its highest.
+    return ((_COUNTS_APART.take(both).view(np.uint64) * 0x0101010101010101) >> 56).view(np.int64)
+
+
 def _unchanged_segments(lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray:
     """How many segments of lines of these lengths any match must have unchanged."""
     edits, bands = tolerance.edits(lengths), np.array(_BANDS)
@@ -170,25 +235,37 @@ def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) ->
         columns = {"number": number, "other": blank, "needed": blank, "key": blank, "indexed": blank > 0} | given
         return pa.record_batch({name: np.ascontiguousarray(values) for name, values in columns.items()})
 
-    def members(entries: np.ndarray) -> pa.RecordBatch:
-        return rows(entries["number"], key=entries["key"].astype(np.int64), indexed=entries["indexed"])
+    def members(entries: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+        member, distinct = pd.factorize(arrays.hash_pair(name.view(np.uint64), entries["number"].astype(np.uint64)))
+        example = np.empty(len(distinct), np.int64)
+        example[member] = np.arange(len(member))
+        return rows(entries["number"][example], key=name[example], indexed=np.bincount(member, entries["indexed"]) > 0)
 
-    held, crowded_keys = np.empty(0, _ENTRY), np.empty(0, np.uint32)
-    for entries in lots:
+    def lowest_numbers(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bounds = arrays.run_bounds(entries["key"])
+        return entries["key"][bounds[:-1]], np.minimum.reduceat(entries["number"], bounds[:-1]), np.diff(bounds)
+
+    held, names = np.empty(0, _ENTRY), {}
+    for entries, following in pairwise(chain(lots, [None])):
         held = np.concatenate([held, entries]) if len(held) else entries
+        keys, order = arrays.unpack_pairs(np.sort(arrays.pack_pairs(held["key"], np.arange(len(held)))))
+        if following is None:
+            # Most entries are alone under their keys, and after the last lot they stay so.
+            sizes = np.diff(arrays.run_bounds(keys))
+            order = order[np.repeat(sizes > 1, sizes) | np.isin(keys.astype(np.uint32), [*names])]
+        held = held.take(order)
         where = arrays.pack_pairs(held["key"], held["start"].astype(np.int64) * 2 + held["indexed"]).view(np.uint64)
-        fresh = np.flatnonzero(~pd.Series(arrays.hash_pair(held["number"].astype(np.uint64), where)).duplicated())
-        held = held.take(arrays.unpack_pairs(np.sort(arrays.pack_pairs(held["key"][fresh], fresh)))[1])
+        held = held.compress(~pd.Series(arrays.hash_pair(held["number"].astype(np.uint64), where)).duplicated())
         bounds = arrays.run_bounds(held["key"])
         keys, sizes = held["key"][bounds[:-1]], np.diff(bounds)
         segments = np.diff(arrays.bounds_of(held["indexed"])[bounds])
-        if (crowded := (sizes * np.maximum(segments, 1) > most_pairs) | np.isin(keys, crowded_keys)).any():
-            crowded_keys, leaving = np.union1d(crowded_keys, keys[crowded]), np.repeat(crowded, sizes)
-            yield members(held[leaving])
-            held = held[~leaving]
+        crowded = (segments > _SEGMENTS_PER_KEY) | (sizes * np.maximum(segments, 1) > most_pairs)
+        if (leaving := np.repeat(crowded | np.isin(keys, [*names]), sizes)).any():
+            gone, held = held.compress(leaving), held.compress(~leaving)
+            keys, lowest, sizes = lowest_numbers(gone)
+            # A key keeps the name from the lot in which it became crowded.
+            yield members(gone, np.repeat([*map(names.setdefault, keys.tolist(), lowest.tolist())], sizes))
 
-    sizes = np.diff(arrays.run_bounds(held["key"]))
-    held = held.take(np.flatnonzero(np.repeat(sizes > 1, sizes)))
     bounds = arrays.run_bounds(held["key"]) if len(held) else np.zeros(1, np.int64)
     work = np.diff(bounds) * np.diff(arrays.bounds_of(held["indexed"])[bounds])
     for first, last in pairwise(arrays.run_bounds(arrays.bounds_of(work)[:-1] // _MEETINGS_PER_STEP)):
@@ -204,18 +281,35 @@ def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) ->
         gap, shift = length[other] - length[one], start[other] - start[one]
         close = (np.abs(shift) + np.abs(gap - shift) <= edits[one]) & (number[one] != number[other])
         close &= (gap > 0) | (number[one] < number[other])
-        one, other = one[close], other[close]
-        crowded = (np.bincount(key[one], minlength=len(sizes)) > _PAIRS_PER_ENTRY * sizes)[key]
-        yield members(entries[crowded])
+        one, other, gap, letters = one[close], other[close], gap[close], entries["letters"].copy()
+        alike = _letters_apart(letters[one], letters[other]) + gap <= 2 * edits[one]
+        one, other = one[alike], other[alike]
+        crowded = (np.bincount(key[one], minlength=len(sizes)) > _PAIRS_PER_KEY)[key]
+        if len(paired := entries.compress(crowded & (np.bincount(np.append(one, other), minlength=len(key)) > 0))):
+            yield members(paired, np.repeat(*lowest_numbers(paired)[1:]))
         one, other = one[~crowded[one]], other[~crowded[one]]
         yield rows(number[one], other=number[other], needed=_unchanged_segments(length[one], tolerance))
 
 
-def _meetings(lines: DataFrame, line_count: int, tolerance: Tolerance, tile_lines: int) -> list[DataFrame]:
-    """Tables of the places where probes meet segments. No text is shuffled.
+def _plan_waves(lines: DataFrame, line_count: int, tolerance: Tolerance) -> list[tuple[_Bands, float]]:
+    """The bands that have lines, dealt out evenly to waves, with about the number of segments of each wave."""
+    figure = named(segments=f"sum(length / {tolerance.chars_per_edit}D + 2)")
+    by_edits = lines.groupBy(*named(edits=tolerance.edits_sql("length"))).agg(*figure).toArrow()
+    segments = np.bincount(np.searchsorted(_BANDS, by_edits["edits"], "right"), by_edits["segments"])
+    count = max(min(line_count // _WAVE_LINES + 1, _WAVES), math.ceil(segments.sum() / FILTER_KEYS))
+    every_band, waves, loads = [*pairwise((1, *_BANDS))], [[] for _ in range(count)], np.zeros(count)
+    for band in np.argsort(-segments)[: np.count_nonzero(segments)]:
+        waves[lightest := loads.argmin()].append(every_band[band])
+        loads[lightest] += segments[band]
+    return [(bands, load) for bands, load in zip(waves, loads.tolist()) if bands]
+
+
+def _meetings(lines: DataFrame, bands: _Bands, segments: float, tolerance: Tolerance, tile_lines: int) -> DataFrame:
+    """A table of the places where probes meet the segments of some bands. No text is shuffled.
 
     A row says that a segment of line ``number`` occurs in line ``other`` where a match could have it, and
-    how many such are ``needed``. A crowded ``key`` forms no pairs, but lists its lines with none needed.
+    how many such are ``needed``. A crowded key forms no pairs, but lists its lines with none needed, and
+    with their lowest number as ``key``. That merges most keys of near copies, and merging loses no pair.
     """
 
     def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,23 +317,51 @@ def _meetings(lines: DataFrame, line_count: int, tolerance: Tolerance, tile_line
             yield chunk.filter(~pd.Series(chunk["number"].to_numpy()).duplicated().to_numpy())
 
     def segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (_keys(chunk["line"], tolerance)[1] for chunk in distinct_chunks(batches))
+        return (_keys(chunk["line"], tolerance, bands)[1] for chunk in distinct_chunks(batches))
 
-    def scatter(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        wanted = open_filter(filter_name)
+    def scatter(filter_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        wanted = KeyFilter(filter_uri)
         for chunk in distinct_chunks(batches):
-            line, keys, start, indexed = _keys(chunk["line"], tolerance, wanted, slice(wave, None, _WAVES))
-            if len(keys := arrays.scramble(keys)):
-                number, length = chunk["number"].to_numpy()[line], pc.utf8_length(chunk["line"]).to_numpy()[line]
-                fields = {"number": number, "length": length, "start": start, "indexed": indexed}
-                yield make_records(_ENTRY, key=keys >> 32, **fields), keys
-
-    texts, gather = lines.select("line", "number"), partial(_meet, tolerance, max(tile_lines**2 // 8, 1))
-    segments = line_count + total_bytes(texts, "line") / tolerance.chars_per_edit
-    filter_name = build_filter(texts, segment_keys, segments)
+            texts = chunk["line"]
+            line, keys, cell, start, indexed = _keys(texts, tolerance, bands, wanted)
+            if len(keys):
+                letters = np.concatenate([_letter_counts(texts[part]) for part in chunks(texts, _HASHED_BYTES)])
+                fields = {name: chunk[name].to_numpy()[line] for name in ("number", "length")}
+                fields |= {"letters": letters[line], "start": start, "indexed": indexed}
+                route = arrays.hash_pair(cell.view(np.uint64), arrays.scramble(keys) % spread)
+                yield make_records(_ENTRY, key=arrays.scramble(keys) >> 32, **fields), route
+
+    spread = max(_BUCKETS_PER_CELL, math.ceil(segments / _BUCKET_ENTRIES / _FEWEST_CELLS))
+    most = tolerance.edits_sql("length")
+    fewest = tolerance.edits_sql(f"(length - {most})")
+    reaching = lines.where(" OR ".join(f"{most} >= {band} AND {fewest} < {next_band}" for band, next_band in bands))
+    reaching, gather = reaching.drop("place"), partial(_meet, tolerance, max(tile_lines**2 // 8, 1))
     sizes = {"dtype": _ENTRY, "expected": segments, "per_bucket": _BUCKET_ENTRIES}
-    waves = (exchange(texts, partial(scatter, wave), gather, _MEETING, **sizes) for wave in range(_WAVES))
-    return [materialize(wave, "line-meetings") for wave in waves]
+    with shared_filter(reaching, segment_keys, segments) as uri:
+        return materialize(exchange(reaching, partial(scatter, uri), gather, _MEETING, **sizes), "line-meetings")
+
+
+def _suspect_lines(lines: DataFrame, met: DataFrame) -> DataFrame:
+    """The distinct lines that take part in a meeting, at their earliest places. Hardly any others are shuffled."""
+
+    def distinct(among: DataFrame, numbers: DataFrame) -> DataFrame:
+        chosen = among.join(numbers, "number", "left_semi")
+        return materialize(chosen.groupBy("number", "line").agg(*named(place="min(place)")), "suspect-lines")
+
+    def as_keys(numbers: pa.Array) -> np.ndarray:
+        return numbers.to_numpy().view(np.uint64)
+
+    suspects = met.selectExpr("explode(IF(needed = 0, array(number), array(number, other))) AS number").distinct()
+    suspects, count = materialize_counted(suspects, "suspect-lines")
+    if count <= BROADCAST_ROWS:
+        return distinct(lines, F.broadcast(suspects))
+    with shared_filter(suspects, lambda batches: (as_keys(batch["number"]) for batch in batches), count) as uri:
+
+        def is_likely(numbers: pa.Array) -> pa.Array:
+            return pa.array(KeyFilter(uri).may_hold(as_keys(numbers)))
+
+        # Unless marked so, the test would be copied to the other side of the join.
+        return distinct(lines.where(F.arrow_udf(is_likely, "boolean").asNondeterministic()("number")), suspects)
 
 
 def _pair_tiles(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -254,13 +376,16 @@ def _pair_tiles(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def _crowd_entries(members: DataFrame, lines: DataFrame, tolerance: Tolerance, crowd: int) -> DataFrame:
     """The entries of the lines under crowded keys; see ``split_crowds``.
 
-    Near copies share most of their keys. Merging keys loses no pair, so those with the same lowest
-    line number become one, and the copies meet a few times instead of once for each segment.
+    Near copies still share several keys, as no one of them has all their segments. But they agree on
+    their lowest key, their home. Keys whose lines have the same range of homes become one, so the
+    copies meet about once. The keys of unrelated common phrases stay apart.
     """
-    lowest = members.groupBy("key").agg(*named(lowest="min(number)", n_rows="count(*)"))
-    merged = join_skewed(members, lowest, "key").groupBy("lowest", "number").agg(*named(indexed="any(indexed)"))
+    homes = members.groupBy("number").agg(*named(home="min(key)"))
+    figures = named(merged="xxhash64(min(home), max(home))", n_rows="count(*)")
+    names = members.join(homes, "number").groupBy("key").agg(*figures)
+    merged = join_skewed(members, names, "key").groupBy("merged", "number").agg(*named(indexed="any(indexed)"))
     sizes = lines.select("number", *named(bytes="octet_length(line)", edits=tolerance.edits_sql("length(line)")))
-    entries = materialize(merged.withColumnRenamed("lowest", "key").join(sizes, "number"), "line-keys")
+    entries = materialize(merged.withColumnRenamed("merged", "key").join(sizes, "number"), "line-keys")
     return split_crowds(entries, lines, crowd)
 
 
@@ -276,9 +401,11 @@ def _verify(tiles: pa.ListArray, tolerance: Tolerance) -> pa.RecordBatch:
     candidates, stop = np.flatnonzero(sought), arrays.bounds_of(sought)
     upcoming = np.repeat(stop[arrays.bounds_of(sizes)[:-1]], sizes)
     partners, distances = np.full((2, len(members)), -1)
-    seeking = np.flatnonzero(seeks)
+    # A near copy tends to match one of its first candidates, so the tries start at one and double.
+    seeking, stride = np.flatnonzero(seeks), 1
     while len(seeking := seeking[(upcoming[seeking] < stop[seeking]) & (partners[seeking] < 0)]):
-        tries = np.minimum(stop[seeking] - upcoming[seeking], _PAIRS_PER_STEP // len(seeking) + 1)
+        stride = min(stride, _PAIRS_PER_STEP // len(seeking) + 1)
+        tries, stride = np.minimum(stop[seeking] - upcoming[seeking], stride), 2 * stride
         seeker, attempt = arrays.enumerate_groups(tries)
         later = seeking[seeker]
         earlier = candidates[upcoming[later] + attempt]
@@ -289,10 +416,11 @@ def _verify(tiles: pa.ListArray, tolerance: Tolerance) -> pa.RecordBatch:
         close = screen.passing(line[later], line[earlier], limits)
         later, earlier, limits = later[close], earlier[close], limits[close]
         least = screen.byte_distances(line[later], line[earlier], limits)
-        for one, other, limit, apart in np.column_stack([later, earlier, limits, least])[least <= limits].tolist():
+        exact = screen.one_byte[line[later]] & screen.one_byte[line[earlier]]
+        hopeful = np.column_stack([later, earlier, limits, least, exact])[least <= limits]
+        for one, other, limit, apart, sure in hopeful.tolist():
             if partners[one] < 0:
-                pair = texts[line[one]], texts[line[other]]
-                if all(map(str.isascii, pair)) or (apart := bounded_distance(*pair, limit)) <= limit:
+                if sure or (apart := bounded_distance(texts[line[one]], texts[line[other]], limit)) <= limit:
                     partners[one], distances[one] = other, apart
     matched, places = np.flatnonzero(partners >= 0), members.field("place")
     columns = [members.field("line").take(matched), places.take(partners[matched]), distances[matched]]
@@ -312,14 +440,16 @@ def earlier_neighbours(
     Each stops at its first match; one without any is screened against all earlier ones.
     """
     hashed = lines.where(f"octet_length(line) >= {tolerance.chars_per_edit}")
-    hashed = hashed.select("line", "place").withColumns(computed(number="xxhash64(line)"))
-    waves = _meetings(hashed, line_count, tolerance, tile_lines)
-    counted = reduce(DataFrame.union, waves).groupBy(*waves[0].columns).count()
+    hashed = hashed.select("line", "place").withColumns(computed(number="xxhash64(line)", length="length(line)"))
+    hashed = materialize(hashed, "hashed-lines")
+    waves = [_meetings(hashed, *wave, tolerance, tile_lines) for wave in _plan_waves(hashed, line_count, tolerance)]
+    meetings = reduce(DataFrame.union, waves or [lines.sparkSession.createDataFrame([], _MEETING)])
+    figures = named(indexed="any(indexed)", count="count(*)")
+    counted = meetings.groupBy("number", "other", "needed", "key").agg(*figures)
     met, in_crowds = materialize_counted(counted.where("count >= needed"), "line-meetings", "needed = 0")
     discard(*waves)
-    suspects = met.selectExpr("explode(IF(needed = 0, array(number), array(number, other))) AS number").distinct()
-    distinct = hashed.join(materialize_lookup(suspects, "suspect-lines"), "number", "left_semi")
-    numbered = materialize(distinct.groupBy("number", "line").agg(*named(place="min(place)")), "suspect-lines")
+    numbered = _suspect_lines(hashed, met)
+    discard(hashed)
     schema = f"line string, neighbour {lines.schema['place'].dataType.simpleString()}, distance bigint"
 
     def verify(tiles: DataFrame) -> DataFrame:

@@ -1,44 +1,62 @@
 """A Bloom filter of hashed keys that executors map into memory, to drop hopeless probes before a shuffle.
 
 It never rejects a key that it holds. Its size is bounded, so with very many keys it lets more others through.
+The variants of a key share a block, so one lookup can rule out all of them.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from uuid import uuid4
+from contextlib import contextmanager, nullcontext
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from blockreach.filesystem import make_folder, open_output
+from blockreach.filesystem import is_mounted
 from blockreach.llm import arrays
 from blockreach.llm.exchange import bucket_count, exchange
-from blockreach.scratch import discard, materialize, new_folder
+from blockreach.llm.mapped_files import map_file, share_file
+from blockreach.scratch import discard, materialize, new_folder, shared_folder, temporary_folder
 
-_KEYS_PER_BLOCK = 6
-_MAX_BLOCKS = 1 << 25
+_KEYS_PER_BLOCK = 3
+_MAX_BLOCKS = 1 << 27
 _BUCKET_KEYS = 2_000_000
 
-# The sets of bits that a key can have in its 64-bit block.
-_RANDOM = arrays.scramble(np.arange(1, 1 + (1 << 12), dtype=np.uint64))
-_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << ((_RANDOM >> (6 * number)) & 63) for number in range(5)])
+# The keys that the largest filter holds without letting more others through.
+FILTER_KEYS = _KEYS_PER_BLOCK * _MAX_BLOCKS
 
+# The low bits in which the variants of a key differ.
+_VARIANT_BITS = 20
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    return _PATTERNS.take((keys >> 20).view(np.int64) & (len(_PATTERNS) - 1))
+# The sets of bits that a key can have in its 64-bit block. It has one for itself and one for all its variants.
+_PATTERN_BITS = 12
+_RANDOM = arrays.scramble(np.arange(1, 1 + (1 << _PATTERN_BITS), dtype=np.uint64))
+_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << ((_RANDOM >> (6 * number)) & 63) for number in range(4)])
 
 
-def build_filter(
+def variants(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Of each key, the variant with the given number."""
+    return keys ^ ((numbers.view(np.uint64) * arrays.GOLDEN) >> (64 - _VARIANT_BITS))
+
+
+def _bits(keys: np.ndarray, any_variant: bool) -> np.ndarray:
+    lowest = _VARIANT_BITS if any_variant else _VARIANT_BITS - _PATTERN_BITS
+    return _PATTERNS.take((keys >> lowest).view(np.int64) & (len(_PATTERNS) - 1))
+
+
+@contextmanager
+def shared_filter(
     rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], expected: float
-) -> str:
-    """Send every executor a filter of the about ``expected`` keys of some rows, and return its name."""
-    spark, name = rows.sparkSession, f"key-filter-{uuid4().hex}"
+) -> Iterator[str]:
+    """The URI of a filter of the about ``expected`` keys of one or more rows, for the length of a block."""
+    spark = rows.sparkSession
     shards = bucket_count(spark, expected, _BUCKET_KEYS)
     size = math.ceil(min(expected / _KEYS_PER_BLOCK + 1, _MAX_BLOCKS) / shards)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # A key from the middle of its range gives even an empty shard its part of the file.
+        every_shard = np.arange(shards, dtype=np.uint64)
+        yield (2 * every_shard + 1) * ((1 << 63) // shards), every_shard
         for keys in filter(len, keys_of(batches)):
             yield keys, arrays.scale_down(keys, shards * size) // size
 
@@ -46,28 +64,26 @@ def build_filter(
         blocks = np.zeros(size, np.uint64)
         for keys in lots:
             shard, places = np.divmod(arrays.scale_down(keys, shards * size), size)
-            np.bitwise_or.at(blocks, places, _bits(keys))
-        yield pa.record_batch({"shard": shard[:1], "blocks": [blocks.tobytes()]})
+            np.bitwise_or.at(blocks, places, _bits(keys, True) | _bits(keys, False))
+        yield pa.record_batch({"position": shard[:1], "data": [blocks.tobytes()]})
 
     sizes = {"dtype": np.dtype("<u8"), "expected": expected, "per_bucket": _BUCKET_KEYS}
-    stored = materialize(exchange(rows, scatter, gather, "shard bigint, blocks binary", **sizes), "key-filter")
-    built = stored.toArrow()
-    discard(stored)
-    filled = dict(zip(built["shard"].to_pylist(), built["blocks"]))
-    make_folder(folder := new_folder(spark, "key-filter"))
-    with open_output(f"{folder}/{name}") as file:
-        for shard in range(shards):
-            file.write(filled[shard].as_py() if shard in filled else bytes(8 * size))
-    spark.sparkContext.addFile(f"{folder}/{name}")
-    return name
-
-
-def open_filter(name: str) -> Callable[[np.ndarray], np.ndarray]:
-    """Within a task, a function that tells which keys a filter may hold."""
-    blocks = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
-
-    def may_hold(keys: np.ndarray) -> np.ndarray:
-        bits = _bits(keys)
-        return (blocks.take(arrays.scale_down(keys, len(blocks))) & bits) == bits
-
-    return may_hold
+    stored = materialize(exchange(rows, scatter, gather, "position bigint, data binary", **sizes), "key-filter")
+    # An executor that joins later fetches every file that was ever sent out, so such a file has to stay.
+    mounted = is_mounted(shared_folder(spark))
+    with temporary_folder(spark, "key-filter") if mounted else nullcontext(new_folder(spark, "key-filter")) as folder:
+        uri = share_file(stored, folder)
+        discard(stored)
+        yield uri
+
+
+class KeyFilter:
+    """Within a task, the filter at a URI."""
+
+    def __init__(self, uri: str) -> None:
+        self._blocks = map_file(uri)
+
+    def may_hold(self, keys: np.ndarray, any_variant: bool = False) -> np.ndarray:
+        """Which keys the filter may hold, as they are or in any variant."""
+        bits = _bits(keys, any_variant)
+        return (self._blocks.take(arrays.scale_down(keys, len(self._blocks))) & bits) == bits

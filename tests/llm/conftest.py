@@ -1,8 +1,12 @@
 """Corpora that the tests share."""
 
+from collections import Counter
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrame
 
+from blockreach.llm import edit_join
 from tests.llm.corpus import awkward_rows, documents, with_clashing_columns
 
 
@@ -22,3 +26,17 @@ def odd_docs(spark, odd_rows, tmp_path_factory) -> DataFrame:
 @pytest.fixture(scope="session")
 def no_docs(spark) -> DataFrame:
     return documents(spark, [])
+
+
+@pytest.fixture
+def join_rows(monkeypatch) -> Counter:
+    """The rows that edit-distance joins make: candidate ``pairs``, ``members`` of crowded keys and ``tiled`` lines."""
+    rows = Counter()
+
+    def counted(name, step, table, *arguments, **options):
+        rows[name] += table.count()
+        return step(table, *arguments, **options)
+
+    for name, step in {"pairs": "_pair_tiles", "members": "_crowd_entries", "tiled": "search_tiles"}.items():
+        monkeypatch.setattr(edit_join, step, partial(counted, name, getattr(edit_join, step)))
+    return rows

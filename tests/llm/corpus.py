@@ -34,6 +34,12 @@ def paragraphs(seed: int, count: int, lang: str = "aa") -> str:
     return "\n".join(f"{prose(seed * 1000 + number, 15, lang).capitalize()}." for number in range(count))
 
 
+def near_copies(seed: int, count: int, words: int = 70) -> list[str]:
+    """Variants of one paragraph, each with a number in place of one word."""
+    original = prose(seed, words).split()
+    return [" ".join([*original[: n % words], str(n), *original[n % words + 1 :]]) for n in range(count)]
+
+
 def awkward_rows() -> list[tuple]:
     """(doc_id, text, lang, source) with nulls, empty and very long texts, shared ids and repeated rows."""
     rows = [(n, paragraphs(n, 1 + n % 5, lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 12)]

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import SCHEMA, paragraphs, prose, table
+from tests.llm.corpus import SCHEMA, documents, near_copies, paragraphs, prose, table
 
 ITEM, FOOTER = prose(-1, 40), "All rights reserved by the made-up publishers, {}."
 CLEAN = [(n, f"{paragraphs(n, 8)}\n{FOOTER.format(2000 + n % 20)}") for n in range(120)]
@@ -44,6 +44,14 @@ def test_run_gives_the_clean_corpus(spark, folder):
     assert result.select("doc_id", "text", "n_chars").orderBy("doc_id").collect() == expected
 
 
+def test_the_line_stage_compares_each_copy_of_a_notice_about_once(spark, folder, join_rows):
+    notices = near_copies(7, 80)
+    docs = documents(spark, [(n, f"{paragraphs(n, 1)}\n{notice}") for n, notice in enumerate(notices)])
+    result = corpus_pipeline.remove_repeated_lines(spark, docs, folder).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [paragraphs(n, 1) + f"\n{notices[0]}" * (n == 0) for n in range(80)]
+    assert join_rows["pairs"] + join_rows["tiled"] < 4 * len(notices)
+
+
 # The ids that each stage removes from the odd rows for good. The mix may leave out others as well.
 @pytest.mark.parametrize(
     "stage, gone", [*zip(dict(corpus_pipeline.STAGES).values(), [{100, 101, 102}, {108}, {101, 102, 108}, set(), None])]

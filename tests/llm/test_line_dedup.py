@@ -17,7 +17,7 @@ from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.edit_join import Tolerance, earlier_neighbours
 from blockreach.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
+from tests.llm.corpus import documents, near_copies, prose, read_rows, with_clashing_columns
 
 
 @cache
@@ -155,6 +155,30 @@ def test_variants_of_one_line_are_split_apart_without_losing_a_link(spark, monke
     assert_same_rows(links.drop("distance"), typos.items())
 
 
+@hypothesis_settings(max_examples=500, deadline=None)
+@given(st.integers(30, 600), st.integers(0, 30), st.integers(0, 25), st.integers())
+def test_the_screen_passes_long_lines_at_their_exact_distance(length, edits, moved, seed):
+    line = "".join(random.Random(seed).choices(string.ascii_letters, k=length))
+    other = damaged(line[moved:] + line[: moved // 2], edits, random.Random(seed)) or "a"
+    limits = np.full(2, bounded_distance(line, other, 80))
+    assert Screen(pa.array([line, other])).passing(np.array([0, 1]), np.array([1, 0]), limits).tolist() == [0, 1]
+
+
+def test_the_screen_stops_paragraphs_that_only_share_passages():
+    one, two = prose(1, 80), prose(2, 80, "bb")
+    screen = Screen(pa.array([one + two, two + one, f"{one} and {two}"]))
+    assert screen.passing(np.array([0, 0]), np.array([1, 2]), np.full(2, len(one + two) // 16)).tolist() == [1]
+
+
+def test_near_copies_meet_about_once_instead_of_in_all_pairs(spark, join_rows):
+    families = [near_copies(seed, count) for seed, count in enumerate([40, 60, 400])]
+    lines = [line for family in families for line in family]
+    table = spark.createDataFrame([*enumerate(lines)], "place long, line string")
+    expected = [(line, lines.index(first)) for first, *copies in families for line in copies]
+    assert_same_rows(earlier_neighbours(table, len(lines)).drop("distance"), expected)
+    assert join_rows["pairs"] + join_rows["tiled"] < 4 * len(lines)
+
+
 def test_exact_and_near_repeats_go_in_odd_rows(spark):
     one, two, long = prose(1, 12), prose(2, 12), prose(3, 200_000)
     rows_and_results = [

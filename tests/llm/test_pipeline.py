@@ -52,6 +52,13 @@ def test_the_line_stage_compares_each_copy_of_a_notice_about_once(spark, folder,
     assert join_rows["pairs"] + join_rows["tiled"] < 4 * len(notices)
 
 
+def test_the_line_stage_does_not_list_a_crowd_once_for_each_of_its_segments(spark, folder, join_rows):
+    notices = near_copies(8, 600)
+    result = corpus_pipeline.remove_repeated_lines(spark, documents(spark, enumerate(notices)), folder)
+    assert result.select("doc_id", "text").collect() == [(0, notices[0])]
+    assert 0 < join_rows["members"] < 15 * len(notices)
+
+
 # The ids that each stage removes from the odd rows for good. The mix may leave out others as well.
 @pytest.mark.parametrize(
     "stage, gone", [*zip(dict(corpus_pipeline.STAGES).values(), [{100, 101, 102}, {108}, {101, 102, 108}, set(), None])]

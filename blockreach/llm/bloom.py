@@ -21,8 +21,12 @@ _BITS_PER_ENTRY, _HASHES = 12, 5
 # An odd multiplier for every level, and the sets of bits that an entry can have.
 _RANDOM = scramble(np.arange(1, 1 + (1 << 15), dtype=np.uint64))
 _MULTIPLIERS = _RANDOM[: len(STEPS)] | 1
+_FIRST_INVERSE = pow(int(_MULTIPLIERS[1]), -1, 1 << 64)
 _PATTERNS = np.bitwise_or.reduce([np.uint64(1) << ((_RANDOM >> (6 * number)) & 63) for number in range(_HASHES)])
 
+# An entry's block and bits do not depend on this many low bits of its hash. The others fit into six bytes.
+_UNUSED_BITS, _USED_BYTES = 17, 6
+
 
 def round_down(counts: np.ndarray) -> np.ndarray:
     """The greatest step that does not exceed each count."""
@@ -32,10 +36,29 @@ def round_down(counts: np.ndarray) -> np.ndarray:
 def _entries(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The block of (key, level) in filters of the given sizes, and its bits there. Keys are hashes already."""
     hashes = keys * _MULTIPLIERS[level]
-    pattern = (hashes >> 17).view(np.int64) & (len(_PATTERNS) - 1)
+    pattern = (hashes >> _UNUSED_BITS).view(np.int64) & (len(_PATTERNS) - 1)
     return scale_down(hashes, sizes), _PATTERNS[pattern]
 
 
+def pack_singles(keys: np.ndarray, per_pack: int) -> list[bytes]:
+    """What a filter needs of keys with the count 1, in packs that compress to about half the size of the keys.
+
+    A pack has the gaps between sorted hashes, byte by byte, so that their high bytes form runs of zeros.
+    """
+    hashes = np.sort((keys * _MULTIPLIERS[1]) >> _UNUSED_BITS)
+    gaps = np.diff(hashes, prepend=np.uint64(0))
+    gaps[::per_pack] = hashes[::per_pack]
+    by_byte = gaps.view(np.uint8).reshape(-1, 8).T[:_USED_BYTES]
+    return [by_byte[:, first : first + per_pack].tobytes() for first in range(0, len(keys), per_pack)]
+
+
+def unpack_singles(pack: bytes) -> np.ndarray:
+    """Keys that, with the count 1, set the very bits of those that were packed."""
+    gaps = np.zeros((len(pack) // _USED_BYTES, 8), np.uint8)
+    gaps[:, :_USED_BYTES] = np.frombuffer(pack, np.uint8).reshape(_USED_BYTES, -1).T
+    return (np.cumsum(gaps.view(np.uint64)) << _UNUSED_BITS) * _FIRST_INVERSE
+
+
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The blocks of a filter that holds the counts, rounded up to a step."""
     levels = np.searchsorted(STEPS, counts)

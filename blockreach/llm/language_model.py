@@ -43,6 +43,10 @@ _BYTES_PER_TOKEN = 6
 _BUCKET_RECORDS = 1_000_000
 _KEYS_PER_ROW = 512
 
+# Beyond so many tokens, the shards take turns to be counted and to be built. Each turn frees its shuffle files.
+_ONE_WAVE_TOKENS = 4_000_000
+_COUNTING_WAVES, _BUILDING_WAVES = 2, 4
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -108,21 +112,21 @@ def _add_up(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return totals, keys
 
 
-def _stored_counts(texts: DataFrame, order: int) -> tuple[list[DataFrame], int]:
-    """A table for each order, and the number of shards.
+def _stored_counts(texts: DataFrame, size: int, expected: float, wave: int, waves: int) -> DataFrame:
+    """A table of the n-grams of one ``size`` that belong to the shards of one ``wave``.
 
     A row has a ``key``, its ``count``, the count to be ``stored`` and the key of an n-gram's ``context``. Most
-    n-grams are seen once. They are ``packed`` as bare keys of one shard, in the row of the first of them.
+    n-grams are seen once. They are ``packed`` in the rows of a few of them that have the same shard.
     """
-    expected = total_bytes(texts, "text") / _BYTES_PER_TOKEN
     shard_count = bucket_count(texts.sparkSession, expected, _BUCKET_RECORDS)
 
-    def scatter(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in batch_chunks(batches, "text", 2 << 20):
-            grams, position, _ = _grams(chunk["text"], size)
-            context, word = (values[position >= size - 2] for values in grams[-1])
-            records, keys = _add_up(make_records(_RECORD, context=context, word=word, count=1))
-            yield records, arrays.scale_down(keys, shard_count)
+            (*_, (context, word)), position, _ = _grams(chunk["text"], size)
+            in_wave = arrays.scale_down(_gram_keys(context, word), shard_count) % waves == wave
+            if len(own := np.flatnonzero(in_wave & (position >= size - 2))):
+                records, keys = _add_up(make_records(_RECORD, context=context[own], word=word[own], count=1))
+                yield records, arrays.scale_down(keys, shard_count)
 
     def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         wide = np.dtype([*_RECORD.descr[:-1], ("count", "<i8")])
@@ -131,22 +135,22 @@ def _stored_counts(texts: DataFrame, order: int) -> tuple[list[DataFrame], int]:
             held, keys = _add_up(np.concatenate([held, records.astype(wide)]))
         is_word = held["word"] == 0
         once = ~is_word & (held["count"] == 1)
-        others, bounds = np.flatnonzero(~once), np.append(np.arange(0, once.sum(), _KEYS_PER_ROW), once.sum())
-        rows = np.append(others, np.flatnonzero(once)[bounds[:-1]])
+        others = np.flatnonzero(~once)
+        rows = np.append(others, np.flatnonzero(once)[::_KEYS_PER_ROW])
+        packs = pa.array(bloom.pack_singles(keys[once], _KEYS_PER_ROW), pa.binary())
         held, is_word = held.take(rows), is_word[rows]
         columns = {
             "key": keys[rows].view(np.int64),
             "count": held["count"].copy(),
             "stored": np.where(is_word, held["count"], bloom.round_down(held["count"])),
             "context": pa.array(held["context"].astype(np.int64), mask=is_word),
-            "packed": arrays.packed(keys[once], np.append(np.zeros_like(others), bounds)),
+            "packed": pa.concat_arrays([pa.nulls(len(others), pa.binary()), packs]),
         }
         yield pa.record_batch(columns)
 
     sizes = {"dtype": _RECORD, "expected": expected, "per_bucket": _BUCKET_RECORDS}
     schema = "key bigint, count bigint, stored bigint, context bigint, packed binary"
-    tables = (exchange(texts, partial(scatter, size), gather, schema, **sizes) for size in range(1, order + 1))
-    return [materialize(table, "n-grams") for table in tables], shard_count
+    return materialize(exchange(texts, scatter, gather, schema, **sizes), "n-grams")
 
 
 def _context_totals(by_order: list[DataFrame]) -> DataFrame:
@@ -167,26 +171,40 @@ def train_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
     text. Orders are counted one after the other, and each chunk of text is summed before the shuffle.
     """
-    by_order, shard_count = _stored_counts(docs.select("text"), order)
-    counts = reduce(DataFrame.union, by_order)
-    sums = "count_if(context IS NULL)", "nvl(sum(count) FILTER (WHERE context IS NULL), 0)"
-    vocabulary, tokens = counts.selectExpr(*sums).first()
+    texts = docs.select("text")
+    expected = total_bytes(texts, "text") / _BYTES_PER_TOKEN
+    shard_count = bucket_count(docs.sparkSession, expected, _BUCKET_RECORDS)
+    counting, building = (_COUNTING_WAVES, _BUILDING_WAVES) if expected > _ONE_WAVE_TOKENS else (1, 1)
+    words, sizes = _stored_counts(texts, 1, expected, 0, 1), range(2, order + 1)
+    by_wave = [[_stored_counts(texts, size, expected, wave, counting) for size in sizes] for wave in range(counting)]
+    by_order = [words, *(reduce(DataFrame.union, tables) for tables in zip(*by_wave))]
+    totals = materialize(_context_totals(by_order), "context-totals")
+    vocabulary, tokens = words.selectExpr("count(*)", "nvl(sum(count), 0)").first()
 
     def build_shard(entries: pa.Table) -> pa.Table:
-        once = np.frombuffer(b"".join(entries["packed"].drop_null().to_numpy()), np.uint64)
-        keys = np.append(entries["key"].to_numpy().view(np.uint64), once)
-        values = np.append(entries["stored"].to_numpy(), np.ones(len(once), np.int64))
+        keys, values = entries["key"].to_numpy().view(np.uint64), entries["stored"].to_numpy()
         is_word = (keys & 1) == 0
         by_key = np.argsort(keys[is_word])
-        parts = keys[is_word][by_key], values[is_word][by_key], bloom.build(keys[~is_word], values[~is_word])
+        grams = np.concatenate([keys[~is_word], *map(bloom.unpack_singles, entries["packed"].drop_null().to_pylist())])
+        counts = np.append(values[~is_word], np.ones(len(grams) - np.count_nonzero(~is_word), np.int64))
+        parts = keys[is_word][by_key], values[is_word][by_key], bloom.build(grams, counts)
         return pa.table([entries["shard"][:1], *([part.tobytes()] for part in parts)], ["shard", *SHARD_PARTS])
 
-    entries = counts.select("key", "stored", "packed").unionByName(_context_totals(by_order), allowMissingColumns=True)
-    sharded = entries.withColumns(computed(shard=f"shiftright(shiftrightunsigned(key, 32) * {shard_count}, 32)"))
-    # A filter entry with the count 0 takes no room, but gives even an empty shard its row.
-    sharded = sharded.union(docs.sparkSession.range(shard_count).selectExpr("1L", "0L", "NULL", "id"))
-    schema = "shard bigint, words binary, counts binary, blocks binary"
-    shards = materialize(sharded.groupBy("shard").applyInArrow(build_shard, schema), "language-model")
-    discard(*by_order)
+    def build_wave(wave: int, tables: list[DataFrame]) -> DataFrame:
+        entries = reduce(DataFrame.union, tables, words).select("key", "stored", "packed")
+        entries = entries.unionByName(totals, allowMissingColumns=True)
+        sharded = entries.withColumns(computed(shard=f"shiftright(shiftrightunsigned(key, 32) * {shard_count}, 32)"))
+        # A filter entry with the count 0 takes no room, but gives even an empty shard its row.
+        sharded = sharded.union(docs.sparkSession.range(shard_count).selectExpr("1L", "0L", "NULL", "id"))
+        schema = "shard bigint, words binary, counts binary, blocks binary"
+        built = sharded.where(f"shard % {building} = {wave}").groupBy("shard").applyInArrow(build_shard, schema)
+        return materialize(built, "language-model")
+
+    built = []
+    for first, tables in enumerate(by_wave):
+        built += [build_wave(wave, tables) for wave in range(first, building, counting)]
+        discard(*tables)
+    discard(words, totals)
+    shards = reduce(DataFrame.union, built)
     size = 16 * vocabulary + total_bytes(shards, "blocks")
     return LanguageModel(shards, shard_count, order, tokens, vocabulary, size)

@@ -1,18 +1,15 @@
 """Scoring documents with a Bloom-filter language model."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from blockreach.filesystem import open_output, read_bytes
 from blockreach.functions.sql import named
 from blockreach.llm import arrays, bloom
 from blockreach.llm.frames import restored
@@ -25,10 +22,10 @@ from blockreach.llm.language_model import (
     plan_lookups,
     total_keys,
 )
+from blockreach.llm.mapped_files import map_file, share_file
 from blockreach.llm.words import chunks
 from blockreach.scratch import discard, materialize, materialize_counted, new_folder
 from blockreach.session import setting
-from blockreach.sinks.files import assemble_files, files_below, in_file_order
 
 BROADCAST_BYTES = 2 << 30
 
@@ -92,36 +89,19 @@ def _with_scores(rows: DataFrame, scores: Column) -> DataFrame:
 
 
 def _broadcast_file(model: LanguageModel) -> str:
-    """Send every executor one file with all words, then all counts, then all blocks, and return its name.
-
-    Unlike a broadcast variable, which each Python worker would unpickle for itself, a file is mapped
-    into memory once per machine, and never lies on any heap.
-    """
-    spark, name = model.shards.sparkSession, f"language-model-{uuid4().hex}"
-
-    def encode(rows: pa.RecordBatch) -> tuple[bytes, None]:
-        return b"".join(rows["data"].to_pylist()), None
-
-    def join(_name: str, uri: str, parts: Sequence[dict]) -> None:
-        with open_output(uri) as whole:
-            for part in parts:
-                whole.write(read_bytes(part["uri"]))
-
+    """Give every executor one file with all words, then all counts, then all blocks, and return its URI."""
     pieces = model.shards.selectExpr("shard", f"posexplode(array({', '.join(SHARD_PARTS)})) AS (part, data)")
-    pieces = pieces.selectExpr(f"'{name}' AS file_path", f"part * {model.shard_count} + shard AS position", "data")
-    file = files_below(new_folder(spark, "language-model"), spark.createDataFrame(pa.table({"file_path": [name]})))
-    spark.sparkContext.addFile(assemble_files(in_file_order(pieces), file, encode, join).first().uri)
-    return name
+    pieces = pieces.selectExpr(f"part * {model.shard_count} + shard AS position", "data")
+    return share_file(pieces, new_folder(pieces.sparkSession, "language-model"))
 
 
 def _score_by_broadcast(docs: DataFrame, model: LanguageModel, word_total: float) -> DataFrame:
-    order, shard_count, vocabulary, name = model.order, model.shard_count, model.vocabulary, _broadcast_file(model)
+    order, shard_count, vocabulary, uri = model.order, model.shard_count, model.vocabulary, _broadcast_file(model)
     sizes = sorted(model.shards.selectExpr("shard", "length(blocks) DIV 8").collect())
     bounds = arrays.bounds_of([size for _, size in sizes])
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        mapped = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
-        shards = *np.split(mapped, [vocabulary, 2 * vocabulary]), bounds
+        shards = *np.split(map_file(uri), [vocabulary, 2 * vocabulary]), bounds
         for texts in (batch[rows] for batch in batches for rows in chunks(batch, 1 << 19)):
             lookups = plan_lookups(texts, order)
             answers = _look_up(shards, arrays.scale_down(lookups.keys, shard_count), lookups.keys)

@@ -5,13 +5,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from blockreach.llm import bloom, queries
+from blockreach.llm import bloom, language_model, mapped_files, queries
 from blockreach.llm.language_model import train_model
 from blockreach.llm.perplexity import score_documents
 from tests.compare import assert_same_rows
-from tests.llm.corpus import SYLLABLES, documents, read_rows
+from tests.llm.corpus import SYLLABLES, documents, prose, read_rows
 
 
 def tokens(text: str | None) -> list:
@@ -36,6 +37,31 @@ def test_the_filter_never_reads_low_and_seldom_high():
     assert np.mean(read > np.ceil(1.5 * counts)) < 0.015
 
 
+def test_packed_keys_give_the_same_filter_in_far_less_room():
+    keys, counts = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64), np.ones(200_000, int)
+    packs = bloom.pack_singles(keys, 512)
+    unpacked = np.concatenate([*map(bloom.unpack_singles, packs)])
+    assert np.array_equal(bloom.build(unpacked, counts), bloom.build(keys, counts))
+    assert len(pa.compress(b"".join(packs), "snappy")) < 0.65 * keys.nbytes
+
+
+def test_training_in_waves_gives_the_same_model(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n % 250, 200)) for n in range(300)])
+    at_once = sorted(train_model(docs).shards.collect())
+    monkeypatch.setattr(language_model, "_ONE_WAVE_TOKENS", 0)
+    assert sorted(train_model(docs).shards.collect()) == at_once
+
+
+def test_executors_get_a_copy_of_the_model_only_if_its_folder_is_not_mounted(spark, monkeypatch):
+    docs = documents(spark, [(1, "a b c"), (2, "a b d")])
+    model, sent = train_model(docs), len(spark.sparkContext.listFiles)
+    in_place = sorted(score_documents(docs, model).collect())
+    assert len(spark.sparkContext.listFiles) == sent
+    monkeypatch.setattr(mapped_files, "is_mounted", lambda uri: False)
+    assert sorted(score_documents(docs, model).collect()) == in_place
+    assert len(spark.sparkContext.listFiles) == sent + 1
+
+
 def test_the_probabilities_of_all_short_texts_add_up_to_at_most_one(spark):
     random, words = np.random.default_rng(0), SYLLABLES["aa"][:3]
     texts = [" ".join(random.choice(words, random.integers(0, 3), p=[0.7, 0.2, 0.1])) for _ in range(2000)]

@@ -4,6 +4,7 @@ import random
 import string
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,12 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from blockreach.filesystem import locate
 from blockreach.llm import edit_join, line_tiles, queries
 from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.edit_join import Tolerance, earlier_neighbours
 from blockreach.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from blockreach.scratch import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, near_copies, prose, read_rows, with_clashing_columns
 
@@ -179,6 +182,18 @@ def test_near_copies_meet_about_once_instead_of_in_all_pairs(spark, join_rows):
     assert join_rows["pairs"] + join_rows["tiled"] < 4 * len(lines)
 
 
+def test_a_join_in_waves_loses_no_link_and_leaves_no_filter_behind(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "BROADCAST_ROWS", 0, raising=False)
+    originals = [prose(length, 300)[:length] for length in range(20, 900, 7)]
+    copies = [line + "#" * (len(line) // 16) for line in originals]
+    table = spark.createDataFrame([*enumerate(originals + copies)], "place long, line string")
+    sent = spark.sparkContext.listFiles
+    links = earlier_neighbours(table, line_count=1_000_000)
+    assert_same_rows(links, [(copy, place, copy.count("#")) for place, copy in enumerate(copies)])
+    assert spark.sparkContext.listFiles == sent
+    assert not list(Path(locate(shared_folder(spark))[1]).glob("*/key-filter-*"))
+
+
 def test_exact_and_near_repeats_go_in_odd_rows(spark):
     one, two, long = prose(1, 12), prose(2, 12), prose(3, 200_000)
     rows_and_results = [

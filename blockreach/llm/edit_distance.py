@@ -19,8 +19,8 @@ _STRIDE, _WINDOW = 64, 16
 # A wider band is first tried at an eighth of its width, which is enough for a close copy.
 _NARROW_BAND = 256
 
-# The limits of the pairs that are aligned together add up to about this.
-_EDITS_PER_STEP = 100_000
+# The limits of the pairs that are aligned together add up to about this. Long lines count by their length.
+_EDITS_PER_STEP, _CHARS_PER_EDIT = 30_000, 16
 
 # A line remembers in which of its stretches it has each piece of four characters.
 _PIECE, _STRETCHES = 4, 16
@@ -98,7 +98,7 @@ class Screen:
         self._histograms = np.concatenate(histograms).reshape(-1, _HISTOGRAM_BINS)
         self._starts = arrays.bounds_of(self.lengths + _STRIDE + _WINDOW)
         self._text = text = np.concatenate(padded)
-        self._text_at = sliding_window_view(text, _STRIDE)
+        self._text_at, self._eight_at = sliding_window_view(text, _STRIDE), arrays.lanes(text)
         self._piece_at = np.ndarray(len(text) - _PIECE + 1, "<u4", text, strides=(1,))
         # A stretch has 2 ** _stretch_bits characters.
         self._stretch_bits = np.frexp(self.lengths // _STRETCHES)[1]
@@ -115,8 +115,11 @@ class Screen:
         table[(start + _slots(pieces, size)) * _STRETCHES + stretch] = True
         return np.packbits(table, bitorder="little").view("<u2")
 
-    def _missing_pieces(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """How many disjoint pieces of the first line are not within reach in the second. Each needs its own edit."""
+    def _missing_pieces(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which disjoint pieces of the first line are not within reach in the second, and the bounds of each pair's.
+
+        Each such piece needs its own edit.
+        """
         counts, gaps = self.lengths[first] // _PIECE, self.lengths[second] - self.lengths[first]
         each, bounds = partial(np.repeat, repeats=counts), arrays.bounds_of(counts)
         at, bits = (np.arange(bounds[-1]) - each(bounds[:-1])) * _PIECE, each(self._stretch_bits[second])
@@ -124,7 +127,7 @@ class Screen:
         low, high = np.maximum(at + each((gaps - limits) // 2), 0) >> bits, (at + each((gaps + limits) // 2)) >> bits
         within = (2 << np.minimum(high, _STRETCHES)) - (1 << low)
         found = self._stretches.take(each(self._starts[second]) + slots) & within
-        return arrays.sum_groups((found == 0).astype(np.int64), bounds)
+        return found == 0, bounds
 
     def passing(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """The numbers of the pairs of lines that may be within their limits."""
@@ -145,7 +148,8 @@ class Screen:
         steps = np.cumsum(self.lengths[first[close[wide]]] // _PIECE) // _PIECES_PER_STEP
         for low, high in pairwise(arrays.run_bounds(steps)):
             own = close[wide[low:high]]
-            passes[wide[low:high]] = self._missing_pieces(first[own], second[own], limits[own]) <= limits[own]
+            missing, bounds = self._missing_pieces(first[own], second[own], limits[own])
+            passes[wide[low:high]] = arrays.sum_groups(missing.astype(np.int64), bounds) <= limits[own]
         return close[passes]
 
     def byte_distances(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -154,42 +158,66 @@ class Screen:
         No limit may exceed the length of either line.
         """
         distances, order = limits + 1, np.argsort(limits)
-        for low, high in pairwise(arrays.run_bounds(np.cumsum(distances[order]) // _EDITS_PER_STEP)):
-            self._align(order[low:high], first, second, distances)
+        shorter, longer = np.where(self.lengths[first] <= self.lengths[second], [first, second], [second, first])
+        order = order[(self.lengths[longer] - self.lengths[shorter] <= limits)[order]]
+        work = np.maximum(distances, self.lengths[shorter] // _CHARS_PER_EDIT)
+        for low, high in pairwise(arrays.run_bounds(np.cumsum(work[order]) // _EDITS_PER_STEP)):
+            self._align(order[low:high], shorter, longer, distances)
         return distances
 
     def _align(self, pairs: np.ndarray, first: np.ndarray, second: np.ndarray, distances: np.ndarray) -> None:
         """Lower the ``distances`` of some pairs, by following every diagonal as far as each further edit gets.
 
-        See Ukkonen, "Algorithms for approximate string matching", 1985.
+        See Ukkonen, "Algorithms for approximate string matching", 1985. A pair is given up once the
+        missing pieces that still lie ahead need more edits than it has left.
         """
-        reach, edits = np.zeros((len(pairs), 1), np.int64), 0
-        while len(pairs):
-            one, other, diagonals = first[pairs, None], second[pairs, None], np.arange(-edits, edits + 1)
-            ends = np.minimum(self.lengths[one], self.lengths[other] - diagonals)
+        one, other, limit = first[pairs], second[pairs], distances[pairs] - 1
+        begin, gap = self._starts[one], self.lengths[other] - self.lengths[one]
+        missing, bounds = self._missing_pieces(one, other, limit)
+        missing = arrays.bounds_of(missing)
+        ends = begin + self.lengths[one], self._starts[other] - begin
+        state = np.stack([pairs, limit, gap, *ends, (bounds[:-1] + 1) * _PIECE - 1 - begin, bounds[1:]])
+        # For each diagonal from the lowest and each pair, how far into the text the first line is aligned.
+        reach, lowest, edits = begin[None], 0, 0
+        while True:
+            pairs, limit, gap, end, apart, to_piece, last_piece = state
+            diagonals = np.arange(lowest, lowest + len(reach))[:, None]
+            ends = np.minimum(end + gap - diagonals, end)
             reach = np.minimum(reach, ends)
-            here, there = self._starts[one] + reach, self._starts[other] + diagonals + reach
-            sliding = np.flatnonzero(self._text.take(here) == self._text.take(there))
-            here, there, most = here.take(sliding), there.take(sliding), ends.take(sliding) - reach.take(sliding)
-            reach.ravel()[sliding] += self._agreeing(here, there, most)
-            gap = (self.lengths[other] - self.lengths[one]).ravel()
-            last = reach[np.arange(len(pairs)), np.clip(gap, -edits, edits) + edits]
-            distances[pairs[(np.abs(gap) <= edits) & (last == self.lengths[one].ravel())]] = edits
-            edits += 1
-            going = distances[pairs] > edits
-            pairs, reach = pairs[going], np.pad(reach[going], ((0, 0), (2, 2)), constant_values=-1)
-            reach = np.maximum(np.maximum(reach[:, 1:-1], reach[:, 2:]) + 1, reach[:, :-2])
+            there = reach + diagonals + apart
+            sliding = np.flatnonzero(self._text.take(reach) == self._text.take(there))
+            here = reach.take(sliding)
+            reach.put(sliding, here + self._agreeing(here, there.take(sliding), ends.take(sliding) - here))
+
+            furthest = reach.max(axis=0)
+            ahead = missing[last_piece] - missing[np.minimum((furthest + to_piece) // _PIECE, last_piece)]
+            going = edits + np.maximum(ahead, 1) <= limit
+            if len(done := np.flatnonzero((furthest == end) & (gap <= edits))):
+                done = done[reach[gap[done] - lowest, done] == end[done]]
+                distances[pairs[done]], going[done] = edits, False
+            if not going.all():
+                if not going.any():
+                    return
+                state, reach = state.compress(going, 1), reach.compress(going, 1)
+            grown = np.zeros((len(reach) + 2, reach.shape[1]), np.int64)
+            grown[2:] = reach
+            reach += 1
+            for rows in (grown[1:-1], grown[:-2]):
+                np.maximum(rows, reach, out=rows)
+            reach, lowest, edits = grown, lowest - 1, edits + 1
 
     def _agreeing(self, here: np.ndarray, there: np.ndarray, most: np.ndarray) -> np.ndarray:
         """For how many characters, up to ``most``, the text is the same from two places."""
-        shared, pending, stride = np.zeros(len(here), np.int64), np.arange(len(here)), _STRIDE // 8
-        while len(pending):
-            one, other = (self._text_at[place[pending] + shared[pending], :stride] for place in (here, there))
-            differing = one != other
+        differing = self._eight_at[here] ^ self._eight_at[there]
+        shared = (np.bitwise_count((differing - 1) & ~differing) >> 3).astype(np.int64)
+        pending = np.flatnonzero(differing == 0)
+        while len(pending := pending[shared[pending] < most[pending]]):
+            known = shared[pending]
+            differing = self._text_at[here[pending] + known] != self._text_at[there[pending] + known]
             first = differing.argmax(axis=1)
             agreeing = (first == 0) & ~differing[:, 0]
-            shared[pending] += np.where(agreeing, stride, first)
-            pending, stride = pending[agreeing & (shared[pending] < most[pending])], _STRIDE
+            shared[pending] = known + first + agreeing * _STRIDE
+            pending = pending[agreeing]
         return np.minimum(shared, most)
 
     def _common_prefixes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -9,6 +9,11 @@ Those probes grow with the cube of t. So lines that allow more than a few edits
 of lengths, each with one width for all its segments. A line probes a band with every substring of
 that width. A key also tells roughly how long the indexed line is and where its segment lies, which
 keeps most chance repeats of a phrase apart. Both are compared exactly where the probe meets the segment.
+
+In a large corpus, unrelated lines still have a common phrase at the same place. So the text that
+follows is compared too. Read as a ring, a matching line has an unchanged segment whose next k segments
+have k edits at most, for every k, and one more such for each spare segment (Qin and Xiao, "Pigeonring:
+a principle for faster thresholded similarity search", 2018).
 """
 
 import math
@@ -20,7 +25,6 @@ from itertools import chain, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,45 +36,48 @@ from blockreach.llm.exchange import exchange, make_records
 from blockreach.llm.frames import BROADCAST_ROWS, join_skewed
 from blockreach.llm.key_filter import FILTER_KEYS, KeyFilter, shared_filter, variants
 from blockreach.llm.line_tiles import search_tiles
-from blockreach.llm.words import batch_chunks, chunks, code_points
+from blockreach.llm.words import batch_chunks, character_bytes, chunks
 from blockreach.scratch import discard, materialize, materialize_counted
-from blockreach.sizing import task_count
+from blockreach.sizing import narrow, task_count
 
 TILE_LINES = 4096
 
+# The stored lines that one task reads without their text.
+LINES_PER_TASK = 250_000
+
 _BUCKET_ENTRIES = 500_000
-_ENTRY = np.dtype(
-    [("key", "<u4"), ("number", "<i8"), ("letters", "<u8"), ("length", "<i4"), ("start", "<i4"), ("indexed", "?")]
-)
 _MEETING = "number bigint, other bigint, needed bigint, key bigint, indexed boolean"
 _PAIRS_PER_STEP = 16_384
-_MEETINGS_PER_STEP = 250_000
+_MEETINGS_PER_STEP = 100_000
+_SEGMENTS_PER_TASK = 1_000_000
 
 # The hashes of this much text fit into a processor's cache.
 _HASHED_BYTES = 1 << 17
 
-# A key with more segments or candidate pairs than this is crowded: it is searched in tiles instead of listing pairs.
-_SEGMENTS_PER_KEY, _PAIRS_PER_KEY = 16, 2
+# A key with more candidate pairs than this is crowded: it is searched in tiles instead of listing pairs. With
+# more segments than this, it is taken for crowded as soon as a fair share of its entries are alike.
+_PAIRS_PER_KEY, _SEGMENTS_PER_KEY, _ALIKE_SHARE = 2, 16, 1 / 8
 
 # A bucket lists a line once for each crowd, so a cell's keys go to few buckets. They go to more than
 # this where the buckets would overflow if all segments lay in a few cells.
 _BUCKETS_PER_CELL, _FEWEST_CELLS = 8, 4
 
 # Entries are shuffled in turns, each of which frees its shuffle files and its filter. Few lines need only one.
-_WAVES, _WAVE_LINES = 3, 100_000
+# The more lines there are, the more of their probes hit something, so three times the lines take one more turn.
+_WAVES, _WAVE_LINES = 6, 100_000
 
-# For two bytes that each hold two counts modulo 16, by how much those differ at least.
-_APART = np.array([min(step, 16 - step) for step in range(16)], np.uint8)[np.subtract.outer(range(16), range(16))]
-_COUNTS_APART = np.add.outer(_APART, _APART).transpose(0, 2, 1, 3).ravel()
+# The characters of this many segments after a key are counted. Four bits tell no greater difference of counts.
+_FOLLOWING = 7
 
 # The edits at which each band of lengths begins: 4, 5, 7, 11, 16 and so on. Fewer are indexed by exact length.
 _BANDS = (4, *(5 * 3**power // 2**power for power in range(52)))
 
-# Substrings of lines: the line, key, cell and start of each, and whether it is one of the line's own segments.
-_Substrings = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Substrings of lines: the line, key, cell and start of each, whether it is one of the line's own segments,
+# and the counts of the letters that go with it.
+_Substrings = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-# The hash of every prefix of some lines, the factors that make a substring's independent of its start, and the bounds.
-_Hashed = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The ``character_bytes`` of some lines, and the bounds of each line's.
+_Text = tuple[np.ndarray, np.ndarray]
 
 # Bands, each as the edits at which it and the next one begin.
 _Bands = Sequence[tuple[int, int]]
@@ -117,19 +124,46 @@ class _Hasher:
     def __init__(self) -> None:
         self._powers = self._inverses = np.empty(0, np.uint64)
 
-    def __call__(self, lines: pa.Array) -> _Hashed:
-        points, bounds = code_points(lines)
+    def __call__(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every prefix, and the factors that make a substring's independent of its start."""
         if len(points) > len(self._powers):
             self._powers = np.cumprod(np.full(len(points) * 9 // 8, arrays.GOLDEN, np.uint64))
             self._inverses = self._powers[::-1] * pow(arrays.GOLDEN, -len(self._powers), 1 << 64)
-        sums = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum(points * self._powers[: len(points)], out=sums[1:])
-        return sums, self._inverses, bounds
+        return _running_sums(points * self._powers[: len(points)]), self._inverses
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    sums = np.empty(len(values) + 1, np.uint64)
+    sums[0] = 0
+    np.cumsum(values, out=sums[1:])
+    return sums
 
 
-def _length_keys(lines: _Hashed, tolerance: Tolerance, wanted: KeyFilter | None) -> _Substrings:
-    """The segments and the ``wanted`` probes under keys of exact length, which settle the start themselves."""
-    sums, inverses, bounds = lines
+def _running_letters(points: np.ndarray) -> np.ndarray:
+    """How often every prefix has the characters of each of 16 classes, as the digits of one number in base 16."""
+    return _running_sums(np.uint64(1) << ((points & 15) * 4).astype(np.uint64))
+
+
+def _letters_apart(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """By how much pairs of letter counts differ in all. That is exact where none differs by over ``_FOLLOWING``."""
+    digits = first - second + 0x8888888888888888
+    low, high = (np.abs((half & 0x0F0F0F0F0F0F0F0F).view(np.int8) - 8) for half in (digits, digits >> 4))
+    # The product has the sum of all eight bytes in its highest.
+    return (((low + high).view(np.uint64) * 0x0101010101010101) >> 56).view(np.int64)
+
+
+def _alike(first: np.ndarray, second: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Which pairs of entries have letters that lines within ``edits`` could have. An edit changes two counts."""
+    return _letters_apart(first, second) <= 2 * np.minimum(edits, _FOLLOWING)
+
+
+def _length_keys(hashed: _Hasher, lines: _Text, tolerance: Tolerance, wanted: KeyFilter | None) -> _Substrings:
+    """The segments and the ``wanted`` probes under keys of exact length, which settle the start themselves.
+
+    Their letters are those of the whole line.
+    """
+    points, bounds = lines
+    sums, inverses = hashed(points)
     probes, lengths = np.array(tolerance.probes()), np.diff(bounds)
     if not wanted:
         probes = probes[(probes[:, 0] == 0) & (probes[:, 3] == 0)]
@@ -142,7 +176,8 @@ def _length_keys(lines: _Hashed, tolerance: Tolerance, wanted: KeyFilter | None)
     kept = np.arange(len(keys))
     if wanted:
         kept = np.flatnonzero(wanted.may_hold(keys, any_variant=True) & wanted.may_hold(keys))
-    return line[kept], keys[kept], cell[kept], np.zeros_like(kept), ((gap == 0) & (shift == 0))[kept]
+    letters = np.diff(_running_letters(points)[bounds])[line[kept]]
+    return line[kept], keys[kept], cell[kept], np.zeros_like(kept), ((gap == 0) & (shift == 0))[kept], letters
 
 
 def _segment_width(band: np.ndarray | int, tolerance: Tolerance) -> np.ndarray | int:
@@ -150,74 +185,84 @@ def _segment_width(band: np.ndarray | int, tolerance: Tolerance) -> np.ndarray |
     return band * tolerance.chars_per_edit // (band + 1)
 
 
-def _band_keys(
-    band: int, next_band: int, lines: _Hashed, tolerance: Tolerance, wanted: KeyFilter | None
-) -> _Substrings:
+def _hash_substrings(eights: np.ndarray, places: np.ndarray | slice, width: int, factor: int) -> np.ndarray:
+    """The hashes of substrings of one width, from the ``lanes`` of a text."""
+    if width < 8:
+        return (eights[places] & arrays.FIRST_BYTES[width]) * factor
+    hashes = eights[places] * factor
+    for offset in range(8, width, 8):
+        hashes += eights[min(offset, width - 8) :][places]
+        hashes *= factor
+    return hashes
+
+
+def _band_keys(band: int, next_band: int, lines: _Text, tolerance: Tolerance, wanted: KeyFilter | None) -> _Substrings:
     """The segments and the ``wanted`` probes under the keys of one band.
 
     A key has a variant for each cell of a grid of line lengths and offsets from the line's middle, in
     half characters. Neither changes by more than the edits, so a probe reaches four cells at most.
+    The letters are those that follow, going on from the line's end at its start. Segments alone get none.
     """
-    sums, inverses, bounds = lines
-    lengths, width = np.diff(bounds), _segment_width(band, tolerance)
-    inside, salt = tolerance.edits(lengths) < next_band, pow(arrays.GOLDEN, -band, 1 << 64)
+    points, bounds = lines
+    eights, lengths, width = arrays.lanes(points), np.diff(bounds), _segment_width(band, tolerance)
+    inside, factor = tolerance.edits(lengths) < next_band, pow(arrays.GOLDEN, -band, 1 << 64)
     if wanted:
-        keys = (sums[width:] - sums[:-width]) * inverses[: len(sums) - width] + salt
+        keys = _hash_substrings(eights.copy(), slice(len(eights) - width + 1), width, factor)
         places = np.flatnonzero(wanted.may_hold(keys, any_variant=True))
-        line = arrays.owners(np.searchsorted(places, bounds))
-        whole = places + width <= bounds[line + 1]
-        line, places = line[whole], places[whole]
+        keys, line = keys.take(places), arrays.owners(np.searchsorted(places, bounds))
     else:
         line, segment = arrays.enumerate_groups(lengths // width * inside)
-        places = bounds[line] + segment * width
-    keys = (sums[places + width] - sums[places]) * inverses[places] + salt
-    length, start = lengths[line], places - bounds[line]
-    offset = 2 * start - length
-    own = arrays.pack_pairs(offset // (2 * next_band), length // next_band)
+        places = bounds.take(line) + segment * width
+        keys = _hash_substrings(eights, places, width, factor)
+    length, start = lengths.take(line), places - bounds.take(line)
+    offset, equal = 2 * start - length, length // next_band
+    own = arrays.pack_pairs(offset // (2 * next_band), equal)
     if not wanted:
-        return line, variants(keys, own), own, start, np.ones(len(line), bool)
-
-    edits = np.minimum(tolerance.edits(lengths), next_band - 1)[line]
-    shorter, equal = (length - edits) // next_band, length // next_band
-    left, right = (offset - edits) // (2 * next_band), (offset + edits) // (2 * next_band)
-    is_segment, found = inside[line] & (start % width == 0), []
-    for row, new_row in ((equal, True), (shorter, shorter != equal)):
-        for column, new_column in ((left, True), (right, right != left)):
-            cell = arrays.pack_pairs(column, row)
-            probes = variants(keys, cell)
-            kept = np.flatnonzero(wanted.may_hold(probes) & new_row & new_column)
-            found.append((line[kept], probes[kept], cell[kept], start[kept], (is_segment & (cell == own))[kept]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _keys(lines: pa.Array, tolerance: Tolerance, bands: _Bands, wanted: KeyFilter | None = None) -> _Substrings:
-    """The lines' own segments and their ``wanted`` probes in some bands."""
-    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+        return line, variants(keys, own), own, start, np.ones(len(line), bool), np.zeros_like(keys)
+
+    edits = np.minimum(tolerance.edits(lengths), next_band - 1).take(line)
+    rows = np.stack([equal, (length - edits) // next_band])
+    columns = np.stack([offset - edits, offset + edits]) // (2 * next_band)
+    cells = arrays.pack_pairs(columns, rows[:, None]).reshape(4, len(keys))
+    probes = variants(keys, cells)
+    held = wanted.may_hold_variants(probes) & (start + width <= length)
+    held[2:] &= rows[0] != rows[1]
+    held[1::2] &= columns[0] != columns[1]
+    kept = np.flatnonzero(held)
+    substring = kept - kept // max(len(keys), 1) * len(keys)
+    is_segment = inside.take(line) & (start // width * width == start)
+    indexed = is_segment.take(substring) & ((cell := cells.take(kept)) == own.take(substring))
+
+    counts, reach = _running_letters(points), (min(band, _FOLLOWING) + 1) * width
+    # A substring that runs over the end of its line is not kept, so its letters do not matter.
+    wraps = start + reach > length
+    letters = counts.take(places + reach - wraps * length) - counts[width:].take(places)
+    letters += np.diff(counts.take(bounds)).take(line) * wraps
+    return line.take(substring), probes.take(kept), cell, start.take(substring), indexed, letters.take(substring)
+
+
+def _keys(lines: pa.RecordBatch, tolerance: Tolerance, bands: _Bands, wanted: KeyFilter | None = None) -> _Substrings:
+    """The own segments and the ``wanted`` probes, in some bands, of rows with a ``line`` and its ``length``."""
+    lengths = lines["length"].to_numpy().astype(np.int64)
     most = tolerance.edits(lengths)
     fewest = tolerance.edits(lengths - most)
-    found, hashed = [tuple(np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64, bool))], _Hasher()
+    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64, bool, np.uint64))]
     for band, next_band in bands:
         rows = np.flatnonzero((most >= band) & (fewest < next_band))
-        list_keys, own = partial(_band_keys, band, next_band) if band in _BANDS else _length_keys, lines.take(rows)
+        list_keys = partial(_band_keys, band, next_band) if band in _BANDS else partial(_length_keys, _Hasher())
+        own = lines["line"].take(rows)
         for part in chunks(own, _HASHED_BYTES):
-            line, *rest = list_keys(hashed(own[part]), tolerance, wanted)
-            found.append((rows[part][line], *rest))
+            text = character_bytes(own[part]), arrays.bounds_of(lengths[rows[part]])
+            line, *rest = list_keys(text, tolerance, wanted)
+            found.append((rows[part].take(line), *rest))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _letter_counts(lines: pa.Array) -> np.ndarray:
-    """How often each line has the characters of each of 16 classes, modulo 16, in one number."""
-    points, bounds = code_points(lines)
-    bins = np.repeat(16 * np.arange(len(lines), dtype=np.uint32), np.diff(bounds)) | (points & 15)
-    counts = np.bincount(bins, minlength=16 * len(lines)).astype(np.uint8)
-    return ((counts[::2] << 4) | (counts[1::2] & 15)).view(np.uint64)
-
-
-def _letters_apart(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """By how much pairs of ``_letter_counts`` differ. A substitution adds 2 at most, and any other edit 1."""
-    both = (first.view(np.uint8).astype(np.uint16) << 8) | second.view(np.uint8)
-    # The product has the sum of all eight bytes in its highest.
-    return ((_COUNTS_APART.take(both).view(np.uint64) * 0x0101010101010101) >> 56).view(np.int64)
+def _entry_type(bands: _Bands, tolerance: Tolerance) -> np.dtype:
+    """The record of a substring in some bands. Its ``spot`` is twice its start, plus one for a line's own segment."""
+    long = np.int64(1 << 15)
+    size = "<u4" if tolerance.edits(long - tolerance.edits(long)) < max(bands)[1] else "<u2"
+    return np.dtype([("letters", "<u8"), ("number", "<i8"), ("length", size), ("spot", size), ("key", "<u4")])
 
 
 def _unchanged_segments(lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray:
@@ -227,6 +272,23 @@ def _unchanged_segments(lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray
     return np.where(edits < bands[0], 1, lengths // width - edits)
 
 
+def _by_key(entries: np.ndarray, keep_lone: bool) -> np.ndarray:
+    """The entries in order of key, without nearly all the repeats that copies of a line cause."""
+    # Between key and row number, a few bits of a hash bring equal entries together.
+    row_mask = (1 << len(entries).bit_length()) - 1
+    tags = ((entries["number"] + entries["spot"]).view(np.uint64) * arrays.GOLDEN >> 32).view(np.int64) & ~row_mask
+    ranked = np.sort(arrays.pack_pairs(entries["key"], tags | np.arange(len(entries))))
+    if not keep_lone:
+        keys = ranked >> 32
+        shared = keys == np.roll(keys, 1)
+        ranked = ranked.compress(shared | np.roll(shared, -1))
+    entries = entries.take(ranked & row_mask)
+    new = np.arange(len(entries)) == 0
+    for name in ("key", "number", "spot"):
+        new[1:] |= entries[name][1:] != entries[name][:-1]
+    return entries.compress(new)
+
+
 def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """The meetings among the entries of one bucket; see ``_meetings``."""
 
@@ -239,27 +301,23 @@ def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) ->
         member, distinct = pd.factorize(arrays.hash_pair(name.view(np.uint64), entries["number"].astype(np.uint64)))
         example = np.empty(len(distinct), np.int64)
         example[member] = np.arange(len(member))
-        return rows(entries["number"][example], key=name[example], indexed=np.bincount(member, entries["indexed"]) > 0)
+        return rows(entries["number"][example], key=name[example], indexed=np.bincount(member, entries["spot"] & 1) > 0)
 
     def lowest_numbers(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bounds = arrays.run_bounds(entries["key"])
         return entries["key"][bounds[:-1]], np.minimum.reduceat(entries["number"], bounds[:-1]), np.diff(bounds)
 
-    held, names = np.empty(0, _ENTRY), {}
+    held, names = (), {}
     for entries, following in pairwise(chain(lots, [None])):
         held = np.concatenate([held, entries]) if len(held) else entries
-        keys, order = arrays.unpack_pairs(np.sort(arrays.pack_pairs(held["key"], np.arange(len(held)))))
-        if following is None:
-            # Most entries are alone under their keys, and after the last lot they stay so.
-            sizes = np.diff(arrays.run_bounds(keys))
-            order = order[np.repeat(sizes > 1, sizes) | np.isin(keys.astype(np.uint32), [*names])]
-        held = held.take(order)
-        where = arrays.pack_pairs(held["key"], held["start"].astype(np.int64) * 2 + held["indexed"]).view(np.uint64)
-        held = held.compress(~pd.Series(arrays.hash_pair(held["number"].astype(np.uint64), where)).duplicated())
-        bounds = arrays.run_bounds(held["key"])
+        # Most entries are alone under their keys, and after the last lot they stay so.
+        held = _by_key(held, keep_lone=following is not None or bool(names))
+        bounds, letters = arrays.run_bounds(held["key"]), held["letters"].copy()
         keys, sizes = held["key"][bounds[:-1]], np.diff(bounds)
-        segments = np.diff(arrays.bounds_of(held["indexed"])[bounds])
-        crowded = (segments > _SEGMENTS_PER_KEY) | (sizes * np.maximum(segments, 1) > most_pairs)
+        segments = np.diff(arrays.bounds_of(held["spot"] & 1)[bounds])
+        alike = _alike(letters, np.roll(letters, 1), tolerance.edits(held["length"].astype(np.int64)))
+        crowded = (segments > _SEGMENTS_PER_KEY) & (np.diff(arrays.bounds_of(alike)[bounds]) > _ALIKE_SHARE * sizes)
+        crowded |= sizes * np.maximum(segments, 1) > most_pairs
         if (leaving := np.repeat(crowded | np.isin(keys, [*names]), sizes)).any():
             gone, held = held.compress(leaving), held.compress(~leaving)
             keys, lowest, sizes = lowest_numbers(gone)
@@ -267,11 +325,11 @@ def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) ->
             yield members(gone, np.repeat([*map(names.setdefault, keys.tolist(), lowest.tolist())], sizes))
 
     bounds = arrays.run_bounds(held["key"]) if len(held) else np.zeros(1, np.int64)
-    work = np.diff(bounds) * np.diff(arrays.bounds_of(held["indexed"])[bounds])
+    work = np.diff(bounds) * np.diff(arrays.bounds_of(held["spot"] & 1)[bounds])
     for first, last in pairwise(arrays.run_bounds(arrays.bounds_of(work)[:-1] // _MEETINGS_PER_STEP)):
         entries, edges = held[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        number, length, start = (entries[name].astype(np.int64) for name in ("number", "length", "start"))
-        key, sizes, segments = arrays.owners(edges), np.diff(edges), np.flatnonzero(entries["indexed"])
+        number, length, spot = (entries[name].astype(np.int64) for name in ("number", "length", "spot"))
+        key, sizes, start, segments = arrays.owners(edges), np.diff(edges), spot >> 1, np.flatnonzero(spot & 1 > 0)
         # Each segment meets the entries of its key from its own line's length up to the longest that could match.
         by_length, edits = arrays.pack_pairs(key, length), tolerance.edits(length)
         order = np.argsort(by_length)
@@ -279,12 +337,12 @@ def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) ->
         segment, nth = arrays.enumerate_groups(high - low)
         one, other = segments[segment], order[low[segment] + nth]
         gap, shift = length[other] - length[one], start[other] - start[one]
-        close = (np.abs(shift) + np.abs(gap - shift) <= edits[one]) & (number[one] != number[other])
-        close &= (gap > 0) | (number[one] < number[other])
+        close = np.flatnonzero((np.abs(shift) + np.abs(gap - shift) <= edits[one]) & (one != other))
         one, other, gap, letters = one[close], other[close], gap[close], entries["letters"].copy()
-        alike = _letters_apart(letters[one], letters[other]) + gap <= 2 * edits[one]
-        one, other = one[alike], other[alike]
-        crowded = (np.bincount(key[one], minlength=len(sizes)) > _PAIRS_PER_KEY)[key]
+        alike = _alike(letters[one], letters[other], edits[one]) & ((gap > 0) | (number[one] < number[other]))
+        one, other = one.compress(alike), other.compress(alike)
+        # A few pairs among many entries are alike by chance. Listed as pairs, most then lack the segments they need.
+        crowded = (np.bincount(key[one], minlength=len(sizes)) > np.maximum(_ALIKE_SHARE * sizes, _PAIRS_PER_KEY))[key]
         if len(paired := entries.compress(crowded & (np.bincount(np.append(one, other), minlength=len(key)) > 0))):
             yield members(paired, np.repeat(*lowest_numbers(paired)[1:]))
         one, other = one[~crowded[one]], other[~crowded[one]]
@@ -294,9 +352,11 @@ def _meet(tolerance: Tolerance, most_pairs: int, lots: Iterator[np.ndarray]) ->
 def _plan_waves(lines: DataFrame, line_count: int, tolerance: Tolerance) -> list[tuple[_Bands, float]]:
     """The bands that have lines, dealt out evenly to waves, with about the number of segments of each wave."""
     figure = named(segments=f"sum(length / {tolerance.chars_per_edit}D + 2)")
-    by_edits = lines.groupBy(*named(edits=tolerance.edits_sql("length"))).agg(*figure).toArrow()
+    lines = narrow(lines.select("length"), line_count / LINES_PER_TASK)
+    by_edits = lines.groupBy(*named(edits=tolerance.edits_sql("length"))).agg(*figure).where("edits > 0").toArrow()
     segments = np.bincount(np.searchsorted(_BANDS, by_edits["edits"], "right"), by_edits["segments"])
-    count = max(min(line_count // _WAVE_LINES + 1, _WAVES), math.ceil(segments.sum() / FILTER_KEYS))
+    turns = min(round(math.log(line_count / _WAVE_LINES + 1, 3)) + 1, _WAVES)
+    count = max(turns, math.ceil(segments.sum() / FILTER_KEYS))
     every_band, waves, loads = [*pairwise((1, *_BANDS))], [[] for _ in range(count)], np.zeros(count)
     for band in np.argsort(-segments)[: np.count_nonzero(segments)]:
         waves[lightest := loads.argmin()].append(every_band[band])
@@ -304,6 +364,14 @@ def _plan_waves(lines: DataFrame, line_count: int, tolerance: Tolerance) -> list
     return [(bands, load) for bands, load in zip(waves, loads.tolist()) if bands]
 
 
+def _may_reach(band: int, next_band: int, tolerance: Tolerance) -> str:
+    """A plain condition on ``length``, by which a scan can skip pages, that holds for all lines that probe a band."""
+    chars = tolerance.chars_per_edit
+    if tolerance.max_edits and tolerance.max_edits < next_band:
+        return f"length >= {band * chars}"
+    return f"length >= {band * chars} AND length <= {next_band * chars * chars // (chars - 1)}"
+
+
 def _meetings(lines: DataFrame, bands: _Bands, segments: float, tolerance: Tolerance, tile_lines: int) -> DataFrame:
     """A table of the places where probes meet the segments of some bands. No text is shuffled.
 
@@ -313,30 +381,27 @@ def _meetings(lines: DataFrame, bands: _Bands, segments: float, tolerance: Toler
     """
 
     def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batch_chunks(batches, "line"):
-            yield chunk.filter(~pd.Series(chunk["number"].to_numpy()).duplicated().to_numpy())
+        distinct = (batch.filter(~pd.Series(batch["number"].to_numpy()).duplicated().to_numpy()) for batch in batches)
+        return batch_chunks(distinct, "line")
 
     def segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (_keys(chunk["line"], tolerance, bands)[1] for chunk in distinct_chunks(batches))
+        return (_keys(chunk, tolerance, bands)[1] for chunk in distinct_chunks(batches))
 
     def scatter(filter_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         wanted = KeyFilter(filter_uri)
         for chunk in distinct_chunks(batches):
-            texts = chunk["line"]
-            line, keys, cell, start, indexed = _keys(texts, tolerance, bands, wanted)
-            if len(keys):
-                letters = np.concatenate([_letter_counts(texts[part]) for part in chunks(texts, _HASHED_BYTES)])
-                fields = {name: chunk[name].to_numpy()[line] for name in ("number", "length")}
-                fields |= {"letters": letters[line], "start": start, "indexed": indexed}
-                route = arrays.hash_pair(cell.view(np.uint64), arrays.scramble(keys) % spread)
-                yield make_records(_ENTRY, key=arrays.scramble(keys) >> 32, **fields), route
+            line, keys, cell, start, indexed, letters = _keys(chunk, tolerance, bands, wanted)
+            if len(keys := arrays.scramble(keys)):
+                fields = {name: chunk[name].to_numpy().take(line) for name in ("number", "length")}
+                route = arrays.hash_pair(cell.view(np.uint64), arrays.scale_down(keys, spread).view(np.uint64))
+                yield make_records(entry, key=keys, spot=2 * start + indexed, letters=letters, **fields), route
 
+    entry = _entry_type(bands, tolerance)
     spread = max(_BUCKETS_PER_CELL, math.ceil(segments / _BUCKET_ENTRIES / _FEWEST_CELLS))
-    most = tolerance.edits_sql("length")
-    fewest = tolerance.edits_sql(f"(length - {most})")
-    reaching = lines.where(" OR ".join(f"{most} >= {band} AND {fewest} < {next_band}" for band, next_band in bands))
-    reaching, gather = reaching.drop("place"), partial(_meet, tolerance, max(tile_lines**2 // 8, 1))
-    sizes = {"dtype": _ENTRY, "expected": segments, "per_bucket": _BUCKET_ENTRIES}
+    reaching = lines.where(" OR ".join(_may_reach(*band, tolerance) for band in bands))
+    reaching = narrow(reaching.select("line", "number", "length"), segments / _SEGMENTS_PER_TASK)
+    gather = partial(_meet, tolerance, max(tile_lines**2 // 8, 1))
+    sizes = {"dtype": entry, "expected": segments, "per_bucket": _BUCKET_ENTRIES}
     with shared_filter(reaching, segment_keys, segments) as uri:
         return materialize(exchange(reaching, partial(scatter, uri), gather, _MEETING, **sizes), "line-meetings")
 
@@ -427,8 +492,18 @@ def _verify(tiles: pa.ListArray, tolerance: Tolerance) -> pa.RecordBatch:
     return pa.record_batch(columns, ["line", "neighbour", "distance"])
 
 
+def store_lines(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the rows, with the ``number`` and the ``length`` by which the join knows each ``line``."""
+    hashed = lines.withColumns(computed(number="xxhash64(line)", length="length(line)"))
+    return materialize_counted(hashed, "hashed-lines", sorted_by="length")
+
+
 def earlier_neighbours(
-    lines: DataFrame, line_count: int, tolerance: Tolerance = Tolerance(), tile_lines: int = TILE_LINES
+    lines: DataFrame,
+    line_count: int,
+    tolerance: Tolerance = Tolerance(),
+    tile_lines: int = TILE_LINES,
+    stored: bool = False,
 ) -> DataFrame:
     """For every distinct ``line`` that matches a different line at an earlier ``place``, the earliest such place.
 
@@ -438,10 +513,9 @@ def earlier_neighbours(
     Only lines that share enough segments are shuffled as text, and each leaves a tile with one link at most.
     Lines of one template that differ in little more than the edits they allow cannot be split apart.
     Each stops at its first match; one without any is screened against all earlier ones.
+    The lines are read several times, so they go through ``store_lines`` unless they are ``stored`` by it already.
     """
-    hashed = lines.where(f"octet_length(line) >= {tolerance.chars_per_edit}")
-    hashed = hashed.select("line", "place").withColumns(computed(number="xxhash64(line)", length="length(line)"))
-    hashed = materialize(hashed, "hashed-lines")
+    hashed = lines if stored else store_lines(lines.select("line", "place"))[0]
     waves = [_meetings(hashed, *wave, tolerance, tile_lines) for wave in _plan_waves(hashed, line_count, tolerance)]
     meetings = reduce(DataFrame.union, waves or [lines.sparkSession.createDataFrame([], _MEETING)])
     figures = named(indexed="any(indexed)", count="count(*)")
@@ -449,7 +523,8 @@ def earlier_neighbours(
     met, in_crowds = materialize_counted(counted.where("count >= needed"), "line-meetings", "needed = 0")
     discard(*waves)
     numbered = _suspect_lines(hashed, met)
-    discard(hashed)
+    if not stored:
+        discard(hashed)
     schema = f"line string, neighbour {lines.schema['place'].dataType.simpleString()}, distance bigint"
 
     def verify(tiles: DataFrame) -> DataFrame:

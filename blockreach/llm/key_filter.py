@@ -62,9 +62,11 @@ def shared_filter(
 
     def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         blocks = np.zeros(size, np.uint64)
-        for keys in lots:
-            shard, places = np.divmod(arrays.scale_down(keys, shards * size), size)
-            np.bitwise_or.at(blocks, places, _bits(keys, True) | _bits(keys, False))
+        for keys in map(np.sort, lots):
+            places = arrays.scale_down(keys, shards * size)
+            firsts = arrays.run_bounds(places)[:-1]
+            shard, places = np.divmod(places[firsts], size)
+            blocks[places] |= np.bitwise_or.reduceat(_bits(keys, True) | _bits(keys, False), firsts)
         yield pa.record_batch({"position": shard[:1], "data": [blocks.tobytes()]})
 
     sizes = {"dtype": np.dtype("<u8"), "expected": expected, "per_bucket": _BUCKET_KEYS}
@@ -86,4 +88,12 @@ class KeyFilter:
     def may_hold(self, keys: np.ndarray, any_variant: bool = False) -> np.ndarray:
         """Which keys the filter may hold, as they are or in any variant."""
         bits = _bits(keys, any_variant)
-        return (self._blocks.take(arrays.scale_down(keys, len(self._blocks))) & bits) == bits
+        return (self._blocks_of(keys) & bits) == bits
+
+    def may_hold_variants(self, keys: np.ndarray) -> np.ndarray:
+        """The same for a table of keys, each column of which has variants of one key."""
+        bits = _bits(keys, False)
+        return (self._blocks_of(keys[0]) & bits) == bits
+
+    def _blocks_of(self, keys: np.ndarray) -> np.ndarray:
+        return self._blocks.take(arrays.scale_down(keys, len(self._blocks)))

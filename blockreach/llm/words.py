@@ -82,6 +82,16 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(pc.utf8_length(texts).to_numpy())
 
 
+def character_bytes(texts: pa.Array) -> np.ndarray:
+    """The last byte of every character of non-null texts in valid UTF-8, and seven zeros to fill the last lanes."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]]
+    signed = np.concatenate([np.frombuffer(data, np.int8)[first:last], np.zeros(8, np.int8)])
+    # The bytes that continue a character are those below -64.
+    return signed[:-1][signed[1:] >= -64].view(np.uint8)
+
+
 def split_words(texts: pa.Array, classes: bytes, lower: bool = True) -> Words:
     """The runs of bytes of one class of an ``alphabet``, by default with A to Z in lower case."""
     data = b" ".join([b"", *text_bytes(texts), _PADDING])

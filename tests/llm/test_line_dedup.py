@@ -182,6 +182,33 @@ def test_near_copies_meet_about_once_instead_of_in_all_pairs(spark, join_rows):
     assert join_rows["pairs"] + join_rows["tiled"] < 4 * len(lines)
 
 
+@pytest.mark.parametrize("length", [200, 800])
+def test_lines_that_only_share_a_phrase_are_not_compared(spark, join_rows, length):
+    phrase, places = prose(0, 20)[:45], random.Random(0).choices(range(length - 45), k=400)
+    lines = [f"{prose(n, 300)[:at]}{phrase}{prose(-n, 300)}"[:length] for n, at in enumerate(places, 1)]
+    table = spark.createDataFrame([*enumerate([*lines, f"#{lines[7]}"])], "place long, line string")
+    assert_same_rows(earlier_neighbours(table, len(lines)), [(f"#{lines[7]}", 7, 1)])
+    assert join_rows["pairs"] + join_rows["tiled"] < len(lines) // 2
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(None, 7), Tolerance(None, 30), Tolerance(9)])
+def test_no_link_is_lost_wherever_the_edits_fall(spark, tolerance):
+    draw, lines, expected = random.Random(0), [], []
+    for length in [*range(30, 500), *range(30, 500), 33_000]:
+        line = "".join(draw.choices(string.ascii_letters + "éж語", k=length))
+        limit, copy = int(tolerance.edits(np.int64(length))), list(line)
+        # Made-up typing errors, all that are allowed, about one to a segment from some place on and around the end.
+        first, step = draw.randrange(length), draw.randint(tolerance.chars_per_edit * 3 // 4, tolerance.chars_per_edit)
+        for at in {(first + n * step) % length for n in range(limit)}:
+            copy[at] = draw.choice(["#", "#", f"😀{copy[at]}", f"{copy[at]}#", ""])
+        lines += draw.sample([line, copy := "".join(copy)], 2)
+        if (apart := bounded_distance(line, copy, limit)) <= tolerance.edits(np.int64(min(length, len(copy)))):
+            expected.append((lines[-1], len(lines) - 2, apart))
+    assert len(expected) > 800
+    table = spark.createDataFrame([*enumerate(lines)], "place long, line string")
+    assert_same_rows(earlier_neighbours(table, 100_000, tolerance), expected)
+
+
 def test_a_join_in_waves_loses_no_link_and_leaves_no_filter_behind(spark, monkeypatch):
     monkeypatch.setattr(edit_join, "BROADCAST_ROWS", 0, raising=False)
     originals = [prose(length, 300)[:length] for length in range(20, 900, 7)]

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions.sql import named
-from blockreach.llm.edit_join import TILE_LINES, Tolerance, earlier_neighbours
+from blockreach.llm.edit_join import LINES_PER_TASK, TILE_LINES, Tolerance, earlier_neighbours, store_lines
 from blockreach.llm.frames import DOC_KEY, join_skewed, restored, with_findings
-from blockreach.scratch import materialize_counted
+from blockreach.scratch import discard, materialize
+from blockreach.sizing import narrow
 
 _LINE_ID = "unhex(md5(line)) AS line_id"
 _LINES = r"split(text, '\n')"
@@ -18,14 +19,20 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> D
     lines = (
         docs.selectExpr(f"{DOC_KEY} AS doc_key", "make_valid_utf8(text) AS text")
         .selectExpr("doc_key", f"posexplode({_LINES}) AS (line_no, line)")
-        .where(_NOT_BLANK("line"))
+        # The first character settles nearly all lines, and spares decoding them for the pattern.
+        .where(f"ascii(line) > 32 OR {_NOT_BLANK('line')}")
         .selectExpr("line", "struct(doc_key.doc_id IS NULL AS unnumbered, doc_key, line_no) AS place")
     )
-    occurrences, line_count = materialize_counted(lines.selectExpr(_LINE_ID, "place"), "lines")
-    neighbours = earlier_neighbours(lines, line_count, tolerance, tile_lines).selectExpr(_LINE_ID, "neighbour AS place")
+    lines, line_count = store_lines(lines.selectExpr("*", _LINE_ID))
+    neighbours = earlier_neighbours(lines, line_count, tolerance, tile_lines, stored=True)
+    neighbours = neighbours.selectExpr(_LINE_ID, "neighbour AS place")
+    occurrences = narrow(lines.select("line_id", "place"), line_count / LINES_PER_TASK)
     firsts = occurrences.union(neighbours).groupBy("line_id").agg(*named(first="min(place)", n_rows="count(*)"))
     later = join_skewed(occurrences, firsts.where("n_rows > 1"), "line_id").where("place > first")
-    return later.groupBy(*named(doc_key="place.doc_key")).agg(*named(removed="sort_array(collect_set(place.line_no))"))
+    numbers = named(removed="sort_array(collect_set(place.line_no))")
+    removed = materialize(later.groupBy(*named(doc_key="place.doc_key")).agg(*numbers), "removed-lines")
+    discard(lines)
+    return removed
 
 
 def _rewritten(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:

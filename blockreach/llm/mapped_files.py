@@ -34,7 +34,7 @@ def share_file(pieces: DataFrame, folder: str) -> str:
 
     pieces = pieces.selectExpr(f"'{name}' AS file_path", "position", "data")
     file = files_below(folder, spark.createDataFrame(pa.table({"file_path": [name]})))
-    uri = assemble_files(in_file_order(pieces), file, encode, join).first().uri
+    uri = assemble_files(in_file_order(pieces), file, encode, join, file_count=1).first().uri
     if not is_mounted(uri):
         spark.sparkContext.addFile(uri)
     return uri

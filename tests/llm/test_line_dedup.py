@@ -243,6 +243,20 @@ def test_exact_and_near_repeats_go_in_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "text", "lines"), [(*row[:2], "extra") for row in expected if row[0] != 8])
 
 
+def test_documents_are_read_once_for_their_lines_and_once_to_be_rewritten(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, f"{prose(n, 12)}\n{prose(0, 9, 'bb')}") for n in range(10)])
+    result = deduplicate_lines(docs.mapInArrow(counted, docs.schema)).collect()
+    assert {row.doc_id: row.removed for row in result} == {n: [1] if n else [] for n in range(10)}
+    assert read.value == 20
+
+
 def test_empty_table(no_docs):
     assert drop_repeated_lines(no_docs).collect() == []
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from blockreach.functions.sql import computed, named
 from blockreach.llm import arrays
-from blockreach.llm.frames import join_skewed
+from blockreach.llm.frames import join_figures
 from blockreach.llm.words import batch_chunks, code_points
 from blockreach.scratch import materialize, materialize_counted, materialize_lookup
 
@@ -70,8 +70,8 @@ def _projected(crowded: DataFrame, lines: DataFrame, seed: int) -> DataFrame:
     return asked.mapInArrow(project, "number bigint, edits bigint, projections array<bigint>")
 
 
-def split_crowds(entries: DataFrame, lines: DataFrame, crowd: int) -> DataFrame:
-    """The entries of shared keys, with each key's ``n_rows`` and ``key_bytes``.
+def split_crowds(entries: DataFrame, lines: DataFrame, crowd: int, entry_count: int) -> DataFrame:
+    """Of ``entry_count`` entries, those of shared keys, with each key's ``n_rows`` and ``key_bytes``.
 
     An entry has a ``key``, the ``number``, ``bytes`` and ``edits`` of one of the ``lines``, and whether that is
     ``indexed`` there. A key of more than ``crowd`` entries is split as long as that halves its pairs.
@@ -80,7 +80,8 @@ def split_crowds(entries: DataFrame, lines: DataFrame, crowd: int) -> DataFrame:
     finished, splittable = [], f"n_rows > {crowd} AND key_edits <= {_SPLIT_EDITS}"
     for seed in count():
         shared = entries.groupBy("key").agg(*figures).where("n_rows > 1 AND probed")
-        members, in_crowds = materialize_counted(join_skewed(entries, shared, "key"), "line-keys", splittable)
+        members = join_figures(entries, shared, "key", entry_count)
+        members, in_crowds = materialize_counted(members, "line-keys", splittable)
         if not in_crowds:
             return reduce(DataFrame.unionByName, finished, members)
         crowded = members.where(splittable).withColumns(computed(edits="key_edits"))
@@ -94,3 +95,4 @@ def split_crowds(entries: DataFrame, lines: DataFrame, crowd: int) -> DataFrame:
         halved = materialize_lookup(remaining.where("pairs < 0.5").select("key"), "split-keys")
         finished.append(members.join(halved, "key", "left_anti"))
         entries = split.join(halved, "key").selectExpr("part AS key", "number", "bytes", "edits", "indexed")
+        entry_count = in_crowds * (2 * _SPLIT_EDITS + 1)

@@ -16,6 +16,9 @@ _HISTOGRAM_BINS = 64
 # Pairs are compared this many characters at a time, and aligned over as many as a 16-bit vector has rows.
 _STRIDE, _WINDOW = 64, 16
 
+# While a pair goes on agreeing, its stride grows up to this.
+_LONGEST_STRIDE = 4096
+
 # A wider band is first tried at an eighth of its width, which is enough for a close copy.
 _NARROW_BAND = 256
 
@@ -97,8 +100,9 @@ class Screen:
         self._letters = np.concatenate(letters).reshape(-1, _HISTOGRAM_BINS)
         self._histograms = np.concatenate(histograms).reshape(-1, _HISTOGRAM_BINS)
         self._starts = arrays.bounds_of(self.lengths + _STRIDE + _WINDOW)
-        self._text = text = np.concatenate(padded)
-        self._text_at, self._eight_at = sliding_window_view(text, _STRIDE), arrays.lanes(text)
+        # An alignment may read beyond a line by its limit and one stride.
+        self._text = text = np.concatenate([*padded, np.zeros(self.lengths.max() + _LONGEST_STRIDE, np.uint8)])
+        self._text_at, self._eight_at = sliding_window_view(text, _LONGEST_STRIDE), arrays.lanes(text)
         self._piece_at = np.ndarray(len(text) - _PIECE + 1, "<u4", text, strides=(1,))
         # A stretch has 2 ** _stretch_bits characters.
         self._stretch_bits = np.frexp(self.lengths // _STRETCHES)[1]
@@ -169,7 +173,8 @@ class Screen:
         """Lower the ``distances`` of some pairs, by following every diagonal as far as each further edit gets.
 
         See Ukkonen, "Algorithms for approximate string matching", 1985. A pair is given up once the
-        missing pieces that still lie ahead need more edits than it has left.
+        missing pieces that still lie ahead need more edits than it has left. A diagonal may run over the end
+        of the second line, as getting from there to the last diagonal costs the same.
         """
         one, other, limit = first[pairs], second[pairs], distances[pairs] - 1
         begin, gap = self._starts[one], self.lengths[other] - self.lengths[one]
@@ -181,13 +186,14 @@ class Screen:
         reach, lowest, edits = begin[None], 0, 0
         while True:
             pairs, limit, gap, end, apart, to_piece, last_piece = state
-            diagonals = np.arange(lowest, lowest + len(reach))[:, None]
-            ends = np.minimum(end + gap - diagonals, end)
-            reach = np.minimum(reach, ends)
-            there = reach + diagonals + apart
+            # Only from these diagonals can the edits that are left lead to some pair's last one.
+            low, high = max((gap - limit).min() + edits, lowest), (gap + limit).max() - edits
+            reach, lowest = np.minimum(reach[low - lowest : high + 1 - lowest], end), low
+            there = reach + apart
+            there += np.arange(lowest, lowest + len(reach))[:, None]
             sliding = np.flatnonzero(self._text.take(reach) == self._text.take(there))
-            here = reach.take(sliding)
-            reach.put(sliding, here + self._agreeing(here, there.take(sliding), ends.take(sliding) - here))
+            here, ends = reach.take(sliding), end.take(sliding - sliding // len(end) * len(end))
+            reach.put(sliding, here + self._agreeing(here, there.take(sliding), ends - here))
 
             furthest = reach.max(axis=0)
             ahead = missing[last_piece] - missing[np.minimum((furthest + to_piece) // _PIECE, last_piece)]
@@ -210,14 +216,14 @@ class Screen:
         """For how many characters, up to ``most``, the text is the same from two places."""
         differing = self._eight_at[here] ^ self._eight_at[there]
         shared = (np.bitwise_count((differing - 1) & ~differing) >> 3).astype(np.int64)
-        pending = np.flatnonzero(differing == 0)
+        pending, stride = np.flatnonzero(differing == 0), _STRIDE
         while len(pending := pending[shared[pending] < most[pending]]):
             known = shared[pending]
-            differing = self._text_at[here[pending] + known] != self._text_at[there[pending] + known]
+            differing = self._text_at[here[pending] + known, :stride] != self._text_at[there[pending] + known, :stride]
             first = differing.argmax(axis=1)
             agreeing = (first == 0) & ~differing[:, 0]
-            shared[pending] = known + first + agreeing * _STRIDE
-            pending = pending[agreeing]
+            shared[pending] = known + first + agreeing * stride
+            pending, stride = pending[agreeing], min(4 * stride, _LONGEST_STRIDE)
         return np.minimum(shared, most)
 
     def _common_prefixes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -33,8 +33,8 @@ from blockreach.llm import arrays
 from blockreach.llm.crowded_keys import split_crowds
 from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.exchange import exchange, make_records
-from blockreach.llm.frames import BROADCAST_ROWS, join_skewed
-from blockreach.llm.key_filter import FILTER_KEYS, KeyFilter, shared_filter, variants
+from blockreach.llm.frames import BROADCAST_ROWS, join_figures
+from blockreach.llm.key_filter import FILTER_KEYS, KeyFilter, blocks_hold, shared_filter, variants
 from blockreach.llm.line_tiles import search_tiles
 from blockreach.llm.words import batch_chunks, character_bytes, chunks
 from blockreach.scratch import discard, materialize, materialize_counted
@@ -51,8 +51,8 @@ _PAIRS_PER_STEP = 16_384
 _MEETINGS_PER_STEP = 100_000
 _SEGMENTS_PER_TASK = 1_000_000
 
-# The hashes of this much text fit into a processor's cache.
-_HASHED_BYTES = 1 << 17
+# The keys found in this much text fit into a processor's cache, and so does the work on this many substrings.
+_HASHED_BYTES, _SUBSTRINGS_PER_STEP = 1 << 17, 1 << 15
 
 # A key with more candidate pairs than this is crowded: it is searched in tiles instead of listing pairs. With
 # more segments than this, it is taken for crowded as soon as a fair share of its entries are alike.
@@ -141,7 +141,11 @@ def _running_sums(values: np.ndarray) -> np.ndarray:
 
 def _running_letters(points: np.ndarray) -> np.ndarray:
     """How often every prefix has the characters of each of 16 classes, as the digits of one number in base 16."""
-    return _running_sums(np.uint64(1) << ((points & 15) * 4).astype(np.uint64))
+    counts = np.empty(len(points) + 1, np.uint64)
+    counts[1:] = (points & 15) * 4
+    np.left_shift(np.uint64(1), counts, out=counts)
+    counts[0] = 0
+    return np.cumsum(counts, out=counts)
 
 
 def _letters_apart(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -196,6 +200,18 @@ def _hash_substrings(eights: np.ndarray, places: np.ndarray | slice, width: int,
     return hashes
 
 
+def _likely_substrings(eights: np.ndarray, width: int, factor: int, wanted: KeyFilter) -> tuple[np.ndarray, ...]:
+    """The place, hash and filter block of each substring of one width that is ``wanted`` in any variant."""
+    found = []
+    for first in range(0, len(eights) - width + 1, _SUBSTRINGS_PER_STEP):
+        aligned = eights[first : first + _SUBSTRINGS_PER_STEP + width - 1].copy()
+        keys = _hash_substrings(aligned, slice(len(aligned) - width + 1), width, factor)
+        blocks = wanted.blocks_of(keys)
+        (held,) = blocks_hold(blocks, keys, any_variant=True).nonzero()
+        found.append((held + first, keys.take(held), blocks.take(held)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _band_keys(band: int, next_band: int, lines: _Text, tolerance: Tolerance, wanted: KeyFilter | None) -> _Substrings:
     """The segments and the ``wanted`` probes under the keys of one band.
 
@@ -207,9 +223,8 @@ def _band_keys(band: int, next_band: int, lines: _Text, tolerance: Tolerance, wa
     eights, lengths, width = arrays.lanes(points), np.diff(bounds), _segment_width(band, tolerance)
     inside, factor = tolerance.edits(lengths) < next_band, pow(arrays.GOLDEN, -band, 1 << 64)
     if wanted:
-        keys = _hash_substrings(eights.copy(), slice(len(eights) - width + 1), width, factor)
-        places = np.flatnonzero(wanted.may_hold(keys, any_variant=True))
-        keys, line = keys.take(places), arrays.owners(np.searchsorted(places, bounds))
+        places, keys, blocks = _likely_substrings(eights, width, factor, wanted)
+        line = arrays.owners(np.searchsorted(places, bounds))
     else:
         line, segment = arrays.enumerate_groups(lengths // width * inside)
         places = bounds.take(line) + segment * width
@@ -225,20 +240,19 @@ def _band_keys(band: int, next_band: int, lines: _Text, tolerance: Tolerance, wa
     columns = np.stack([offset - edits, offset + edits]) // (2 * next_band)
     cells = arrays.pack_pairs(columns, rows[:, None]).reshape(4, len(keys))
     probes = variants(keys, cells)
-    held = wanted.may_hold_variants(probes) & (start + width <= length)
+    held = blocks_hold(blocks, probes) & (start + width <= length)
     held[2:] &= rows[0] != rows[1]
     held[1::2] &= columns[0] != columns[1]
     kept = np.flatnonzero(held)
     substring = kept - kept // max(len(keys), 1) * len(keys)
-    is_segment = inside.take(line) & (start // width * width == start)
-    indexed = is_segment.take(substring) & ((cell := cells.take(kept)) == own.take(substring))
+    line, places, start, length, own = (values.take(substring) for values in (line, places, start, length, own))
+    indexed = inside.take(line) & (start // width * width == start) & ((cell := cells.take(kept)) == own)
 
     counts, reach = _running_letters(points), (min(band, _FOLLOWING) + 1) * width
-    # A substring that runs over the end of its line is not kept, so its letters do not matter.
     wraps = start + reach > length
     letters = counts.take(places + reach - wraps * length) - counts[width:].take(places)
     letters += np.diff(counts.take(bounds)).take(line) * wraps
-    return line.take(substring), probes.take(kept), cell, start.take(substring), indexed, letters.take(substring)
+    return line, probes.take(kept), cell, start, indexed, letters
 
 
 def _keys(lines: pa.RecordBatch, tolerance: Tolerance, bands: _Bands, wanted: KeyFilter | None = None) -> _Substrings:
@@ -364,12 +378,13 @@ def _plan_waves(lines: DataFrame, line_count: int, tolerance: Tolerance) -> list
     return [(bands, load) for bands, load in zip(waves, loads.tolist()) if bands]
 
 
-def _may_reach(band: int, next_band: int, tolerance: Tolerance) -> str:
-    """A plain condition on ``length``, by which a scan can skip pages, that holds for all lines that probe a band."""
+def _lengths_of(band: int, next_band: int, tolerance: Tolerance, probing: bool) -> str:
+    """A plain condition on ``length``, by which a scan can skip pages, for the lines in a band or ``probing`` it."""
     chars = tolerance.chars_per_edit
     if tolerance.max_edits and tolerance.max_edits < next_band:
         return f"length >= {band * chars}"
-    return f"length >= {band * chars} AND length <= {next_band * chars * chars // (chars - 1)}"
+    longest = next_band * chars * chars // (chars - 1) if probing else next_band * chars - 1
+    return f"length >= {band * chars} AND length <= {longest}"
 
 
 def _meetings(lines: DataFrame, bands: _Bands, segments: float, tolerance: Tolerance, tile_lines: int) -> DataFrame:
@@ -380,6 +395,10 @@ def _meetings(lines: DataFrame, bands: _Bands, segments: float, tolerance: Toler
     with their lowest number as ``key``. That merges most keys of near copies, and merging loses no pair.
     """
 
+    def scan(probing: bool) -> DataFrame:
+        chosen = lines.where(" OR ".join(_lengths_of(*band, tolerance, probing) for band in bands))
+        return narrow(chosen.select("line", "number", "length"), segments / _SEGMENTS_PER_TASK)
+
     def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = (batch.filter(~pd.Series(batch["number"].to_numpy()).duplicated().to_numpy()) for batch in batches)
         return batch_chunks(distinct, "line")
@@ -398,12 +417,11 @@ def _meetings(lines: DataFrame, bands: _Bands, segments: float, tolerance: Toler
 
     entry = _entry_type(bands, tolerance)
     spread = max(_BUCKETS_PER_CELL, math.ceil(segments / _BUCKET_ENTRIES / _FEWEST_CELLS))
-    reaching = lines.where(" OR ".join(_may_reach(*band, tolerance) for band in bands))
-    reaching = narrow(reaching.select("line", "number", "length"), segments / _SEGMENTS_PER_TASK)
     gather = partial(_meet, tolerance, max(tile_lines**2 // 8, 1))
     sizes = {"dtype": entry, "expected": segments, "per_bucket": _BUCKET_ENTRIES}
-    with shared_filter(reaching, segment_keys, segments) as uri:
-        return materialize(exchange(reaching, partial(scatter, uri), gather, _MEETING, **sizes), "line-meetings")
+    with shared_filter(scan(probing=False), segment_keys, segments) as uri:
+        met = exchange(scan(probing=True), partial(scatter, uri), gather, _MEETING, **sizes)
+        return materialize(met, "line-meetings")
 
 
 def _suspect_lines(lines: DataFrame, met: DataFrame) -> DataFrame:
@@ -417,7 +435,8 @@ def _suspect_lines(lines: DataFrame, met: DataFrame) -> DataFrame:
         return numbers.to_numpy().view(np.uint64)
 
     suspects = met.selectExpr("explode(IF(needed = 0, array(number), array(number, other))) AS number").distinct()
-    suspects, count = materialize_counted(suspects, "suspect-lines")
+    if (count := 2 * met.count()) > BROADCAST_ROWS:
+        suspects, count = materialize_counted(suspects, "suspect-lines")
     if count <= BROADCAST_ROWS:
         return distinct(lines, F.broadcast(suspects))
     with shared_filter(suspects, lambda batches: (as_keys(batch["number"]) for batch in batches), count) as uri:
@@ -438,20 +457,20 @@ def _pair_tiles(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return paired.selectExpr("sort_array(array(one, two)) AS members")
 
 
-def _crowd_entries(members: DataFrame, lines: DataFrame, tolerance: Tolerance, crowd: int) -> DataFrame:
-    """The entries of the lines under crowded keys; see ``split_crowds``.
+def _crowd_entries(members: DataFrame, lines: DataFrame, tolerance: Tolerance, crowd: int, count: int) -> DataFrame:
+    """The entries of the ``count`` members of crowded keys; see ``split_crowds``.
 
     Near copies still share several keys, as no one of them has all their segments. But they agree on
     their lowest key, their home. Keys whose lines have the same range of homes become one, so the
     copies meet about once. The keys of unrelated common phrases stay apart.
     """
-    homes = members.groupBy("number").agg(*named(home="min(key)"))
+    homes = members.withColumns(computed(home="min(key) OVER (PARTITION BY number)"))
     figures = named(merged="xxhash64(min(home), max(home))", n_rows="count(*)")
-    names = members.join(homes, "number").groupBy("key").agg(*figures)
-    merged = join_skewed(members, names, "key").groupBy("merged", "number").agg(*named(indexed="any(indexed)"))
+    renamed = join_figures(members, homes.groupBy("key").agg(*figures), "key", count)
+    merged = renamed.repartition("number").groupBy("merged", "number").agg(*named(indexed="any(indexed)"))
     sizes = lines.select("number", *named(bytes="octet_length(line)", edits=tolerance.edits_sql("length(line)")))
-    entries = materialize(merged.withColumnRenamed("merged", "key").join(sizes, "number"), "line-keys")
-    return split_crowds(entries, lines, crowd)
+    entries, count = materialize_counted(merged.withColumnRenamed("merged", "key").join(sizes, "number"), "line-keys")
+    return split_crowds(entries, lines, crowd, count)
 
 
 def _verify(tiles: pa.ListArray, tolerance: Tolerance) -> pa.RecordBatch:
@@ -532,7 +551,7 @@ def earlier_neighbours(
 
     found = [verify(_pair_tiles(met.where("needed > 0").select("number", "other"), numbered))]
     if in_crowds:
-        entries = _crowd_entries(met.where("needed = 0"), numbered, tolerance, crowd=tile_lines // 8)
+        entries = _crowd_entries(met.where("needed = 0"), numbered, tolerance, crowd=tile_lines // 8, count=in_crowds)
         found += search_tiles(entries, numbered, tile_lines, verify)
     links = reduce(DataFrame.union, found)
     return links.groupBy("line").agg(*named(link="min(struct(neighbour, distance))")).select("line", "link.*")

@@ -4,8 +4,10 @@ A Spark row for each would cost more than the work done on it. So the records th
 sends to one bucket travel as a single binary value, and Spark groups those by bucket.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,16 @@ Gather = Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
 _BUCKETS_PER_TASK = 4
 
 
+@cache
+def _settle_worker() -> None:
+    """Within a task, exempt what the Python worker has loaded so far from garbage collection, once.
+
+    A worker collects after every task, and walking through its modules takes longer than a small task does.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def bucket_count(spark: SparkSession, records: float, per_bucket: int) -> int:
     """Enough buckets to keep each within its size and every task busy."""
     return max(math.ceil(records / per_bucket), _BUCKETS_PER_TASK * task_count(spark))
@@ -45,8 +57,10 @@ def exchange(
     buckets = bucket_count(rows.sparkSession, expected, per_bucket)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         for records, hashes in scatter(batches):
-            targets = (hashes % buckets).astype(np.min_scalar_type(buckets))
+            # NumPy divides by a constant several times faster than it takes a remainder.
+            targets = (hashes - hashes // buckets * buckets).astype(np.min_scalar_type(buckets))
             order = np.argsort(targets, kind="stable")
             bounds = arrays.run_bounds(targets[order])
             packed = arrays.packed(records.take(order), bounds)
@@ -62,6 +76,7 @@ def exchange(
         yield np.frombuffer(lot, dtype)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         yield from gather(lots(batches))
 
     return rows.mapInArrow(pack, "bucket bigint, records binary").groupBy("bucket").applyInArrow(unpack, schema)

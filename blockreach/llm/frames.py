@@ -51,6 +51,11 @@ def join_skewed(
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(lookup, key, how))
 
 
+def join_figures(rows: DataFrame, figures: DataFrame, key: str, row_count: int) -> DataFrame:
+    """``join_skewed`` with figures on the keys of up to ``row_count`` rows. Those of few rows need not be stored."""
+    return rows.join(F.broadcast(figures), key) if row_count <= BROADCAST_ROWS else join_skewed(rows, figures, key)
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Every row as often as its column ``times`` says, counted from 0 in ``number``. No array grows with it."""
     step = _REPEATS_PER_STEP

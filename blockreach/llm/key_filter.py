@@ -7,6 +7,7 @@ The variants of a key share a block, so one lookup can rule out all of them.
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from blockreach.filesystem import is_mounted
 from blockreach.llm import arrays
 from blockreach.llm.exchange import bucket_count, exchange
-from blockreach.llm.mapped_files import map_file, share_file
-from blockreach.scratch import discard, materialize, new_folder, shared_folder, temporary_folder
+from blockreach.llm.mapped_files import PART, map_file, share_parts, write_part
+from blockreach.scratch import new_folder, shared_folder, temporary_folder
 
 _KEYS_PER_BLOCK = 3
 _MAX_BLOCKS = 1 << 27
@@ -41,7 +42,16 @@ def variants(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 def _bits(keys: np.ndarray, any_variant: bool) -> np.ndarray:
     lowest = _VARIANT_BITS if any_variant else _VARIANT_BITS - _PATTERN_BITS
-    return _PATTERNS.take((keys >> lowest).view(np.int64) & (len(_PATTERNS) - 1))
+    patterns = (keys >> lowest).view(np.int64)
+    patterns &= len(_PATTERNS) - 1
+    return _PATTERNS.take(patterns, mode="wrap")
+
+
+def blocks_hold(blocks: np.ndarray, keys: np.ndarray, any_variant: bool = False) -> np.ndarray:
+    """Like ``KeyFilter.may_hold``, given the ``blocks_of`` the keys or of any of their variants."""
+    bits = _bits(keys, any_variant)
+    bits |= blocks
+    return bits == blocks
 
 
 @contextmanager
@@ -60,22 +70,21 @@ def shared_filter(
         for keys in filter(len, keys_of(batches)):
             yield keys, arrays.scale_down(keys, shards * size) // size
 
-    def gather(lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def gather(parts: str, lots: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         blocks = np.zeros(size, np.uint64)
         for keys in map(np.sort, lots):
             places = arrays.scale_down(keys, shards * size)
             firsts = arrays.run_bounds(places)[:-1]
             shard, places = np.divmod(places[firsts], size)
             blocks[places] |= np.bitwise_or.reduceat(_bits(keys, True) | _bits(keys, False), firsts)
-        yield pa.record_batch({"position": shard[:1], "data": [blocks.tobytes()]})
+        yield write_part(parts, int(shard[0]), blocks.tobytes())
 
     sizes = {"dtype": np.dtype("<u8"), "expected": expected, "per_bucket": _BUCKET_KEYS}
-    stored = materialize(exchange(rows, scatter, gather, "position bigint, data binary", **sizes), "key-filter")
     # An executor that joins later fetches every file that was ever sent out, so such a file has to stay.
     mounted = is_mounted(shared_folder(spark))
     with temporary_folder(spark, "key-filter") if mounted else nullcontext(new_folder(spark, "key-filter")) as folder:
-        uri = share_file(stored, folder)
-        discard(stored)
+        with temporary_folder(spark, "parts") as parts:
+            uri = share_parts(exchange(rows, scatter, partial(gather, parts), PART, **sizes), folder)
         yield uri
 
 
@@ -87,13 +96,8 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray, any_variant: bool = False) -> np.ndarray:
         """Which keys the filter may hold, as they are or in any variant."""
-        bits = _bits(keys, any_variant)
-        return (self._blocks_of(keys) & bits) == bits
-
-    def may_hold_variants(self, keys: np.ndarray) -> np.ndarray:
-        """The same for a table of keys, each column of which has variants of one key."""
-        bits = _bits(keys, False)
-        return (self._blocks_of(keys[0]) & bits) == bits
+        return blocks_hold(self.blocks_of(keys), keys, any_variant)
 
-    def _blocks_of(self, keys: np.ndarray) -> np.ndarray:
-        return self._blocks.take(arrays.scale_down(keys, len(self._blocks)))
+    def blocks_of(self, keys: np.ndarray) -> np.ndarray:
+        """The block of each key. Fetching it is the slow part of a lookup."""
+        return self._blocks.take(arrays.scale_down(keys, len(self._blocks)), mode="wrap")

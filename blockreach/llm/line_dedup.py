@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockreach.functions.sql import named
 from blockreach.llm.edit_join import LINES_PER_TASK, TILE_LINES, Tolerance, earlier_neighbours, store_lines
-from blockreach.llm.frames import DOC_KEY, join_skewed, restored, with_findings
-from blockreach.scratch import discard, materialize
+from blockreach.llm.frames import DOC_KEY, restored, with_findings
+from blockreach.llm.line_repeats import later_occurrences
+from blockreach.scratch import discard
 from blockreach.sizing import narrow
 
-_LINE_ID = "unhex(md5(line)) AS line_id"
+_CHECKSUM = "xxhash64(octet_length(line), line) AS checksum"
 _LINES = r"split(text, '\n')"
 _NOT_BLANK = r"{} RLIKE '\\S'".format
 
 
-def _repeated_lines(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
-    """For each ``doc_key`` that loses lines, their numbers as ``removed``."""
+def _with_repeated_lines(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
+    """Every ``document``, with the numbers of its ``removed`` lines if it loses any."""
     lines = (
         docs.selectExpr(f"{DOC_KEY} AS doc_key", "make_valid_utf8(text) AS text")
         .selectExpr("doc_key", f"posexplode({_LINES}) AS (line_no, line)")
@@ -23,22 +23,20 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> D
         .where(f"ascii(line) > 32 OR {_NOT_BLANK('line')}")
         .selectExpr("line", "struct(doc_key.doc_id IS NULL AS unnumbered, doc_key, line_no) AS place")
     )
-    lines, line_count = store_lines(lines.selectExpr("*", _LINE_ID))
+    lines, line_count = store_lines(lines.selectExpr("*", _CHECKSUM))
     neighbours = earlier_neighbours(lines, line_count, tolerance, tile_lines, stored=True)
-    neighbours = neighbours.selectExpr(_LINE_ID, "neighbour AS place")
-    occurrences = narrow(lines.select("line_id", "place"), line_count / LINES_PER_TASK)
-    firsts = occurrences.union(neighbours).groupBy("line_id").agg(*named(first="min(place)", n_rows="count(*)"))
-    later = join_skewed(occurrences, firsts.where("n_rows > 1"), "line_id").where("place > first")
-    numbers = named(removed="sort_array(collect_set(place.line_no))")
-    removed = materialize(later.groupBy(*named(doc_key="place.doc_key")).agg(*numbers), "removed-lines")
+    # A line counts as occurring at its neighbour's place too, which makes all its own places later ones.
+    neighbours = neighbours.selectExpr("xxhash64(line) AS number", _CHECKSUM, "neighbour AS place")
+    own, near = (narrow(rows.select(*neighbours.columns), line_count / LINES_PER_TASK) for rows in (lines, neighbours))
+    marked = with_findings(docs, later_occurrences(own.union(near), line_count))
     discard(lines)
-    return removed
+    return marked
 
 
 def _rewritten(docs: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
     return (
-        with_findings(docs, _repeated_lines(docs, tolerance, tile_lines))
+        _with_repeated_lines(docs, tolerance, tile_lines)
         .select("document", "document.text", "removed")
         .selectExpr("*", f"{_LINES} AS lines")
         .selectExpr(

@@ -21,6 +21,9 @@ _TILE_BYTES = 4 << 20
 _ROUND_GROWTH = 8
 _ENTRY = ("key", "place", "line", "indexed")
 
+# A share of a key's seeking is the work of a tile that is this full. Each is sent all lines, so they stay few.
+_SHARE_FILL, _MOST_SHARES, _FEWEST_SEEKERS = 1 / 8, 16, 32
+
 
 def _gather(entries: DataFrame, *tile: str) -> DataFrame:
     """The ``members`` of each tile in order of place. One that ``seeks`` is to try those that are ``sought``."""
@@ -28,6 +31,15 @@ def _gather(entries: DataFrame, *tile: str) -> DataFrame:
     return entries.groupBy(*tile).agg(*named(members=members)).select("members")
 
 
+def _shared_tiles(entries: DataFrame, tile_lines: int) -> DataFrame:
+    """Tiles with all lines of a key. Its work grows with the square of its size, so several share out the seeking."""
+    fill = f"greatest(n_rows / {tile_lines}, key_bytes / {_TILE_BYTES})"
+    shares = f"ceil(least(pow({fill} / {_SHARE_FILL}, 2), {_MOST_SHARES}, n_rows / {_FEWEST_SEEKERS}))"
+    spread = entries.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
+    roles = computed(seeks=f"pmod(number, {shares}) = share", sought="true")
+    return _gather(spread.withColumns(roles), "key", "share")
+
+
 def _grid(seekers: DataFrame, candidates: DataFrame, tile_lines: int) -> DataFrame:
     """A tile for each slice of a key's seekers with each slice of its candidates."""
 
@@ -73,10 +85,10 @@ def search_tiles(entries: DataFrame, lines: DataFrame, tile_lines: int, verify:
     """Tables of links, among which is every line's link to its earliest match under any of its keys.
 
     An entry has a ``key`` with its ``n_rows`` and ``key_bytes``, the ``number`` of one of the
-    ``lines``, and whether that is ``indexed`` there. A key that fits is a single tile.
+    ``lines``, and whether that is ``indexed`` there. A key that fits into a tile needs no rounds.
     """
     fits = f"n_rows <= {tile_lines} AND key_bytes <= {_TILE_BYTES}"
     fitting, crowded = entries.where(fits), entries.where(f"NOT ({fits})")
-    yield verify(_gather(fitting.join(lines, "number").withColumns(computed(seeks="true", sought="true")), "key"))
+    yield verify(_shared_tiles(fitting.join(lines, "number"), tile_lines))
     if not crowded.isEmpty():
         yield from _search_in_rounds(crowded.join(lines, "number"), tile_lines, verify)

@@ -5,7 +5,7 @@ once per machine, and never lies on any heap.
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 import numpy as np
@@ -13,9 +13,12 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from blockreach.filesystem import is_mounted, locate, open_output, read_bytes
+from blockreach.filesystem import is_mounted, locate, open_output, publish_bytes, publishing, read_bytes
+from blockreach.scratch import discard, materialize
 from blockreach.sinks.files import assemble_files, files_below, in_file_order
 
+PART = "position bigint, uri string"
+
 
 def share_file(pieces: DataFrame, folder: str) -> str:
     """Join the ``data`` of the pieces by ``position`` into a file in a shared folder, and return its URI.
@@ -40,6 +43,29 @@ def share_file(pieces: DataFrame, folder: str) -> str:
     return uri
 
 
+def write_part(folder: str, position: int, data: bytes) -> pa.RecordBatch:
+    """Within a task, store a piece of a file in a shared folder, and return its ``PART`` row."""
+    publish_bytes(uri := f"{folder}/{position}", data)
+    return pa.record_batch({"position": [position], "uri": [uri]})
+
+
+def share_parts(parts: DataFrame, folder: str) -> str:
+    """Like ``share_file``, for pieces that their tasks gave to ``write_part``. Only their names are shuffled."""
+    uri = f"{folder}/{uuid4().hex}"
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with publishing(uri) as draft, open_output(draft) as whole:
+            for part in (part for batch in batches for part in batch["uri"].to_pylist()):
+                whole.write(read_bytes(part))
+        yield pa.record_batch({"uri": [uri]})
+
+    in_order = parts.repartition(1).sortWithinPartitions("position")
+    discard(materialize(in_order.mapInArrow(join, "uri string"), "written"))
+    if not is_mounted(uri):
+        parts.sparkSession.sparkContext.addFile(uri)
+    return uri
+
+
 def map_file(uri: str) -> np.ndarray:
     """Within a task, the 64-bit numbers of a file from ``share_file``."""
     path = locate(uri)[1] if is_mounted(uri) else SparkFiles.get(posixpath.basename(uri))

@@ -14,9 +14,10 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from blockreach.filesystem import locate
-from blockreach.llm import edit_join, line_tiles, queries
+from blockreach.llm import arrays, edit_join, frames, line_tiles, queries
 from blockreach.llm.edit_distance import Screen, bounded_distance
 from blockreach.llm.edit_join import Tolerance, earlier_neighbours
+from blockreach.llm.key_filter import KeyFilter, shared_filter
 from blockreach.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from blockreach.scratch import shared_folder
 from tests.compare import assert_same_rows
@@ -112,6 +113,21 @@ def test_distances_in_bulk_equal_the_full_table(line, edits, limit, seed):
     assert found.max() <= levenshtein(line, other)
 
 
+@hypothesis_settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(40, 6000), st.integers(0, 30), st.integers(0, 20)), min_size=1), st.integers())
+def test_pairs_of_all_sizes_are_aligned_together(shapes, seed):
+    draw, lines, limits = random.Random(seed), [], []
+    for length, edits, cut in shapes:
+        period = draw.choice([3, length])
+        line = ("".join(draw.choices("ab\0", k=period)) * (length // period + 1))[:length]
+        other = damaged(line[: length - cut], edits, draw).encode("ascii", "replace").decode() or "a"
+        lines += [line, other]
+        limits.append(min(draw.randint(0, 2 * (edits + cut)), len(line), len(other)))
+    first = np.arange(0, len(lines), 2)
+    found = Screen(pa.array(lines)).byte_distances(first, first + 1, np.array(limits))
+    assert found.tolist() == [*map(bounded_distance, lines[::2], lines[1::2], limits)]
+
+
 def test_a_paragraph_with_a_few_words_replaced_goes(spark):
     words = prose(4, 80).split()
     few, many = (" ".join("WORD" if n % step == 1 else word for n, word in enumerate(words)) for step in (30, 6))
@@ -173,6 +189,51 @@ def test_the_screen_stops_paragraphs_that_only_share_passages():
     assert screen.passing(np.array([0, 0]), np.array([1, 2]), np.full(2, len(one + two) // 16)).tolist() == [1]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, frames.BROADCAST_ROWS])
+def test_the_lines_of_a_large_key_share_out_their_seeking(spark, monkeypatch, broadcast_rows):
+    lines, most_seekers = near_copies(0, 400), []
+
+    def counted(*arguments, gather=line_tiles._gather):
+        tiles = gather(*arguments)
+        most_seekers.append(tiles.selectExpr("max(size(filter(members, member -> member.seeks)))").first()[0])
+        return tiles
+
+    monkeypatch.setattr(line_tiles, "_gather", counted)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    table = spark.createDataFrame([*enumerate(lines)], "place long, line string")
+    links = earlier_neighbours(table, len(lines), tile_lines=512)
+    assert_same_rows(links.drop("distance"), [(line, 0) for line in lines[1:]])
+    assert max(most_seekers) < len(lines) // 4
+
+
+def test_a_filter_is_built_and_shared_in_three_jobs(spark):
+    def keys_of(batches):
+        return (arrays.scramble(batch["id"].to_numpy().view(np.uint64)) for batch in batches)
+
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "filter")
+    with shared_filter(spark.range(5000), keys_of, 5000) as uri:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        held = KeyFilter(uri).may_hold(arrays.scramble(np.arange(10_000, dtype=np.uint64)))
+    assert held[:5000].all() and held[5000:].mean() < 0.1
+    assert 0 < len(jobs("filter")) <= 3
+
+
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_only_the_earliest_place_of_a_line_stays_when_buckets_overflow(spark, settings, monkeypatch, batch_rows):
+    monkeypatch.setattr("blockreach.llm.line_repeats._BUCKET_OCCURRENCES", 10)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    draw, seen, rows, expected = random.Random(0), set(), [], []
+    for doc_id in [-(2**63), *range(-60, 60), 2**63 - 1, None]:
+        lines = [draw.choice(["Home", str(draw.randrange(300))]) for _ in range(8)] + [f"id {doc_id}"]
+        removed = [n for n, line in enumerate(lines) if line in seen or line in lines[:n]]
+        seen.update(lines)
+        rows += [(doc_id, "\n".join(lines))] * (copies := draw.randint(1, 3))
+        expected += [(doc_id, removed)] * copies
+    result = deduplicate_lines(documents(spark, draw.sample(rows, len(rows))))
+    assert_same_rows(result.select("doc_id", "removed"), expected)
+
+
 def test_near_copies_meet_about_once_instead_of_in_all_pairs(spark, join_rows):
     families = [near_copies(seed, count) for seed, count in enumerate([40, 60, 400])]
     lines = [line for family in families for line in family]
